@@ -32,6 +32,9 @@ _ELEMENT = "|".join(ELEMENTS)
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 _COMMENT = r"<!--.*?-->"
 _ATTRIBUTES = r"""(?:\s(?:"[^"<]*+"|'[^'<]*+'|[^<>/]|/(?!>))*+)?"""
+_CONTROL_CHARACTER = (
+    r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&#0*(?:[0-8]|1[124-9]|2\d|3[01]);|&#x0*(?i:[0-8BCEF]|1[\dA-F]);"
+)
 _PROLOG = rf"(?:[\s\uFEFF]|<\?.*?\?>|{_COMMENT}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
 _ROOT = rf"(?s)\A{_PROLOG}<(rss|rdf:RDF|feed)(?=[\s/>])"
 # Quantifiers are possessive so that long entries need no stack. Comments and CDATA sections are
@@ -96,8 +99,7 @@ def repair_entry(markup: Column) -> Column:
     Whatever an element holds becomes its text, unclosed HTML tags included. An element without an
     end tag runs up to the next tag. Control characters, which XML forbids, are dropped.
     """
-    control = r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&#0*(?:[0-8]|1[124-9]|2\d|3[01]);"
-    readable = F.regexp_replace(markup, control, "")
+    readable = F.regexp_replace(markup, _CONTROL_CHARACTER, "")
     element = (
         rf"(?s)<({_ELEMENT})({_ATTRIBUTES})(?:/>|>("
         rf"(?:[^<]++|{_CDATA}|<(?!/?\1[\s/>]))*+(?=</\1\s*>)|(?:[^<]++|{_CDATA})*+"

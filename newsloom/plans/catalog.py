@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from newsloom.plans import categories, feeds, loading, mart, news, sources, steps, streams
+from newsloom.plans import categories, feeds, loading, mart, models, news, sources, steps, streams
 
-MODULES = (loading, mart, feeds, news, categories, sources, streams, steps)
+MODULES = (loading, mart, feeds, news, categories, sources, streams, models, steps)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -46,6 +46,11 @@ def _token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("token", "source_id", "item_count")
 
 
+def news_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read just the columns of news that the mart needs, with the declared schema."""
+    return table_scan(spark, folder, NEWS, "item_id", "item_date", "source_id", "categ_id")
+
+
 def source_list(spark: SparkSession, folder: str) -> DataFrame:
     """Split the hand-typed lists into URLs, each with the number of polls that asked for it."""
     lists, payloads = read_tables(spark, folder, SOURCE_LISTS, PAYLOADS)

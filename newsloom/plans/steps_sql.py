@@ -3,6 +3,8 @@
 from newsloom.plans.common_sql import ALL_ITEMS, DAILY, DAY_BEFORE, DAYS, ENTRIES, LISTED, TOKENS
 from newsloom.plans.loading_sql import SHORT_NAME
 
+NEWS_SCAN = "SELECT item_id, item_date, source_id, categ_id FROM news"
+
 SOURCE_LIST = f"""
 WITH {LISTED}
 SELECT source_url, count(DISTINCT poll_id) AS polls

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 import importlib
+import importlib.util
 from collections.abc import Callable, Iterable
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from newsloom import schemas
+from tests.odd_tables import INPUT_TABLES
 
-INPUT_TABLES = (
-    *schemas.CORE_TABLES,
-    schemas.PAYLOADS,
-    schemas.FEED_ENTRIES,
-    schemas.SOURCE_LISTS,
-    schemas.CATEGORY_EDITS,
-    schemas.MART_COLUMNS,
-)
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
