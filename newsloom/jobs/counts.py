@@ -43,12 +43,13 @@ class UsedIds(NamedTuple):
 def news_counts(warehouse: Warehouse) -> DataFrame:
     """Bring the summary up to date and return it."""
     with warehouse.transaction():
-        counted = warehouse.bookmark(NEWS_COUNTS.name, {"write": 0, "days": 0})
-        days = warehouse.partitions(NEWS)
+        counted = warehouse.bookmark(NEWS_COUNTS.name, {"write": 0, "partitions": 0})
+        partitions = warehouse.partitions(NEWS)
         changed = warehouse.partitions(NEWS, written_after=counted["write"])
-        if changed or len(days) != counted["days"]:
-            unchanged = ", ".join(f"DATE '{day}'" for day in sorted({*days} - {*changed}))
-            kept = warehouse.read(NEWS_COUNTS).where(f"item_day IN ({unchanged or 'NULL'})")
+        if changed or len(partitions) != counted["partitions"]:
+            partition = warehouse.partitioning(NEWS)._replace(column="item_day").expression
+            unchanged = ", ".join(f"DATE '{day}'" for day in sorted({*partitions} - {*changed}))
+            kept = warehouse.read(NEWS_COUNTS).where(f"{partition} IN ({unchanged or 'NULL'})")
             figures = named(
                 item_count="count(*)", last_item_date="max(item_date)", last_item_id="max(item_id)"
             )
@@ -58,7 +59,7 @@ def news_counts(warehouse: Warehouse) -> DataFrame:
                 .agg(*figures)
             )
             warehouse.replace(NEWS_COUNTS, kept.unionByName(recounted))
-            progress = {"write": warehouse.last_write, "days": len(days)}
+            progress = {"write": warehouse.last_write, "partitions": len(partitions)}
             warehouse.set_bookmark(NEWS_COUNTS.name, progress)
     return warehouse.read(NEWS_COUNTS)
 
@@ -85,7 +86,7 @@ def _first_recent_day(as_of: datetime) -> str:
 
 def recent_days(warehouse: Warehouse, as_of: datetime) -> list[str]:
     """The partitions of news that can hold items of the last 24 hours."""
-    return [day for day in warehouse.partitions(NEWS) if day >= _first_recent_day(as_of)]
+    return warehouse.partitions_from(NEWS, _first_recent_day(as_of))
 
 
 def mart_counts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -99,5 +100,6 @@ def mart_counts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
             f"if(item_day > DATE '{first_day}', item_count, 0) AS count_24",
         )
     )
-    counts = whole_days.unionByName(item_counts(warehouse.read(NEWS, [first_day]), as_of))
+    split_day = warehouse.read(NEWS, [first_day]).where(f"date(item_date) = DATE '{first_day}'")
+    counts = whole_days.unionByName(item_counts(split_day, as_of))
     return with_category(counts, warehouse.read(CATEGORIES), warehouse.read(CATEGORY_GROUPS))

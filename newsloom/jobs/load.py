@@ -34,7 +34,7 @@ from newsloom.schemas import (
 )
 from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
-from newsloom.sources.warehouse import Warehouse, partitions_of
+from newsloom.sources.warehouse import Warehouse, days_of
 
 LOADED_SNAPSHOTS = Table(
     "loaded_snapshots", {"poll_id": "bigint", "source_url": "string", "fetched_at": "timestamp_ntz"}
@@ -115,7 +115,7 @@ def receive_payloads(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules
 def stored_items(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """The distinct URLs and dates of entries that news already has. Only their days are read."""
     offered = entries.where("item_url IS NOT NULL").select(*ITEM_KEY).distinct()
-    stored = warehouse.read(NEWS, partitions_of(NEWS, entries)).select(*ITEM_KEY)
+    stored = warehouse.read(NEWS, days_of(entries)).select(*ITEM_KEY)
     return materialize(lookup(stored, offered, ITEM_KEY, "left_semi").distinct())
 
 

@@ -20,7 +20,7 @@ from newsloom.operators.mart import build_mart
 from newsloom.schemas import BY_ITEM_DAY, ITEM_KEY, Table, by_month
 from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
-from newsloom.sources.warehouse import Warehouse, partitions_of
+from newsloom.sources.warehouse import Warehouse
 
 HOURLY_COUNTS = Table(
     "hourly_counts",
@@ -43,24 +43,22 @@ def merge_batch(warehouse: Warehouse, news: DataFrame) -> None:
         last_ids = batch.groupBy(item_day().cast("string")).agg(F.max("item_id")).collect()
         if not last_ids:
             return
-        counted = warehouse.read(COUNTED_ITEMS, [day for day, _ in last_ids])
+        days = [day for day, _ in last_ids]
         items = news_dedup(batch.select("item_id", *ITEM_KEY, "categ_id"))
+        counted = warehouse.read(COUNTED_ITEMS, days)
         fresh = materialize(lookup(items, counted, ITEM_KEY, "left_anti"))
-        added = fresh.select(
-            "categ_id",
-            item_day().alias("item_day"),
-            hour_end("item_date").alias("hour_end"),
-            F.lit(1).alias("item_count"),
+        counts = (
+            fresh.select("categ_id", item_day(), hour_end("item_date"), F.lit(1))
+            .toDF(*HOURLY_COUNTS.columns)
+            .unionByName(warehouse.read(HOURLY_COUNTS, days))
+            .groupBy("categ_id", "item_day", "hour_end")
+            .agg(*named(item_count="sum(item_count)"))
+        )
+        in_parallel(
+            warehouse.spark,
+            partial(warehouse.replace, HOURLY_COUNTS, counts, days),
+            partial(warehouse.append, COUNTED_ITEMS, fresh.where("item_url IS NOT NULL")),
         )
-
-        def add_counts() -> None:
-            months = partitions_of(HOURLY_COUNTS, added)
-            both = warehouse.read(HOURLY_COUNTS, months).unionByName(added)
-            cells = both.groupBy("categ_id", "item_day", "hour_end")
-            warehouse.replace(HOURLY_COUNTS, cells.agg(*named(item_count="sum(item_count)")), months)
-
-        remember = partial(warehouse.append, COUNTED_ITEMS, fresh.where("item_url IS NOT NULL"))
-        in_parallel(warehouse.spark, add_counts, remember)
         warehouse.set_bookmark(HOURLY_COUNTS.name, max(last_id for _, last_id in last_ids))
 
 

@@ -15,7 +15,7 @@ from newsloom.operators.joins import lookup
 from newsloom.schemas import CATEGORIES, CATEGORY_EDITS, NEWS, SOURCES, Table
 from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
-from newsloom.sources.warehouse import Warehouse, partitions_of
+from newsloom.sources.warehouse import Warehouse, days_of
 
 REJECTED_EDITS = Table("rejected_edits", CATEGORY_EDITS.columns)
 ID_MERGES = Table("id_merges", {"table_name": "string", "old_id": "bigint", "new_id": "bigint"})
@@ -31,7 +31,7 @@ def remove_duplicates(warehouse: Warehouse) -> None:
         unchecked = warehouse.partitions(NEWS, written_after=warehouse.bookmark("deduplicated", 0))
         if not unchecked:
             return
-        if days := partitions_of(NEWS, repeated_items(warehouse.read(NEWS, unchecked))):
+        if days := days_of(repeated_items(warehouse.read(NEWS, unchecked))):
             warehouse.replace(NEWS, news_dedup(warehouse.read(NEWS, days)), days)
         warehouse.set_bookmark("deduplicated", warehouse.last_write)
 
@@ -88,7 +88,7 @@ def dimension_consolidate(warehouse: Warehouse) -> None:
             return repointed(repointed(news, "source_id", source_ids), "categ_id", categ_ids)
 
         ids = warehouse.read(NEWS).selectExpr("*", "struct(source_id, categ_id) AS given")
-        days = partitions_of(NEWS, moved(ids).where("given <> struct(source_id, categ_id)"))
+        days = days_of(moved(ids).where("given <> struct(source_id, categ_id)"))
         gone = source_ids.selectExpr("old_id AS source_id")
         group = "max_by(categ_group_id, if(categ_group_id IS NULL, NULL, given_id))"
         survivors = (

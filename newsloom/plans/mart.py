@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.expressions import timestamp
-from newsloom.jobs import publish, running_counts, upkeep
+from newsloom.jobs import publish, running_counts, setup, upkeep
 from newsloom.jobs.counts import recent_days
 from newsloom.operators import mart, metrics
 from newsloom.operators.enrich import last_24h
@@ -32,6 +32,7 @@ from newsloom.schemas import (
     SOURCES,
 )
 from newsloom.sources.export import read_tables, table_scan
+from newsloom.sources.scratch import scratch_path
 from newsloom.sources.warehouse import Warehouse
 
 SECOND_REFRESH_AFTER = timedelta(hours=12)
@@ -130,7 +131,8 @@ def category_grouping_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_news(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store news by day, and list the items behind the 24-hour counts from the last days alone."""
-    warehouse = scratch_warehouse(spark, folder, NEWS)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    setup.import_export(warehouse, folder, [NEWS])
     recent = last_24h(warehouse.read(NEWS, recent_days(warehouse, as_of)), as_of)
     return with_names(recent, folder).selectExpr(
         "item_id",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 
 def quoted(column: str) -> str:
@@ -16,10 +16,20 @@ def quoted(column: str) -> str:
 
 
 class Partitioning(NamedTuple):
-    """A date column that exists only in storage, and the expression that gives its value."""
+    """Storage by the day or month of a date column. The partition column is named as the period."""
 
     column: str
-    expression: str
+    period: Literal["day", "month"]
+
+    @property
+    def expression(self) -> str:
+        """The first day of a row's partition."""
+        day = f"CAST({self.column} AS DATE)"
+        return day if self.period == "day" else f"trunc({day}, 'MONTH')"
+
+    def holding(self, day: str) -> str:
+        """The first day of the partition that holds a day."""
+        return day if self.period == "day" else f"{day[:-2]}01"
 
 
 @dataclass(frozen=True)
@@ -38,10 +48,10 @@ class Table:
 
 def by_month(column: str) -> Partitioning:
     """Monthly partitions, for summaries that are too small to split by day."""
-    return Partitioning("month", f"trunc(CAST({column} AS DATE), 'MONTH')")
+    return Partitioning(column, "month")
 
 
-BY_ITEM_DAY = Partitioning("item_day", "CAST(item_date AS DATE)")
+BY_ITEM_DAY = Partitioning("item_date", "day")
 
 # A snapshot is one feed in one poll, and an entry is one position in a snapshot.
 SNAPSHOT_KEY = ["poll_id", "source_url"]

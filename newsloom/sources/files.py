@@ -45,6 +45,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """Bytes in all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

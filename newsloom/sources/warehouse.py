@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place loses rows if a job stops midway, so every write goes to a new folder::
 
-    <root>/<table>/write_id=<number>-<random>/[<partition column>=<value>/]part-*.parquet
+    <root>/<table>/write_id=<number>-<random>/[day=<date>/]part-*.parquet
     <root>/_versions/<version>.json
 
 The newest version file names the folders that make up each table, and writing it is the last step
@@ -21,7 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.schemas import Table, quoted
+from newsloom.schemas import Partitioning, Table, by_month, quoted
 from newsloom.sources import files
 from newsloom.sources.scratch import job_scratch
 
@@ -48,30 +48,32 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The partitions that rows fall into: at most one value per calendar day."""
-    values = rows.selectExpr(f"{table.partitioning.expression} AS value").distinct()
-    return sorted(value for (value,) in values.selectExpr("string(value)").collect())
+def days_of(rows: DataFrame, column: str = "item_date") -> list[str]:
+    """The days on which rows are dated. The calendar bounds their number."""
+    days = rows.selectExpr(f"date({column}) AS day").distinct()
+    return sorted(day for (day,) in days.selectExpr("string(day)").collect())
 
 
 class Warehouse:
-    """The tables under one root folder, as of the version that was current when last opened."""
+    """The tables under one root folder, as of the version that was current when last opened.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Where methods take ``days``, they mean the whole partitions that hold those days. A warehouse
+    that is created as ``small`` keeps a month in one partition where others keep a day, which
+    spares it a great many tiny files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, small: bool = False) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self._lock = Lock()
         self._in_transaction = False
         self._follow_ups: list[Callable[[], object]] = []
+        self._state = {"version": 0, "small": small, "last_write": 0, "tables": {}, "bookmarks": {}}
         self._open()
 
     def _open(self) -> None:
-        newest = files.last_name(self.spark, f"{self.root}/_versions")
-        self._state: dict[str, Any] = (
-            json.loads(files.read_text(self.spark, f"{self.root}/_versions/{newest}"))
-            if newest
-            else {"version": 0, "last_write": 0, "tables": {}, "bookmarks": {}}
-        )
+        if newest := files.last_name(self.spark, f"{self.root}/_versions"):
+            self._state = json.loads(files.read_text(self.spark, f"{self.root}/_versions/{newest}"))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -126,41 +128,50 @@ class Warehouse:
         """The columns and types a table was last written with; None if it does not exist."""
         return self._state["tables"].get(name, {}).get("columns")
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._state["tables"].get(table.name, {}).get("folders", [])
+    def partitioning(self, table: Table) -> Partitioning | None:
+        """How a table is partitioned here."""
+        declared = table.partitioning
+        return by_month(declared.column) if declared and self._state["small"] else declared
+
+    def _folders(self, table: Table, days: Collection[str] | None = None) -> list[str]:
+        folders = self._state["tables"].get(table.name, {}).get("folders", [])
+        if days is None:
+            return folders
+        chosen = {self.partitioning(table).holding(day) for day in days}
+        return [folder for folder in folders if _partition_of(folder) in chosen]
 
     def partitions(self, table: Table, written_after: int = 0) -> list[str]:
-        """A table's partitions, optionally only those changed since an earlier ``last_write``."""
+        """The first day of each partition, or of those changed since an earlier ``last_write``."""
         folders = self._folders(table)
         return sorted({_partition_of(f) for f in folders if _write_number(f) > written_after})
 
-    def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+    def partitions_from(self, table: Table, day: str) -> list[str]:
+        """The partitions that hold a day or any later one."""
+        first = self.partitioning(table).holding(day)
+        return [partition for partition in self.partitions(table) if partition >= first]
+
+    def locations(self, table: Table, days: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table's current rows."""
-        chosen = None if partitions is None else set(partitions)
-        return [
-            f"{self.root}/{table.name}/{folder}"
-            for folder in self._folders(table)
-            if chosen is None or _partition_of(folder) in chosen
-        ]
-
-    def scan(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        return [f"{self.root}/{table.name}/{folder}" for folder in self._folders(table, days)]
+
+    def scan(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """``read`` with the partition column, on which Spark can skip whole folders."""
         columns = dict(table.columns)
         reader = self.spark.read
-        if table.partitioning:
-            columns |= {"write_id": "string", table.partitioning.column: "date"}
+        if partitioning := self.partitioning(table):
+            columns |= {"write_id": "string", partitioning.period: "date"}
             reader = reader.option("basePath", f"{self.root}/{table.name}")
-        if locations := self.locations(table, partitions):
+        if locations := self.locations(table, days):
             rows = reader.schema(Table(table.name, columns).ddl).parquet(*locations)
         else:
             nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
-            rows = self.spark.range(0).selectExpr(*nulls).limit(0)
-        return rows.drop("write_id") if table.partitioning else rows
+            rows = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return rows.drop("write_id") if partitioning else rows
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """A table or some of its partitions. Later changes do not affect the DataFrame."""
-        rows = self.scan(table, partitions)
-        return rows.drop(table.partitioning.column) if table.partitioning else rows
+        rows = self.scan(table, days)
+        return rows.drop(self.partitioning(table).period) if table.partitioning else rows
 
     def create(self, table: Table) -> None:
         """Add an empty table, unless one of that name exists."""
@@ -169,16 +180,16 @@ class Warehouse:
                 self._point(table, [])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, partitions=())
+        self.replace(table, rows, days=())
 
     def replace(
         self,
         table: Table,
         rows: DataFrame,
-        partitions: Collection[str] | None = None,
+        days: Collection[str] | None = None,
         rebalance: bool = True,
     ) -> None:
-        """Put rows in the place of the whole table, or of the given partitions only.
+        """Put rows in the place of the whole table, or of some of its partitions.
 
         Rebalancing gives a quiet day one file and splits a busy day over many tasks. Turn it off
         for rows that are already arranged as the files should be.
@@ -186,9 +197,8 @@ class Warehouse:
         with self.transaction():
             written = self._write(table, _conformed(table, rows), rebalance)
             with self._lock:
-                dropped = set(self.partitions(table) if partitions is None else partitions)
-                kept = [f for f in self._folders(table) if _partition_of(f) not in dropped]
-                self._point(table, kept + written)
+                kept = set(self._folders(table)) - set(self._folders(table, days))
+                self._point(table, sorted(kept) + written)
 
     def _point(self, table: Table, folders: list[str]) -> None:
         self._state["tables"][table.name] = {"columns": dict(table.columns), "folders": folders}
@@ -198,16 +208,16 @@ class Warehouse:
             self._state["last_write"] += 1
             folder = f"write_id={self.last_write}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{folder}"
-        if not table.partitioning:
+        if not (partitioning := self.partitioning(table)):
             rows.write.parquet(path)
             return [folder]
-        column, expression = table.partitioning
-        placed = rows.selectExpr("*", f"{expression} AS {column}")
+        period = partitioning.period
+        placed = rows.selectExpr("*", f"{partitioning.expression} AS {period}")
         if rebalance:
-            placed = placed.hint("rebalance", REBALANCE_PARTITIONS, column)
-        placed.write.partitionBy(column).parquet(path)
+            placed = placed.hint("rebalance", REBALANCE_PARTITIONS, period)
+        placed.write.partitionBy(period).parquet(path)
         names = files.list_names(self.spark, path)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{period}=")]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed jobs, for a retention policy to expire."""

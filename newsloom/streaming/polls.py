@@ -20,7 +20,7 @@ from newsloom.operators.ordering import poll_block
 from newsloom.schemas import BY_ITEM_DAY, ITEM_COLUMNS, SNAPSHOT_KEY, Table
 from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
-from newsloom.sources.warehouse import Warehouse, partitions_of
+from newsloom.sources.warehouse import Warehouse, days_of
 from newsloom.streaming.runner import start
 
 MIN_OUTAGE_FAILURES = 2
@@ -157,7 +157,7 @@ def track_articles(
     def upsert(delivery: DataFrame) -> None:
         changes = materialize(_first_and_latest(delivery))
         # An edit can move an article to another day, so its stored row is searched for by key.
-        days = partitions_of(ARTICLES, warehouse.read(ARTICLES).join(changes, key, "left_semi"))
+        days = days_of(warehouse.read(ARTICLES).join(changes, key, "left_semi"))
         if days:
             changes = _first_and_latest(warehouse.read(ARTICLES, days).unionByName(changes))
         warehouse.replace(ARTICLES, changes, days)
