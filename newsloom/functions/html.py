@@ -38,11 +38,10 @@ def _one_of(name: Column, names: list[str]) -> Column:
 def _safe_attribute(attribute: Column) -> Column:
     name = F.lower(F.regexp_extract(attribute, _ATTRIBUTE, 1))
     value = F.regexp_replace(attribute, _ATTRIBUTE, "$2$3$4")
-    allowed = _one_of(name, TEXT_ATTRIBUTES) | (
-        _one_of(name, URL_ATTRIBUTES) & value.rlike(_SAFE_URL)
-    )
     for character, entity in (('"', "&quot;"), ("<", "&lt;"), (">", "&gt;")):
         value = F.replace(value, F.lit(character), F.lit(entity))
+    safe_url = _one_of(name, URL_ATTRIBUTES) & value.rlike(_SAFE_URL)
+    allowed = _one_of(name, TEXT_ATTRIBUTES) | safe_url
     return F.when(allowed, F.concat(F.lit(" "), name, F.lit('="'), value, F.lit('"')))
 
 

@@ -22,7 +22,7 @@ MEMBERS_PER_TILE = 256
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     found = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS label"), column)
-    return found.withColumn(column, F.coalesce("label", column)).drop("label")
+    return found.withColumn(column, F.coalesce("label", column)).selectExpr(*rows.columns)
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,42 @@
 """Every plan that has a DuckDB statement beside it gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from newsloom.plans.catalog import all_plans
 from tests.compare import assert_matches_sql, sql_of
 
 PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
+# The mart, and the plans whose rankings and thresholds need more rows than the odd export has.
+ALSO_ON_SAMPLE = (
+    "category_summary",
+    "mart_maintenance",
+    "category_families",
+    "category_name_variants",
+    "category_spike_days",
+    "headline_keywords",
+    "weekly_top_categories",
+)
+CASES = [("odd", name) for name in PLANS] + [("sample", name) for name in ALSO_ON_SAMPLE]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected cases side by side, as none is large enough to keep Spark busy."""
+
+    def compare(folder, plan):
+        assert_matches_sql(plan(spark, folder), sql_of(plan), folder)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (tables, name): pool.submit(compare, request.getfixturevalue(tables), PLANS[name])
+            for tables, name in (test.callspec.params["case"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_its_sql(spark, export, name):
-    assert_matches_sql(PLANS[name](spark, export), sql_of(PLANS[name]), export)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_plan_matches_its_sql(comparisons, case):
+    comparisons[case].result()
