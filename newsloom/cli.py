@@ -190,11 +190,12 @@ def _mart(spark: SparkSession, args: Namespace) -> None:
 
 @command("plan", "name", "export", "--as-of", "--output")
 def _plan(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, a model or a trial of a job over exported tables."""
+    """Run a report, a model or a trial of a job over an export or a warehouse."""
     plan = all_plans()[args.name]
-    if args.as_of and "as_of" not in signature(plan).parameters:
+    timed = "as_of" in signature(plan).parameters
+    if args.as_of and not timed:
         raise SystemExit(f"{args.name} takes no refresh time")
-    _emit(plan(spark, args.export, **({"as_of": args.as_of} if args.as_of else {})), args)
+    _emit(plan(spark, args.export, _as_of(args)) if timed else plan(spark, args.export), args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import timestamp
+from newsloom.functions.text import ascii_lower
 
 RECENT_PERIOD = timedelta(hours=24)
 
@@ -31,24 +32,27 @@ ZONE_HOURS = {
     "PDT": -7,
 }
 
-_ZONE = rf"({'|'.join(ZONE_HOURS)}|[+-](?:[01]\d|2[0-3]):?[0-5]\d)"
 _MAIL_FORM = (
-    rf"\A(?:[A-Za-z]+,\s*)?(\d\d?)\s+((?i:{'|'.join(MONTHS)}))\s+(\d{{4}})"
-    rf"\s+(\d\d:\d\d(?::\d\d)?)\s*{_ZONE}?\z"
+    rf"(?:[A-Za-z]+,\s*)?(\d\d?)\s+((?i:{'|'.join(MONTHS)}))\s+(\d{{4}})\s+(\d\d:\d\d(?::\d\d)?)"
 )
-_ISO_FORM = rf"\A(\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.\d+)?\s*{_ZONE}?\z"
+_ISO_FORM = r"(\d{4})-(\d\d)-(\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?"
+_ZONE = rf"({'|'.join(ZONE_HOURS)})|([+-](?:[01]\d|2[0-3])):?([0-5]\d)"
+_ANY_TEXT = rf"(?s)\A(?:(?:{_MAIL_FORM}|{_ISO_FORM})\s*(?:{_ZONE})?|.*)\z"
+# Year, month, day, time and zone from the groups of either form; all are empty for other texts.
+_PARTS = "$3$5 $2$6 $1$7 $4$8 $9$10$11"
 _FIRST_MOMENT = timestamp(datetime.min)
 _LAST_MOMENT = timestamp(datetime.max)
 
 
-def _zone_offset(zone: Column) -> Column:
-    hours = ", ".join(f"'{name}', {hours * 100}" for name, hours in ZONE_HOURS.items())
-    hhmm = F.coalesce(
-        F.translate(zone, ":", "").try_cast("int"),
-        F.try_element_at(F.expr(f"map({hours})"), zone),
-        F.lit(0),
-    )
-    return F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+def _utc(parts: Column) -> Column:
+    year, month, day, time, zone = (parts[n] for n in range(5))
+    months = ", ".join(f"'{name.lower()}', '{number}'" for number, name in enumerate(MONTHS, 1))
+    month_number = F.coalesce(F.try_element_at(F.expr(f"map({months})"), ascii_lower(month)), month)
+    local = F.concat_ws("T", F.concat_ws("-", year, month_number, day), time)
+    zones = ", ".join(f"'{name}', {100 * hours}" for name, hours in ZONE_HOURS.items())
+    hhmm = F.coalesce(F.try_element_at(F.expr(f"map('', 0, {zones})"), zone), zone.try_cast("int"))
+    offset = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    return local.try_cast("timestamp_ntz") - offset
 
 
 def published_at(text: Column | str) -> Column:
@@ -56,15 +60,11 @@ def published_at(text: Column | str) -> Column:
 
     A date without a zone is UTC. Any other text, and any impossible date, gives null.
     """
-    day, month, year, time = (F.regexp_extract(text, _MAIL_FORM, part) for part in (1, 2, 3, 4))
-    month_number = F.find_in_set(F.lower(month), F.lit(",".join(MONTHS).lower()))
-    local = F.coalesce(
-        F.regexp_extract(text, _ISO_FORM, 1).try_cast("timestamp_ntz"),
-        F.concat_ws("T", F.concat_ws("-", year, month_number, day), time).try_cast("timestamp_ntz"),
-    )
-    utc = local - _zone_offset(F.regexp_extract(text, rf"{_ZONE}\z", 1))
+    parts = F.split(F.regexp_replace(text, _ANY_TEXT, _PARTS), " ")
+    # Going through an array of one evaluates the pattern once, however often the parts are used.
+    moments = F.transform(F.array(parts), _utc)
     first, last = F.expr(_FIRST_MOMENT), F.expr(_LAST_MOMENT)
-    return F.get(F.filter(F.array(utc), lambda moment: moment.between(first, last)), 0)
+    return F.get(F.filter(moments, lambda moment: moment.between(first, last)), 0)
 
 
 def item_day(moment: Column | str = "item_date") -> Column:

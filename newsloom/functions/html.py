@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import ascii_lower
+
 # Tags that only structure or style text, link or show a picture.
 SAFE_TAGS = (
     "a abbr b blockquote br caption cite code dd del div dl dt em figcaption figure h1 h2 h3 h4 h5 "
@@ -36,7 +38,7 @@ def _one_of(name: Column, names: list[str]) -> Column:
 
 
 def _safe_attribute(attribute: Column) -> Column:
-    name = F.lower(F.regexp_extract(attribute, _ATTRIBUTE, 1))
+    name = ascii_lower(F.regexp_extract(attribute, _ATTRIBUTE, 1))
     value = F.regexp_replace(attribute, _ATTRIBUTE, "$2$3$4")
     for character, entity in (('"', "&quot;"), ("<", "&lt;"), (">", "&gt;")):
         value = F.replace(value, F.lit(character), F.lit(entity))
@@ -48,11 +50,11 @@ def _safe_attribute(attribute: Column) -> Column:
 def _safe_piece(piece: Column) -> Column:
     name, inside, slash = (F.regexp_extract(piece, _TAG, part) for part in (1, 2, 3))
     attributes = F.transform(F.regexp_extract_all(inside, F.lit(_ATTRIBUTE), 0), _safe_attribute)
-    tag = F.concat(F.lit("<"), F.lower(name), F.array_join(attributes, ""), slash, F.lit(">"))
+    tag = F.concat(F.lit("<"), ascii_lower(name), F.array_join(attributes, ""), slash, F.lit(">"))
     return (
         F.when(~piece.startswith("<"), piece)
         .when(piece == "<", F.lit("&lt;"))
-        .when(_one_of(F.lower(name), SAFE_TAGS), tag)
+        .when(_one_of(ascii_lower(name), SAFE_TAGS), tag)
     )
 
 

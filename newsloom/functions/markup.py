@@ -11,8 +11,6 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import trimmed
-
 # The children of an entry that are read.
 ELEMENTS = (
     "title",
@@ -53,9 +51,12 @@ def feed_root(body: Column | str) -> Column:
 
 def is_complete(body: Column | str, root: Column | str) -> Column:
     """Whether the root element of a feed is closed, which it is not after a broken download."""
+    end_tag = F.format_string("</%s>", root)
     markup = F.regexp_replace(body, f"(?s){_CDATA}|{_COMMENT}", "")
+    # The first two tests are shortcuts that settle nearly every document.
     return (
-        F.endswith(trimmed(body), F.format_string("</%s>", root))
+        F.endswith(body, end_tag)
+        | F.endswith(body, F.concat(end_tag, F.lit("\n")))
         | F.rlike(markup, F.format_string(r"</%s\s*>", root))
         | F.rlike(body, F.lit(f"{_ROOT}{_ATTRIBUTES}/>"))
     )

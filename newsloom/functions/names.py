@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import ascii_lower
+
 # A source's two mart columns: all of its items, and those of the last 24 hours.
 SOURCE_COUNT = "src_%s_count"
 SOURCE_COUNT_24 = "src_%s_count_24"
@@ -29,7 +31,7 @@ def effective_category(group_name: Column | str, own_name: Column | str) -> Colu
 
 def column_token(name: Column | str) -> Column:
     """A source name reduced to ``a-z``, ``0-9`` and ``_``, so that it can be part of a column."""
-    return F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), "[^A-Za-z0-9]", "_"))
+    return ascii_lower(F.regexp_replace(F.coalesce(name, F.lit("")), "[^A-Za-z0-9]", "_"))
 
 
 def mart_column_name(token: Column | str, recent: bool = False) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ def trimmed(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether text is null or holds nothing but spaces, tabs and line breaks."""
-    return F.coalesce(trimmed(text) == "", F.lit(True))
+    return ~F.coalesce(F.rlike(text, F.lit(f"[^{WHITE_SPACE}]")), F.lit(False))
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """Text with ``A-Z`` in lower case. Unlike ``lower``, this loads no Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def plain_text(text: Column | str) -> Column:

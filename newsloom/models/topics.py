@@ -28,8 +28,10 @@ MIN_TEXTS = 2
 ALWAYS_RARE_TEXTS = 50
 PASSES = 20
 SEED = 1
-# A faint feature that every text has, as the cosine is undefined for a vector of zeros.
-FILLER, FILLER_WEIGHT = "", 1e-3
+# The cosine is undefined for a vector of zeros. So words that are too rare or too common keep a
+# faint weight, and every text gets a filler word.
+FAINT_WEIGHT = 1e-3
+FILLER = ""
 
 TOPICS = Table("topics", {"topic": "int", "topic_words": "string", "item_count": "bigint"})
 
@@ -43,7 +45,7 @@ class TopicModel:
 
 
 def _fit(texts: DataFrame, topics: int) -> TopicModel | None:
-    """Spherical k-means on TF-IDF vectors; None if no word occurs in several texts."""
+    """Spherical k-means on TF-IDF vectors; None if there is no text."""
     distinct = materialize(texts.where("has_text").select("words").distinct())
     if distinct.isEmpty():
         return None
@@ -53,10 +55,8 @@ def _fit(texts: DataFrame, topics: int) -> TopicModel | None:
     rarity = IDF(inputCol="counts", outputCol="features").fit(counter.transform(distinct))
     vocabulary, counts = np.array(counter.vocabulary, dtype=object), np.array(rarity.docFreq)
     most = max(MAX_TEXT_SHARE * rarity.numDocs, ALWAYS_RARE_TEXTS)
-    telling = (counts >= MIN_TEXTS) & (counts <= most) & (vocabulary != FILLER)
-    if not telling.any():
-        return None
-    weights = telling * rarity.idf.toArray() + (vocabulary == FILLER) * FILLER_WEIGHT
+    telling = (counts >= MIN_TEXTS) & (counts <= most)
+    weights = telling * rarity.idf.toArray() + FAINT_WEIGHT
     scaler = ElementwiseProduct(
         scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
     )
@@ -65,7 +65,7 @@ def _fit(texts: DataFrame, topics: int) -> TopicModel | None:
     ).fit(scaler.transform(counter.transform(distinct)))
     typical = []
     for centre in clusters.clusterCenters():
-        strength = centre * telling
+        strength = centre * (vocabulary != FILLER)
         heaviest = np.argsort(-strength, kind="stable")[:WORDS_PER_TOPIC]
         typical.append(" ".join(vocabulary[heaviest[strength[heaviest] > 0]]))
     return TopicModel(PipelineModel([counter, scaler, clusters]), typical)

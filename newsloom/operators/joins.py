@@ -41,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     keys = [on] if isinstance(on, str) else on
     if stored_within(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
+    if rows.isStreaming or (not table.inputFiles() and table.isEmpty()):
         return rows.join(table, keys, how)
     return salted_join(rows, table, keys, how)
 

@@ -12,7 +12,15 @@ from newsloom.operators.dedup import news_dedup
 from newsloom.operators.enrich import with_category
 from newsloom.operators.joins import lookup
 from newsloom.operators.mart import source_tokens, unfold_mart
-from newsloom.schemas import CATEGORIES, CATEGORY_GROUPS, NEWS, SOURCES, Table
+from newsloom.schemas import (
+    CATEGORIES,
+    CATEGORY_GROUPS,
+    FEED_ENTRIES,
+    NEWS,
+    PAYLOADS,
+    SOURCES,
+    Table,
+)
 from newsloom.sources import files
 from newsloom.sources.export import read_tables, table_scan
 from newsloom.sources.scratch import scratch_path
@@ -21,12 +29,13 @@ from newsloom.sources.warehouse import Warehouse
 # The refresh time of plans that are not given one. It is fixed so that their results repeat.
 DEFAULT_AS_OF = datetime(2024, 4, 9, 12)
 # Up to this size, a day of news would fill only a small fraction of a file.
-SMALL_EXPORT_BYTES = 2 * 2**30
+SMALL_EXPORT_BYTES = 2**30
 
 
 def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that holds the given tables of an export."""
-    small = files.total_size(spark, folder) <= SMALL_EXPORT_BYTES
+    growing = (f"{folder}/{table.name}.parquet" for table in (NEWS, PAYLOADS, FEED_ENTRIES))
+    small = sum(files.total_size(spark, path) for path in growing) <= SMALL_EXPORT_BYTES
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), small)
     if tables:
         import_export(warehouse, folder, tables)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions import dates, names
 from newsloom.functions.expressions import named
-from newsloom.jobs import register
+from newsloom.jobs import load, register
 from newsloom.jobs.counts import highest_ids
 from newsloom.operators import cutoff, dimensions, enrich, feeds, mart, metrics, ordering
 from newsloom.plans.common import DEFAULT_AS_OF, named_news, scratch_warehouse, with_names
+from newsloom.plans.mart import mart_drift_check
 from newsloom.reports.sources import drift_report
 from newsloom.schemas import (
     CATEGORIES,
@@ -109,6 +110,18 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.surrogate_keys(keys, "item_id", ENTRY_KEY, last_id)
 
 
+def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all polls into an empty warehouse, where no feed has a mark yet; sum up each feed."""
+    warehouse = scratch_warehouse(spark, folder)
+    load.ingest_batch(warehouse, table_scan(spark, folder, PAYLOADS))
+    figures = named(item_count="count(*)", mark="max(item_date)")
+    return (
+        warehouse.read(SOURCES)
+        .join(warehouse.read(NEWS).groupBy("source_id").agg(*figures), "source_id", "left")
+        .selectExpr("source_url", "nvl(item_count, 0) AS item_count", "mark")
+    )
+
+
 def source_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Find each source's newest stored date."""
     return cutoff.source_high_water_mark(table_scan(spark, folder, NEWS))
@@ -157,6 +170,15 @@ def mart_column_source(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mart_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """List the sources that the exported mart has no columns for, and its columns without one."""
+    drifted = mart_drift_check(spark, folder).where("status <> 'ok'")
+    sources = table_scan(spark, folder, SOURCES)
+    return enrich.with_source_name(drifted, sources).select(
+        "token", "source_name", "status", "item_count"
+    )
+
+
 def category_total(spark: SparkSession, folder: str) -> DataFrame:
     """Count news rows per reporting name."""
     return metrics.category_total(named_news(spark, folder))

@@ -2,6 +2,7 @@
 
 from newsloom.plans.common_sql import ALL_ITEMS, DAILY, DAY_BEFORE, DAYS, ENTRIES, LISTED, TOKENS
 from newsloom.plans.loading_sql import SHORT_NAME
+from newsloom.plans.mart_sql import MART_DRIFT_CHECK
 
 NEWS_SCAN = "SELECT item_id, item_date, source_id, categ_id FROM news"
 
@@ -66,6 +67,10 @@ published AS (
 SELECT column_name, token, source_id, count(item_id) AS item_count
 FROM published LEFT JOIN tokens USING (token) LEFT JOIN news USING (source_id) GROUP BY ALL"""
 
+MART_DRIFT = f"""
+SELECT token, source_name, status, item_count
+FROM ({MART_DRIFT_CHECK}) LEFT JOIN sources USING (source_id) WHERE status <> 'ok'"""
+
 
 def _per_name(columns: str) -> str:
     return f"WITH {ALL_ITEMS} SELECT categ_name, {columns} FROM items GROUP BY categ_name"

@@ -35,7 +35,8 @@ def build_session(
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so a small one does not wait for a large one."""
-    inherit = inheritable_thread_target(spark)
+    # Wrapping steps one by one gives each its own copy of the job group and other properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.schemas import Table
+from newsloom.sources.warehouse import Warehouse
 
 
 def table_scan(spark: SparkSession, folder: str, table: Table, *columns: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet`` with its declared schema, whole or just some columns."""
-    rows = spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+    """Read ``<folder>/<table>.parquet`` with its declared schema, whole or just some columns.
+
+    The root of a warehouse can stand in for an export of the tables that it has.
+    """
+    warehouse = Warehouse(spark, folder) if Warehouse.exists_at(spark, folder) else None
+    if warehouse and warehouse.stored_columns(table.name):
+        rows = warehouse.read(table)
+    else:
+        rows = spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
     return rows.select(*columns) if columns else rows
 
 

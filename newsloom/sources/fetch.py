@@ -67,6 +67,8 @@ def download(address: str, time_limit: float, schemes: Collection[str] = WEB_SCH
             content += chunk
             if time.monotonic() > deadline:
                 raise TimeoutError(f"not finished after {time_limit} seconds")
+        if getattr(response, "length", None):
+            raise ConnectionError(f"closed with {response.length} bytes still to come")
         return decode_body(bytes(content), response.headers.get_content_charset())
 
 

@@ -6,19 +6,25 @@ from functools import cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 @cache
-def _java(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+def _java(context: SparkContext, name: str) -> JavaClass:
+    return getattr(context._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same to every reader."""
     system, location = _locate(spark, path)
@@ -41,14 +47,14 @@ def last_name(spark: SparkSession, folder: str) -> str | None:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """Bytes in a file, given as ``DataFrame.inputFiles`` spells it."""
-    system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
+    system, location = _locate(spark, _java(spark.sparkContext, "java.net.URI")(uri))
     return system.getFileStatus(location).getLen()
 
 
-def total_size(spark: SparkSession, folder: str) -> int:
-    """Bytes in all files below a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+def total_size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file or in all files below a folder; 0 if there is neither."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,13 +6,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.sources.files import OwnFolder
 
+_application_folders: dict[tuple[SparkContext, str], str] = {}
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -26,22 +27,25 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = OwnFolder(spark, shared, "newsloom")
-    folder.remove_on_exit()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext, shared)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, shared, "newsloom")
+        folder.remove_on_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, kept until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Release what is materialized inside the block at its end, so a stream piles nothing up."""
-    folder = OwnFolder(spark, _application_folder(spark, _shared_folder(spark)), "job")
+    folder = OwnFolder(spark, _application_folder(spark), "job")
     token = _job_folder.set(folder.path)
     try:
         yield

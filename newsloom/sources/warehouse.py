@@ -71,7 +71,16 @@ class Warehouse:
         self._state = {"version": 0, "small": small, "last_write": 0, "tables": {}, "bookmarks": {}}
         self._open()
 
+    @staticmethod
+    def exists_at(spark: SparkSession, root: str) -> bool:
+        return files.exists(spark, f"{root}/_versions")
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012}.json"
+
     def _open(self) -> None:
+        if self.version and not files.exists(self.spark, self._version_file(self.version + 1)):
+            return
         if newest := files.last_name(self.spark, f"{self.root}/_versions"):
             self._state = json.loads(files.read_text(self.spark, f"{self.root}/_versions/{newest}"))
 
@@ -91,7 +100,7 @@ class Warehouse:
                 self._state["version"] += 1
                 draft = f"{self.root}/_draft-{uuid4().hex}"
                 files.write_text(self.spark, draft, json.dumps(self._state))
-                files.reveal(self.spark, draft, f"{self.root}/_versions/{self.version:012}.json")
+                files.reveal(self.spark, draft, self._version_file(self.version))
         except BaseException:
             self._state = json.loads(before)
             raise
@@ -192,7 +201,8 @@ class Warehouse:
         """Put rows in the place of the whole table, or of some of its partitions.
 
         Rebalancing gives a quiet day one file and splits a busy day over many tasks. Turn it off
-        for rows that are already arranged as the files should be.
+        for rows that are already arranged as the files should be. Monthly tables are small and
+        have few partitions, so they do without this shuffle.
         """
         with self.transaction():
             written = self._write(table, _conformed(table, rows), rebalance)
@@ -213,7 +223,7 @@ class Warehouse:
             return [folder]
         period = partitioning.period
         placed = rows.selectExpr("*", f"{partitioning.expression} AS {period}")
-        if rebalance:
+        if rebalance and period == "day":
             placed = placed.hint("rebalance", REBALANCE_PARTITIONS, period)
         placed.write.partitionBy(period).parquet(path)
         names = files.list_names(self.spark, path)

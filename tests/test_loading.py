@@ -8,7 +8,8 @@ from newsloom.jobs import backfill, cycle, load, register
 from newsloom.jobs.counts import stored_marks
 from newsloom.jobs.publish import mart_read
 from newsloom.operators import cutoff
-from newsloom.plans import loading, streams
+from newsloom.operators.metrics import FIGURES
+from newsloom.plans import loading, steps, streams
 from newsloom.plans.common import scratch_warehouse
 from newsloom.schemas import (
     CATEGORIES,
@@ -65,6 +66,20 @@ def test_stream_equals_one_cycle_per_poll(spark, export):
     assert_rows(streams.poll_cycle_stream(spark, export), loader.mart())
 
 
+def test_loading_from_nothing_in_batch_and_as_a_stream(spark, odd):
+    def loaded(delete_duplicates):
+        loader = brute_force.Loader(odd)
+        loader.news, loader.sources, loader.categories = [], {}, {}
+        loader.load(delete_duplicates)
+        return loader
+
+    batch = loaded(delete_duplicates=False)
+    dates = {url: [r.item_date for r in batch.news if r.source_id == url] for url in batch.sources}
+    assert_rows(steps.ingest_batch(spark, odd), [(u, len(d), max(d)) for u, d in dates.items()])
+    totals = {(row[0], *row[5:]) for row in loaded(delete_duplicates=True).mart()}
+    assert_rows(streams.ingest_stream(spark, odd).select("categ_name", *FIGURES), totals)
+
+
 def test_marks_over_many_blocks_of_unruly_polls(spark):
     random = Random(3)
     rows, expected = [], []

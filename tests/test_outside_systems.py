@@ -96,6 +96,6 @@ def test_an_export_is_imported_audited_and_reported_on_by_command_line(spark, od
     main(["import-export", root, odd])
     assert Warehouse(spark, root).read(NEWS).count() == 403
     main(["audit", root])
-    main(["plan", "category_trending", odd, "--as-of", "2024-04-05"])
+    main(["plan", "category_trending", root, "--as-of", "2024-04-05"])
     shown = capsys.readouterr().out
     assert "news_duplicate" in shown and "baseline_count" in shown
