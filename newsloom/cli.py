@@ -40,7 +40,7 @@ ARGUMENTS = {
     "--archive": {"action": "store_true", "help": "apply no cutoff, and keep first copies only"},
     "--drain": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--allow-files": {"action": "store_true", "help": "also follow file: addresses"},
-    "--time-limit": {"type": float, "default": fetch.TIME_LIMIT_SECONDS, "help": "seconds per feed"},
+    "--time-limit": {"type": float, "default": fetch.TIME_LIMIT_SECONDS, "help": "in seconds"},
     "--options": {"type": Path, "help": "JSON file of further JDBC options, such as the login"},
     "--output": {"help": "new folder to write the rows to, instead of showing the first ones"},
 }

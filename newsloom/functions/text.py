@@ -11,6 +11,11 @@ WHITE_SPACE = " \t\r\n"
 WORD = r"[\p{L}\p{Nd}]+"
 
 
+def _unless_empty(text: Column) -> Column:
+    """Like ``nullif(text, '')``, but the text is computed only once."""
+    return F.regexp_substr(text, F.lit("(?s).+"))
+
+
 def trimmed(text: Column | str) -> Column:
     """Text without outer spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -29,7 +34,7 @@ def ascii_lower(text: Column | str) -> Column:
 def plain_text(text: Column | str) -> Column:
     """Text in lower case with single spaces, for comparing headlines and names; null if empty."""
     spaced = F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}|[\t\r\n]", " ")
-    return F.regexp_substr(F.trim(spaced), F.lit("(?s).+"))
+    return _unless_empty(F.trim(spaced))
 
 
 def words(text: Column | str) -> Column:
@@ -45,4 +50,4 @@ def distinct_words(text: Column | str) -> Column:
 def first_link(html: Column | str) -> Column:
     """The target of the first ``<a href="...">``; null if there is none or it is empty."""
     target = F.regexp_replace(F.regexp_extract(html, r'<a href="([^"]*)"', 1), "&amp;", "&")
-    return F.regexp_substr(target, F.lit("(?s).+"))
+    return _unless_empty(target)

@@ -65,12 +65,9 @@ def predict_groups(model: PipelineModel | None, items: DataFrame) -> DataFrame:
     groups, *scoring = model.stages
     group = F.get(F.lit(list(groups.labels)), F.col("prediction").cast("int"))
     confidence = F.array_max(vector_to_array(F.col("probability")))
-    return (
-        PipelineModel(scoring)
-        .transform(texts)
-        .select(
-            "item_id", "actual_group", group.alias("predicted_group"), confidence.alias("confidence")
-        )
+    scored = PipelineModel(scoring).transform(texts)
+    return scored.select(
+        "item_id", "actual_group", group.alias("predicted_group"), confidence.alias("confidence")
     )
 
 
@@ -154,10 +151,11 @@ def _or_largest_group(suggestions: DataFrame, categories: DataFrame) -> DataFram
         .selectExpr("collect_list((name, count))")
     )
     others = "transform(largest, g -> (int(g.name <=> current_group) - g.count AS lack, g.name))"
+    fallback = f"array_min(filter({others}, g -> g.lack < 0)).name"
     return suggestions.withColumn("largest", largest.scalar()).selectExpr(
         "categ_id",
         "titles AS title_count",
         "current_group",
-        f"nvl(best.candidate, array_min(filter({others}, g -> g.lack < 0)).name) AS suggested_group",
+        f"nvl(best.candidate, {fallback}) AS suggested_group",
         "nvl2(suggested_group, nvl(-best.misfit, 0), NULL) AS score",
     )

@@ -26,7 +26,7 @@ MAX_TEXT_SHARE = 0.08
 MIN_TEXTS = 2
 # Shares mean little in a small collection, where a word may always be in this many texts.
 ALWAYS_RARE_TEXTS = 50
-PASSES = 20
+PASSES = 12
 SEED = 1
 # The cosine is undefined for a vector of zeros. So words that are too rare or too common keep a
 # faint weight, and every text gets a filler word.
@@ -87,7 +87,9 @@ def discover_topics(items: DataFrame, topics: int = MAX_TOPICS) -> DataFrame:
     assigned = model.pipeline.transform(texts) if model else texts.withColumn("topic", F.lit(0))
     topic = F.when(F.col("has_text"), F.col("topic"))
     words = F.get(F.lit(model.topic_words if model else [""]), topic)
-    return assigned.select("item_id", "actual_group", topic.alias("topic"), words.alias("topic_words"))
+    return assigned.select(
+        "item_id", "actual_group", topic.alias("topic"), words.alias("topic_words")
+    )
 
 
 def topic_sizes(assigned: DataFrame) -> DataFrame:

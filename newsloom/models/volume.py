@@ -10,7 +10,6 @@ from newsloom.functions.expressions import named
 from newsloom.schemas import Table
 from newsloom.sources.scratch import materialize
 
-HORIZON_DAYS = 7
 # Each week counts this much of the one after it.
 WEEKLY_DECAY = 0.7
 # A source's weekly rhythm starts as that of all sources, worth this many items of its own.
@@ -44,7 +43,8 @@ def forecast_volume(news: DataFrame, first_day: date) -> DataFrame:
     overall = (
         weekdays.groupBy("day")
         .agg(*named(smoothed="sum(smoothed)"))
-        .selectExpr("(map_from_entries(collect_list((day, smoothed))) AS days, sum(smoothed) AS week)")
+        .agg(*named(days="map_from_entries(collect_list((day, smoothed)))", week="sum(smoothed)"))
+        .selectExpr("struct(days, week)")
     )
     usual_share = "nvl(try_divide(overall.days[day], overall.week), 0)"
     share = (
@@ -63,7 +63,7 @@ def forecast_volume(news: DataFrame, first_day: date) -> DataFrame:
         )
         .where("known")
         .withColumn("overall", overall.scalar())
-        .selectExpr("*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS day")
+        .selectExpr("*", "explode(sequence(0, 6)) AS day")
         .selectExpr(
             "source_id",
             f"date_add(DATE '{first_day}', day) AS item_day",

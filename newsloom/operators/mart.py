@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import is_recent, item_day
@@ -163,7 +163,7 @@ def mart_cells(mart: DataFrame) -> DataFrame:
     """The mart with a row per name and column, each ``cell`` as text, for export and comparison."""
     names = [name for name in mart.columns if name != "categ_name"]
     texts = mart.selectExpr("categ_name", *(f"string({quoted(c)}) AS {quoted(c)}" for c in names))
-    position: Column = F.array_position(F.lit(mart.columns), F.col("column_name"))
+    position = F.array_position(F.lit(mart.columns), F.col("column_name"))
     return texts.unpivot("categ_name", None, "column_name", "cell").select(
         "categ_name", "column_name", position.alias("column_no"), "cell"
     )

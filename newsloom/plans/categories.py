@@ -60,7 +60,9 @@ def category_source_share(spark: SparkSession, folder: str) -> DataFrame:
     return categories.source_share(named_items(spark, folder))
 
 
-def latest_headlines(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def latest_headlines(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Build a front page: the ten newest distinct articles under each name, with their sources."""
     news, sources = read_tables(spark, folder, NEWS, SOURCES)
     page = categories.front_page(with_names(categories.latest_articles(news, as_of), folder))

@@ -87,7 +87,8 @@ weekly AS (
     SELECT date_trunc('week', item_day)::DATE AS week_start, categ_name, count(*) AS item_count
     FROM items WHERE categ_name IS NOT NULL GROUP BY ALL),
 placed AS (
-    SELECT week_start, (row_number() OVER (week ORDER BY item_count DESC, categ_name))::INT AS place,
+    SELECT week_start,
+           (row_number() OVER (week ORDER BY item_count DESC, categ_name))::INT AS place,
            categ_name, item_count, item_count / sum(item_count) OVER week AS share
     FROM weekly WINDOW week AS (PARTITION BY week_start))
 SELECT placed.*, earlier.place AS previous_place
@@ -161,7 +162,8 @@ CATEGORY_FAMILIES = f"""
 WITH RECURSIVE {_NAME_PAIRS},
 names AS (SELECT DISTINCT name, articles FROM counted),
 strong AS (FROM pairs WHERE together >= 3 AND 3 * together >= least(count_a, count_b)),
-links AS (SELECT name_a AS name, name_b AS other FROM strong UNION SELECT name_b, name_a FROM strong),
+links AS (
+    SELECT name_a AS name, name_b AS other FROM strong UNION SELECT name_b, name_a FROM strong),
 reached(categ_name, article_count, name) AS (
     SELECT name, articles, name FROM names
     UNION

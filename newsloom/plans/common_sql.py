@@ -83,10 +83,12 @@ marks AS (
 def _decided(held_against: str) -> str:
     return f"""
 held AS (SELECT entries.*, mark FROM entries LEFT JOIN {held_against}),
-stops AS (SELECT poll_id, source_url, min(pos) AS stop FROM held WHERE item_date < mark GROUP BY ALL),
+stops AS (
+    SELECT poll_id, source_url, min(pos) AS stop FROM held WHERE item_date < mark GROUP BY ALL),
 decided AS (
     SELECT held.*,
-           CASE WHEN item_date IS NULL THEN 'undated' WHEN stop IS NULL OR pos < stop THEN 'accepted'
+           CASE WHEN item_date IS NULL THEN 'undated'
+                WHEN stop IS NULL OR pos < stop THEN 'accepted'
                 WHEN pos = stop THEN 'stop' ELSE 'behind_stop' END AS decision
     FROM held LEFT JOIN stops USING (poll_id, source_url))"""
 
@@ -96,7 +98,8 @@ FIXED_CUTOFF = f"{ENTRIES}, {_decided('marks USING (source_url)')}"
 # Needs WITH RECURSIVE. Each feed's snapshots are taken strictly one after another.
 MOVING_CUTOFF = f"""{ENTRIES},
 snapshots AS (
-    SELECT poll_id, source_url, row_number() OVER (PARTITION BY source_url ORDER BY poll_id) AS turn,
+    SELECT poll_id, source_url,
+           row_number() OVER (PARTITION BY source_url ORDER BY poll_id) AS turn,
            list(item_date ORDER BY pos) FILTER (item_date IS NOT NULL) AS dates
     FROM entries GROUP BY poll_id, source_url),
 walk(source_url, turn, mark) AS (

@@ -88,7 +88,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: interrupt a load, restart it, offer all polls again; count items by feed."""
+    """A recovery drill: interrupt a load, restart it and offer all polls again; sum up by feed."""
     warehouse = scratch_warehouse(spark, folder, NEWS, SOURCES)
     entries = table_scan(spark, folder, FEED_ENTRIES)
     last_id = used_ids(warehouse).item_id

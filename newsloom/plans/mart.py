@@ -52,7 +52,9 @@ def _warehouse_with_mart(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def category_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def category_summary(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Publish the mart from all news rows, and read it back with a row per name and source."""
     news, sources, categories, groups = read_tables(spark, folder, *CORE_TABLES)
     tokens = mart.source_tokens(sources)
@@ -69,7 +71,8 @@ def mart_read(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF)
 
 def mart_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the exported mart's columns with the sources, and choose refresh or recreate."""
-    return drift_report(_exported_columns(spark, folder), *read_tables(spark, folder, SOURCES, NEWS))
+    sources, news = read_tables(spark, folder, SOURCES, NEWS)
+    return drift_report(_exported_columns(spark, folder), sources, news)
 
 
 def mart_recreate(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -80,7 +83,7 @@ def mart_recreate(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS
 
 
 def mart_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh the exported mart, and again twelve hours later with no new data; return its cells."""
+    """Refresh the exported mart, and again 12 hours later with no new data; return its cells."""
     warehouse = _warehouse_with_mart(spark, folder)
     publish.mart_refresh(warehouse, as_of)
     publish.mart_refresh(warehouse, as_of + SECOND_REFRESH_AFTER)
@@ -89,14 +92,18 @@ def mart_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
     return cells.drop("column_no").join(catalog, "column_name").select(*cells.columns)
 
 
-def mart_maintenance(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def mart_maintenance(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Delete duplicates, then recreate or refresh the exported mart; return its cells."""
     warehouse = _warehouse_with_mart(spark, folder)
     upkeep.mart_maintenance(warehouse, as_of)
     return mart.mart_cells(publish.mart_read(warehouse))
 
 
-def category_regroup(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def category_regroup(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Apply the hand-made group edits, and show the new mart beside each name's previous total."""
     warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
     upkeep.category_regroup(warehouse, table_scan(spark, folder, CATEGORY_EDITS), as_of)

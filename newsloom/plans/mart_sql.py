@@ -60,7 +60,8 @@ known AS (
     SELECT categ_name, 'src_' || token || '_count_24', count(*)::VARCHAR
     FROM items JOIN tokens USING (source_id) WHERE item_date > {since} GROUP BY categ_name, token),
 slots AS (
-    SELECT categ_name, unnest((SELECT list({layout}) FROM {layout}), recursive := true) FROM figures)
+    SELECT categ_name, unnest((SELECT list({layout}) FROM {layout}), recursive := true)
+    FROM figures)
 SELECT slots.categ_name, column_name, column_no,
        coalesce(cell, if(regexp_full_match(column_name, 'src_.*_count(_24)?'), '0', NULL)) AS cell
 FROM slots LEFT JOIN known

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.functions.expressions import timestamp
+from newsloom.functions.expressions import naive_utc, timestamp
 from newsloom.models import groups, topics, volume
 from newsloom.operators.joins import lookup
-from newsloom.plans.common import named_news, stored
+from newsloom.plans.common import DEFAULT_AS_OF, named_news, stored
 from newsloom.schemas import CATEGORIES, NEWS, Table
 from newsloom.sources.export import table_scan
 from newsloom.sources.scratch import materialize, scratch_path
 
-TRAIN_BEFORE = datetime(2024, 3, 18)
-FORECAST_FROM = date(2024, 4, 1)
+HELD_OUT_WEEKS = 3
 
 log = logging.getLogger(__name__)
 
 
+def _monday(as_of: datetime, weeks_before: int) -> datetime:
+    day = naive_utc(as_of).date()
+    return datetime.combine(day - timedelta(days=day.weekday(), weeks=weeks_before), time.min)
+
+
 def _report(table: Table, figures: DataFrame) -> None:
     """Store a model's few quality figures, and log them."""
     for row in stored(table, figures).collect():
@@ -29,13 +33,20 @@ def _report(table: Table, figures: DataFrame) -> None:
 
 
 def category_prediction(
-    spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Learn reporting groups from earlier grouped items, and propose one for every other item."""
+    """Learn reporting groups from grouped items, and propose one for every other item.
+
+    The last three full weeks and what follows them are held out, to measure the accuracy.
+    """
     items = named_news(spark, folder)
-    is_example = f"group_name IS NOT NULL AND item_date < {timestamp(train_before)}"
+    held_out_from = timestamp(_monday(as_of, HELD_OUT_WEEKS))
+    is_example = f"group_name IS NOT NULL AND item_date < {held_out_from}"
     if model := groups.train_classifier(items.where(is_example)):
-        path = scratch_path(spark, "model")
+        path = model_path or scratch_path(spark, "model")
         model.save(path)
         model = PipelineModel.load(path)
     predictions = materialize(groups.predict_groups(model, items.where(f"NOT ({is_example})")))
@@ -51,9 +62,10 @@ def category_group_suggestion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_volume_forecast(
-    spark: SparkSession, folder: str, first_day: date = FORECAST_FROM
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Forecast each source's daily items a week ahead, beside what came and two plain guesses."""
+    """Forecast each source's daily items for the last full week, from what was known before it."""
+    first_day = _monday(as_of, weeks_before=1).date()
     forecast = volume.forecast_volume(table_scan(spark, folder, NEWS), first_day)
     _report(volume.FORECAST_ERRORS, volume.forecast_errors(forecast))
     return forecast

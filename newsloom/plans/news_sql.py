@@ -81,7 +81,8 @@ QUALIFY count(*) OVER (PARTITION BY item_url) > 1"""
 
 FOLLOWUP_CHAINS = """
 WITH RECURSIVE
-targets AS (SELECT DISTINCT ON (item_url) * FROM news WHERE item_url <> '' ORDER BY item_date, item_id),
+targets AS (
+    SELECT DISTINCT ON (item_url) * FROM news WHERE item_url <> '' ORDER BY item_date, item_id),
 parents AS (
     SELECT news.item_id, if(targets.item_date < news.item_date, targets.item_id, NULL) AS parent_id
     FROM news LEFT JOIN targets ON targets.item_url

@@ -42,9 +42,8 @@ SELECT *, item_count / sum(item_count) OVER (PARTITION BY source_id) AS share FR
 SOURCE_PUBLISHING_GAPS = """
 WITH moments AS (SELECT DISTINCT source_id, date_trunc('second', item_date) AS moment FROM news),
 gaps AS (
-    SELECT *, date_diff('second', moment, lead(moment) OVER (PARTITION BY source_id ORDER BY moment))
-                  AS gap
-    FROM moments)
+    SELECT *, date_diff('second', moment, lead(moment) OVER source) AS gap
+    FROM moments WINDOW source AS (PARTITION BY source_id ORDER BY moment))
 SELECT source_id, count(gap) AS gap_count,
        list(gap ORDER BY gap)[(gap_count + 1) // 2] AS median_gap,
        list(gap ORDER BY gap)[(95 * gap_count + 99) // 100] AS p95_gap, max(gap) AS max_gap,
@@ -58,6 +57,7 @@ WITH links AS (
     FROM news WHERE item_url <> '' GROUP BY source_id, item_url)
 SELECT a.source_id AS source_a, b.source_id AS source_b, count(*) AS shared_links,
        count(*) / (a.total + b.total - count(*)) AS jaccard,
-       count(*) FILTER (a.since < b.since) AS a_first, count(*) FILTER (b.since < a.since) AS b_first
+       count(*) FILTER (a.since < b.since) AS a_first,
+       count(*) FILTER (b.since < a.since) AS b_first
 FROM links a JOIN links b ON a.item_url = b.item_url AND a.source_id < b.source_id
 GROUP BY a.source_id, b.source_id, a.total, b.total"""

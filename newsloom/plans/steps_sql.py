@@ -28,7 +28,8 @@ FROM entries"""
 
 CATEGORY_PRESENT = f"""
 WITH {ENTRIES}
-SELECT source_url, count(*) AS entries, count(categ_name) AS categorised FROM entries GROUP BY ALL"""
+SELECT source_url, count(*) AS entries, count(categ_name) AS categorised
+FROM entries GROUP BY ALL"""
 
 KEY_LOOKUP = f"""
 WITH {ENTRIES}
@@ -81,7 +82,9 @@ CATEGORY_TOTAL_24H = _per_name(f"count(*) FILTER (item_date > {DAY_BEFORE}) AS t
 CATEGORY_ACTIVE_DAYS = _per_name("count(DISTINCT item_day) AS active_days")
 CATEGORY_DAILY_AVG = _per_name("count(*) // count(DISTINCT item_day) AS avg_count")
 CATEGORY_WEEKDAYS = _per_name(
-    ", ".join(f"count(*) FILTER (isodow(item_day) = {n}) AS {d}_count" for n, d in enumerate(DAYS, 1))
+    ", ".join(
+        f"count(*) FILTER (isodow(item_day) = {n}) AS {day}_count" for n, day in enumerate(DAYS, 1)
+    )
 )
 
 CATEGORY_PEAK_TIES = f"""

@@ -27,8 +27,9 @@ WITH snapshots AS (
 runs AS (
     SELECT *, count(*) FILTER (NOT failed) OVER feed AS run, lead(fetched_at) OVER feed AS following
     FROM snapshots WINDOW feed AS (PARTITION BY source_url ORDER BY poll_id))
-SELECT source_url, min(poll_id) AS first_poll_id, max(poll_id) AS last_poll_id, count(*) AS failures,
-       first(fetched_at ORDER BY poll_id) AS started_at, first(error ORDER BY poll_id) AS first_error,
+SELECT source_url, min(poll_id) AS first_poll_id, max(poll_id) AS last_poll_id,
+       count(*) AS failures, first(fetched_at ORDER BY poll_id) AS started_at,
+       first(error ORDER BY poll_id) AS first_error,
        last(following ORDER BY poll_id) AS recovered_at
 FROM runs WHERE failed GROUP BY source_url, run HAVING count(*) >= 2"""
 
@@ -62,8 +63,8 @@ WITH paused AS (
 numbered AS (
     SELECT *, count(*) FILTER (begins) OVER (PARTITION BY source_id ORDER BY item_date) AS burst
     FROM paused)
-SELECT source_id, min(item_date) AS burst_start, max(item_date) AS burst_end, count(*) AS item_count,
-       count(*) - count(categ_id) AS uncategorised
+SELECT source_id, min(item_date) AS burst_start, max(item_date) AS burst_end,
+       count(*) AS item_count, count(*) - count(categ_id) AS uncategorised
 FROM numbered GROUP BY source_id, burst"""
 
 STREAM_STORY_PICKUPS = f"""

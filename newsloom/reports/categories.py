@@ -97,11 +97,12 @@ def rollup(items: DataFrame, as_of: datetime) -> DataFrame:
     cells = items.groupBy("categ_name", "own_name", "source_id", item_day().alias("item_day")).agg(
         F.count("*").alias("item_count"), F.count_if(is_recent(as_of)).alias("count_24")
     )
+    level = "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'group' ELSE 'all' END"
     return (
         cells.rollup("categ_name", "own_name")
         .agg(
             *named(
-                level="CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'group' ELSE 'all' END",
+                level=level,
                 total_count="sum(item_count)",
                 total_count_24="sum(count_24)",
                 source_count="count(DISTINCT source_id)",
@@ -138,7 +139,7 @@ def trending(items: DataFrame, as_of: datetime) -> DataFrame:
 def weekly_top(items: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The busiest names of each week, with their share and their place in the week before."""
     week = "PARTITION BY week_start"
-    last_week = f"{_BY_NAME} ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    last_week = "ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
     return (
         items.where("categ_name IS NOT NULL")
         .groupBy(week_start().alias("week_start"), "categ_name")
@@ -150,7 +151,7 @@ def weekly_top(items: DataFrame, places: int = TOP_PLACES) -> DataFrame:
             "item_count",
             f"item_count / sum(item_count) OVER ({week}) AS share",
         )
-        .selectExpr("*", f"max(place) OVER ({last_week}) AS previous_place")
+        .selectExpr("*", f"max(place) OVER ({_BY_NAME} {last_week}) AS previous_place")
         .where(f"place <= {places}")
     )
 

@@ -102,7 +102,8 @@ def missed_entries(feed_entries: DataFrame, news: DataFrame, sources: DataFrame)
     One is ``late`` if it was older than the mark when first seen, and ``hidden`` if it only stood
     behind an older entry.
     """
-    entries = materialize(distinct_entries(feed_entries).select(*ENTRY_KEY, *ITEM_KEY, "item_title"))
+    needed = [*ENTRY_KEY, *ITEM_KEY, "item_title"]
+    entries = materialize(distinct_entries(feed_entries).select(*needed))
     history = cutoff.mark_history(entries, cutoff.feed_marks(news, sources))
     return (
         cutoff.moving_cutoff(entries, history)

@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named, timestamp
 from newsloom.operators.dedup import repeated_items
@@ -43,8 +44,9 @@ def _with_first_id(rows: DataFrame, key: str, id_column: str) -> DataFrame:
 
 
 def _failures(rows: DataFrame, table: str, id_column: str) -> DataFrame:
-    failed = ", ".join(f"if({test}, '{table}_{name}', NULL)" for name, test in CHECKS[table].items())
-    return rows.selectExpr(f"explode(array({failed})) check_name", f"{id_column} row_id").dropna()
+    failed = [f"if({test}, '{table}_{name}', NULL)" for name, test in CHECKS[table].items()]
+    check_name = f"explode(array({', '.join(failed)})) AS check_name"
+    return rows.selectExpr(check_name, f"{id_column} AS row_id").dropna()
 
 
 def audit_findings(
@@ -60,28 +62,29 @@ def audit_findings(
     items = _flagged(items, categories, "categ_id", "known_category")
     names = _with_first_id(categories, "categ_name", "categ_id")
     names = _flagged(names, groups, "categ_group_id", "known_group")
+    names = _flagged(names, in_use, "categ_id", "used")
     feeds = _with_first_id(sources, "source_url", "source_id")
+    feeds = _flagged(feeds, in_use, "source_id", "used")
     return (
         _failures(items, "news", "item_id")
-        .unionByName(_failures(_flagged(names, in_use, "categ_id", "used"), "categories", "categ_id"))
-        .unionByName(_failures(_flagged(feeds, in_use, "source_id", "used"), "sources", "source_id"))
+        .unionByName(_failures(names, "categories", "categ_id"))
+        .unionByName(_failures(feeds, "sources", "source_id"))
     )
 
 
 def audit_summary(findings: DataFrame, **tables: DataFrame) -> DataFrame:
     """A row per check, passed ones included, given the checked tables by name."""
-    sizes = [
-        rows.groupBy()
-        .count()
-        .selectExpr(
-            f"explode(array({', '.join(repr(f'{table}_{name}') for name in CHECKS[table])}))",
-            "count",
-        )
-        .toDF("check_name", "checked_rows")
-        for table, rows in tables.items()
-    ]
-    bad = findings.groupBy("check_name").agg(*named(bad_rows="count(*)", first_bad_id="min(row_id)"))
-    return reduce(DataFrame.unionByName, sizes).join(bad, "check_name", "left").fillna(0, "bad_rows")
+
+    def checks_of(table: str) -> DataFrame:
+        names = F.explode(F.lit([f"{table}_{name}" for name in CHECKS[table]]))
+        size = tables[table].agg(*named(checked_rows="count(*)"))
+        return size.select(names.alias("check_name"), "checked_rows")
+
+    checks = reduce(DataFrame.unionByName, map(checks_of, tables))
+    bad = findings.groupBy("check_name").agg(
+        *named(bad_rows="count(*)", first_bad_id="min(row_id)")
+    )
+    return checks.join(bad, "check_name", "left").fillna(0, "bad_rows")
 
 
 def duplicate_report(news: DataFrame) -> DataFrame:

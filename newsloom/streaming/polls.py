@@ -59,22 +59,17 @@ ARTICLES = Table(
     },
     partitioning=BY_ITEM_DAY,
 )
-FEED_OUTAGES = Table(
-    "feed_outages",
-    {
-        "source_url": "string",
-        "first_poll_id": "bigint",
-        "last_poll_id": "bigint",
-        "failures": "bigint",
-        "started_at": "timestamp_ntz",
-        "first_error": "string",
-        "recovered_at": "timestamp_ntz",
-    },
-)
+_FAILURE_RUN = {
+    "source_url": "string",
+    "first_poll_id": "bigint",
+    "last_poll_id": "bigint",
+    "failures": "bigint",
+    "started_at": "timestamp_ntz",
+    "first_error": "string",
+}
+FEED_OUTAGES = Table("feed_outages", {**_FAILURE_RUN, "recovered_at": "timestamp_ntz"})
 # Per feed, the last poll seen and the run of failures that it ended on, which may be of length 0.
-FEED_STATES = Table(
-    "feed_states", {name: kind for name, kind in FEED_OUTAGES.columns.items() if name != "recovered_at"}
-)
+FEED_STATES = Table("feed_states", _FAILURE_RUN)
 
 
 def ingest_stream(
@@ -103,9 +98,7 @@ def admit_entries(
         if first_marks is not None and not warehouse.locations(FEED_MARKS):
             warehouse.replace(FEED_MARKS, first_marks.selectExpr("*", "NULL AS last_poll_id"))
         marks = warehouse.read(FEED_MARKS)
-        unseen = lookup(delivery, marks.drop("mark"), "source_url").where(
-            "nvl(poll_id > last_poll_id, true)"
-        )
+        unseen = lookup(delivery, marks, "source_url").where("nvl(poll_id > last_poll_id, true)")
         entries = materialize(distinct_entries(unseen).select(*ACCEPTED_ENTRIES.columns))
         history = materialize(cutoff.mark_history(entries, marks))
         decided = cutoff.moving_cutoff(entries, history)
@@ -116,12 +109,11 @@ def admit_entries(
                 undated="count_if(decision = 'undated')",
             )
         )
-        latest = "max(struct(last_poll_id, mark))"
         moved = (
             history.selectExpr("source_url", "mark_after AS mark", "poll_id AS last_poll_id")
             .unionByName(marks)
             .groupBy("source_url")
-            .agg(*named(latest=latest))
+            .agg(*named(latest="max(struct(last_poll_id, mark))"))
             .select("source_url", "latest.*")
         )
         in_parallel(
@@ -202,7 +194,9 @@ def _failure_runs(stretches: DataFrame) -> DataFrame:
                 failures="sum(failures)",
             )
         )
-        .selectExpr("source_url", "start.*", "last_poll_id", "failures", "recovery.time recovered_at")
+        .selectExpr(
+            "source_url", "start.*", "last_poll_id", "failures", "recovery.time AS recovered_at"
+        )
     )
 
 

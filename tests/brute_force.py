@@ -1,4 +1,4 @@
-"""Parsing, loading and summarising in plain Python, one row at a time, to check the jobs against."""
+"""Parsing, loading and summarising row by row in plain Python, to check the jobs against."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ BLANKS = " \t\r\n"
 
 
 def rows_of(folder: str, table: str) -> list[SimpleNamespace]:
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return [SimpleNamespace(**row) for row in rows]
 
 
 def snapshots(folder: str) -> list[SimpleNamespace]:
@@ -48,7 +49,7 @@ def _fields(entry: Element) -> dict:
         return [child.text or "" for tag in tags for child in entry if child.tag == tag]
 
     atom = entry.tag == "entry"
-    pages = [e.get("href") for e in entry.findall("link") if e.get("rel", "alternate") == "alternate"]
+    pages = [e.get("href") for e in entry.findall("link") if e.get("rel") in (None, "alternate")]
     terms = [e.get("term") for e in entry.findall("category")] if atom else texts("category")
     date_text = first(*texts("pubDate", "published", "dc:date"))
     return {
@@ -107,6 +108,11 @@ class Loader:
         self.sources[found] = url
         return found
 
+    def categ_id(self, name: str | None) -> int | None:
+        """A new category goes by its name alone."""
+        ids = [key for key, row in self.categories.items() if name and row.categ_name == name]
+        return max(ids, default=None)
+
     def load(self, delete_duplicates: bool = False) -> None:
         for _, poll in groupby(snapshots(self.folder), key=lambda snapshot: snapshot.poll_id):
             for snapshot in poll:
@@ -114,9 +120,7 @@ class Loader:
                 dates = [row.item_date for row in self.news if row.source_id == source_id]
                 mark = max(dates, default=datetime.min)
                 for entry in takewhile(lambda entry: entry.item_date >= mark, usable(snapshot)):
-                    ids = [k for k, row in self.categories.items() if row.categ_name == entry.categ_name]
-                    entry.categ_id = max(ids, default=None) if entry.categ_name else None
-                    entry.source_id = source_id
+                    entry.source_id, entry.categ_id = source_id, self.categ_id(entry.categ_name)
                     self.news.append(entry)
                     self.appended.append(entry)
             if delete_duplicates:
@@ -125,7 +129,7 @@ class Loader:
     def mart(self) -> list[tuple]:
         """The mart by name and source, as of the last download."""
         since = max(row.fetched_at for row in snapshots(self.folder)) - timedelta(days=1)
-        groups = {g.categ_group_id: g.categ_group_name for g in rows_of(self.folder, "category_groups")}
+        groups = dict(vars(row).values() for row in rows_of(self.folder, "category_groups"))
         by_name = defaultdict(list)
         for row in self.news:
             name = getattr(row, "categ_name", None)
@@ -138,9 +142,9 @@ class Loader:
             recent = [row for row in rows if row.item_date > since]
             days = Counter(row.item_date.date() for row in rows)
             weekdays = Counter(row.item_date.weekday() for row in rows)
-            calendar = (max(days, key=lambda day: (days[day], day)), *(weekdays[n] for n in range(7)))
+            busiest = max(days, key=lambda day: (days[day], day))
             totals = (len(rows), len(recent), len(rows) // len(days))
-            totals += (None,) * 8 if name is None else calendar
+            totals += (None,) * 8 if name is None else (busiest, *(weekdays[n] for n in range(7)))
             for key, url in self.sources.items():
                 parts = [sum(row.source_id == key for row in part) for part in (rows, recent)]
                 unfolded.append((name, url, None if key == url else key, *parts, *totals))

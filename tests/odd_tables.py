@@ -53,7 +53,7 @@ CATEGORIES = [
     (5, 99, "Tech"),
     (6, None, "Tech"),
     (7, 2, "Café"),
-    (8, 3, " CAFÉ\t"),
+    (8, 3, " CAFE\u0301\t"),
     (9, None, None),
     (10, 3, None),
     (11, None, ""),
@@ -83,13 +83,14 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[tuple | Mapping]) ->
 def write_export(folder: Path, rows: Mapping[str, list]) -> str:
     """Write every input table; those without rows are empty."""
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.get(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 
 def rss_item(date, title=None, link=None, description=None, categories=None) -> str:
-    written = date and date.strftime("%a, %d %b %Y %H:%M:%S GMT")
-    children = [("title", title), ("link", link), ("description", description), ("pubDate", written)]
+    children = [("title", title), ("link", link), ("description", description)]
+    children += [("pubDate", date and date.strftime("%a, %d %b %Y %H:%M:%S GMT"))]
     children += [("category", name) for name in categories or []]
     parts = (f"<{tag}>{escape(text)}</{tag}>" for tag, text in children if text is not None)
     return f"<item>{''.join(parts)}</item>"
@@ -100,11 +101,16 @@ def rss(*items: str) -> str:
 
 
 def _atom_entry(date, title, link, description, categories) -> str:
-    parts = [f"<published>{(date + timedelta(hours=3)).isoformat()}+03:00</published>" if date else ""]
-    parts += [f"<title><![CDATA[{title}]]></title>"] if title is not None else []
-    parts += [f'<link rel="self" href="x"/><link href={quoteattr(link)}/>'] if link is not None else []
-    parts += [f"<summary>{escape(description)}</summary>"] if description is not None else []
-    parts += [f"<category term={quoteattr(name)}/>" for name in categories or [] if name is not None]
+    parts = ['<link rel="self" href="x"/>']
+    if date:
+        parts.append(f"<published>{(date + timedelta(hours=3)).isoformat()}+03:00</published>")
+    if title is not None:
+        parts.append(f"<title><![CDATA[{title}]]></title>")
+    if link is not None:
+        parts.append(f"<link href={quoteattr(link)}/>")
+    if description is not None:
+        parts.append(f"<summary>{escape(description)}</summary>")
+    parts += [f"<category term={quoteattr(c)}/>" for c in categories or [] if c is not None]
     return f"<entry>{''.join(parts)}</entry>"
 
 
@@ -160,12 +166,13 @@ def _polls(random: Random, news: list[tuple]) -> tuple[list[tuple], list[tuple]]
             entries += [(*snapshot, pos, fetched_at, *entry) for pos, entry in enumerate(offered)]
             body = rss(*(rss_item(*entry) for entry in offered))
             if feed == FEEDS[2]:
-                body = f"﻿<feed>{''.join(_atom_entry(*entry) for entry in offered)}</feed>"
+                body = f"\ufeff<feed>{''.join(_atom_entry(*entry) for entry in offered)}</feed>"
             earlier = [row[3] for row in payloads if row[1] == feed][-1:]
             damaged = [body[: len(body) * 3 // 4], body.replace("<link>", "<link>& ", 1), *earlier]
             useless = [None, "", " \n", "<html><item/></html>", '{"busy": true}']
             body = random.choice([body] * 8 + damaged + useless)
-            payloads.append((*snapshot, fetched_at, body, random.choice([None] * 9 + ["", "timeout"])))
+            error = random.choice([None] * 9 + ["", "timeout"])
+            payloads.append((*snapshot, fetched_at, body, error))
     return payloads, entries
 
 
@@ -180,8 +187,13 @@ def build(seed: int = 7) -> dict[str, list]:
     news = _news(random)
     payloads, entries = _polls(random, news)
     edits = [
-        (n, random.choice(news[:30])[1], random.choice([1, 1, 3, 4, 9, 42]), random.choice([None, 1, 2, 5, 77]))
-        for n in range(25)
+        {
+            "edit_id": edit_id,
+            "edited_at": random.choice(news[:30])[1],
+            "categ_id": random.choice([1, 1, 3, 4, 9, 42]),
+            "categ_group_id": random.choice([None, 1, 2, 5, 77]),
+        }
+        for edit_id in range(25)
     ]
     return {
         "news": news,

@@ -1,6 +1,6 @@
 """Parsing responses. The documents here, the damaged ones included, are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 
@@ -21,6 +21,10 @@ def responses(spark, *bodies):
     return frame(spark, PAYLOADS, [(n, "feed", NOON, body, None) for n, body in enumerate(bodies)])
 
 
+def fields(title=None, url=None, text=None, category=None):
+    return title, url, text, category
+
+
 def test_dates_in_all_forms_and_zones(spark):
     expected = {
         "Tue, 10 Jan 2023 01:30:00 +0300": datetime(2023, 1, 9, 22, 30),
@@ -38,7 +42,8 @@ def test_dates_in_all_forms_and_zones(spark):
     unreadable = [
         *(None, "", "soon", "10.01.2023 12:00", "10 янв 2023 12:00:00 +0300", "2023-01-10"),
         *("10 Jan 23 12:00 GMT", "29 Feb 2023 00:00 GMT", "10 Jan 2023 24:00 GMT"),
-        *("2023-01-10T12:00:60Z", "2023-13-01T00:00:00Z", "2023-01-10 12:00:00", "2023-01-10T12:00Z"),
+        *("2023-01-10T12:00:60Z", "2023-13-01T00:00:00Z"),
+        *("2023-01-10 12:00:00", "2023-01-10T12:00Z", "2023 01 10 12:00 Z"),
         *("10 Jan 2023 12:00 MSK", "10 Jan 2023 12:00 +0360", "0001-01-01T00:00:00+01:00"),
     ]
     expected |= dict.fromkeys(unreadable)
@@ -47,14 +52,17 @@ def test_dates_in_all_forms_and_zones(spark):
 
 
 def test_fields_of_sound_entries(spark):
+    html = "<b>&lt;</item><item></b>"
     cases = {
-        "<title> A &amp;amp; B&#160;</title><title>second</title><link/>": ("A &amp; B\xa0", "", None, None),
-        "<description>\n<![CDATA[<b>&lt;</item><item></b>]]> </description>": (None, None, "<b>&lt;</item><item></b>", None),
-        "<media:title>no</media:title><TITLE>no</TITLE><source><title>no</title></source>": (None, None, None, None),
-        "<Link>no</Link><title><![CDATA[<Title>]]></title><!-- </item> -->": ("<Title>", None, None, None),
-        '<dc:subject>no</dc:subject><category domain="d">Мир</category><category>no</category>': (None, None, None, "Мир"),
-        "<dc:subject> 007 </dc:subject><description><p>kept</p></description>": (None, None, "<p>kept</p>", "007"),
-        f"<category> </category><title>{'long &amp; ' * 20_000}</title>": (("long & " * 20_000).strip(), None, None, None),
+        "<title> A &amp;amp; B&#160;</title><title>no</title><link/>": fields("A &amp; B\xa0", ""),
+        f"<description>\n<![CDATA[{html}]]> </description>": fields(text=html),
+        "<media:title>no</media:title><source><title>no</title></source>": fields(),
+        "<TITLE>no</TITLE><title><![CDATA[<Title>]]></title><!-- </item> -->": fields("<Title>"),
+        '<category domain="d">Мир</category><category>no</category>': fields(category="Мир"),
+        "<dc:subject>no</dc:subject><category>Tech</category>": fields(category="Tech"),
+        "<dc:subject> 007 </dc:subject><Link>no</Link>": fields(category="007"),
+        "<category> </category><description><p>kept</p></description>": fields(text="<p>kept</p>"),
+        f"<title>{'long&amp;' * 20_000}</title>": fields("long&" * 20_000),
     }
     body = rss("<!-- <item>not one</item> -->", *(f"<item>{DATE}{text}</item>" for text in cases))
     parsed = feeds.feed_parse(responses(spark, body)).select("pos", *FIELDS)
@@ -63,7 +71,7 @@ def test_fields_of_sound_entries(spark):
 
 def test_damage_is_rejected_and_costs_no_other_entry(spark):
     sound = f"<item>{DATE}</item>"
-    prolog = '﻿ \n<?xml version="1.0" encoding="koi8-r"?><!-- x --><!DOCTYPE rss [<!ENTITY a "b">]>'
+    prolog = '\ufeff \n<?xml version="1.0" encoding="koi8-r"?><!-- x --><!DOCTYPE rss [<!ENTITY a "b">]>'
     broken = [f"<item>{DATE}<title>{text}</title></item>" for text in ("a & b", "&nbsp;", "<br>")]
     undated = ["<item/>", "<item><pubDate/></item>", "<item><pubDate>soon</pubDate></item>"]
     read = feeds.read_feeds(
@@ -88,13 +96,16 @@ def test_damage_is_rejected_and_costs_no_other_entry(spark):
 
 
 def test_broken_entries_are_repaired(spark):
+    html = "<p><title>inner</title>"
     cases = {
-        "<title>AT&T &amp; Co&nbsp;&#33;</title><link>u?a=1&b=2</link>": ("AT&T & Co\xa0!", "u?a=1&b=2", None, None),
-        "<title>a<br>b</title><description><![CDATA[&nbsp;<i>]]></description>": ("a<br>b", None, "&nbsp;<i>", None),
-        "<title>open<link>u</link><category domain=d>1 < 2</category>": ("open", "u", None, "1 < 2"),
-        "<title>bell\x07&#x1;&#0; &what;</title><guid>": ("bell &what;", None, None, None),
-        "<description><p><title>inner</title></description><title>outer</title>": ("outer", None, "<p><title>inner</title>", None),
-        "<description><![CDATA[cut <b>off</description>": (None, None, "cut <b>off", None),
+        "<title>AT&T &amp; Co&nbsp;&#33;</title>": fields("AT&T & Co\xa0!"),
+        "<title>a<br>b</title><link>u?a=1&b=2</link>": fields("a<br>b", "u?a=1&b=2"),
+        "<description><![CDATA[&nbsp;<i>]]></description><guid>": fields(text="&nbsp;<i>"),
+        "<title>open<link>u</link>": fields("open", "u"),
+        "<category domain=d>1 < 2</category>": fields(category="1 < 2"),
+        "<title>bell\x07&#x1;&#0; &what;</title>": fields("bell &what;"),
+        f"<description>{html}</description><title>outer</title>": fields("outer", text=html),
+        "<description><![CDATA[cut <b>off</description>": fields(text="cut <b>off"),
     }
     atom = """<feed><entry><published>2024-04-09T12:00:00Z</published><category term=Tech />
               <link rel="self" href="no"/><link href="u?a&b"><summary>s</summary></entry></feed>"""
@@ -107,7 +118,7 @@ def test_broken_entries_are_repaired(spark):
 
 
 def test_parsing_matches_brute_force(spark, export):
-    parsed = [(snapshot, *brute_force.parse(snapshot)) for snapshot in brute_force.snapshots(export)]
+    parsed = [(each, *brute_force.parse(each)) for each in brute_force.snapshots(export)]
     entries = [entry for _, _, found in parsed for entry in found]
     items = plans.feed_parse(spark, export)
     assert_rows(items, brute_force.values([e for e in entries if not e.reason], items.columns))
@@ -116,11 +127,13 @@ def test_parsing_matches_brute_force(spark, export):
     dates = plans.feed_dates(spark, export)
     assert_rows(dates, brute_force.values(sound, dates.columns))
     totals = steps.published_at(spark, export).groupBy().sum("readable", "unreadable", "absent")
-    assert_rows(totals, [[sum(e.reason == r for e in sound) for r in (None, "bad_date", "no_date")]])
+    reasons = Counter(entry.reason for entry in sound)
+    assert_rows(totals, [(reasons[None], reasons["bad_date"], reasons["no_date"])])
 
     rejects = plans.feed_rejects(spark, export).drop("raw")
     faults = [(s.poll_id, s.source_url, None, fault) for s, fault, _ in parsed if fault]
-    assert_rows(rejects, faults + brute_force.values([e for e in entries if e.reason], rejects.columns))
+    faults += brute_force.values([entry for entry in entries if entry.reason], rejects.columns)
+    assert_rows(rejects, faults)
 
     repaired = plans.feed_entry_repair(spark, export).collect()
     assert len(repaired) == len(entries) - len(sound) > 0

@@ -1,7 +1,7 @@
 """Loading feeds: against a row-by-row loader, and when jobs are repeated."""
 
 from datetime import timedelta
-from itertools import takewhile
+from itertools import chain, takewhile
 from random import Random
 
 from newsloom.jobs import backfill, cycle, load, register
@@ -31,39 +31,39 @@ def minutes(count):
     return NOON + timedelta(minutes=count)
 
 
-def test_initial_load_matches_brute_force(spark, export):
-    entries = [e for snapshot in brute_force.snapshots(export) for e in brute_force.usable(snapshot)]
-    stored = loading.initial_load(spark, export).drop("source_name")
+def test_initial_load_matches_brute_force(spark, odd):
+    entries = list(chain(*map(brute_force.usable, brute_force.snapshots(odd))))
+    stored = loading.initial_load(spark, odd).drop("source_name")
     rows = sorted(stored.collect(), key=lambda row: row.item_id)
     assert len({row.item_id for row in rows}) == len(rows)
     expected = brute_force.values(brute_force.first_copies(entries), stored.columns[1:])
     assert [row[1:] for row in rows] == expected
 
 
-def test_incremental_load_matches_brute_force(spark, export):
-    loader = brute_force.Loader(export)
+def test_incremental_load_matches_brute_force(spark, odd):
+    loader = brute_force.Loader(odd)
     last_id = loader.news[-1].item_id
     loader.load()
     for item_id, row in enumerate(loader.appended, last_id + 1):
         row.item_id, row.old_categ_id = item_id, row.categ_id
         row.old_source_id = None if row.source_id == row.source_url else row.source_id
-    appended = loading.incremental_load(spark, export)
+    appended = loading.incremental_load(spark, odd)
     assert_rows(appended, brute_force.values(loader.appended, appended.columns))
 
 
-def test_whole_job_matches_brute_force(spark, export):
-    loader = brute_force.Loader(export)
-    for url in brute_force.listed_urls(export):
+def test_whole_job_matches_brute_force(spark, odd):
+    loader = brute_force.Loader(odd)
+    for url in brute_force.listed_urls(odd):
         loader.source_id(url)
     loader.load()
     loader.news = brute_force.first_copies(loader.news)
-    assert_rows(loading.feeds_to_mart(spark, export), loader.mart())
+    assert_rows(loading.feeds_to_mart(spark, odd), loader.mart())
 
 
-def test_stream_equals_one_cycle_per_poll(spark, export):
-    loader = brute_force.Loader(export)
+def test_stream_equals_one_cycle_per_poll(spark, odd):
+    loader = brute_force.Loader(odd)
     loader.load(delete_duplicates=True)
-    assert_rows(streams.poll_cycle_stream(spark, export), loader.mart())
+    assert_rows(streams.poll_cycle_stream(spark, odd), loader.mart())
 
 
 def test_loading_from_nothing_in_batch_and_as_a_stream(spark, odd):

@@ -49,7 +49,8 @@ def test_suggestions_agree_with_most_hand_made_groups(spark, sample):
     rows = models.category_group_suggestion(spark, sample).collect()
     expected = database(sample).sql(
         """SELECT categ_id, count(*), categ_group_name FROM news JOIN categories USING (categ_id)
-        LEFT JOIN category_groups USING (categ_group_id) WHERE item_title IS NOT NULL GROUP BY ALL"""
+        LEFT JOIN category_groups USING (categ_group_id)
+        WHERE item_title IS NOT NULL GROUP BY ALL"""
     )
     assert_rows([row[:3] for row in rows], expected.fetchall())
     assert all(row.suggested_group and 0 <= row.score <= 1 for row in rows)
@@ -74,7 +75,8 @@ def test_suggestions_without_shared_words(spark):
 def test_forecast_is_no_worse_than_plain_guesses(spark, sample):
     forecast = models.daily_volume_forecast(spark, sample)
     expected = database(sample).sql(
-        """SELECT source_id, target, count(*) FILTER (day = target), count(*) FILTER (day = target - 7),
+        """SELECT source_id, target, count(*) FILTER (day = target),
+               count(*) FILTER (day = target - 7),
                count(*) FILTER (day BETWEEN '2024-03-04' AND '2024-03-31') / 28
         FROM (SELECT source_id, item_date::DATE AS day,
                      DATE '2024-04-01' + unnest(range(7))::INT AS target FROM news)
@@ -87,9 +89,10 @@ def test_forecast_is_no_worse_than_plain_guesses(spark, sample):
 
 def test_forecast_learns_a_rhythm_and_ignores_what_came_after(spark):
     monday = datetime(2024, 4, 1)
-    past = [(monday - timedelta(weeks=n), 1) for n in range(1, 40)] * 10 + [(datetime(1970, 1, 1), 2)]
-    after = [(monday + timedelta(days=1), source_id) for source_id in (1, 3)] * 500
-    news = frame(spark, NEWS, [{"item_date": day, "source_id": source} for day, source in past + after])
+    dates = [(monday - timedelta(weeks=n), 1) for n in range(1, 40)] * 10
+    dates += [(datetime(1970, 1, 1), 2)]
+    dates += [(monday + timedelta(days=1), source_id) for source_id in (1, 3)] * 500
+    news = frame(spark, NEWS, [{"item_date": day, "source_id": source} for day, source in dates])
     rows = volume.forecast_volume(news, monday.date()).collect()
     assert len(rows) == 14
     for row in rows:
@@ -99,8 +102,8 @@ def test_forecast_learns_a_rhythm_and_ignores_what_came_after(spark):
 
 def test_topics_follow_the_hand_made_groups(spark, sample):
     rows = models.topic_discovery(spark, sample).collect()
-    texts = database(sample).sql("SELECT item_id, concat(item_title, ' ', item_description) FROM news")
-    texts = dict(texts.fetchall())
+    query = "SELECT item_id, concat(item_title, ' ', item_description) FROM news"
+    texts = dict(database(sample).sql(query).fetchall())
     assert len(rows) == len(texts)
     assert len({(texts[row.item_id], row.topic) for row in rows}) == len(set(texts.values()))
     by_topic = defaultdict(list)
@@ -115,6 +118,7 @@ def test_topics_follow_the_hand_made_groups(spark, sample):
 
 @pytest.mark.parametrize("titles", [[], ["one"], ["a b", "a b", "a c", "<p></p>", "d c"]])
 def test_topics_of_a_tiny_collection(spark, titles):
-    rows = topics.discover_topics(items(spark, *((1, None, t) for t in [None, "?!", *titles]))).collect()
+    collection = items(spark, *((1, None, title) for title in [None, "?!", *titles]))
+    rows = topics.discover_topics(collection).collect()
     assert {row.item_id for row in rows if row.topic is None} == {0, 1}
     assert {row.item_id for row in rows if row.topic_words is None} == {0, 1}

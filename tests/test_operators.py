@@ -22,12 +22,15 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, skewed, how):
-    table = spark.range(300).selectExpr("CASE id WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END key", "id v")
+    key = "CASE id WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key"
+    table = spark.range(300).selectExpr(key, "id AS value")
     expected = skewed.join(table, "key", how).collect()
     assert_rows(joins.salted_join(skewed, table, ["key"], how), expected)
 
 
-def test_a_table_is_broadcast_only_if_small_and_else_a_hot_key_is_split(spark, skewed, monkeypatch, settings, capsys):
+def test_a_table_is_broadcast_only_if_small_and_else_a_hot_key_is_split(
+    spark, skewed, monkeypatch, settings, capsys
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     table = materialize(skewed.groupBy("key").count())
     joins.lookup(skewed, table, "key").explain()
@@ -53,14 +56,17 @@ def test_neighbours_equal_those_of_one_window_per_key(skewed):
     rows = skewed.dropna()
     found = ordering.with_neighbours(rows, "key", "id", F.expr("id div 700"), [])
     window = "OVER (PARTITION BY key ORDER BY id)"
-    expected = rows.selectExpr("id", *(f"{f} {window}" for f in ("row_number()", "lag(id)", "lead(id)")))
+    functions = ("row_number()", "lag(id)", "lead(id)")
+    expected = rows.selectExpr("id", *(f"{function} {window}" for function in functions))
     assert_rows(found.selectExpr("id", "position", "previous.id", "next.id"), expected.collect())
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     nodes = Random(1).sample(range(10_000), 1000)
-    edges = [*pairwise(nodes[:500]), *((nodes[500], leaf) for leaf in nodes[501:998]), tuple(nodes[998:])]
-    labels = dict(graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+    star = [(nodes[500], leaf) for leaf in nodes[501:998]]
+    edges = [*pairwise(nodes[:500]), *star, tuple(nodes[998:])]
+    found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    labels = dict(found.collect())
     for node, members in brute_force.components(nodes, edges).items():
         assert {other for other in nodes if labels[other] == labels[node]} == members
 

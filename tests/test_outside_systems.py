@@ -19,7 +19,7 @@ CYRILLIC = '<?xml version="1.0" encoding="windows-1251"?><rss>Мир</rss>'
 @pytest.mark.parametrize(
     ("text", "encoding", "charset"),
     [
-        ("﻿" + CYRILLIC + "\r\n", "utf-8", "latin-1"),
+        ("\ufeff" + CYRILLIC + "\r\n", "utf-8", "latin-1"),
         (CYRILLIC, "windows-1251", "no-such-charset"),
         ("<rss>Мир</rss>", "koi8-r", "koi8-r"),
         ("<rss>Мир</rss>", "utf-16", None),
@@ -31,7 +31,7 @@ def test_bodies_are_decoded_whatever_they_declare(text, encoding, charset):
 
 
 def test_every_download_ends_as_a_row(spark, tmp_path):
-    bodies = {"лента.xml": " ﻿Мир\r\n" * 50_000, "empty.xml": ""}
+    bodies = {"лента.xml": " \ufeffМир\r\n" * 50_000, "empty.xml": ""}
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body.encode())
     expected = {f"file://{tmp_path}/{name}": body for name, body in bodies.items()}
@@ -78,7 +78,9 @@ def test_from_a_feed_list_to_the_mart_by_command_line(spark, tmp_path):
     root, inbox, output = (str(tmp_path / name) for name in ("warehouse", "inbox", "mart"))
     feed, listing = tmp_path / "feed.xml", tmp_path / "feeds.txt"
     listing.write_text(f"{feed.as_uri()}\n{tmp_path.as_uri()}/broken.xml\n")
-    stories = [rss_item(NOON + timedelta(hours=n), link=f"u{n}", categories=["Tech"]) for n in (2, 1)]
+    stories = [
+        rss_item(NOON + timedelta(hours=n), link=f"u{n}", categories=["Tech"]) for n in (2, 1)
+    ]
     for offered in (stories[1:], stories):
         feed.write_text(rss(*offered))
         main(["fetch", str(listing), inbox, "--allow-files"])
@@ -91,7 +93,7 @@ def test_from_a_feed_list_to_the_mart_by_command_line(spark, tmp_path):
     assert_rows(mart.select("categ_name", "total_count", "total_count_24"), [("Tech", 2, 1)])
 
 
-def test_an_export_is_imported_audited_and_reported_on_by_command_line(spark, odd, tmp_path, capsys):
+def test_importing_auditing_and_reporting_by_command_line(spark, odd, tmp_path, capsys):
     root = str(tmp_path / "warehouse")
     main(["import-export", root, odd])
     assert Warehouse(spark, root).read(NEWS).count() == 403

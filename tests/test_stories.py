@@ -21,23 +21,24 @@ def by_headline(rows):
     return grouped(rows, lambda row: brute_force.headline(row.item_title))
 
 
-def test_story_clusters_match_brute_force(spark, export):
-    rows = {row.item_id: row for row in brute_force.rows_of(export, "news")}
+def test_story_clusters_match_brute_force(spark, odd):
+    rows = {row.item_id: row for row in brute_force.rows_of(odd, "news")}
     links = [
         (a.item_id, b.item_id)
         for alike in by_headline(rows.values()) + grouped(rows.values(), lambda row: row.item_url)
         for a, b in combinations(alike, 2)
         if abs(a.item_date - b.item_date) <= timedelta(hours=48)
     ]
-    expected = [
-        (item_id, min(story), len(story), len({rows[n].source_id for n in story}), min(rows[n].item_date for n in story))
-        for item_id, story in brute_force.components(list(rows), links).items()
-    ]
-    assert_rows(news_plans.story_clusters(spark, export), expected)
+    expected = []
+    for item_id, story in brute_force.components(list(rows), links).items():
+        sources = {rows[member].source_id for member in story}
+        first_date = min(rows[member].item_date for member in story)
+        expected.append((item_id, min(story), len(story), len(sources), first_date))
+    assert_rows(news_plans.story_clusters(spark, odd), expected)
 
 
-def test_source_influence_matches_brute_force(spark, export):
-    rows = brute_force.rows_of(export, "news")
+def test_source_influence_matches_brute_force(spark, odd):
+    rows = brute_force.rows_of(odd, "news")
     votes = {row.source_id: Counter() for row in rows}
     for alike in by_headline(rows):
         first = min(alike, key=lambda row: (row.item_date, row.item_id)).source_id
@@ -53,4 +54,4 @@ def test_source_influence_matches_brute_force(spark, export):
         ranks = {n: 0.15 * equal + 0.85 * sum(ranks[m] * shares[m][n] for m in votes) for n in votes}
     received = sum(votes.values(), Counter())
     expected = [(n, received[n], votes[n].total(), ranks[n]) for n in votes]
-    assert_rows(source_plans.source_influence(spark, export), expected)
+    assert_rows(source_plans.source_influence(spark, odd), expected)

@@ -18,7 +18,8 @@ from tests.odd_tables import NOON, frame
 
 def news(spark, *items):
     """Rows of source 1 from (item_id, days before noon, URL)."""
-    return frame(spark, NEWS, [(n, NOON - timedelta(age), None, url, None, 1) for n, age, url in items])
+    rows = [(item_id, NOON - timedelta(age), None, url, None, 1) for item_id, age, url in items]
+    return frame(spark, NEWS, rows)
 
 
 def stored_ids(warehouse):
@@ -66,7 +67,8 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
 
 def test_only_days_with_copies_are_rewritten_and_counts_follow(spark, warehouse):
     def counted():
-        return sorted((str(row.item_day), row.item_count) for row in news_counts(warehouse).collect())
+        rows = news_counts(warehouse).collect()
+        return sorted((str(row.item_day), row.item_count) for row in rows)
 
     warehouse.append(NEWS, news(spark, (5, 0, "a"), (6, 1, "a"), (7, 1, None), (8, 1, None)))
     upkeep.remove_duplicates(warehouse)
@@ -82,13 +84,23 @@ def test_only_days_with_copies_are_rewritten_and_counts_follow(spark, warehouse)
     assert counted() == [("2024-04-09", 1)]
 
 
+def test_a_small_warehouse_keeps_months_together_when_reopened(spark, tmp_path):
+    created = Warehouse(spark, str(tmp_path), small=True)
+    created.append(NEWS, news(spark, (1, 0, "a"), (2, 0, "a"), (3, 1, "b"), (4, 20, "c")))
+    reopened = Warehouse(spark, str(tmp_path))
+    upkeep.remove_duplicates(reopened)
+    assert reopened.partitions(NEWS) == ["2024-03-01", "2024-04-01"]
+    assert stored_ids(reopened) == [1, 3, 4]
+
+
 def test_compaction_keeps_rows_and_leaves_tidy_days_alone(spark, warehouse):
     warehouse.append(NEWS, news(spark, (0, 1, "tidy")))
     for n in (1, 2, 3):
         warehouse.append(NEWS, news(spark, (n, 0, "same")))
         warehouse.append(SOURCES, frame(spark, SOURCES, [(n, None, None)]))
     tidy_day = warehouse.locations(NEWS, ["2024-04-08"])
-    files = {day: (old.files, new.files) for day, (old, new) in compaction.compact(warehouse).items()}
+    layouts = compaction.compact(warehouse)
+    files = {day: (before.files, after.files) for day, (before, after) in layouts.items()}
     assert files == {"2024-04-08": (1, 1), "2024-04-09": (3, 1)}
     assert warehouse.locations(NEWS, ["2024-04-08"]) == tidy_day
     assert stored_ids(warehouse) == [0, 1, 2, 3]
