@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
+from threading import RLock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,6 +23,9 @@ from newsloom.schemas import SOURCES, quoted
 from newsloom.session import in_parallel
 from newsloom.sources.warehouse import Warehouse
 
+# Spark replaces a view by dropping and creating it, which two threads must not do at once.
+_catalog = RLock()
+
 
 def mart_read(warehouse: Warehouse) -> DataFrame:
     """The last published mart."""
@@ -30,9 +34,18 @@ def mart_read(warehouse: Warehouse) -> DataFrame:
 
 def expose_mart(warehouse: Warehouse) -> None:
     """Point the catalog's ``categories_summary_view`` at the last published mart, for SQL users."""
-    for location in warehouse.locations(mart_table(())):
-        files = f"parquet.{quoted(location)}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {MART_NAME} AS SELECT * FROM {files}")
+    table = mart_table(warehouse.stored_columns(MART_NAME) or mart_columns())
+    locations = warehouse.locations(table)
+    rows = f"SELECT * FROM parquet.{quoted(locations[0])}" if locations else table.empty_query
+    with _catalog:
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {MART_NAME} AS {rows}")
+
+
+def query_mart(warehouse: Warehouse, query: str = f"SELECT * FROM {MART_NAME}") -> DataFrame:
+    """Run SQL in which ``categories_summary_view`` is this warehouse's mart."""
+    with _catalog:
+        expose_mart(warehouse)
+        return warehouse.spark.sql(query)
 
 
 def write_mart(warehouse: Warehouse, mart: DataFrame) -> None:

@@ -10,7 +10,6 @@ Windows here span one snapshot, which is one downloaded document, and never a wh
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.operators.dimensions import current_ids

@@ -52,21 +52,26 @@ def _warehouse_with_mart(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def category_summary(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Publish the mart from all news rows, and read it back with a row per name and source."""
+def _published(spark: SparkSession, folder: str, as_of: datetime) -> tuple[Warehouse, mart.Tokens]:
     news, sources, categories, groups = read_tables(spark, folder, *CORE_TABLES)
     tokens = mart.source_tokens(sources)
     warehouse = scratch_warehouse(spark, folder)
     publish.write_mart(warehouse, mart.category_summary(news, categories, groups, tokens, as_of))
+    return warehouse, tokens
+
+
+def category_summary(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the mart from all news rows, and read it back with a row per name and source."""
+    warehouse, tokens = _published(spark, folder, as_of)
     return mart.unfold_mart(publish.mart_read(warehouse), tokens)
 
 
 def mart_read(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish the mart and select all of it by name, as an analyst would."""
-    category_summary(spark, folder, as_of)
-    return spark.sql(f"SELECT * FROM {mart.MART_NAME}")
+    warehouse, _ = _published(spark, folder, as_of)
+    return publish.query_mart(warehouse)
 
 
 def mart_drift_check(spark: SparkSession, folder: str) -> DataFrame:

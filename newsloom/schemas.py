@@ -45,6 +45,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{quoted(column)} {kind}" for column, kind in self.columns.items())
 
+    @property
+    def empty_query(self) -> str:
+        """A query that has the table's columns and no rows."""
+        nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
 
 def by_month(column: str) -> Partitioning:
     """Monthly partitions, for summaries that are too small to split by day."""

@@ -170,11 +170,11 @@ class Warehouse:
         if partitioning := self.partitioning(table):
             columns |= {"write_id": "string", partitioning.period: "date"}
             reader = reader.option("basePath", f"{self.root}/{table.name}")
+        stored = Table(table.name, columns)
         if locations := self.locations(table, days):
-            rows = reader.schema(Table(table.name, columns).ddl).parquet(*locations)
+            rows = reader.schema(stored.ddl).parquet(*locations)
         else:
-            nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
-            rows = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            rows = self.spark.sql(stored.empty_query)
         return rows.drop("write_id") if partitioning else rows
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:

@@ -71,7 +71,8 @@ def test_fields_of_sound_entries(spark):
 
 def test_damage_is_rejected_and_costs_no_other_entry(spark):
     sound = f"<item>{DATE}</item>"
-    prolog = '\ufeff \n<?xml version="1.0" encoding="koi8-r"?><!-- x --><!DOCTYPE rss [<!ENTITY a "b">]>'
+    prolog = '\ufeff \n<?xml version="1.0" encoding="koi8-r"?><!-- x -->'
+    prolog += '<!DOCTYPE rss [<!ENTITY a "b">]>'
     broken = [f"<item>{DATE}<title>{text}</title></item>" for text in ("a & b", "&nbsp;", "<br>")]
     undated = ["<item/>", "<item><pubDate/></item>", "<item><pubDate>soon</pubDate></item>"]
     read = feeds.read_feeds(

@@ -51,7 +51,8 @@ def test_source_influence_matches_brute_force(spark, odd):
     }
     ranks = dict.fromkeys(votes, equal)
     for _ in range(200):
-        ranks = {n: 0.15 * equal + 0.85 * sum(ranks[m] * shares[m][n] for m in votes) for n in votes}
+        inflow = {n: sum(ranks[giver] * shares[giver][n] for giver in votes) for n in votes}
+        ranks = {n: 0.15 * equal + 0.85 * inflow[n] for n in votes}
     received = sum(votes.values(), Counter())
     expected = [(n, received[n], votes[n].total(), ranks[n]) for n in votes]
     assert_rows(source_plans.source_influence(spark, odd), expected)
