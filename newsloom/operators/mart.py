@@ -7,7 +7,7 @@ The mart is computed from *counts*: rows of ``categ_name``, ``source_id``, ``ite
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,7 +44,7 @@ def source_tokens(sources: DataFrame) -> dict[str, int]:
     return tokens
 
 
-def mart_columns(tokens: Iterable[str] = ()) -> list[str]:
+def mart_columns(tokens: Collection[str] = ()) -> list[str]:
     """The columns of a mart made for these tokens."""
     return [
         "categ_name",
@@ -78,7 +78,7 @@ def mart_drift(columns: Iterable[str], tokens: Tokens) -> dict[str, str]:
     return statuses
 
 
-def mart_action(columns: Iterable[str] | None, tokens: Tokens) -> str:
+def mart_action(columns: Sequence[str] | None, tokens: Tokens) -> str:
     """``refresh`` if there is a mart and its columns match the sources, else ``recreate``."""
     sound = columns and all(status == "ok" for status in mart_drift(columns, tokens).values())
     return "refresh" if sound else "recreate"
@@ -91,7 +91,8 @@ def item_counts(news: DataFrame, as_of: datetime, category: str = "categ_id") ->
     )
 
 
-def _mart_value(name: str, tokens: Tokens) -> str:
+def _mart_value(name: str, places: Mapping[str, int]) -> str:
+    """A column's expression, given each token's place in the per-source arrays."""
     if name == "max_date" or name in WEEKDAYS:
         return f"if(categ_name IS NULL, NULL, {name})"
     if name == "categ_name" or name in FIGURES:
@@ -100,13 +101,11 @@ def _mart_value(name: str, tokens: Tokens) -> str:
     if not found:
         return "CAST(NULL AS BIGINT)"
     token, recent = found.groups()
-    if token not in tokens:
-        return "0L"
-    return f"coalesce(by_source[{tokens[token]}L].{'count_24' if recent else 'item_count'}, 0L)"
+    return f"{'recent' if recent else 'total'}[{places[token]}]" if token in places else "0L"
 
 
 def build_mart(
-    counts: DataFrame, tokens: Tokens, columns: Iterable[str] | None = None
+    counts: DataFrame, tokens: Tokens, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Widen counts into the mart, with a column pair per token or with the given ``columns``.
 
@@ -125,11 +124,20 @@ def build_mart(
             "if(source_id IS NULL, count_24, NULL) AS count_24",
         )
     )
-    ids = ", ".join([f"{source_id}L" for source_id in tokens.values()] or ["NULL"])
+    ids = ", ".join([f"{source_id}L" for source_id in tokens.values()] or ["bigint(NULL)"])
     parts = f"map_from_entries(collect_list(part) FILTER (WHERE part.source_id IN ({ids})))"
-    figures = subtotals.groupBy("categ_name").agg(*named(**FIGURES, by_source=parts))
+    figures = (
+        subtotals.groupBy("categ_name")
+        .agg(*named(**FIGURES, by_source=parts))
+        .selectExpr(
+            "*",
+            f"transform(array({ids}), id -> nvl(by_source[id].item_count, 0)) AS total",
+            f"transform(array({ids}), id -> nvl(by_source[id].count_24, 0)) AS recent",
+        )
+    )
+    places = {token: place for place, token in enumerate(tokens)}
     chosen = mart_columns(tokens) if columns is None else columns
-    return figures.selectExpr(*(f"{_mart_value(c, tokens)} AS {quoted(c)}" for c in chosen))
+    return figures.selectExpr(*(f"{_mart_value(c, places)} AS {quoted(c)}" for c in chosen))
 
 
 def category_summary(

@@ -39,9 +39,12 @@ def _write_number(folder: str) -> int:
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     """Rows in the declared types. A null in a required column fails the write."""
+    given = dict(rows.dtypes)
+    if list(given.items()) == list(table.columns.items()) and not table.required:
+        return rows
     columns = []
     for name, kind in table.columns.items():
-        value = f"CAST({quoted(name)} AS {kind})"
+        value = quoted(name) if given.get(name) == kind else f"CAST({quoted(name)} AS {kind})"
         if name in table.required:
             value = f"coalesce({value}, raise_error('{table.name}.{name} must not be null'))"
         columns.append(f"{value} AS {quoted(name)}")
