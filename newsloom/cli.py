@@ -37,6 +37,7 @@ ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "refresh time; UTC unless it has a zone"},
     "--carry-forward": {"action": "store_true", "help": "pass categories on to entries without"},
     "--repair": {"action": "store_true", "help": "load what can be read of ill-formed entries"},
+    "--sanitize": {"action": "store_true", "help": "store descriptions as safe HTML"},
     "--archive": {"action": "store_true", "help": "apply no cutoff, and keep first copies only"},
     "--drain": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--allow-files": {"action": "store_true", "help": "also follow file: addresses"},
@@ -44,6 +45,7 @@ ARGUMENTS = {
     "--options": {"type": Path, "help": "JSON file of further JDBC options, such as the login"},
     "--output": {"help": "new folder to write the rows to, instead of showing the first ones"},
 }
+RULES = ("--carry-forward", "--repair", "--sanitize")
 
 Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -64,7 +66,7 @@ def _as_of(args: Namespace) -> datetime:
 
 
 def _rules(args: Namespace) -> load.LoadRules:
-    return load.LoadRules(carry_forward=args.carry_forward, repair=args.repair)
+    return load.LoadRules(args.carry_forward, args.repair, args.sanitize)
 
 
 def _feed_list(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -112,7 +114,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     print("poll", cycle.poll_feeds(_feed_list(spark, args), args.inbox, args.time_limit, schemes))
 
 
-@command("stream", "warehouse", "inbox", "--drain", "--carry-forward", "--repair")
+@command("stream", "warehouse", "inbox", "--drain", *RULES)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Every five minutes, load the polls in the inbox and republish the mart."""
     payloads = read_inbox(spark, args.inbox, schemas.PAYLOADS)
@@ -121,14 +123,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     polls.ingest_stream(warehouse, payloads, every, _rules(args)).awaitTermination()
 
 
-@command("run", "warehouse", "export", "--as-of", "--carry-forward", "--repair")
+@command("run", "warehouse", "export", "--as-of", *RULES)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Register an export's source_lists, load its payloads and publish the mart."""
     inputs = read_tables(spark, args.export, schemas.SOURCE_LISTS, schemas.PAYLOADS)
     cycle.feeds_to_mart(Warehouse(spark, args.warehouse), *inputs, args.as_of, _rules(args))
 
 
-@command("load", "warehouse", "export", "--archive", "--carry-forward", "--repair")
+@command("load", "warehouse", "export", "--archive", *RULES)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load an export's payloads, and leave duplicates and the mart to 'maintain'."""
     job = load.initial_load if args.archive else load.ingest_batch

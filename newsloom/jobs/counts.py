@@ -1,7 +1,7 @@
 """A stored summary of news by day, source and category.
 
-Marks, the next free ids and the mart all come from it. Only days written since it was last brought
-up to date are counted again, so a poll costs what it touches and not the whole history.
+Marks, the next free ids and the mart all come from it. Only rows written since it was last brought
+up to date are counted, so a poll costs what it adds and not the whole history.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from newsloom.functions.dates import RECENT_PERIOD, item_day
+from newsloom.functions.dates import RECENT_PERIOD
 from newsloom.functions.expressions import naive_utc, named
 from newsloom.operators.cutoff import feed_marks
 from newsloom.operators.enrich import with_category
@@ -44,23 +44,23 @@ def news_counts(warehouse: Warehouse) -> DataFrame:
     """Bring the summary up to date and return it."""
     with warehouse.transaction():
         counted = warehouse.bookmark(NEWS_COUNTS.name, {"write": 0, "partitions": 0})
-        partitions = warehouse.partitions(NEWS)
-        changed = warehouse.partitions(NEWS, written_after=counted["write"])
-        if changed or len(partitions) != counted["partitions"]:
+        intact = warehouse.intact_partitions(NEWS, counted["write"])
+        if len(intact) < counted["partitions"] or warehouse.partitions(NEWS, counted["write"]):
             partition = warehouse.partitioning(NEWS)._replace(column="item_day").expression
-            unchanged = ", ".join(f"DATE '{day}'" for day in sorted({*partitions} - {*changed}))
-            kept = warehouse.read(NEWS_COUNTS).where(f"{partition} IN ({unchanged or 'NULL'})")
-            figures = named(
-                item_count="count(*)", last_item_date="max(item_date)", last_item_id="max(item_id)"
+            still_valid = ", ".join(f"DATE '{day}'" for day in intact) or "NULL"
+            kept = warehouse.read(NEWS_COUNTS).where(f"{partition} IN ({still_valid})")
+            added = warehouse.read(NEWS, written_after=counted["write"]).selectExpr(
+                "date(item_date)", "source_id", "categ_id", "1L", "item_date", "item_id"
             )
-            recounted = (
-                warehouse.read(NEWS, changed)
-                .groupBy(item_day().alias("item_day"), "source_id", "categ_id")
-                .agg(*figures)
+            figures = named(
+                item_count="sum(item_count)",
+                last_item_date="max(last_item_date)",
+                last_item_id="max(last_item_id)",
             )
-            warehouse.replace(NEWS_COUNTS, kept.unionByName(recounted))
-            progress = {"write": warehouse.last_write, "partitions": len(partitions)}
-            warehouse.set_bookmark(NEWS_COUNTS.name, progress)
+            cells = kept.union(added).groupBy("item_day", "source_id", "categ_id")
+            warehouse.replace(NEWS_COUNTS, cells.agg(*figures))
+            counted = {"write": warehouse.last_write, "partitions": len(warehouse.partitions(NEWS))}
+            warehouse.set_bookmark(NEWS_COUNTS.name, counted)
     return warehouse.read(NEWS_COUNTS)
 
 

@@ -14,7 +14,7 @@ from newsloom.jobs.load import PLAIN_RULES, LoadRules
 from newsloom.jobs.publish import publish_mart
 from newsloom.jobs.register import source_register
 from newsloom.jobs.setup import warehouse_init
-from newsloom.jobs.upkeep import mart_maintenance, remove_duplicates
+from newsloom.jobs.upkeep import mart_maintenance, record_no_duplicates, remove_duplicates
 from newsloom.operators import cutoff
 from newsloom.operators.dimensions import source_list
 from newsloom.operators.joins import lookup
@@ -80,6 +80,7 @@ def _load_without_duplicates(warehouse: Warehouse, intake: load.Intake, rules: L
     history = cutoff.surviving_mark_history(entries, marks)
     new = cutoff.accepted(cutoff.moving_cutoff(entries.drop("stored"), history))
     load.store_accepted(warehouse, new, intake.used, rules, known)
+    record_no_duplicates(warehouse)
 
 
 def poll_cycle(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLAIN_RULES) -> None:

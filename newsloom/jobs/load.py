@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
+from newsloom.functions.html import safe_html
 from newsloom.jobs.counts import UsedIds, stored_marks, used_ids
 from newsloom.jobs.register import category_upsert, source_upsert
 from newsloom.operators import cutoff, feeds
@@ -47,10 +48,12 @@ class LoadRules:
 
     ``carry_forward`` gives an uncategorised entry the last category before it in its response.
     ``repair`` loads what can be recovered from ill-formed entries instead of rejecting them.
+    ``sanitize`` stores descriptions as safe HTML instead of as they were sent.
     """
 
     carry_forward: bool = False
     repair: bool = False
+    sanitize: bool = False
 
 
 PLAIN_RULES = LoadRules()
@@ -124,10 +127,12 @@ def resolved(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     return with_ids(entries, warehouse.read(SOURCES), warehouse.read(CATEGORIES))
 
 
-def _categorised(entries: DataFrame, rules: LoadRules) -> DataFrame:
-    if not rules.carry_forward:
-        return entries
-    return feeds.category_carry_forward(entries).select(*feeds.ENTRY_COLUMNS)
+def _under_rules(entries: DataFrame, rules: LoadRules) -> DataFrame:
+    if rules.carry_forward:
+        entries = feeds.category_carry_forward(entries).select(*feeds.ENTRY_COLUMNS)
+    if rules.sanitize:
+        entries = entries.withColumn("item_description", safe_html(F.col("item_description")))
+    return entries
 
 
 def store_accepted(
@@ -142,7 +147,7 @@ def store_accepted(
     Given the ``known_items`` among them, those and all other copies are left out, which is far
     cheaper than deleting them afterwards.
     """
-    numbered = surrogate_keys(_categorised(entries, rules), "item_id", ENTRY_KEY, used.item_id)
+    numbered = surrogate_keys(_under_rules(entries, rules), "item_id", ENTRY_KEY, used.item_id)
     category_upsert(warehouse, numbered, used)
     if known_items is not None:
         numbered = news_dedup(lookup(numbered, known_items, ITEM_KEY, "left_anti"))
@@ -186,7 +191,7 @@ def initial_load(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = P
     with warehouse.transaction():
         if not (intake := receive_payloads(warehouse, payloads, rules)):
             return
-        items = first_sightings(_categorised(intake.entries, rules), ENTRY_KEY)
+        items = first_sightings(_under_rules(intake.entries, rules), ENTRY_KEY)
         if warehouse.locations(NEWS):
             items = lookup(items, stored_items(warehouse, intake.entries), ITEM_KEY, "left_anti")
         numbered, _ = in_parallel(

@@ -21,6 +21,11 @@ REJECTED_EDITS = Table("rejected_edits", CATEGORY_EDITS.columns)
 ID_MERGES = Table("id_merges", {"table_name": "string", "old_id": "bigint", "new_id": "bigint"})
 
 
+def record_no_duplicates(warehouse: Warehouse) -> None:
+    """Spare ``remove_duplicates`` the search of news as it is now."""
+    warehouse.set_bookmark("deduplicated", warehouse.last_write)
+
+
 def remove_duplicates(warehouse: Warehouse) -> None:
     """Delete all but the first stored copy of every item.
 
@@ -33,7 +38,7 @@ def remove_duplicates(warehouse: Warehouse) -> None:
             return
         if days := days_of(repeated_items(warehouse.read(NEWS, unchecked))):
             warehouse.replace(NEWS, news_dedup(warehouse.read(NEWS, days)), days)
-        warehouse.set_bookmark("deduplicated", warehouse.last_write)
+        record_no_duplicates(warehouse)
 
 
 def mart_maintenance(warehouse: Warehouse, as_of: datetime) -> str:

@@ -12,6 +12,8 @@ from newsloom.sources.scratch import materialize
 
 # Each week counts this much of the one after it.
 WEEKLY_DECAY = 0.7
+# A week that is this many standard errors off the smoothed volume is half believed.
+SHIFT_ERRORS = 2
 # A source's weekly rhythm starts as that of all sources, worth this many items of its own.
 RHYTHM_PRIOR_ITEMS = 100
 
@@ -21,9 +23,12 @@ FORECAST_ERRORS = Table("forecast_errors", {"method": "string", "absolute_error"
 def forecast_volume(news: DataFrame, first_day: date) -> DataFrame:
     """Each source's expected items on the seven days from ``first_day``, learned from earlier ones.
 
-    The forecast is an exponentially smoothed weekly volume, split over the weekdays by the source's
-    own rhythm as far as its items support one. Beside it stand the ``actual_count`` and two plain
-    guesses: the same day of last week, and the mean of the last four.
+    The weekly volume is smoothed exponentially. It moves to last week's as far as chance cannot
+    explain the difference, so that sources which start or stop are followed at once. It is split
+    over the weekdays by the source's own rhythm, as far as its items support one.
+
+    Beside the forecast stand the ``actual_count`` and two plain guesses: the same day of last week,
+    and the mean of the last four weeks.
     """
     weight = f"pow({WEEKLY_DECAY}D, (-1 - ahead) div 7)"
     weekdays = materialize(
@@ -33,7 +38,7 @@ def forecast_volume(news: DataFrame, first_day: date) -> DataFrame:
         .agg(
             *named(
                 known="bool_or(ahead < 0)",
-                smoothed=f"sum(if(ahead < 0, count * {weight}, 0))",
+                weighted=f"sum(if(ahead < 0, count * {weight}, 0))",
                 actual="sum(if(ahead BETWEEN 0 AND 6, count, 0))",
                 last_week="sum(if(ahead BETWEEN -7 AND -1, count, 0))",
                 four_weeks="sum(if(ahead BETWEEN -28 AND -1, count, 0))",
@@ -42,23 +47,27 @@ def forecast_volume(news: DataFrame, first_day: date) -> DataFrame:
     )
     overall = (
         weekdays.groupBy("day")
-        .agg(*named(smoothed="sum(smoothed)"))
-        .agg(*named(days="map_from_entries(collect_list((day, smoothed)))", week="sum(smoothed)"))
+        .agg(*named(weighted="sum(weighted)"))
+        .agg(*named(days="map_from_entries(collect_list((day, weighted)))", week="sum(weighted)"))
         .selectExpr("struct(days, week)")
     )
     usual_share = "nvl(try_divide(overall.days[day], overall.week), 0)"
     share = (
-        f"(nvl(days[day].smoothed, 0) + {RHYTHM_PRIOR_ITEMS} * {usual_share})"
-        f" / (smoothed + {RHYTHM_PRIOR_ITEMS})"
+        f"(nvl(days[day].weighted, 0) + {RHYTHM_PRIOR_ITEMS} * {usual_share})"
+        f" / (weighted + {RHYTHM_PRIOR_ITEMS})"
     )
+    chance = f"{SHIFT_ERRORS**2} * (last_week + smoothed + 1) / 2"
+    level = f"smoothed + pow(last_week - smoothed, 3) / (pow(last_week - smoothed, 2) + {chance})"
     return (
         weekdays.groupBy("source_id")
         .agg(
             *named(
                 known="bool_or(known)",
-                smoothed="sum(smoothed)",
+                weighted="sum(weighted)",
+                smoothed=f"(1 - {WEEKLY_DECAY}D) * sum(weighted)",
+                last_week="sum(last_week)",
                 four_weeks="sum(four_weeks)",
-                days="map_from_entries(collect_list((day, (smoothed, actual, last_week))))",
+                days="map_from_entries(collect_list((day, (weighted, actual, last_week))))",
             )
         )
         .where("known")
@@ -70,7 +79,7 @@ def forecast_volume(news: DataFrame, first_day: date) -> DataFrame:
             "nvl(days[day].actual, 0) AS actual_count",
             "nvl(days[day].last_week, 0) AS last_week_count",
             "four_weeks / 28 AS mean_28_days",
-            f"round((1 - {WEEKLY_DECAY}D) * smoothed * {share}, 6) AS forecast",
+            f"round(({level}) * {share}, 6) AS forecast",
         )
     )
 

@@ -60,9 +60,11 @@ def days_of(rows: DataFrame, column: str = "item_date") -> list[str]:
 class Warehouse:
     """The tables under one root folder, as of the version that was current when last opened.
 
-    Where methods take ``days``, they mean the whole partitions that hold those days. A warehouse
-    that is created as ``small`` keeps a month in one partition where others keep a day, which
-    spares it a great many tiny files.
+    Where methods take ``days``, they mean the whole partitions that hold those days, and
+    ``written_after`` leaves out whatever was there at an earlier ``last_write``.
+
+    A warehouse that is created as ``small`` keeps a month in one partition where others keep a day,
+    which spares it a great many tiny files.
     """
 
     def __init__(self, spark: SparkSession, root: str, small: bool = False) -> None:
@@ -125,7 +127,7 @@ class Warehouse:
 
     @property
     def last_write(self) -> int:
-        """The number of the latest write, to pass to ``partitions`` later."""
+        """The number of the latest write, to pass as ``written_after`` later."""
         return self._state["last_write"]
 
     def bookmark(self, name: str, default: Any = None) -> Any:
@@ -145,28 +147,39 @@ class Warehouse:
         declared = table.partitioning
         return by_month(declared.column) if declared and self._state["small"] else declared
 
-    def _folders(self, table: Table, days: Collection[str] | None = None) -> list[str]:
-        folders = self._state["tables"].get(table.name, {}).get("folders", [])
+    def _folders(
+        self, table: Table, days: Collection[str] | None = None, written_after: int = 0
+    ) -> list[str]:
+        stored = self._state["tables"].get(table.name, {}).get("folders", [])
+        folders = [folder for folder in stored if _write_number(folder) > written_after]
         if days is None:
             return folders
         chosen = {self.partitioning(table).holding(day) for day in days}
         return [folder for folder in folders if _partition_of(folder) in chosen]
 
     def partitions(self, table: Table, written_after: int = 0) -> list[str]:
-        """The first day of each partition, or of those changed since an earlier ``last_write``."""
-        folders = self._folders(table)
-        return sorted({_partition_of(f) for f in folders if _write_number(f) > written_after})
+        """The first day of each partition."""
+        return sorted(set(map(_partition_of, self._folders(table, None, written_after))))
+
+    def intact_partitions(self, table: Table, write: int) -> list[str]:
+        """The partitions that existed at an earlier ``last_write`` and have since only grown."""
+        return sorted({_partition_of(f) for f in self._folders(table) if _write_number(f) <= write})
 
     def partitions_from(self, table: Table, day: str) -> list[str]:
         """The partitions that hold a day or any later one."""
         first = self.partitioning(table).holding(day)
         return [partition for partition in self.partitions(table) if partition >= first]
 
-    def locations(self, table: Table, days: Collection[str] | None = None) -> list[str]:
+    def locations(
+        self, table: Table, days: Collection[str] | None = None, written_after: int = 0
+    ) -> list[str]:
         """The folders that hold a table's current rows."""
-        return [f"{self.root}/{table.name}/{folder}" for folder in self._folders(table, days)]
+        folders = self._folders(table, days, written_after)
+        return [f"{self.root}/{table.name}/{folder}" for folder in folders]
 
-    def scan(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+    def scan(
+        self, table: Table, days: Collection[str] | None = None, written_after: int = 0
+    ) -> DataFrame:
         """``read`` with the partition column, on which Spark can skip whole folders."""
         columns = dict(table.columns)
         reader = self.spark.read
@@ -174,15 +187,17 @@ class Warehouse:
             columns |= {"write_id": "string", partitioning.period: "date"}
             reader = reader.option("basePath", f"{self.root}/{table.name}")
         stored = Table(table.name, columns)
-        if locations := self.locations(table, days):
+        if locations := self.locations(table, days, written_after):
             rows = reader.schema(stored.ddl).parquet(*locations)
         else:
             rows = self.spark.sql(stored.empty_query)
         return rows.drop("write_id") if partitioning else rows
 
-    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, days: Collection[str] | None = None, written_after: int = 0
+    ) -> DataFrame:
         """A table or some of its partitions. Later changes do not affect the DataFrame."""
-        rows = self.scan(table, days)
+        rows = self.scan(table, days, written_after)
         return rows.drop(self.partitioning(table).period) if table.partitioning else rows
 
     def create(self, table: Table) -> None:

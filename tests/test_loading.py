@@ -123,15 +123,16 @@ def test_optional_rules_and_dropped_categories(spark, warehouse):
     warehouse.append(SOURCES, frame(spark, SOURCES, [(1, "feed", "feed")]))
     warehouse.append(NEWS, frame(spark, NEWS, [(5, NOON, None, None, None, 1, 70)]))
     body = rss(
-        rss_item(minutes(3), "first"),
+        rss_item(minutes(3), "first", description="<b>x</b><script>y</script>"),
         rss_item(minutes(2), "A & B", categories=["Tech"]).replace("&amp;", "&"),
         rss_item(NOON, "at the mark", categories=[""]),
         rss_item(minutes(-1), "stops the feed", categories=["Late"]),
         rss_item(minutes(9), "behind the stop", categories=["Hidden"]),
     )
-    rules = load.LoadRules(carry_forward=True, repair=True)
+    rules = load.LoadRules(carry_forward=True, repair=True, sanitize=True)
     load.ingest_batch(warehouse, frame(spark, PAYLOADS, [(1, "feed", NOON, body)]), rules)
     assert_rows(warehouse.read(CATEGORIES), [(71, None, "Tech")])
+    assert_rows(warehouse.read(NEWS).select("item_description").dropna(), [("<b>x</b>",)])
     assert_rows(
         warehouse.read(NEWS).select("item_id", "item_title", "categ_id"),
         [(5, None, 70), (6, "first", None), (7, "A & B", 71), (8, "at the mark", 71)],

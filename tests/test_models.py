@@ -100,6 +100,15 @@ def test_forecast_learns_a_rhythm_and_ignores_what_came_after(spark):
         assert row.forecast == pytest.approx(usual, abs=0.01)
 
 
+def test_forecast_follows_a_source_that_stops_and_one_that_starts(spark):
+    days = spark.range(2 * 70 * 100).selectExpr("id % 2 AS source_id", "int(id div 200) + 1 AS age")
+    news = days.where("(source_id = 0) = (age > 7)").selectExpr(
+        "source_id", "CAST(DATE '2024-04-01' - age AS TIMESTAMP_NTZ) AS item_date"
+    )
+    for row in volume.forecast_volume(news, date(2024, 4, 1)).collect():
+        assert row.forecast == pytest.approx(100 * row.source_id, abs=2)
+
+
 def test_topics_follow_the_hand_made_groups(spark, sample):
     rows = models.topic_discovery(spark, sample).collect()
     query = "SELECT item_id, concat(item_title, ' ', item_description) FROM news"
