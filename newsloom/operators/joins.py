@@ -2,46 +2,50 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from newsloom.sources.files import file_size
+from newsloom.sources.files import input_size
 
-BROADCAST_BYTES = 10 * 2**20
+BROADCAST_BYTES = 32 * 2**20
+# Repeated text compresses so well that the content of files larger than this is measured too.
+TINY_FILE_BYTES = 128 * 2**10
 MAX_SALTS = 1024
 # The lowest share of rows for which DataFrame.freqItems can find keys.
 MIN_HOT_SHARE = 1e-4
 SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
 
 
-def stored_within(rows: DataFrame, limit: int) -> bool:
-    """Whether rows are read from files of at most ``limit`` bytes in all."""
-    paths = rows.inputFiles()
-    sizes = accumulate(file_size(rows.sparkSession, path) for path in paths)
-    return bool(paths) and all(size <= limit for size in sizes)
-
-
 def spread(rows: DataFrame, key: str = "item_id") -> DataFrame:
     """Use every core for costly work on a few files. A large scan is parallel as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    small = stored_within(rows, cores * SMALL_SCAN_BYTES_PER_CORE)
-    return rows.repartition(cores, key) if small else rows
+    limit = cores * SMALL_SCAN_BYTES_PER_CORE
+    return rows.repartition(cores, key) if 0 < input_size(rows, limit) <= limit else rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be small: first by its files, then by its actual content."""
+    stored = input_size(table, BROADCAST_BYTES)
+    if stored > BROADCAST_BYTES:
+        return False
+    if 0 < stored <= TINY_FILE_BYTES or (not stored and table.isEmpty()):
+        return True
+    (content,) = table.selectExpr("nvl(sum(octet_length(string(struct(*)))), 0)").first()
+    return content <= BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows, in which a key may be very common, to a table with one row per key.
 
-    The table is broadcast only if the files behind it are small, so it must not be an expansion of
-    them; materialize a small summary of large files first. Otherwise both sides are shuffled, with
-    the rows of each common key spread over many tasks.
+    A table that is known to be small is broadcast; materialize a small summary of large files
+    first to make that known. Otherwise both sides are shuffled, with the rows of each common key
+    spread over many tasks.
     """
     keys = [on] if isinstance(on, str) else on
-    if stored_within(table, BROADCAST_BYTES):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming or (not table.inputFiles() and table.isEmpty()):
+    if rows.isStreaming:
         return rows.join(table, keys, how)
     return salted_join(rows, table, keys, how)
 

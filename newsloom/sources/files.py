@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @cache
@@ -45,10 +45,17 @@ def last_name(spark: SparkSession, folder: str) -> str | None:
     return children[len(children) - 1].getPath().getName() if children else None
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """Bytes in a file, given as ``DataFrame.inputFiles`` spells it."""
-    system, location = _locate(spark, _java(spark.sparkContext, "java.net.URI")(uri))
-    return system.getFileStatus(location).getLen()
+def input_size(rows: DataFrame, limit: int) -> int:
+    """Bytes in the files that rows are read from. Counting stops once ``limit`` is passed."""
+    spark = rows.sparkSession
+    size = 0
+    # DataFrame.inputFiles would first fetch every name, and a large table has millions.
+    for uri in rows._jdf.inputFiles():
+        system, location = _locate(spark, _java(spark.sparkContext, "java.net.URI")(uri))
+        size += system.getFileStatus(location).getLen()
+        if size > limit:
+            break
+    return size
 
 
 def total_size(spark: SparkSession, path: str) -> int:

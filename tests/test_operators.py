@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import graph, joins, ordering
+from newsloom.sources import files
 from newsloom.sources.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_rows
@@ -44,6 +45,13 @@ def test_a_table_is_broadcast_only_if_small_and_else_a_hot_key_is_split(
     assert max(tasks.values()) < tasks.total() / 3
 
 
+def test_small_files_that_hold_much_text_are_not_broadcast(spark):
+    table = materialize(spark.range(50_000).selectExpr("id", "repeat('x', 2000) AS text"))
+    assert files.input_size(table, 2**20) < 2**20
+    assert not joins.fits_broadcast(table)
+    assert joins.fits_broadcast(table.select("id"))
+
+
 def test_surrogate_keys_are_consecutive_across_tasks(spark, skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     numbered = ordering.surrogate_keys(skewed.repartition(5), "number", ["id"], after=2**40)
