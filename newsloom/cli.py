@@ -6,7 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from inspect import signature
 from pathlib import Path
 
@@ -22,18 +22,33 @@ from newsloom.sources.database import Database
 from newsloom.sources.export import read_tables, table_scan
 from newsloom.sources.inbox import read_inbox
 from newsloom.sources.warehouse import Warehouse
-from newsloom.streaming import polls
+from newsloom.streaming import items, polls
 from newsloom.streaming.runner import POLL_INTERVAL
 
 SHOWN_ROWS = 50
 
+# Each live table's job, the table whose rows it is fed, and the fixed tables it looks names up in.
+NAME_TABLES = (schemas.CATEGORIES, schemas.CATEGORY_GROUPS)
+LIVE_TABLES = {
+    items.DISTINCT_ITEMS.name: (items.keep_distinct_items, schemas.NEWS, ()),
+    items.DAILY_COUNTS.name: (items.keep_daily_counts, schemas.NEWS, NAME_TABLES),
+    items.TRAILING_COUNTS.name: (items.keep_trailing_counts, schemas.NEWS, NAME_TABLES),
+    items.SOURCE_BURSTS.name: (items.keep_bursts, schemas.NEWS, ()),
+    items.STORY_PICKUPS.name: (items.keep_pickups, schemas.NEWS, ()),
+    polls.ACCEPTED_ENTRIES.name: (polls.admit_entries, schemas.FEED_ENTRIES, ()),
+    polls.ARTICLES.name: (polls.track_articles, schemas.FEED_ENTRIES, ()),
+    polls.FEED_OUTAGES.name: (polls.watch_outages, schemas.PAYLOADS, ()),
+}
+
 ARGUMENTS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "export": {"help": "folder with one <table>.parquet per table"},
-    "inbox": {"help": "folder in which polls are delivered"},
+    "inbox": {"help": "folder in which deliveries arrive"},
     "feeds": {"help": "text file of feed URLs, separated by white space"},
     "url": {"help": "JDBC address of the database"},
     "name": {"choices": sorted(all_plans()), "metavar": "name", "help": "one of: %(choices)s"},
+    "table": {"choices": LIVE_TABLES, "metavar": "table", "help": "one of: %(choices)s"},
+    "--names-from": {"help": "export or warehouse with the categories and their groups"},
     "--as-of": {"type": datetime.fromisoformat, "help": "refresh time; UTC unless it has a zone"},
     "--carry-forward": {"action": "store_true", "help": "pass categories on to entries without"},
     "--repair": {"action": "store_true", "help": "load what can be read of ill-formed entries"},
@@ -65,6 +80,10 @@ def _as_of(args: Namespace) -> datetime:
     return args.as_of or datetime.now(timezone.utc)
 
 
+def _interval(args: Namespace) -> timedelta | None:
+    return None if args.drain else POLL_INTERVAL
+
+
 def _rules(args: Namespace) -> load.LoadRules:
     return load.LoadRules(args.carry_forward, args.repair, args.sanitize)
 
@@ -118,9 +137,17 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Every five minutes, load the polls in the inbox and republish the mart."""
     payloads = read_inbox(spark, args.inbox, schemas.PAYLOADS)
-    every = None if args.drain else POLL_INTERVAL
     warehouse = Warehouse(spark, args.warehouse)
-    polls.ingest_stream(warehouse, payloads, every, _rules(args)).awaitTermination()
+    polls.ingest_stream(warehouse, payloads, _interval(args), _rules(args)).awaitTermination()
+
+
+@command("live", "table", "warehouse", "inbox", "--names-from", "--drain")
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep one live table current from an inbox, in a warehouse of its own."""
+    job, fed, lookups = LIVE_TABLES[args.table]
+    names = read_tables(spark, args.names_from or args.warehouse, *lookups)
+    stream = read_inbox(spark, args.inbox, fed)
+    job(Warehouse(spark, args.warehouse), stream, *names, _interval(args)).awaitTermination()
 
 
 @command("run", "warehouse", "export", "--as-of", *RULES)

@@ -24,11 +24,11 @@ URL_ATTRIBUTES = "cite href src".split()
 SAFE_SCHEMES = "ftp http https mailto".split()
 
 _PIECE = (
-    rf"(?is)[^<]+|<({'|'.join(ACTIVE_TAGS)})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\z)"
+    rf"(?is)[^<]+|<({'|'.join(ACTIVE_TAGS)})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)"
     r"""|<!--.*?(?:-->|\z)|<[!?][^<>]*+>|</?[a-z](?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>|<"""
 )
 _TAG = r"(?s)\A<(/?[^\s/>]+)(.*?)((?<=[\s\"'])/|(?<=\A<[a-zA-Z]{1,10})/)?>\z"
-_ATTRIBUTE = r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))"""
+_ATTRIBUTE = r"""(?<![^\s/="'])([^\s/="']++)\s*+=\s*(?:"([^"]*)"|'([^']*)'|(\S*))"""
 # Either a known scheme, or a relative address in which not even an entity could spell a scheme.
 _SAFE_URL = rf"(?i)\A\s*(?:(?:{'|'.join(SAFE_SCHEMES)}):|[^:&/?#]*(?:[/?#]|\z))"
 

@@ -27,8 +27,11 @@ ELEMENTS = (
 ATOM_ATTRIBUTES = {"link": "struct<_href:string, _rel:string>", "category": "struct<_term:string>"}
 
 _ELEMENT = "|".join(ELEMENTS)
-_CDATA = r"<!\[CDATA\[.*?\]\]>"
-_COMMENT = r"<!--.*?-->"
+# A section or comment that is not closed before the next one opens does not match. It then cannot
+# swallow the entries that follow, and no document takes more than linear time.
+_CDATA_REST = r"!\[CDATA\[(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
+_COMMENT_REST = r"!--(?:[^<-]++|-(?!->)|<(?!!--))*+-->"
+_CDATA, _COMMENT = f"<{_CDATA_REST}", f"<{_COMMENT_REST}"
 _ATTRIBUTES = r"""(?:\s(?:"[^"<]*+"|'[^'<]*+'|[^<>/]|/(?!>))*+)?"""
 _CONTROL_CHARACTER = (
     r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&#0*(?:[0-8]|1[124-9]|2\d|3[01]);|&#x0*(?i:[0-8BCEF]|1[\dA-F]);"
@@ -38,9 +41,9 @@ _ROOT = rf"(?s)\A{_PROLOG}<(rss|rdf:RDF|feed)(?=[\s/>])"
 # Quantifiers are possessive so that long entries need no stack. Comments and CDATA sections are
 # stepped over, and an entry that is not closed before the next one opens does not match.
 _ENTRY = (
-    rf"(?s)<(?:(item|entry){_ATTRIBUTES}"
+    rf"<(?:(item|entry){_ATTRIBUTES}"
     rf"(?:/>|>(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?\1[\s/>]))*+</\1\s*>)"
-    r"|!--.*?-->|!\[CDATA\[.*?\]\]>)"
+    rf"|{_COMMENT_REST}|{_CDATA_REST})"
 )
 
 
@@ -52,7 +55,7 @@ def feed_root(body: Column | str) -> Column:
 def is_complete(body: Column | str, root: Column | str) -> Column:
     """Whether the root element of a feed is closed, which it is not after a broken download."""
     end_tag = F.format_string("</%s>", root)
-    markup = F.regexp_replace(body, f"(?s){_CDATA}|{_COMMENT}", "")
+    markup = F.regexp_replace(body, f"{_CDATA}|{_COMMENT}", "")
     # The first two tests are shortcuts that settle nearly every document.
     return (
         F.endswith(body, end_tag)
@@ -74,7 +77,7 @@ def parse_entry(markup: Column, atom: bool) -> Column:
     fields = ", ".join(f"`{name}` array<{types.get(name, 'string')}>" for name in ELEMENTS)
     # from_xml ignores the case of names and XML does not, so look-alikes are renamed first.
     look_alike = rf"(</?)(?!(?:{_ELEMENT})[\s/>])((?i:{_ELEMENT}))(?=[\s/>])"
-    exact = F.regexp_replace(markup, f"(?s)({_CDATA})|{look_alike}", "$1$2$3$3")
+    exact = F.regexp_replace(markup, f"({_CDATA})|{look_alike}", "$1$2$3$3")
     suspect = markup.rlike("<(?:pubdate|(?!pubDate)[a-z:]*+[A-Z])")
     return F.from_xml(
         F.when(suspect, exact).otherwise(markup),
@@ -102,7 +105,7 @@ def repair_entry(markup: Column) -> Column:
     """
     readable = F.regexp_replace(markup, _CONTROL_CHARACTER, "")
     element = (
-        rf"(?s)<({_ELEMENT})({_ATTRIBUTES})(?:/>|>("
+        rf"<({_ELEMENT})({_ATTRIBUTES})(?:/>|>("
         rf"(?:[^<]++|{_CDATA}|<(?!/?\1[\s/>]))*+(?=</\1\s*>)|(?:[^<]++|{_CDATA})*+"
         r")(?:</\1\s*>)?)"
     )
@@ -110,7 +113,7 @@ def repair_entry(markup: Column) -> Column:
     def rebuilt(found: Column) -> Column:
         name, attributes, text = (F.regexp_extract(found, element, part) for part in (1, 2, 3))
         in_quotes = F.regexp_replace(attributes, r"""(\s[\w:-]+=)([^\s"']+)(?=\s|\z)""", '$1"$2"')
-        unwrapped = F.regexp_replace(text, r"(?s)<!\[CDATA\[(?!.*\]\]>)", "")
+        unwrapped = F.regexp_replace(text, rf"({_CDATA})|<!\[CDATA\[", "$1")
         parts = F.transform(F.array(in_quotes, unwrapped), _escaped)
         return F.format_string("<%1$s%2$s</%1$s>", name, F.array_join(parts, ">"))
 

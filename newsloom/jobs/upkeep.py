@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from newsloom.functions.expressions import named
 from newsloom.jobs.publish import publish_mart
-from newsloom.operators.dedup import news_dedup, repeated_items
+from newsloom.operators.dedup import repeated_items
 from newsloom.operators.dimensions import merged_ids, regrouped, repointed
 from newsloom.operators.joins import lookup
-from newsloom.schemas import CATEGORIES, CATEGORY_EDITS, NEWS, SOURCES, Table
+from newsloom.schemas import CATEGORIES, CATEGORY_EDITS, ITEM_KEY, NEWS, SOURCES, Table
 from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
 from newsloom.sources.warehouse import Warehouse, days_of
@@ -30,14 +30,16 @@ def remove_duplicates(warehouse: Warehouse) -> None:
     """Delete all but the first stored copy of every item.
 
     Copies share a date, so only days written since the last run are searched, and only those that
-    turn out to hold a copy are rewritten.
+    turn out to hold a copy are rewritten. The search reads no titles or descriptions.
     """
     with warehouse.transaction():
         unchecked = warehouse.partitions(NEWS, written_after=warehouse.bookmark("deduplicated", 0))
         if not unchecked:
             return
-        if days := days_of(repeated_items(warehouse.read(NEWS, unchecked))):
-            warehouse.replace(NEWS, news_dedup(warehouse.read(NEWS, days)), days)
+        repeated = materialize(repeated_items(warehouse.read(NEWS, unchecked)))
+        if days := days_of(repeated):
+            rows = lookup(warehouse.read(NEWS, days), repeated, ITEM_KEY)
+            warehouse.replace(NEWS, rows.where("nvl(item_id = kept_item_id, true)"), days)
         record_no_duplicates(warehouse)
 
 

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
+from random import Random
 
 from newsloom.functions.dates import published_at
 from newsloom.operators import feeds
@@ -96,6 +97,34 @@ def test_damage_is_rejected_and_costs_no_other_entry(spark):
     assert_rows(feeds.rejects(read).select("poll_id", "pos", "reason"), entries + snapshots)
 
 
+def test_hostile_responses_neither_fail_nor_stall_the_job(spark):
+    sound = f"<item>{DATE}<title><![CDATA[kept]]></title></item>"
+    floods = ["<!--", "<![CDATA[", "<item>", "<a>", "<item a='", "&", "]", " "]
+    bodies = [rss(f"<item><title>{text * 200_000}</title></item>", sound) for text in floods]
+    bodies.append(rss(f"<item><title>{'<a>' * 20_000}{'</a>' * 20_000}</title></item>", sound))
+    parsed = feeds.feed_parse(responses(spark, *bodies))
+    assert_rows(parsed.select("poll_id", "item_title"), [(n, "kept") for n in range(len(bodies))])
+
+
+def test_randomly_damaged_entries_are_told_apart_as_an_xml_parser_would(spark):
+    random = Random(2)
+    children = (
+        f'<guid a="1"><n:x/>7</guid>{DATE}<title>A &amp; B</title><link>u</link>'
+        "<description><![CDATA[<p>]]></description><category>c</category><!-- note -->"
+    )
+    bodies = []
+    for _ in range(1500):
+        at = random.randrange(len(children))
+        insert = random.choice(["", "", " ", "<", ">", "&", "/", '"', "]]>", "<b>", "</b>", "\x01"])
+        rest = children[at + random.randrange(3) :]
+        bodies.append(rss(f"<item>{children[:at]}{insert}{rest}</item>"))
+    payloads = responses(spark, *bodies)
+    entries = [entry for row in payloads.collect() for entry in brute_force.parse(row)[1]]
+    expected = [(entry.poll_id, entry.reason == "malformed_entry") for entry in entries]
+    read = feeds.read_feeds(payloads).where("pos IS NOT NULL")
+    assert_rows(read.selectExpr("poll_id", "reason <=> 'malformed_entry'"), expected)
+
+
 def test_broken_entries_are_repaired(spark):
     html = "<p><title>inner</title>"
     cases = {

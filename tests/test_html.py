@@ -19,6 +19,7 @@ HARMLESS = [
 ]
 CLEANED = {
     '<div onclick="go()"><b>x</b></div><script>a("<b>")</script>y': "<div><b>x</b></div>y",
+    f"<b {'a' * 200_000}>x": "<b>x",
     "<SCRIPT src=x>never closed": "",
     "<A HREF='java&#115;cript:a()' title='a\"b>'>x</A>": '<a title="a&quot;b&gt;">x</a>',
     '<a href=" java\tscript:a()">x</a><img src=data:x onerror=a()>': "<a>x</a><img>",

@@ -10,6 +10,7 @@ from newsloom.schemas import CORE_TABLES, NEWS, PAYLOADS
 from newsloom.sources import fetch
 from newsloom.sources.database import Database
 from newsloom.sources.warehouse import Warehouse
+from newsloom.streaming.polls import FEED_OUTAGES
 from tests.compare import assert_rows
 from tests.odd_tables import NOON, frame, rss, rss_item
 
@@ -92,6 +93,10 @@ def test_from_a_feed_list_to_the_mart_by_command_line(spark, tmp_path):
     assert len(mart.columns) == 12 + 2 * 2
     assert_rows(mart.select("categ_name", "total_count", "total_count_24"), [("Tech", 2, 1)])
 
+    main(["live", "feed_outages", str(tmp_path / "outages"), inbox, "--drain"])
+    outages = Warehouse(spark, str(tmp_path / "outages")).read(FEED_OUTAGES)
+    assert_rows(outages.select("first_poll_id", "failures", "recovered_at"), [(1, 2, None)])
+
 
 def test_importing_auditing_and_reporting_by_command_line(spark, odd, tmp_path, capsys):
     root = str(tmp_path / "warehouse")
