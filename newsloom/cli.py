@@ -178,6 +178,13 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     print(upkeep.mart_maintenance(Warehouse(spark, args.warehouse), _as_of(args)))
 
 
+@command("groups", "warehouse", "export")
+def _groups(spark: SparkSession, args: Namespace) -> None:
+    """Add or rename the reporting groups in an export's category_groups."""
+    groups = table_scan(spark, args.export, schemas.CATEGORY_GROUPS)
+    upkeep.group_upsert(Warehouse(spark, args.warehouse), groups)
+
+
 @command("regroup", "warehouse", "export", "--as-of")
 def _regroup(spark: SparkSession, args: Namespace) -> None:
     """Apply an export's category_edits and republish the mart."""

@@ -12,7 +12,15 @@ from newsloom.jobs.publish import publish_mart
 from newsloom.operators.dedup import repeated_items
 from newsloom.operators.dimensions import merged_ids, regrouped, repointed
 from newsloom.operators.joins import lookup
-from newsloom.schemas import CATEGORIES, CATEGORY_EDITS, ITEM_KEY, NEWS, SOURCES, Table
+from newsloom.schemas import (
+    CATEGORIES,
+    CATEGORY_EDITS,
+    CATEGORY_GROUPS,
+    ITEM_KEY,
+    NEWS,
+    SOURCES,
+    Table,
+)
 from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
 from newsloom.sources.warehouse import Warehouse, days_of
@@ -50,6 +58,13 @@ def mart_maintenance(warehouse: Warehouse, as_of: datetime) -> str:
         return publish_mart(warehouse, as_of)
 
 
+def group_upsert(warehouse: Warehouse, groups: DataFrame) -> None:
+    """Add hand-made reporting groups, or rename those whose id exists."""
+    with warehouse.transaction():
+        others = warehouse.read(CATEGORY_GROUPS).join(groups, "categ_group_id", "left_anti")
+        warehouse.replace(CATEGORY_GROUPS, others.unionByName(groups))
+
+
 def category_regroup(warehouse: Warehouse, edits: DataFrame, as_of: datetime) -> None:
     """Merge hand-made group assignments into categories and republish all history under them.
 

@@ -35,7 +35,7 @@ SMALL_EXPORT_BYTES = 2**30
 def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that holds the given tables of an export."""
     growing = (f"{folder}/{table.name}.parquet" for table in (NEWS, PAYLOADS, FEED_ENTRIES))
-    small = sum(files.total_size(spark, path) for path in growing) <= SMALL_EXPORT_BYTES
+    small = 0 < sum(files.total_size(spark, path) for path in growing) <= SMALL_EXPORT_BYTES
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), small)
     if tables:
         import_export(warehouse, folder, tables)

@@ -113,6 +113,11 @@ def test_regrouping_twice_sets_an_unknown_edit_aside_once(spark, filled):
     assert totals == {"Sport": 8, "Tech": 2, "Culture": 2, None: 2}
 
 
+def test_groups_are_added_or_renamed(spark, filled):
+    upkeep.group_upsert(filled, frame(spark, CATEGORY_GROUPS, [(2, "Arts"), (99, "Science")]))
+    assert_rows(filled.read(CATEGORY_GROUPS), [(1, "Sport"), (2, "Arts"), (99, "Science")])
+
+
 def test_a_batch_merged_twice_counts_once(filled):
     news = filled.read(NEWS)
     for batch in ("item_id <= 6", "item_id <= 6", "item_id > 4"):
