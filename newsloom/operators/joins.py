@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from newsloom.sources.files import input_size
+from newsloom.sources.files import input_files, input_size
+from newsloom.sources.scratch import CONTENT_BYTES, known_size
 
 BROADCAST_BYTES = 32 * 2**20
-# Repeated text compresses so well that the content of files larger than this is measured too.
-TINY_FILE_BYTES = 128 * 2**10
-MAX_SALTS = 1024
-# The lowest share of rows for which DataFrame.freqItems can find keys.
-MIN_HOT_SHARE = 1e-4
+ROWS_PER_SALT = 500_000
 SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
+REMEMBERED_TABLES = 1024
+
+_measured: dict[tuple, int] = {}
 
 
 def spread(rows: DataFrame, key: str = "item_id") -> DataFrame:
@@ -25,48 +24,52 @@ def spread(rows: DataFrame, key: str = "item_id") -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is known to be small: first by its files, then by its actual content."""
-    stored = input_size(table, BROADCAST_BYTES)
-    if stored > BROADCAST_BYTES:
+    """Whether a table's content is small. Files alone do not tell: repeated text takes no room.
+
+    The content is measured once per version of the files that the table is read from.
+    """
+    if (size := known_size(table)) is not None:
+        return size <= BROADCAST_BYTES
+    files = input_files(table, BROADCAST_BYTES)
+    if sum(file.size for file in files) > BROADCAST_BYTES:
         return False
-    if 0 < stored <= TINY_FILE_BYTES or (not stored and table.isEmpty()):
-        return True
-    (content,) = table.selectExpr("nvl(sum(octet_length(string(struct(*)))), 0)").first()
-    return content <= BROADCAST_BYTES
+    version = (table.semanticHash(), *files)
+    if (size := _measured.get(version)) is None:
+        (size,) = table.selectExpr(CONTENT_BYTES).first()
+        if len(_measured) >= REMEMBERED_TABLES:
+            _measured.clear()
+        if files:
+            _measured[version] = size
+    return size <= BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows, in which a key may be very common, to a table with one row per key.
 
     A table that is known to be small is broadcast; materialize a small summary of large files
-    first to make that known. Otherwise both sides are shuffled, with the rows of each common key
-    spread over many tasks.
+    first to make that known. Otherwise both sides are shuffled, and adaptive execution splits the
+    partition of a common key by its measured size. The rows are not computed to build the join.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, how)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A left, inner, semi or anti join that splits every key too large for one task."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(8 * tasks, MAX_SALTS)
-    digest = f"xxhash64({', '.join(keys)})"
-    share = max(1 / (4 * tasks), MIN_HOT_SHARE)
-    (common,) = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], share).first()
-    if not common:
-        return rows.join(table, keys, how)
-    is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in common)})"
-    # The salt comes from the row's own ids and dates, so a retried task sends it to the same place.
-    cheap = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | TimestampNTZType)]
-    varying = [name for name in cheap if name not in keys] or rows.columns
-    salt = f"if({is_hot}, pmod(hash({', '.join(varying)}), {salts}), 0)"
-    copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"
+    # Without this, Spark leaves a partition whole if the next step can reuse its partitioning.
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return rows.join(table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str, count: str, by: str) -> DataFrame:
+    """Join rows to their own summary, whose column ``count`` says how many rows each key has.
+
+    A key gets as many salts as its rows need tasks. The salt comes from the column ``by``, which
+    must vary within a key, so that a retried task sends every row to the same place.
+    """
+    salted = table.withColumn("_salts", F.ceil(F.col(count) / ROWS_PER_SALT))
+    hot = salted.where("_salts > 1").select(on, "_salts")
     return (
-        rows.selectExpr("*", f"{salt} AS _salt")
-        .join(table.selectExpr("*", f"{copies} AS _salt"), [*keys, "_salt"], how)
-        .drop("_salt")
+        lookup(rows, hot, on)
+        .withColumn("_salt", F.pmod(F.xxhash64(by), F.coalesce("_salts", F.lit(1))))
+        .drop("_salts")
+        .join(salted.selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt"), [on, "_salt"])
+        .drop("_salt", "_salts")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -45,17 +46,30 @@ def last_name(spark: SparkSession, folder: str) -> str | None:
     return children[len(children) - 1].getPath().getName() if children else None
 
 
-def input_size(rows: DataFrame, limit: int) -> int:
-    """Bytes in the files that rows are read from. Counting stops once ``limit`` is passed."""
+class InputFile(NamedTuple):
+    uri: str
+    size: int
+    modified: int
+
+
+def input_files(rows: DataFrame, limit: int) -> list[InputFile]:
+    """The files that rows are read from. Listing stops once their bytes pass ``limit``."""
     spark = rows.sparkSession
-    size = 0
+    found, size = [], 0
     # DataFrame.inputFiles would first fetch every name, and a large table has millions.
     for uri in rows._jdf.inputFiles():
         system, location = _locate(spark, _java(spark.sparkContext, "java.net.URI")(uri))
-        size += system.getFileStatus(location).getLen()
+        status = system.getFileStatus(location)
+        found.append(InputFile(uri, status.getLen(), status.getModificationTime()))
+        size += found[-1].size
         if size > limit:
             break
-    return size
+    return found
+
+
+def input_size(rows: DataFrame, limit: int) -> int:
+    """Bytes in the files that rows are read from. Counting stops once ``limit`` is passed."""
+    return sum(file.size for file in input_files(rows, limit))
 
 
 def total_size(spark: SparkSession, path: str) -> int:

@@ -7,12 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from newsloom.functions.expressions import named
 from newsloom.sources.files import OwnFolder
 
+# The size of a table's content, whatever its files compress it to.
+CONTENT_BYTES = "nvl(sum(octet_length(string(struct(*)))), 0)"
+
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _application_folders: dict[tuple[SparkContext, str], str] = {}
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
@@ -64,3 +70,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{job}/{uuid4().hex}" if job else scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
+    """Materialize rows, and compute aggregates of them while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(**figures)))
+    return stored, observation.get
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Materialize a lookup table, measuring it on the way so that no join has to."""
+    stored, figures = materialize_with(rows, size=CONTENT_BYTES)
+    _sizes[stored] = figures["size"]
+    return stored
+
+
+def known_size(rows: DataFrame) -> int | None:
+    """The bytes of content in a result of ``materialize_table``, which are 0 if it is empty."""
+    return _sizes.get(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import graph, joins, ordering
 from newsloom.sources import files
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import materialize, materialize_table
 from tests import brute_force
 from tests.compare import assert_rows
 
@@ -21,37 +21,81 @@ def skewed(spark):
     return spark.range(6000).selectExpr(key, "id")
 
 
+def hot_share(joined):
+    """The greatest share of the hot key's rows that one task holds."""
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows if row.key == "hot")
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.fixture
+def shuffled(monkeypatch, settings):
+    """No table is small enough to broadcast, and a few kilobytes fill a task."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_one(spark, skewed, how):
+def test_a_shuffled_lookup_equals_a_plain_join(spark, skewed, shuffled, how):
     key = "CASE id WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key"
     table = spark.range(300).selectExpr(key, "id AS value")
-    expected = skewed.join(table, "key", how).collect()
-    assert_rows(joins.salted_join(skewed, table, ["key"], how), expected)
+    assert_rows(joins.lookup(skewed, table, "key", how), skewed.join(table, "key", how).collect())
 
 
-def test_a_table_is_broadcast_only_if_small_and_else_a_hot_key_is_split(
-    spark, skewed, monkeypatch, settings, capsys
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+def test_a_table_is_broadcast_only_if_small(skewed, monkeypatch, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = materialize(skewed.groupBy("key").count())
     joins.lookup(skewed, table, "key").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
-
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
-    joined = joins.lookup(skewed, table, "key").withColumn("task", F.spark_partition_id())
-    joined.explain()
+    joins.lookup(skewed, table, "key").explain()
     assert "Broadcast" not in capsys.readouterr().out
-    tasks = Counter(row.task for row in joined.collect() if row.key == "hot")
-    assert max(tasks.values()) < tasks.total() / 3
 
 
-def test_small_files_that_hold_much_text_are_not_broadcast(spark):
-    table = materialize(spark.range(50_000).selectExpr("id", "repeat('x', 2000) AS text"))
-    assert files.input_size(table, 2**20) < 2**20
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_hot_key_is_split_even_if_the_rows_hold_nothing_else(spark, shuffled, how):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 300 > 0, 'hot', string(id)) AS key")
+    assert hot_share(joins.lookup(rows, materialize(rows.distinct()), "key", how)) < 1 / 3
+
+
+def test_building_a_lookup_does_not_compute_the_rows(spark, shuffled):
+    rows = spark.range(10).selectExpr("string(raise_error('computed')) AS key")
+    table = materialize(spark.range(100).selectExpr("string(id) AS key"))
+    assert joins.lookup(rows, table, "key").columns == ["key"]
+
+
+def test_salting_by_known_counts_splits_the_hot_key(skewed, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    table = materialize(skewed.groupBy("key").count())
+    joined = joins.salted_join(skewed, table, "key", "count", "id")
+    assert_rows(joined, skewed.join(table, "key").collect())
+    assert hot_share(joined) < 1 / 3
+
+
+@pytest.mark.parametrize(("rows", "length"), [(50_000, 2000), (5000, 100_000)])
+def test_small_files_that_hold_much_text_are_not_broadcast(spark, rows, length):
+    table = materialize(spark.range(0, rows, 1, 1).selectExpr("id", f"repeat('x', {length}) AS t"))
+    assert files.input_size(table, 2**20) < 20 * rows
     assert not joins.fits_broadcast(table)
+    assert not joins.fits_broadcast(materialize_table(table))
     assert joins.fits_broadcast(table.select("id"))
 
 
+def test_a_table_is_measured_again_once_its_files_change(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for length, fits in ((1, True), (100_000, False)):
+        spark.range(500).selectExpr(f"repeat('x', {length}) AS t").write.parquet(path, "overwrite")
+        assert joins.fits_broadcast(spark.read.parquet(path)) == fits
+
+
 def test_surrogate_keys_are_consecutive_across_tasks(spark, skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     numbered = ordering.surrogate_keys(skewed.repartition(5), "number", ["id"], after=2**40)
