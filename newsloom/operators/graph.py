@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.operators.joins import lookup
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import known_size, materialize, materialize_table
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
@@ -21,13 +21,16 @@ MEMBERS_PER_TILE = 256
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    found = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS label"), column)
-    return found.withColumn(column, F.coalesce("label", column)).selectExpr(*rows.columns)
+    keyed = rows.select(F.col(column).alias("node"), F.struct("*").alias("row"))
+    label = F.coalesce("component", "node").alias(column)
+    return lookup(keyed, labels, "node").select(
+        *(label if name == column else F.col("row")[name].alias(name) for name in rows.columns)
+    )
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return materialize_table(ordered.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,10 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _proper_edges(edges)
     levels = []
-    while not edges.isEmpty():
+    while known_size(edges):
         # Ids often follow the links, so their own order tends to settle most of the first pass.
         order = f"xxhash64(peer, {len(levels)})" if levels else "peer"
-        groups = materialize(
+        groups = materialize_table(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, peer)")
             .groupBy("node")
             .agg(*named(component=f"min_by(peer, {order})"))
