@@ -10,10 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import bpe, mixing, pii, secret_scan
+from newsloom.llm import bpe, embedding_dedup, jaccard, mixing, pii, quality, secret_scan, toxicity
 from newsloom.llm.batches import batch_udf, from_lists
 from newsloom.llm.spans import describe
+from newsloom.llm.training import in_fold
 
+# The fold whose labels are held out, the number of folds, and the score that predicts label 1.
+QUALITY_FOLD, QUALITY_THRESHOLD = (0, 5), 0.3
+TOXICITY_FOLD, TOXICITY_THRESHOLD = (1, 3), 0.7
 MIX_WEIGHTS, MIX_SHARE, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2
 
 
@@ -21,6 +25,46 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _training_labels(labels: DataFrame, column: str, fold: tuple[int, int]) -> DataFrame:
+    return labels.where(~in_fold(*fold)).select("doc_id", F.col(column).alias("label"))
+
+
+def _scored(docs: DataFrame, score: Column, fold: tuple[int, int], threshold: float) -> DataFrame:
+    scores = docs.select("doc_id", in_fold(*fold).alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A classifier of ``labels.quality`` that has seen no label of the held-out fold."""
+    return quality.fit_quality(docs, _training_labels(labels, "quality", QUALITY_FOLD))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether its label was held out, its chance of being good, and the verdict."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model(docs, read_table(spark, folder, "labels"))
+    return _scored(docs, model.score("text"), QUALITY_FOLD, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether its label was held out, its chance of being toxic, and the verdict."""
+    docs = read_table(spark, folder, "documents")
+    labels = _training_labels(read_table(spark, folder, "labels"), "toxic", TOXICITY_FOLD)
+    model = toxicity.fit_toxicity(docs, labels)
+    return _scored(docs, model.score("text"), TOXICITY_FOLD, TOXICITY_THRESHOLD)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.9, its group, whether it stays, the audited recall."""
+    found = embedding_dedup.find_near_duplicates(read_table(spark, folder, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its 5-word shingles, and its group and links at a Jaccard similarity of 0.8."""
+    return jaccard.jaccard_join(read_table(spark, folder, "documents")).documents()
+
+
 def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
