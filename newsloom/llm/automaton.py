@@ -30,21 +30,18 @@ class TokenAutomaton:
 
     # Per token: its arcs' label, the state they end in, and its column in the table.
     labels: list[bytes]
-    targets: list[int]
-    columns: list[int]
+    targets: array
+    columns: array
     # Per state: a slice of ``gaps``, which holds the starts and ends of its missing columns.
     rows: array
     gaps: array
     # The trie: ``node << 8 | byte`` to child, and the longest token that each node begins with.
     children: dict[int, int]
-    longest: list[int]
+    longest: array
     # Per token: the longest other token that it begins with, or -1.
-    shorter: list[int]
-
-    def step(self, state: int, token: int) -> int | None:
-        """The state that a token leads to, or None if there is no such arc."""
-        place = bisect_right(self.gaps, self.columns[token], self.rows[state], self.rows[state + 1])
-        return None if place & 1 else self.targets[token]
+    shorter: array
+    # The length of the longest label.
+    depth: int
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens on the one path that spells a word, found in linear time.
@@ -52,25 +49,25 @@ class TokenAutomaton:
         Longer labels are tried first. Only one path spells any beginning of the word, so a position
         that the search has backed out of is never reached again.
         """
-        children, size = self.children, len(word)
+        labels, targets, columns, shorter = self.labels, self.targets, self.columns, self.shorter
+        rows, gaps, child_of = self.rows, self.gaps, self.children.get
         path: list[int] = []
-        state, at = START, 0
+        state, at, size = START, 0, len(word)
         while at < size:
             node = 0
-            for index in range(at, size):
-                child = children.get(node << 8 | word[index])
-                if child is None:
+            for byte in word[at : at + self.depth]:
+                if not (child := child_of(node << 8 | byte)):
                     break
                 node = child
             token = self.longest[node]
-            while token < 0 or (after := self.step(state, token)) is None:
+            while token < 0 or bisect_right(gaps, columns[token], rows[state], rows[state + 1]) & 1:
                 if token < 0:
                     token = path.pop()
-                    at -= len(self.labels[token])
-                    state = self.targets[path[-1]] if path else START
-                token = self.shorter[token]
+                    at -= len(labels[token])
+                    state = targets[path[-1]] if path else START
+                token = shorter[token]
             path.append(token)
-            state, at = after, at + len(self.labels[token])
+            state, at = targets[token], at + len(labels[token])
         return path
 
 
@@ -101,7 +98,7 @@ def _column_order(
     return columns, [start + count for start, count in zip(columns, width)]
 
 
-def _trie(labels: list[bytes], tokens: list[int]) -> tuple[dict[int, int], list[int], list[int]]:
+def _trie(labels: list[bytes], tokens: list[int]) -> tuple[dict[int, int], array, array, int]:
     children: dict[int, int] = {}
     longest, shorter = [-1], [-1] * len(labels)
     for token in sorted(tokens, key=lambda token: len(labels[token])):
@@ -112,7 +109,7 @@ def _trie(labels: list[bytes], tokens: list[int]) -> tuple[dict[int, int], list[
                 longest.append(longest[node])
             node = child
         shorter[token], longest[node] = longest[node], token
-    return children, longest, shorter
+    return children, array("i", longest), array("i", shorter), max(map(len, labels))
 
 
 def compile_merges(
@@ -152,4 +149,5 @@ def compile_merges(
     for state in states:
         gaps.extend(state)
         rows.append(len(gaps))
-    return TokenAutomaton(labels, targets, columns, rows, gaps, *_trie(labels, sorted(known)))
+    table = (array("i", targets), array("i", columns), rows, gaps)
+    return TokenAutomaton(labels, *table, *_trie(labels, sorted(known)))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice, pairwise
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+STALL_SECONDS, READ_AHEAD = 0.5, 8
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -24,14 +28,36 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def map_batches(compute: Callable, batches: Iterator) -> Iterator:
+    """``map``, which reads a few batches ahead whenever sending a result stalls.
+
+    Spark keeps a worker's socket full of input. Some kernels then drop the acknowledgements of its
+    output, so a result larger than the send buffer would wait for ever unless input is taken.
+    """
+    batches, ahead = iter(batches), deque()
+
+    def relieve(sent: Event) -> None:
+        while not sent.wait(STALL_SECONDS * 2 ** len(ahead)) and len(ahead) < READ_AHEAD:
+            ahead.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as pool:
+        while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
+            result, sent = compute(batch), Event()
+            relief = pool.submit(relieve, sent)
+            try:
+                yield result
+            finally:
+                sent.set()
+                relief.result()
+
+
 def batch_udf(start_task: Callable[[], Callable], kind: str) -> Callable[..., Column]:
     """A column function. Each task calls ``start_task`` once, and its result on every batch."""
     bound_batches(SparkSession.active())
 
     def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
-        for batch in batches:
-            yield compute(*batch) if isinstance(batch, tuple) else compute(batch)
+        return map_batches(lambda b: compute(*b) if isinstance(b, tuple) else compute(b), batches)
 
     # The results do repeat; the mark stops Catalyst from running the function once per reference.
     return F.arrow_udf(per_batch, kind).asNondeterministic()

@@ -13,37 +13,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.automaton import TokenAutomaton, compile_merges
 from newsloom.llm.batches import as_lists, batch_udf, offsets_of
+from newsloom.llm.presplit import character_classes, presplit
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# A task remembers the tokens of this many words, each of up to this many characters.
+# A task remembers the tokens of this many words, each of up to this many bytes.
 CACHED_WORDS, CACHED_LENGTH = 500_000, 64
 
-# How byte-level tokenizers cut a text into words, given the classes of letters and of numbers.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
-# Letters and numbers newer than Unicode 16, which the tokenizers library takes for symbols.
-RECENT_CODE_POINTS = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
-    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
-    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
-    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
-"""
-_RECENT = "".join(
-    "-".join(chr(int(end, 16)) for end in span.split("-")) for span in RECENT_CODE_POINTS.split()
-)
-_WORDS = regex.compile(WORD_PATTERN.format(L=r"\p{L}", N=r"\p{N}"))
-# Slower, and so only used for texts that hold a recent code point.
-_WORDS_AROUND_RECENT = regex.compile(
-    WORD_PATTERN.format(L=rf"[\p{{L}}--[{_RECENT}]]", N=rf"[\p{{N}}--[{_RECENT}]]"), regex.V1
-)
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -52,6 +32,7 @@ class Tokenizer:
     automaton: TokenAutomaton
     added: dict[str, int]
     special: frozenset[int]
+    classes: np.ndarray
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -99,18 +80,20 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
         compile_merges(vocabulary, [(raw(left), raw(right)) for left, right in pairs]),
         {token["content"]: token["id"] for token in added},
         frozenset(token["id"] for token in added if token["special"]),
+        character_classes(),
     )
 
 
 class _WordTokens(dict):
     """Each word's packed token ids. A word takes the automaton only when it is first met."""
 
-    def __init__(self, automaton: TokenAutomaton) -> None:
+    def __init__(self, automaton: TokenAutomaton, added: dict[str, int]) -> None:
         super().__init__()
-        self.automaton = automaton
+        self.encode = automaton.encode
+        self.added = {content.encode(): [token] for content, token in added.items()}
 
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.automaton.encode(word.encode())).tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        packed = array("i", self.added.get(word) or self.encode(word)).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= CACHED_LENGTH:
@@ -118,29 +101,26 @@ class _WordTokens(dict):
         return packed
 
 
+def _emit(pieces: pa.Array, chosen: np.ndarray, offsets: np.ndarray) -> tuple:
+    """The bytes of the chosen pieces one after another, and the offsets of each row's bytes."""
+    _, ends, data = pieces.take(chosen).buffers()
+    bounds = np.frombuffer(ends, np.int64)[offsets]
+    return data[: bounds[-1]], bounds
+
+
 def _encoder(tokenizer: Tokenizer, match_special: bool) -> Callable[[pa.Array], pa.Array]:
-    tokens_of = _WordTokens(tokenizer.automaton).__getitem__
     added = {
-        content: array("i", [token]).tobytes()
+        content: token
         for content, token in tokenizer.added.items()
         if match_special or token not in tokenizer.special
     }
-    choices = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
-    around_added = regex.compile(f"({choices})")
-
-    def pack(text: str, has_recent: bool) -> bytes:
-        words = (_WORDS_AROUND_RECENT if has_recent else _WORDS).findall
-        return b"".join(
-            added[piece] if place & 1 else b"".join(map(tokens_of, words(piece)))
-            for place, piece in enumerate(around_added.split(text))
-        )
+    tokens = _WordTokens(tokenizer.automaton, added)
 
     def encode_batch(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        recent = pc.match_substring_regex(texts, f"[{_RECENT}]")
-        packed = list(map(pack, texts.to_pylist(), recent.to_pylist()))
-        sizes = np.array([len(ids) // 4 for ids in packed], np.int64)
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes))
+        words = presplit(texts, tokenizer.classes, added)
+        packed = [tokens[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        data, bounds = _emit(pa.array(packed, pa.large_binary()), words.codes, words.offsets)
+        return as_lists(np.frombuffer(data, np.int32), bounds // 4)
 
     return encode_batch
 
@@ -154,11 +134,10 @@ def _decoder(tokenizer: Tokenizer, skip_special: bool) -> Callable[[pa.Array], p
 
     def decode_batch(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        emitted = labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        _, ends, data = emitted.buffers()
         rows = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        bounds = pairwise(np.frombuffer(ends, np.int64)[rows].tolist())
-        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in bounds], pa.string())
+        data, bounds = _emit(labels, np.where((ids < 0) | (ids > unknown), unknown, ids), rows)
+        texts = [str(data[a:b], "utf-8", "replace") for a, b in pairwise(bounds.tolist())]
+        return pa.array(texts, pa.string())
 
     return decode_batch
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.llm.batches import bound_batches, owners
+from newsloom.llm.batches import bound_batches, map_batches, owners
 from newsloom.llm.words import split_words
 
 STEM_LENGTHS = (4, 5, 7)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‘’“”„…–—"
+_TERM_COUNTS = "term string, texts double, toxic double"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ VOTERS = (
     _lexicon("german", "arschloch vollidiot dummkopf trottel abschaum scheiße wichser"),
     _lexicon("french", "connard connasse crétin imbécile abruti salaud salope"),
     _lexicon("spanish", "idiota imbécil estúpido gilipollas pendejo cabrón escoria"),
-    Voter("name_calling", 1, pattern=r"\byou(?:'re| are) (?:such an?|nothing but|a (?:total|waste))\b"),
+    Voter("name_calling", 1, pattern=r"\byou(?:'re| are) (?:nothing but|a waste|a disgrace)\b"),
     Voter("silencing", 1, pattern=r"\b(?:shut (?:up|your)|get lost|go to hell|nobody likes you)\b"),
     Voter("threat", 1, pattern=r"\b(?:kill|hurt|beat|destroy) (?:you|yourself)\b|\bhope you die\b"),
     Voter("hatred", 1, pattern=r"\b(?:hate|despise) (?:you|your kind|those people)\b"),
@@ -105,14 +107,13 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     return votes
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms = Terms(batch["text"])
-        known = terms.distinct()
-        held, offsets = terms.among(known)
-        targets = batch["target"].to_numpy()[owners(offsets)]
-        texts, toxic = (np.bincount(held, w, len(known)).astype(float) for w in (None, targets))
-        yield pa.record_batch({"term": known, "texts": texts, "toxic": toxic}).filter(texts > 0)
+def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    terms = Terms(batch["text"])
+    known = terms.distinct()
+    held, offsets = terms.among(known)
+    targets = batch["target"].to_numpy()[owners(offsets)]
+    texts, toxic = (np.bincount(held, w, len(known)).astype(float) for w in (None, targets))
+    return pa.record_batch({"term": known, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
 
 def telling_terms(
@@ -130,7 +131,7 @@ def telling_terms(
         (F.col("texts") - F.col("toxic")) * F.log((1 - rate) / (1 - general)), F.lit(0)
     )
     best = (
-        rows.mapInArrow(_count_terms, "term string, texts double, toxic double")
+        rows.mapInArrow(partial(map_batches, _count_terms), _TERM_COUNTS)
         .groupBy("term")
         .agg(*named(texts="sum(texts)", toxic="round(sum(toxic), 6)"))
         .where((rate >= min_precision) & (rate > general) & (evidence >= min_evidence))
