@@ -29,6 +29,8 @@ MIN_BLOCK = 3
 PIECES = 64
 # Signatures are unrelated unless they share this many symbols in a row.
 COMMON_RUN = 4
+# Some symbols match by chance, so unrelated signatures are only this share of their length apart.
+UNRELATED_DISTANCE = 0.85
 SYMBOLS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -87,7 +89,7 @@ def _signature_likeness(a: str, b: str) -> float:
     run = max(2, min(COMMON_RUN, min(len(a), len(b)) // 3))
     if not any(a[start : start + run] in b for start in range(len(a) - run + 1)):
         return 0.0
-    return 1 - edit_distance(a, b) / (len(a) + len(b))
+    return max(1 - edit_distance(a, b) / (UNRELATED_DISTANCE * (len(a) + len(b))), 0.0)
 
 
 def _by_block_size(fingerprint: str) -> dict[int, str]:

@@ -89,7 +89,7 @@ def fit_toxicity(
     else:
         rows = lookup(rows, materialize_table(majority_labels(labels)), "doc_id")
     sample = _training_sample(rows, max_rows)
-    voters = [*voters, *mine_lexicons(sample.where("label IS NOT NULL"))]
+    voters = [*voters, *mine_lexicons(sample.where("label IS NOT NULL"), voters)]
 
     def voting(texts: pa.Array) -> pa.Array:
         votes = cast_votes(voters, texts)
@@ -103,7 +103,7 @@ def fit_toxicity(
 
     posterior = batch_udf(lambda: weighing, "double")("text")
     taught = materialize(sample.select("text", F.coalesce("label", posterior).alias("target")))
-    found = telling_terms(taught, max_terms, min_precision=0.5, min_evidence=8.0)
+    found = telling_terms(taught, max_terms, min_precision=0.5)
     terms = sorted({*found, *(term for voter in voters for term in voter.terms)})
 
     def featurising(texts: pa.Array) -> pa.Array:

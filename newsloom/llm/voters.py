@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import named
 from newsloom.llm.batches import bound_batches, map_batches, owners
 from newsloom.llm.words import split_words
+from newsloom.sources.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 7)
+# About one unrelated term in ten thousand has this much evidence by chance.
+MIN_EVIDENCE = 9.0
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‘’“”„…–—"
 _TERM_COUNTS = "term string, texts double, toxic double"
@@ -116,9 +119,7 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"term": known, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
 
-def telling_terms(
-    rows: DataFrame, limit: int, min_precision: float, min_evidence: float
-) -> list[str]:
+def telling_terms(rows: DataFrame, limit: int, min_precision: float) -> list[str]:
     """The terms of ``text`` that most surely go with a ``target`` near 1, the surest first.
 
     Evidence is the log-likelihood ratio of a term's own rate of toxicity to the general one.
@@ -134,22 +135,31 @@ def telling_terms(
         rows.mapInArrow(partial(map_batches, _count_terms), _TERM_COUNTS)
         .groupBy("term")
         .agg(*named(texts="sum(texts)", toxic="round(sum(toxic), 6)"))
-        .where((rate >= min_precision) & (rate > general) & (evidence >= min_evidence))
+        .where((rate >= min_precision) & (rate > general) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(limit)
     )
     return [row.term for row in best.collect()]
 
 
-def mine_lexicons(labelled: DataFrame, lexicons: int = 12, terms: int = 1200) -> list[Voter]:
-    """Voters made of the terms that mark texts with ``label`` 1, in whatever language.
+def mine_lexicons(
+    labelled: DataFrame, given: Sequence[Voter], lexicons: int = 12, terms: int = 1200
+) -> list[Voter]:
+    """Voters for the texts with ``label`` 1 that the given voters miss, in whatever language.
 
-    Terms that begin alike are found together, so they go to the same voter.
+    A stem gives way to longer terms that begin with it, so that one word casts one vote.
     """
-    found = telling_terms(labelled.selectExpr("text", "label AS target"), terms, 0.7, 8.0)
-    families: dict[str, int] = {}
-    dealt: dict[int, list[str]] = {}
-    for term in found:
-        family = families.setdefault(term[: STEM_LENGTHS[0]], len(families))
-        dealt.setdefault(family % lexicons, []).append(term)
-    return [Voter(f"mined_{number}", 1, tuple(listed)) for number, listed in dealt.items()]
+    accusers = [voter for voter in given if voter.label]
+
+    def accusing(texts: pa.Array) -> pa.Array:
+        return pa.array(cast_votes(accusers, texts).any(axis=1))
+
+    missed = materialize(labelled.where(~batch_udf(lambda: accusing, "boolean")("text")))
+    found = telling_terms(missed.selectExpr("text", "label AS target"), terms, min_precision=0.6)
+    kept = [
+        term
+        for term in found
+        if not (term.endswith("*") and any(t != term and t.startswith(term[:-1]) for t in found))
+    ]
+    dealt = (tuple(kept[number::lexicons]) for number in range(min(lexicons, len(kept))))
+    return [Voter(f"mined_{number}", 1, listed) for number, listed in enumerate(dealt)]
