@@ -22,6 +22,7 @@ from newsloom.llm.batches import as_lists, batch_udf, from_lists, offsets_of
 from newsloom.sources.scratch import materialize_with
 
 CODE_BITS = 62
+OFFERS = 3
 NO_COSINE = -2.0
 _PROPOSALS = "node long, neighbour long, cosine double"
 
@@ -97,7 +98,7 @@ def _seeds(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
 
 
 def _introduce(circles: pa.Array, threshold: float) -> pa.RecordBatch:
-    """Compare the members of each circle, and offer each its links and its best other partner."""
+    """Compare the members of each circle, and offer each its links and its best few partners."""
     members = circles.flatten()
     sizes = pc.list_value_length(circles).to_numpy()
     present = np.arange(sizes.max()) < sizes[:, None]
@@ -114,7 +115,8 @@ def _introduce(circles: pa.Array, threshold: float) -> pa.RecordBatch:
     new = each_two(np.logical_and, present) & each_two(np.logical_or, fresh)
     new &= each_two(np.not_equal, components) & each_two(np.equal, dimensions)
     near = np.where(new, units @ units.transpose(0, 2, 1), NO_COSINE)
-    offered = new & (near >= near.max(axis=2, keepdims=True).clip(max=threshold))
+    bar = np.sort(near, axis=2)[:, :, -OFFERS:][:, :, :1]
+    offered = new & (near >= bar.clip(max=threshold))
     circle, a, b = np.nonzero(offered)
     columns = [ids[circle, a], ids[circle, b], near[offered]]
     return pa.record_batch(columns, ["node", "neighbour", "cosine"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.llm.batches import bound_batches, map_batches, owners
+from newsloom.llm.batches import batch_udf, bound_batches, map_batches, owners
 from newsloom.llm.words import split_words
 from newsloom.sources.scratch import materialize
 
