@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from newsloom.sources.scratch import materialize
 
 MAX_TOPICS = 30
 WORDS_PER_TOPIC = 10
-VOCABULARY_SIZE = 2**14
+# Every word is hashed to one of this many features, however large the vocabulary.
+FEATURES = 2**16
 # Words in more of the texts than this say nothing about a topic, in whichever language.
 MAX_TEXT_SHARE = 0.08
 MIN_TEXTS = 2
@@ -44,31 +45,43 @@ class TopicModel:
     topic_words: list[str]
 
 
+def _typical_words(assigned: DataFrame, texts: int, most: float) -> dict[int, str]:
+    """Each topic's words with the greatest TF-IDF, from exact counts of all words."""
+    counts = assigned.selectExpr("topic", "explode(words) AS word").groupBy("topic", "word").count()
+    rarity = f"if(holders BETWEEN {MIN_TEXTS} AND {most}, ln({texts + 1} / (holders + 1)), 0)"
+    order = f"PARTITION BY topic ORDER BY count * ({rarity} + {FAINT_WEIGHT}) DESC, word"
+    return dict(
+        counts.where(F.col("word") != FILLER)
+        .selectExpr("*", "sum(count) OVER (PARTITION BY word) AS holders")
+        .selectExpr("*", f"row_number() OVER ({order}) AS place")
+        .where(f"place <= {WORDS_PER_TOPIC}")
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ')"))
+        .collect()
+    )
+
+
 def _fit(texts: DataFrame, topics: int) -> TopicModel | None:
-    """Spherical k-means on TF-IDF vectors; None if there is no text."""
+    """Spherical k-means on hashed TF-IDF vectors; None if there is no text."""
     distinct = materialize(texts.where("has_text").select("words").distinct())
     if distinct.isEmpty():
         return None
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE
-    ).fit(distinct)
-    rarity = IDF(inputCol="counts", outputCol="features").fit(counter.transform(distinct))
-    vocabulary, counts = np.array(counter.vocabulary, dtype=object), np.array(rarity.docFreq)
+    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES, binary=True)
+    rarity = IDF(inputCol="counts", outputCol="features").fit(hasher.transform(distinct))
+    idf = rarity.idf.toArray()
+    holders = np.rint((rarity.numDocs + 1) / np.exp(idf) - 1)
     most = max(MAX_TEXT_SHARE * rarity.numDocs, ALWAYS_RARE_TEXTS)
-    telling = (counts >= MIN_TEXTS) & (counts <= most)
-    weights = telling * rarity.idf.toArray() + FAINT_WEIGHT
+    weights = ((holders >= MIN_TEXTS) & (holders <= most)) * idf + FAINT_WEIGHT
     scaler = ElementwiseProduct(
         scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
     )
+    vectors = scaler.transform(hasher.transform(distinct))
     clusters = KMeans(
         k=topics, distanceMeasure="cosine", maxIter=PASSES, seed=SEED, predictionCol="topic"
-    ).fit(scaler.transform(counter.transform(distinct)))
-    typical = []
-    for centre in clusters.clusterCenters():
-        strength = centre * (vocabulary != FILLER)
-        heaviest = np.argsort(-strength, kind="stable")[:WORDS_PER_TOPIC]
-        typical.append(" ".join(vocabulary[heaviest[strength[heaviest] > 0]]))
-    return TopicModel(PipelineModel([counter, scaler, clusters]), typical)
+    ).fit(vectors)
+    typical = _typical_words(clusters.transform(vectors), rarity.numDocs, most)
+    words = [typical.get(topic, "") for topic in range(topics)]
+    return TopicModel(PipelineModel([hasher, scaler, clusters]), words)
 
 
 def discover_topics(items: DataFrame, topics: int = MAX_TOPICS) -> DataFrame:

@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.operators.joins import lookup
-from newsloom.sources.scratch import known_size, materialize, materialize_table
+from newsloom.operators.joins import lookup, salted_join
+from newsloom.sources.scratch import known_size, materialize, materialize_table, materialize_with
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
-# Up to this many nodes, the transition matrix takes at most 2 MB and is solved directly.
-DIRECT_SOLVE_NODES = 500
 MEMBERS_PER_TILE = 256
 
 
@@ -113,45 +109,31 @@ def shared_pairs(groups: DataFrame) -> DataFrame:
     )
 
 
-def _solved_ranks(nodes: DataFrame, shares: DataFrame) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    count = max(len(ids), 1)
-    edges = shares.toArrow()
-    giver, taker = (np.searchsorted(ids, edges[end].to_numpy()) for end in ("giver", "taker"))
-    flow = np.full((len(ids), len(ids)), 1 / count)
-    flow[:, giver] = 0
-    flow[taker, giver] = edges["share"].to_numpy()
-    base = np.full(len(ids), (1 - DAMPING) / count)
-    ranks = np.linalg.solve(np.eye(len(ids)) - DAMPING * flow, base)
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "rank": ranks}))
-
-
-def _iterated_ranks(nodes: DataFrame, shares: DataFrame, count: int) -> DataFrame:
-    ranks = nodes.withColumn("rank", F.lit(1 / count))
-    while True:
-        inflow = (
-            lookup(shares, ranks.selectExpr("node AS giver", "rank"), "giver")
-            .groupBy(F.col("taker").alias("node"))
-            .agg(*named(inflow=f"{DAMPING}D * sum(rank * share)"))
-        )
-        step = materialize(ranks.join(inflow, "node", "left").fillna({"inflow": 0.0}))
-        # Whatever does not flow along an edge is shared equally, so the ranks keep summing to 1.
-        base = (1 - step.agg(F.sum("inflow")).first()[0]) / count
-        rank = F.col("inflow") + base
-        ranks = step.select("node", rank.alias("rank"))
-        if step.agg(F.sum(F.abs(rank - F.col("rank")))).first()[0] < RANK_TOLERANCE:
-            return ranks
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """The PageRank of each ``node``, given distinct edges of ``giver``, ``taker`` and ``weight``.
 
-    A node without edges gives to all alike. A small graph is solved as one linear system, and a
-    larger one by power iteration.
+    A node without edges gives to all alike. Power iteration runs until the ranks move by less than
+    ``tolerance`` in all. Each pass is one join and one write, on which its totals are observed.
     """
-    given = edges.groupBy("giver").agg(*named(given="sum(weight)"))
-    shares = lookup(edges, given, "giver").selectExpr("giver", "taker", "weight / given AS share")
-    count = nodes.count()
-    if count <= DIRECT_SOLVE_NODES:
-        return _solved_ranks(nodes, shares)
-    return _iterated_ranks(nodes, materialize(shares), count)
+    count = max(nodes.count(), 1)
+    totals = materialize(edges.groupBy("giver").agg(*named(given="sum(weight)", edges="count(*)")))
+    shares = materialize(
+        salted_join(edges, totals, "giver", "edges", "taker").selectExpr(
+            "giver AS node", "taker", f"{DAMPING}D * weight / given AS share"
+        )
+    )
+    ranks = nodes.withColumn("inflow", F.lit(0.0))
+    base, moved = 1 / count, 1.0
+    while moved >= tolerance:
+        flows = shares.join(ranks, "node").selectExpr("taker", f"share * (inflow + {base}D)", "0D")
+        ranks, sums = materialize_with(
+            ranks.selectExpr("node", "0D AS inflow", "inflow AS before")
+            .union(flows)
+            .groupBy("node")
+            .agg(*named(inflow="sum(inflow)", before="sum(before)")),
+            total="nvl(sum(inflow), 0)",
+            moved="nvl(sum(abs(inflow - before)), 0)",
+        )
+        # Whatever does not flow along an edge is shared equally, so the ranks keep summing to 1.
+        base, moved = (1 - sums["total"]) / count, sums["moved"]
+    return ranks.select("node", (F.col("inflow") + base).alias("rank"))

@@ -10,7 +10,7 @@ from newsloom.functions.expressions import named
 from newsloom.functions.text import distinct_words
 from newsloom.operators.joins import lookup, spread
 from newsloom.schemas import ITEM_KEY, Table, by_month
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import materialize_table
 
 # 2**14 registers give HyperLogLog a standard error of 0.8%.
 URL_SKETCH_BITS = 14
@@ -24,6 +24,8 @@ WORD_TOLERANCE = 0.005
 # A frequent-items sketch fills three quarters of its slots and errs by 3.5 / slots of all words.
 WORD_SLOTS = 2**14
 MAX_WORDS_PER_TITLE = int(WORD_TOLERANCE * WORD_SLOTS / 3.5)
+# A sketch is dealt half of what it could bear, as words do not spread quite evenly.
+WORDS_PER_SKETCH = MAX_WORDS_PER_TITLE // 2
 
 URL_SKETCHES = Table(
     "url_sketches",
@@ -73,37 +75,24 @@ def ingest_lag(feed_entries: DataFrame) -> DataFrame:
 
 
 def frequent_words(news: DataFrame) -> DataFrame:
-    """The words that dominate each week's headlines, from one frequent-items sketch per week.
+    """The words that dominate each week's headlines, from frequent-items sketches of fixed size.
 
-    A week whose titles are too long for the sketch to keep its error bound is counted exactly.
+    A sketch's error grows with the words per title. So a week's words are dealt, by their hash, to
+    as many sketches as the mean length of its titles calls for, whatever the number of titles.
     """
     titles = spread(news.select("item_id", "item_date", "item_title").dropna()).select(
-        "item_id", week_start().alias("week_start"), "item_title"
+        week_start().alias("week_start"), "item_title"
     )
-    words = distinct_words("item_title")
+    most_words = "avg((length(item_title) + 1) / 2)"
+    sizes = named(titles="count(*)", sketches=f"ceil({most_words} / {WORDS_PER_SKETCH})")
+    weeks = materialize_table(titles.groupBy("week_start").agg(*sizes))
     most = int(MAX_WORDS_PER_TITLE / (WORD_SHARE - WORD_TOLERANCE)) + 1
-    weeks = materialize(
-        titles.select("week_start", F.posexplode_outer(words).alias("place", "word"))
-        .groupBy("week_start")
-        .agg(
-            *named(
-                titles="count_if(nvl(place, 0) = 0)",
-                words="count(word)",
-                leaders=f"approx_top_k(word, {most}, {WORD_SLOTS * 3 // 4})",
-            )
-        )
-    )
-    reliable = f"words <= {MAX_WORDS_PER_TITLE} * titles"
-    counts = weeks.where(reliable).selectExpr(
-        "week_start", "titles", "inline(leaders) AS (word, title_count)"
+    return (
+        lookup(titles, weeks, "week_start", "inner")
+        .withColumn("word", F.explode(distinct_words("item_title")))
+        .groupBy("week_start", "titles", F.expr("pmod(xxhash64(word), sketches)"))
+        .agg(*named(leaders=f"approx_top_k(word, {most}, {WORD_SLOTS * 3 // 4})"))
+        .selectExpr("week_start", "titles", "inline(leaders) AS (word, title_count)")
+        .where(f"title_count >= {WORD_SHARE} * titles")
+        .select("week_start", "word", "titles", "title_count")
     )
-    wordy = weeks.where(f"NOT {reliable}").select("week_start", "titles")
-    if not wordy.isEmpty():
-        counts = counts.unionByName(
-            lookup(titles, wordy, "week_start", "inner")
-            .withColumn("word", F.explode(words))
-            .groupBy("week_start", "titles", "word")
-            .agg(*named(title_count="count(*)"))
-        )
-    reported = counts.where(f"word IS NOT NULL AND title_count >= {WORD_SHARE} * titles")
-    return reported.select("week_start", "word", "titles", "title_count")

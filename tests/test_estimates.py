@@ -59,7 +59,7 @@ def test_frequent_words(spark, export):
     assert not found
 
 
-def test_titles_too_long_for_the_sketch_are_counted_exactly(spark):
+def test_the_sketches_keep_their_error_bound_for_very_long_titles(spark):
     titles = [" ".join(f"w{n}x{k}" for k in range(300)) + " shared" * (n < 4) for n in range(200)]
     rows = frame(spark, NEWS, [(n, NOON, title) for n, title in enumerate(titles)])
     assert_rows(estimates.frequent_words(rows).drop("week_start"), [("shared", 200, 4)])

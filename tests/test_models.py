@@ -125,6 +125,17 @@ def test_topics_follow_the_hand_made_groups(spark, sample):
     assert sum(map(commonest, by_topic.values())) - commonest(known) > 0.3 * len(known)
 
 
+def test_rare_words_of_a_large_vocabulary_still_make_topics(spark):
+    common = [" ".join(f"c{n}x{k}" for k in range(5000)) for n in range(4)]
+    rare = [" ".join(f"r{n}x{k}" for k in range(8)) for n in range(4)]
+    titles = [f"{text} v{n}y{m}" for n, text in enumerate(common + rare) for m in range(3 - n // 4)]
+    collection = items(spark, *((1, None, title) for title in titles))
+    rows = sorted(topics.discover_topics(collection, 8).collect())
+    assert len({row.topic for row in rows[12:]}) == 4
+    for row, title in zip(rows[12:], titles[12:]):
+        assert row.topic_words.split()[0] in title.split()
+
+
 @pytest.mark.parametrize("titles", [[], ["one"], ["a b", "a b", "a c", "<p></p>", "d c"]])
 def test_topics_of_a_tiny_collection(spark, titles):
     collection = items(spark, *((1, None, title) for title in [None, "?!", *titles]))
