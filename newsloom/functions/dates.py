@@ -32,9 +32,8 @@ ZONE_HOURS = {
     "PDT": -7,
 }
 
-_MAIL_FORM = (
-    rf"(?:[A-Za-z]+,\s*)?(\d\d?)\s+((?i:{'|'.join(MONTHS)}))\s+(\d{{4}})\s+(\d\d:\d\d(?::\d\d)?)"
-)
+_MAIL_DAY = rf"(?:[A-Za-z]+,\s*)?(\d\d?)\s+((?i:{'|'.join(MONTHS)}))\s+"
+_MAIL_FORM = rf"{_MAIL_DAY}(\d{{4}})\s+(\d\d:\d\d(?::\d\d)?)"
 _ISO_FORM = r"(\d{4})-(\d\d)-(\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?"
 _ZONE = rf"({'|'.join(ZONE_HOURS)})|([+-](?:[01]\d|2[0-3])):?([0-5]\d)"
 _ANY_TEXT = rf"(?s)\A(?:(?:{_MAIL_FORM}|{_ISO_FORM})\s*(?:{_ZONE})?|.*)\z"
@@ -67,6 +66,18 @@ def published_at(text: Column | str) -> Column:
     return F.get(F.filter(moments, lambda moment: moment.between(first, last)), 0)
 
 
+def completed_date(text: Column | str) -> Column:
+    """A date's text with a two-digit year put into 1990 to 2089, and a bare day at midnight."""
+    for pattern, addition in (
+        (rf"\A{_MAIL_DAY}(?=9\d(?!\S))", "19"),
+        (rf"\A{_MAIL_DAY}(?=[0-8]\d(?!\S))", "20"),
+        (rf"\A{_MAIL_DAY}\d{{4}}\z", " 00:00"),
+        (r"\A\d{4}-\d\d-\d\d\z", "T00:00:00"),
+    ):
+        text = F.regexp_replace(text, f"(?<given>{pattern})", "${given}" + addition)
+    return text
+
+
 def item_day(moment: Column | str = "item_date") -> Column:
     """The calendar day."""
     return F.to_date(moment)

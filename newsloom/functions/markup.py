@@ -23,28 +23,49 @@ ELEMENTS = (
     "category",
     "dc:subject",
 )
-# Atom keeps these values in attributes instead of text.
+# Those that lenient reading falls back on.
+FALLBACK_ELEMENTS = ("guid", "content")
+# Atom keeps these values in attributes instead of text, and RSS qualifies this one by an attribute.
 ATOM_ATTRIBUTES = {"link": "struct<_href:string, _rel:string>", "category": "struct<_term:string>"}
+RSS_ATTRIBUTES = {"guid": "struct<_VALUE:string, _isPermaLink:string>"}
+# A pattern cannot count. This is how deeply it follows entries within an entry, and how many
+# openings of sections it accepts within a section, before it takes the outer one for unclosed.
+NESTING = 8
 
-_ELEMENT = "|".join(ELEMENTS)
+_ELEMENT = "|".join(ELEMENTS + FALLBACK_ELEMENTS)
+_ATTRIBUTE = "href|rel|term|isPermaLink"
 # A section or comment that is not closed before the next one opens does not match. It then cannot
 # swallow the entries that follow, and no document takes more than linear time.
-_CDATA_REST = r"!\[CDATA\[(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
+_CDATA_TEXT = r"(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[))*+"
+_CDATA_REST = rf"!\[CDATA\[{_CDATA_TEXT}\]\]>"
 _COMMENT_REST = r"!--(?:[^<-]++|-(?!->)|<(?!!--))*+-->"
 _CDATA, _COMMENT = f"<{_CDATA_REST}", f"<{_COMMENT_REST}"
+# Within an entry a section may mention such an opening, as long as the entry has not ended first.
+_MENTION = r"(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[|/(?:item|entry)\s*>))*+<!\[CDATA\["
+_SECTION = rf"(?>{_CDATA}|<!\[CDATA\[(?:{_MENTION}){{1,{NESTING}}}+{_CDATA_TEXT}\]\]>)"
 _ATTRIBUTES = r"""(?:\s(?:"[^"<]*+"|'[^'<]*+'|[^<>/]|/(?!>))*+)?"""
 _CONTROL_CHARACTER = (
     r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&#0*(?:[0-8]|1[124-9]|2\d|3[01]);|&#x0*(?i:[0-8BCEF]|1[\dA-F]);"
 )
 _PROLOG = rf"(?:[\s\uFEFF]|<\?.*?\?>|{_COMMENT}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
 _ROOT = rf"(?s)\A{_PROLOG}<(rss|rdf:RDF|feed)(?=[\s/>])"
-# Quantifiers are possessive so that long entries need no stack. Comments and CDATA sections are
-# stepped over, and an entry that is not closed before the next one opens does not match.
-_ENTRY = (
-    rf"<(?:(item|entry){_ATTRIBUTES}"
-    rf"(?:/>|>(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?\1[\s/>]))*+</\1\s*>)"
-    rf"|{_COMMENT_REST}|{_CDATA_REST})"
-)
+
+
+def _after_name(depth: int) -> str:
+    """The rest of the element that group 1 names, with balanced ones of that name inside.
+
+    Quantifiers are possessive so that long elements need no stack, and comments and sections are
+    stepped over.
+    """
+    nested = rf"|<\1{_after_name(depth - 1)}" if depth else ""
+    content = rf"(?:[^<]++|{_SECTION}|{_COMMENT}|<(?!/?\1[\s/>]){nested})*+"
+    return rf"{_ATTRIBUTES}(?:/>|>{content}</\1\s*>)"
+
+
+_ENTRY = rf"<(?:(item|entry){_after_name(NESTING)}|{_COMMENT_REST}|{_CDATA_REST})"
+_INLINE_TAG = rf"<(?:{_ELEMENT}){_ATTRIBUTES}>(?:[^<]++|{_SECTION}|{_COMMENT})*+<[^/!]"
+_ODD_ATTRIBUTE = rf"(\s)(?!(?:{_ATTRIBUTE})\s*=)((?i:{_ATTRIBUTE}))(?=\s*=)"
+_ODD_CASE = rf"<(?:pubdate|(?!pubDate)[a-z:]*+[A-Z]|(?:link|category|guid)[^<]*?{_ODD_ATTRIBUTE})"
 
 
 def feed_root(body: Column | str) -> Column:
@@ -71,19 +92,50 @@ def split_entries(body: Column | str) -> Column:
     return F.filter(pieces, lambda piece: ~piece.startswith("<!"))
 
 
-def parse_entry(markup: Column, atom: bool) -> Column:
+def _without_look_alikes(markup: Column) -> Column:
+    """Rename the elements and attributes that differ from those we read only in their case."""
+    element = rf"\A(</?)(?!(?:{_ELEMENT})[\s/>])((?i:{_ELEMENT}))(?=[\s/>])"
+    attribute = rf"""("[^"]*+"|'[^']*+')|{_ODD_ATTRIBUTE}"""
+
+    def renamed(piece: Column) -> Column:
+        tag = F.regexp_replace(F.regexp_replace(piece, element, "$1$2$2"), attribute, "$1$2$3$3")
+        return F.when(piece.startswith("<") & ~piece.startswith("<!"), tag).otherwise(piece)
+
+    piece = rf"{_SECTION}|{_COMMENT}|</?[^\s<>/]*+{_ATTRIBUTES}/?>?|[^<]++"
+    return F.array_join(F.transform(F.regexp_extract_all(markup, F.lit(piece), 0), renamed), "")
+
+
+def _with_tags_as_text(markup: Column) -> Column:
+    """Put a copy before each element that holds tags, in which they are character data.
+
+    The copy is the one that is read, and the original still has to be well-formed.
+    """
+    inner_tag = rf"({_SECTION}|{_COMMENT})|(?!\A)(</?[^\s<>/!]++{_ATTRIBUTES}/?>)(?!\z)"
+
+    def doubled(piece: Column) -> Column:
+        copy = F.regexp_replace(piece, inner_tag, "$1<![CDATA[$2]]>")
+        return F.when(piece.rlike(rf"\A{_INLINE_TAG}"), F.concat(copy, piece)).otherwise(piece)
+
+    piece = rf"<({_ELEMENT}){_after_name(1)}|{_SECTION}|{_COMMENT}|[^<]++|<"
+    return F.array_join(F.transform(F.regexp_extract_all(markup, F.lit(piece), 0), doubled), "")
+
+
+def as_written(markup: Column) -> Column:
+    """An entry made proof against ``from_xml``, which ignores case and rewrites inline tags."""
+    suspect = markup.rlike(f"(?=<)(?:{_ODD_CASE}|{_INLINE_TAG})")
+    return F.when(suspect, _without_look_alikes(_with_tags_as_text(markup))).otherwise(markup)
+
+
+def _elements(lenient: bool) -> tuple[str, ...]:
+    return ELEMENTS + FALLBACK_ELEMENTS if lenient else ELEMENTS
+
+
+def parse_entry(markup: Column, atom: bool, lenient: bool = False) -> Column:
     """An entry as a struct with an array per element; ``_corrupt_record`` is set if ill-formed."""
-    types = ATOM_ATTRIBUTES if atom else {}
-    fields = ", ".join(f"`{name}` array<{types.get(name, 'string')}>" for name in ELEMENTS)
-    # from_xml ignores the case of names and XML does not, so look-alikes are renamed first.
-    look_alike = rf"(</?)(?!(?:{_ELEMENT})[\s/>])((?i:{_ELEMENT}))(?=[\s/>])"
-    exact = F.regexp_replace(markup, f"({_CDATA})|{look_alike}", "$1$2$3$3")
-    suspect = markup.rlike("<(?:pubdate|(?!pubDate)[a-z:]*+[A-Z])")
-    return F.from_xml(
-        F.when(suspect, exact).otherwise(markup),
-        f"{fields}, _corrupt_record string",
-        {"ignoreSurroundingSpaces": "false"},
-    )
+    types = ATOM_ATTRIBUTES if atom else RSS_ATTRIBUTES
+    fields = (f"`{name}` array<{types.get(name, 'string')}>" for name in _elements(lenient))
+    schema = f"{', '.join(fields)}, _corrupt_record string"
+    return F.from_xml(as_written(markup), schema, {"ignoreSurroundingSpaces": "false"})
 
 
 def _escaped(text: Column) -> Column:
@@ -97,7 +149,7 @@ def _escaped(text: Column) -> Column:
     )
 
 
-def repair_entry(markup: Column) -> Column:
+def repair_entry(markup: Column, lenient: bool = False) -> Column:
     """Rebuild an ill-formed entry from the elements that can be made out in it.
 
     Whatever an element holds becomes its text, unclosed HTML tags included. An element without an
@@ -105,7 +157,7 @@ def repair_entry(markup: Column) -> Column:
     """
     readable = F.regexp_replace(markup, _CONTROL_CHARACTER, "")
     element = (
-        rf"<({_ELEMENT})({_ATTRIBUTES})(?:/>|>("
+        rf"<({'|'.join(_elements(lenient))})({_ATTRIBUTES})(?:/>|>("
         rf"(?:[^<]++|{_CDATA}|<(?!/?\1[\s/>]))*+(?=</\1\s*>)|(?:[^<]++|{_CDATA})*+"
         r")(?:</\1\s*>)?)"
     )
