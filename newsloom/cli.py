@@ -13,14 +13,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import schemas
-from newsloom.jobs import backfill, compaction, cycle, load, publish, register, setup, upkeep
+from newsloom.jobs import (
+    backfill,
+    compaction,
+    cycle,
+    load,
+    publish,
+    register,
+    retention,
+    setup,
+    upkeep,
+)
 from newsloom.plans.catalog import all_plans
 from newsloom.reports import quality
 from newsloom.session import build_session
 from newsloom.sources import fetch
 from newsloom.sources.database import Database
 from newsloom.sources.export import read_tables, table_scan
-from newsloom.sources.inbox import read_inbox
+from newsloom.sources.inbox import deliver, read_inbox
 from newsloom.sources.warehouse import Warehouse
 from newsloom.streaming import items, polls
 from newsloom.streaming.runner import POLL_INTERVAL
@@ -46,6 +56,8 @@ ARGUMENTS = {
     "inbox": {"help": "folder in which deliveries arrive"},
     "feeds": {"help": "text file of feed URLs, separated by white space"},
     "url": {"help": "JDBC address of the database"},
+    "statement": {"help": "SQL over news, sources, categories, category_groups and the mart"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "items dated before this are archived"},
     "name": {"choices": sorted(all_plans()), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": LIVE_TABLES, "metavar": "table", "help": "one of: %(choices)s"},
     "--names-from": {"help": "export or warehouse with the categories and their groups"},
@@ -53,6 +65,8 @@ ARGUMENTS = {
     "--carry-forward": {"action": "store_true", "help": "pass categories on to entries without"},
     "--repair": {"action": "store_true", "help": "load what can be read of ill-formed entries"},
     "--sanitize": {"action": "store_true", "help": "store descriptions as safe HTML"},
+    "--lenient": {"action": "store_true", "help": "accept looser dates, links and descriptions"},
+    "--edits": {"help": "second inbox, in which category edits arrive"},
     "--archive": {"action": "store_true", "help": "apply no cutoff, and keep first copies only"},
     "--drain": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--allow-files": {"action": "store_true", "help": "also follow file: addresses"},
@@ -60,7 +74,7 @@ ARGUMENTS = {
     "--options": {"type": Path, "help": "JSON file of further JDBC options, such as the login"},
     "--output": {"help": "new folder to write the rows to, instead of showing the first ones"},
 }
-RULES = ("--carry-forward", "--repair", "--sanitize")
+RULES = ("--carry-forward", "--repair", "--sanitize", "--lenient")
 
 Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -85,7 +99,7 @@ def _interval(args: Namespace) -> timedelta | None:
 
 
 def _rules(args: Namespace) -> load.LoadRules:
-    return load.LoadRules(args.carry_forward, args.repair, args.sanitize)
+    return load.LoadRules(args.carry_forward, args.repair, args.sanitize, args.lenient)
 
 
 def _feed_list(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,12 +147,19 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     print("poll", cycle.poll_feeds(_feed_list(spark, args), args.inbox, args.time_limit, schemes))
 
 
-@command("stream", "warehouse", "inbox", "--drain", *RULES)
+@command("stream", "warehouse", "inbox", "--edits", "--drain", *RULES)
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Every five minutes, load the polls in the inbox and republish the mart."""
+    """Every five minutes, load the polls in the inbox, merge any edits and republish the mart."""
     payloads = read_inbox(spark, args.inbox, schemas.PAYLOADS)
-    warehouse = Warehouse(spark, args.warehouse)
-    polls.ingest_stream(warehouse, payloads, _interval(args), _rules(args)).awaitTermination()
+    edits = read_inbox(spark, args.edits, schemas.CATEGORY_EDITS) if args.edits else None
+    warehouse, rules = Warehouse(spark, args.warehouse), _rules(args)
+    polls.ingest_stream(warehouse, payloads, _interval(args), rules, edits).awaitTermination()
+
+
+@command("send-edits", "export", "inbox")
+def _send_edits(spark: SparkSession, args: Namespace) -> None:
+    """Hand an export's category_edits to a running 'stream --edits'."""
+    deliver(table_scan(spark, args.export, schemas.CATEGORY_EDITS), args.inbox)
 
 
 @command("live", "table", "warehouse", "inbox", "--names-from", "--drain")
@@ -198,11 +219,24 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
     upkeep.dimension_consolidate(Warehouse(spark, args.warehouse))
 
 
+@command("archive", "warehouse", "cutoff", "--as-of")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old items to the archive, where they still count in the mart."""
+    retention.news_retention(Warehouse(spark, args.warehouse), args.cutoff, _as_of(args))
+
+
+@command("retire", "warehouse", "feeds", "--as-of")
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the sources that are no longer listed, with their items."""
+    retention.source_retire(Warehouse(spark, args.warehouse), _feed_list(spark, args), _as_of(args))
+
+
 @command("compact", "warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files, and list the folders that are no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (*schemas.CORE_TABLES, schemas.REJECTS, load.LOADED_SNAPSHOTS):
+    logs = (schemas.REJECTS, load.LOADED_SNAPSHOTS)
+    for table in (*schemas.CORE_TABLES, schemas.ARCHIVED_NEWS, *logs):
         compaction.compact(warehouse, table)
     print(*warehouse.unused_folders(), sep="\n")
 
@@ -224,6 +258,12 @@ def _mart(spark: SparkSession, args: Namespace) -> None:
     _emit(publish.mart_read(Warehouse(spark, args.warehouse)), args)
 
 
+@command("sql", "warehouse", "statement", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over the warehouse's tables by name."""
+    _emit(publish.warehouse_sql(Warehouse(spark, args.warehouse), args.statement), args)
+
+
 @command("plan", "name", "export", "--as-of", "--output")
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a report, a model or a trial of a job over an export or a warehouse."""

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import ascii_lower
 
-# A source's two mart columns: all of its items, and those of the last 24 hours.
-SOURCE_COUNT = "src_%s_count"
-SOURCE_COUNT_24 = "src_%s_count_24"
-SOURCE_COLUMN = r"(?s)src_(.*)_count(_24)?"
-
 
 def source_name(url: Column | str) -> Column:
     """A feed's short name: its URL without ``https://`` and ``www.``, up to the first dot."""
@@ -36,10 +31,10 @@ def column_token(name: Column | str) -> Column:
 
 def mart_column_name(token: Column | str, recent: bool = False) -> Column:
     """The mart column that counts a source's items, or its recent ones."""
-    return F.format_string(SOURCE_COUNT_24 if recent else SOURCE_COUNT, token)
+    return F.format_string("src_%s_count_24" if recent else "src_%s_count", token)
 
 
 def mart_column_source(column_name: Column | str) -> Column:
     """The token in the name of a per-source mart column; null for any other column."""
-    pattern = rf"\A{SOURCE_COLUMN}\z"
+    pattern = r"(?s)\Asrc_(.*)_count(_24)?\z"
     return F.when(F.rlike(column_name, F.lit(pattern)), F.regexp_extract(column_name, pattern, 1))

@@ -1,55 +1,68 @@
 """A stored summary of news by day, source and category.
 
 Marks, the next free ids and the mart all come from it. Only rows written since it was last brought
-up to date are counted, so a poll costs what it adds and not the whole history.
+up to date are counted, and only the months that they fall in are rewritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from newsloom.functions.dates import RECENT_PERIOD
 from newsloom.functions.expressions import naive_utc, named
 from newsloom.operators.cutoff import feed_marks
 from newsloom.operators.enrich import with_category
 from newsloom.operators.mart import item_counts
-from newsloom.schemas import CATEGORIES, CATEGORY_GROUPS, NEWS, SOURCES, Table
+from newsloom.schemas import (
+    ARCHIVED_NEWS,
+    CATEGORIES,
+    CATEGORY_GROUPS,
+    NEWS,
+    SOURCES,
+    Table,
+    by_month,
+)
 from newsloom.sources.warehouse import Warehouse
 
-NEWS_COUNTS = Table(
-    "news_counts",
-    {
-        "item_day": "date",
-        "source_id": "bigint",
-        "categ_id": "bigint",
-        "item_count": "bigint",
-        "last_item_date": "timestamp_ntz",
-        "last_item_id": "bigint",
-    },
-)
+_COUNTS = {
+    "item_day": "date",
+    "source_id": "bigint",
+    "categ_id": "bigint",
+    "item_count": "bigint",
+    "last_item_date": "timestamp_ntz",
+    "last_item_id": "bigint",
+}
+_ID_COLUMNS = ("last_item_id", "source_id", "categ_id")
 
 
 class UsedIds(NamedTuple):
     """The greatest ids that news holds, whether or not their dimension has them; 0 for none."""
 
-    item_id: int
-    source_id: int
-    categ_id: int
+    item_id: int = 0
+    source_id: int = 0
+    categ_id: int = 0
 
 
-def news_counts(warehouse: Warehouse) -> DataFrame:
-    """Bring the summary up to date and return it."""
+def counts_table(items: Table) -> Table:
+    """The table that holds the summary of news, or of the archive."""
+    return Table(f"{items.name}_counts", _COUNTS, partitioning=by_month("item_day"))
+
+
+def counts_of(warehouse: Warehouse, items: Table) -> DataFrame:
+    """Bring the summary of a table of items up to date, in the months that changed; return it."""
+    summary = counts_table(items)
     with warehouse.transaction():
-        counted = warehouse.bookmark(NEWS_COUNTS.name, {"write": 0, "partitions": 0})
-        intact = warehouse.intact_partitions(NEWS, counted["write"])
-        if len(intact) < counted["partitions"] or warehouse.partitions(NEWS, counted["write"]):
-            partition = warehouse.partitioning(NEWS)._replace(column="item_day").expression
-            still_valid = ", ".join(f"DATE '{day}'" for day in intact) or "NULL"
-            kept = warehouse.read(NEWS_COUNTS).where(f"{partition} IN ({still_valid})")
-            added = warehouse.read(NEWS, written_after=counted["write"]).selectExpr(
+        counted = warehouse.bookmark(summary.name, {"write": 0, "days": []})
+        outdated = set(counted["days"]) - set(warehouse.intact_partitions(items, counted["write"]))
+        if changed := outdated.union(warehouse.partitions(items, counted["write"])):
+            still_valid = ~F.col("item_day").cast("string").isin(outdated)
+            kept = warehouse.read(summary, changed).where(still_valid)
+            added = warehouse.read(items, written_after=counted["write"]).selectExpr(
                 "date(item_date)", "source_id", "categ_id", "1L", "item_date", "item_id"
             )
             figures = named(
@@ -58,10 +71,23 @@ def news_counts(warehouse: Warehouse) -> DataFrame:
                 last_item_id="max(last_item_id)",
             )
             cells = kept.union(added).groupBy("item_day", "source_id", "categ_id")
-            warehouse.replace(NEWS_COUNTS, cells.agg(*figures))
-            counted = {"write": warehouse.last_write, "partitions": len(warehouse.partitions(NEWS))}
-            warehouse.set_bookmark(NEWS_COUNTS.name, counted)
-    return warehouse.read(NEWS_COUNTS)
+            ids = named(**{name: f"nvl(max({name}), 0)" for name in _ID_COLUMNS})
+            observed = cells.agg(*figures).observe(highest := Observation(), *ids)
+            warehouse.replace(summary, observed, changed)
+            reserve_ids(warehouse, UsedIds(*(highest.get.get(name, 0) for name in _ID_COLUMNS)))
+            counted = {"write": warehouse.last_write, "days": warehouse.partitions(items)}
+            warehouse.set_bookmark(summary.name, counted)
+    return warehouse.read(summary)
+
+
+def news_counts(warehouse: Warehouse) -> DataFrame:
+    """The summary of all items, archived ones included."""
+    return counts_of(warehouse, NEWS).union(counts_of(warehouse, ARCHIVED_NEWS))
+
+
+def items_on(warehouse: Warehouse, days: Collection[str]) -> DataFrame:
+    """The items of some days, archived ones included."""
+    return warehouse.read(NEWS, days).union(warehouse.read(ARCHIVED_NEWS, days))
 
 
 def highest_ids(news: DataFrame) -> UsedIds:
@@ -69,9 +95,15 @@ def highest_ids(news: DataFrame) -> UsedIds:
     return UsedIds(*news.selectExpr(*(f"nvl(max({name}), 0)" for name in UsedIds._fields)).first())
 
 
+def reserve_ids(warehouse: Warehouse, used: UsedIds) -> None:
+    """Keep ids up to these from being given again, even if their rows are removed."""
+    warehouse.set_bookmark("used_ids", list(map(max, used, warehouse.bookmark("used_ids", used))))
+
+
 def used_ids(warehouse: Warehouse) -> UsedIds:
-    """The ``highest_ids`` of the stored news."""
-    return highest_ids(news_counts(warehouse).withColumnRenamed("last_item_id", "item_id"))
+    """The ``highest_ids`` of all items counted so far, which are noted while they are counted."""
+    news_counts(warehouse)
+    return UsedIds(*warehouse.bookmark("used_ids", ()))
 
 
 def stored_marks(warehouse: Warehouse) -> DataFrame:
@@ -100,6 +132,5 @@ def mart_counts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
             f"if(item_day > DATE '{first_day}', item_count, 0) AS count_24",
         )
     )
-    split_day = warehouse.read(NEWS, [first_day]).where(f"date(item_date) = DATE '{first_day}'")
-    counts = whole_days.unionByName(item_counts(split_day, as_of))
+    counts = whole_days.unionByName(item_counts(items_on(warehouse, [first_day]), as_of))
     return with_category(counts, warehouse.read(CATEGORIES), warehouse.read(CATEGORY_GROUPS))

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from newsloom.jobs import load
+from newsloom.jobs.compaction import compact_crowded
 from newsloom.jobs.counts import stored_marks
 from newsloom.jobs.load import PLAIN_RULES, LoadRules
 from newsloom.jobs.publish import publish_mart
@@ -18,11 +19,11 @@ from newsloom.jobs.upkeep import mart_maintenance, record_no_duplicates, remove_
 from newsloom.operators import cutoff
 from newsloom.operators.dimensions import source_list
 from newsloom.operators.joins import lookup
-from newsloom.schemas import ITEM_KEY
+from newsloom.schemas import CORE_TABLES, ITEM_KEY, REJECTS
 from newsloom.session import in_parallel
 from newsloom.sources.fetch import TIME_LIMIT_SECONDS, WEB_SCHEMES, feed_fetch
 from newsloom.sources.inbox import deliver, last_delivery
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import materialize, materialize_table
 from newsloom.sources.warehouse import Warehouse
 
 
@@ -58,33 +59,35 @@ def feeds_to_mart(
         warehouse_init(warehouse)
         source_register(warehouse, source_lists)
         load.ingest_batch(warehouse, payloads, rules, skip_copies=True)
-        mart_maintenance(warehouse, as_of or _refresh_time(warehouse))
+    mart_maintenance(warehouse, as_of or _refresh_time(warehouse))
 
 
-def _load_without_duplicates(warehouse: Warehouse, intake: load.Intake, rules: LoadRules) -> None:
+def _accepted_in_turn(warehouse: Warehouse, intake: load.Intake) -> DataFrame:
+    """The entries that get in when duplicates are deleted after every poll, starting now."""
     # The first poll meets marks that may rest on duplicates. Deleting those can only lower a mark,
     # so whatever it accepts here also passes the cutoff that all polls go through below.
     first = intake.entries.where(f"poll_id = {intake.first_poll_id}")
+    marks = materialize_table(stored_marks(warehouse))
+    passed = cutoff.accepted(cutoff.incremental_cutoff(first, marks))
+    if intake.first_poll_id == intake.last_poll_id:
+        remove_duplicates(warehouse)
+        return passed
     later = intake.entries.where(f"poll_id > {intake.first_poll_id}")
-    passed = cutoff.accepted(cutoff.incremental_cutoff(first, stored_marks(warehouse)))
     known = load.stored_items(warehouse, intake.entries)
     flagged = lookup(passed.unionByName(later), known.selectExpr("*", "true AS stored"), ITEM_KEY)
 
     def clean_marks() -> DataFrame:
-        remove_duplicates(warehouse)
-        return materialize(stored_marks(warehouse))
+        return materialize(stored_marks(warehouse)) if remove_duplicates(warehouse) else marks
 
     entries, marks = in_parallel(
         warehouse.spark, partial(materialize, flagged.fillna({"stored": False})), clean_marks
     )
     history = cutoff.surviving_mark_history(entries, marks)
-    new = cutoff.accepted(cutoff.moving_cutoff(entries.drop("stored"), history))
-    load.store_accepted(warehouse, new, intake.used, rules, known)
-    record_no_duplicates(warehouse)
+    return cutoff.accepted(cutoff.moving_cutoff(entries.drop("stored"), history))
 
 
-def poll_cycle(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLAIN_RULES) -> None:
-    """Take in a delivery of whole polls and republish the mart as of the latest download.
+def load_polls(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLAIN_RULES) -> None:
+    """Take in a delivery of whole polls, and compact the partitions that many polls have gone to.
 
     The outcome is that of loading and deleting duplicates once per poll, so an item lost to
     another source sets no mark, and it does not depend on how polls are grouped into deliveries.
@@ -92,5 +95,18 @@ def poll_cycle(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLA
     with warehouse.transaction():
         warehouse_init(warehouse)
         if intake := load.receive_payloads(warehouse, payloads, rules):
-            _load_without_duplicates(warehouse, intake, rules)
-        publish_mart(warehouse, _refresh_time(warehouse))
+            new = _accepted_in_turn(warehouse, intake)
+            load.store_accepted(warehouse, new, intake.used, rules, skip_copies=True)
+            compact_crowded(warehouse, *CORE_TABLES, REJECTS, load.LOADED_SNAPSHOTS)
+            record_no_duplicates(warehouse)
+
+
+def republish(warehouse: Warehouse) -> None:
+    """Publish the mart as of the latest download."""
+    publish_mart(warehouse, _refresh_time(warehouse))
+
+
+def poll_cycle(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLAIN_RULES) -> None:
+    """Load a delivery and republish. The load is committed first, and stays if publishing fails."""
+    load_polls(warehouse, payloads, rules)
+    republish(warehouse)

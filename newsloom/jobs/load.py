@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.functions.html import safe_html
-from newsloom.jobs.counts import UsedIds, stored_marks, used_ids
+from newsloom.jobs.counts import UsedIds, items_on, stored_marks, used_ids
 from newsloom.jobs.register import category_upsert, source_upsert
 from newsloom.operators import cutoff, feeds
 from newsloom.operators.dedup import first_sightings, news_dedup
@@ -32,13 +32,16 @@ from newsloom.schemas import (
     SNAPSHOT_KEY,
     SOURCES,
     Table,
+    by_month,
 )
 from newsloom.session import in_parallel
-from newsloom.sources.scratch import materialize
-from newsloom.sources.warehouse import Warehouse, days_of
+from newsloom.sources.scratch import materialize_table, materialize_with
+from newsloom.sources.warehouse import Warehouse
 
 LOADED_SNAPSHOTS = Table(
-    "loaded_snapshots", {"poll_id": "bigint", "source_url": "string", "fetched_at": "timestamp_ntz"}
+    "loaded_snapshots",
+    {"poll_id": "bigint", "source_url": "string", "fetched_at": "timestamp_ntz"},
+    partitioning=by_month("fetched_at"),
 )
 
 
@@ -49,11 +52,14 @@ class LoadRules:
     ``carry_forward`` gives an uncategorised entry the last category before it in its response.
     ``repair`` loads what can be recovered from ill-formed entries instead of rejecting them.
     ``sanitize`` stores descriptions as safe HTML instead of as they were sent.
+    ``lenient`` reads two-digit years and dates without a time, takes a missing link from a
+    permalink ``guid``, and a missing Atom summary from ``content``.
     """
 
     carry_forward: bool = False
     repair: bool = False
     sanitize: bool = False
+    lenient: bool = False
 
 
 PLAIN_RULES = LoadRules()
@@ -65,6 +71,7 @@ class Intake:
 
     entries: DataFrame
     first_poll_id: int
+    last_poll_id: int
     used: UsedIds
 
 
@@ -75,13 +82,14 @@ def last_fetch_time(warehouse: Warehouse) -> datetime | None:
 
 
 def _not_loaded(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
-    if not warehouse.locations(LOADED_SNAPSHOTS):
+    """The record of loaded snapshots is only opened for polls that are not the newest yet."""
+    if (newest := warehouse.bookmark("last_poll_id")) is None:
         return offered
     (oldest,) = offered.agg(F.min("poll_id")).first()
-    loaded = warehouse.read(LOADED_SNAPSHOTS).where(F.col("poll_id") >= oldest)
-    if loaded.isEmpty():
+    if oldest is None or oldest > newest:
         return offered
-    return lookup(offered, loaded.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
+    loaded = warehouse.read(LOADED_SNAPSHOTS).where(F.col("poll_id") >= oldest)
+    return lookup(offered, materialize_table(loaded), SNAPSHOT_KEY, "left_anti")
 
 
 def receive(
@@ -93,33 +101,51 @@ def receive(
     feeds are registered. ``read`` gives rows in the form of ``read_feeds``.
     """
     spark = warehouse.spark
-    fresh = _not_loaded(warehouse, offered)
-    rows, used = in_parallel(spark, lambda: materialize(read(fresh)), partial(used_ids, warehouse))
-    first_poll_id, fetched_at = rows.selectExpr("min(poll_id)", "max(fetched_at)").first()
-    if first_poll_id is None:
+    parse = partial(
+        materialize_with,
+        first="min(poll_id)",
+        last="max(poll_id)",
+        fetched_at="string(max(fetched_at))",
+        rejects="count(reason)",
+    )
+    columns = (*feeds.ENTRY_COLUMNS, "fetched_at", "reason", "raw")
+    (rows, found), used = in_parallel(
+        spark,
+        lambda: parse(read(_not_loaded(warehouse, offered)).select(*columns)),
+        partial(used_ids, warehouse),
+    )
+    if found["first"] is None:
         return None
     snapshots = rows.groupBy(*SNAPSHOT_KEY).agg(*named(fetched_at="min(fetched_at)"))
-    in_parallel(
-        spark,
+    steps = [
         partial(warehouse.append, LOADED_SNAPSHOTS, snapshots),
-        partial(warehouse.append, REJECTS, feeds.rejects(rows)),
         partial(source_upsert, warehouse, rows, used),
-    )
+    ]
+    if found["rejects"]:
+        steps.append(partial(warehouse.append, REJECTS, feeds.rejects(rows)))
+    in_parallel(spark, *steps)
+    fetched_at, last = datetime.fromisoformat(found["fetched_at"]), found["last"]
     latest = max(fetched_at, last_fetch_time(warehouse) or fetched_at)
     warehouse.set_bookmark("last_fetched_at", latest.isoformat())
-    return Intake(feeds.usable_entries(rows), first_poll_id, used)
+    warehouse.set_bookmark("last_poll_id", max(last, warehouse.bookmark("last_poll_id", last)))
+    return Intake(feeds.usable_entries(rows), found["first"], last, used)
 
 
 def receive_payloads(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules) -> Intake | None:
     """``receive`` for raw responses."""
-    return receive(warehouse, payloads, partial(feeds.read_feeds, repair=rules.repair))
+    read = partial(feeds.read_feeds, repair=rules.repair, lenient=rules.lenient)
+    return receive(warehouse, payloads, read)
 
 
 def stored_items(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """The distinct URLs and dates of entries that news already has. Only their days are read."""
-    offered = entries.where("item_url IS NOT NULL").select(*ITEM_KEY).distinct()
-    stored = warehouse.read(NEWS, days_of(entries)).select(*ITEM_KEY)
-    return materialize(lookup(stored, offered, ITEM_KEY, "left_semi").distinct())
+    """The distinct URLs and dates of entries that are stored already. Only their days are read."""
+    offered, found = materialize_with(
+        entries.where("item_url IS NOT NULL").select(*ITEM_KEY).distinct(),
+        days="array_join(collect_set(string(date(item_date))), ' ')",
+    )
+    stored = items_on(warehouse, found["days"].split()).groupBy(*ITEM_KEY).count()
+    # Both sides have one row per key, so no key is hot.
+    return materialize_table(stored.join(offered, ITEM_KEY).drop("count"))
 
 
 def resolved(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
@@ -140,25 +166,28 @@ def store_accepted(
     entries: DataFrame,
     used: UsedIds,
     rules: LoadRules,
-    known_items: DataFrame | None = None,
+    skip_copies: bool = False,
 ) -> None:
     """Number entries in load order, register their categories and append them to news.
 
-    Given the ``known_items`` among them, those and all other copies are left out, which is far
-    cheaper than deleting them afterwards.
+    With ``skip_copies``, items that are stored already and all other copies are left out, which is
+    far cheaper than deleting them afterwards.
     """
     numbered = surrogate_keys(_under_rules(entries, rules), "item_id", ENTRY_KEY, used.item_id)
-    category_upsert(warehouse, numbered, used)
-    if known_items is not None:
-        numbered = news_dedup(lookup(numbered, known_items, ITEM_KEY, "left_anti"))
+    _, known = in_parallel(
+        warehouse.spark,
+        partial(category_upsert, warehouse, numbered, used),
+        lambda: stored_items(warehouse, numbered) if skip_copies else None,
+    )
+    if skip_copies:
+        numbered = news_dedup(lookup(numbered, known, ITEM_KEY, "left_anti"))
     warehouse.append(NEWS, resolved(warehouse, numbered))
 
 
 def _load_new(warehouse: Warehouse, intake: Intake, rules: LoadRules, skip_copies: bool) -> None:
     history = cutoff.mark_history(intake.entries, stored_marks(warehouse))
     new = cutoff.accepted(cutoff.moving_cutoff(intake.entries, history))
-    known = stored_items(warehouse, intake.entries) if skip_copies else None
-    store_accepted(warehouse, new, intake.used, rules, known)
+    store_accepted(warehouse, new, intake.used, rules, skip_copies)
 
 
 def ingest_batch(

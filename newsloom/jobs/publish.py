@@ -1,10 +1,9 @@
-"""Publishing the category mart and reading it back."""
+"""Publishing the category mart, and reading it and the core tables in SQL."""
 
 from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
-from threading import RLock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,42 +16,50 @@ from newsloom.operators.mart import (
     mart_action,
     mart_columns,
     mart_table,
+    source_columns,
     source_tokens,
 )
-from newsloom.schemas import SOURCES, quoted
+from newsloom.schemas import CORE_TABLES, SOURCES, Table
 from newsloom.session import in_parallel
+from newsloom.sources.catalog import CATALOG_LOCK
 from newsloom.sources.warehouse import Warehouse
 
-# Spark replaces a view by dropping and creating it, which two threads must not do at once.
-_catalog = RLock()
+SOURCE_TOKENS = Table("source_tokens", {"source_id": "bigint", "token": "string"})
+UNREADABLE = (PySparkException, Py4JJavaError)
+
+
+def _published(warehouse: Warehouse) -> Table:
+    return mart_table(warehouse.stored_columns(MART_NAME) or mart_columns())
 
 
 def mart_read(warehouse: Warehouse) -> DataFrame:
     """The last published mart."""
-    return warehouse.read(mart_table(warehouse.stored_columns(MART_NAME) or mart_columns()))
+    return warehouse.read(_published(warehouse))
 
 
-def expose_mart(warehouse: Warehouse) -> None:
-    """Point the catalog's ``categories_summary_view`` at the last published mart, for SQL users."""
-    table = mart_table(warehouse.stored_columns(MART_NAME) or mart_columns())
-    locations = warehouse.locations(table)
-    rows = f"SELECT * FROM parquet.{quoted(locations[0])}" if locations else table.empty_query
-    with _catalog:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {MART_NAME} AS {rows}")
+def _query(warehouse: Warehouse, statement: str, *tables: Table) -> DataFrame:
+    with CATALOG_LOCK:
+        with warehouse.transaction():
+            for table in (*tables, _published(warehouse)):
+                warehouse.expose(table)
+        return warehouse.spark.sql(statement)
 
 
-def query_mart(warehouse: Warehouse, query: str = f"SELECT * FROM {MART_NAME}") -> DataFrame:
+def query_mart(warehouse: Warehouse, statement: str = f"SELECT * FROM {MART_NAME}") -> DataFrame:
     """Run SQL in which ``categories_summary_view`` is this warehouse's mart."""
-    with _catalog:
-        expose_mart(warehouse)
-        return warehouse.spark.sql(query)
+    return _query(warehouse, statement)
+
+
+def warehouse_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run SQL in which the core tables and the mart go by name. The names then stay current."""
+    return _query(warehouse, statement, *CORE_TABLES)
 
 
 def write_mart(warehouse: Warehouse, mart: DataFrame) -> None:
     """Replace the published mart. The previous one stays readable unless this succeeds."""
     with warehouse.transaction():
         warehouse.replace(mart_table(mart.columns), mart)
-        warehouse.after_commit(partial(expose_mart, warehouse))
+        warehouse.expose(mart_table(mart.columns))
 
 
 def published_columns(warehouse: Warehouse) -> list[str] | None:
@@ -63,34 +70,44 @@ def published_columns(warehouse: Warehouse) -> list[str] | None:
         return list(declared) if declared else None
     try:
         return warehouse.spark.read.parquet(*locations).columns
-    except (PySparkException, Py4JJavaError):
+    except UNREADABLE:
         return None
 
 
+def stored_tokens(warehouse: Warehouse) -> DataFrame:
+    """The ``source_tokens`` of the stored sources, worked out again only when those change."""
+    with warehouse.transaction():
+        if warehouse.bookmark(SOURCE_TOKENS.name, []) != warehouse.folders(SOURCES):
+            warehouse.replace(SOURCE_TOKENS, source_tokens(warehouse.read(SOURCES)))
+            warehouse.set_bookmark(SOURCE_TOKENS.name, warehouse.folders(SOURCES))
+    return warehouse.read(SOURCE_TOKENS)
+
+
 def mart_recreate(warehouse: Warehouse, as_of: datetime) -> None:
     """Publish the mart with a pair of columns for every current source."""
     with warehouse.transaction():
-        tokens = source_tokens(warehouse.read(SOURCES))
-        write_mart(warehouse, build_mart(mart_counts(warehouse, as_of), tokens))
+        sources = source_columns(stored_tokens(warehouse))
+        write_mart(warehouse, build_mart(mart_counts(warehouse, as_of), sources))
 
 
 def mart_refresh(warehouse: Warehouse, as_of: datetime) -> None:
     """Recompute every row of the mart and keep its columns. Time alone changes the rows."""
     with warehouse.transaction():
-        tokens = source_tokens(warehouse.read(SOURCES))
+        sources = source_columns(stored_tokens(warehouse))
         columns = warehouse.stored_columns(MART_NAME)
-        write_mart(warehouse, build_mart(mart_counts(warehouse, as_of), tokens, columns))
+        write_mart(warehouse, build_mart(mart_counts(warehouse, as_of), sources, columns))
 
 
 def publish_mart(warehouse: Warehouse, as_of: datetime) -> str:
     """Refresh the mart, or recreate it if it has drifted from the sources; say which was done."""
     with warehouse.transaction():
-        counts, tokens, columns = in_parallel(
+        counts, sources, columns = in_parallel(
             warehouse.spark,
             partial(mart_counts, warehouse, as_of),
-            partial(source_tokens, warehouse.read(SOURCES)),
+            lambda: source_columns(stored_tokens(warehouse)),
             partial(published_columns, warehouse),
         )
-        action = mart_action(columns, tokens)
-        write_mart(warehouse, build_mart(counts, tokens, columns if action == "refresh" else None))
+        unchanged = columns == mart_columns(sources)
+        action = "refresh" if unchanged else mart_action(columns, stored_tokens(warehouse))
+        write_mart(warehouse, build_mart(counts, sources, columns if action == "refresh" else None))
     return action

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from newsloom.jobs.counts import UsedIds, used_ids
 from newsloom.operators.dimensions import new_categories, new_sources, source_list, unseen_keys
 from newsloom.schemas import CATEGORIES, SOURCES
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import known_size, materialize_table
 from newsloom.sources.warehouse import Warehouse
 
 
@@ -15,8 +15,8 @@ def source_upsert(warehouse: Warehouse, feeds: DataFrame, used: UsedIds | None =
     """Register every ``source_url`` that no source has yet."""
     with warehouse.transaction():
         sources = warehouse.read(SOURCES)
-        urls = materialize(unseen_keys(feeds, sources, "source_url"))
-        if not urls.isEmpty():
+        urls = materialize_table(unseen_keys(feeds, sources, "source_url"))
+        if known_size(urls):
             above = (used or used_ids(warehouse)).source_id
             warehouse.append(SOURCES, new_sources(urls, sources, above))
 
@@ -30,7 +30,7 @@ def category_upsert(warehouse: Warehouse, entries: DataFrame, used: UsedIds | No
     """Add every ``categ_name`` that no category has yet: once, ungrouped and exactly as written."""
     with warehouse.transaction():
         categories = warehouse.read(CATEGORIES)
-        names = materialize(unseen_keys(entries, categories, "categ_name"))
-        if not names.isEmpty():
+        names = materialize_table(unseen_keys(entries, categories, "categ_name"))
+        if known_size(names):
             above = (used or used_ids(warehouse)).categ_id
             warehouse.append(CATEGORIES, new_categories(names, categories, above))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import hour_end, is_recent, item_day
+from newsloom.functions.dates import RECENT_PERIOD, hour_end, is_recent, item_day
 from newsloom.functions.expressions import naive_utc, named
 from newsloom.operators.dedup import news_dedup
 from newsloom.operators.enrich import with_category
@@ -28,7 +28,9 @@ HOURLY_COUNTS = Table(
     partitioning=by_month("item_day"),
 )
 COUNTED_ITEMS = Table(
-    "counted_items", {"item_url": "string", "item_date": "timestamp_ntz"}, partitioning=BY_ITEM_DAY
+    "counted_items",
+    {"item_url": "string", "item_date": "timestamp_ntz", "categ_id": "bigint"},
+    partitioning=BY_ITEM_DAY,
 )
 
 
@@ -57,7 +59,7 @@ def merge_batch(warehouse: Warehouse, news: DataFrame) -> None:
         in_parallel(
             warehouse.spark,
             partial(warehouse.replace, HOURLY_COUNTS, counts, days),
-            partial(warehouse.append, COUNTED_ITEMS, fresh.where("item_url IS NOT NULL")),
+            partial(warehouse.append, COUNTED_ITEMS, fresh),
         )
         warehouse.set_bookmark(HOURLY_COUNTS.name, max(last_id for _, last_id in last_ids))
 
@@ -65,14 +67,19 @@ def merge_batch(warehouse: Warehouse, news: DataFrame) -> None:
 def merged_mart(
     warehouse: Warehouse, categories: DataFrame, groups: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The mart without per-source columns, from the stored counts, as of a full hour."""
-    moment = naive_utc(as_of)
-    if moment != moment.replace(minute=0, second=0, microsecond=0):
-        raise ValueError("counts are kept by the hour, so the refresh time must be a full hour")
-    counts = warehouse.read(HOURLY_COUNTS).withColumns(
-        {
-            "source_id": F.lit(0).cast("bigint"),
-            "count_24": F.when(is_recent(as_of, "hour_end"), F.col("item_count")).otherwise(0),
-        }
+    """The mart without per-source columns, from the stored counts.
+
+    If the last 24 hours begin within an hour, the counted keys of its earlier part are taken off.
+    """
+    since = naive_utc(as_of) - RECENT_PERIOD
+    whole_hours = warehouse.read(HOURLY_COUNTS).withColumn(
+        "count_24", F.when(is_recent(as_of, "hour_end"), F.col("item_count")).otherwise(0)
+    )
+    too_early = (
+        warehouse.read(COUNTED_ITEMS, [str(since.date())])
+        .withColumn("hour_end", hour_end("item_date"))
+        .where(is_recent(as_of, "hour_end") & ~is_recent(as_of))
+        .selectExpr("categ_id", "date(item_date)", "hour_end", "0L", "-1L")
     )
-    return build_mart(with_category(counts, categories, groups), tokens={})
+    counts = whole_hours.union(too_early).withColumn("source_id", F.lit(0).cast("bigint"))
+    return build_mart(with_category(counts, categories, groups), sources=())

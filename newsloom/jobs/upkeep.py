@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from newsloom.functions.expressions import named
 from newsloom.jobs.publish import publish_mart
 from newsloom.operators.dedup import repeated_items
-from newsloom.operators.dimensions import merged_ids, regrouped, repointed
+from newsloom.operators.dimensions import latest_edits, merged_ids, regrouped, repointed
 from newsloom.operators.joins import lookup
 from newsloom.schemas import (
+    ARCHIVED_NEWS,
     CATEGORIES,
     CATEGORY_EDITS,
     CATEGORY_GROUPS,
@@ -22,10 +23,11 @@ from newsloom.schemas import (
     Table,
 )
 from newsloom.session import in_parallel
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import materialize, materialize_table
 from newsloom.sources.warehouse import Warehouse, days_of
 
 REJECTED_EDITS = Table("rejected_edits", CATEGORY_EDITS.columns)
+APPLIED_EDITS = Table("applied_edits", CATEGORY_EDITS.columns)
 ID_MERGES = Table("id_merges", {"table_name": "string", "old_id": "bigint", "new_id": "bigint"})
 
 
@@ -34,8 +36,8 @@ def record_no_duplicates(warehouse: Warehouse) -> None:
     warehouse.set_bookmark("deduplicated", warehouse.last_write)
 
 
-def remove_duplicates(warehouse: Warehouse) -> None:
-    """Delete all but the first stored copy of every item.
+def remove_duplicates(warehouse: Warehouse) -> bool:
+    """Delete all but the first stored copy of every item; say whether there were any.
 
     Copies share a date, so only days written since the last run are searched, and only those that
     turn out to hold a copy are rewritten. The search reads no titles or descriptions.
@@ -43,12 +45,13 @@ def remove_duplicates(warehouse: Warehouse) -> None:
     with warehouse.transaction():
         unchecked = warehouse.partitions(NEWS, written_after=warehouse.bookmark("deduplicated", 0))
         if not unchecked:
-            return
-        repeated = materialize(repeated_items(warehouse.read(NEWS, unchecked)))
+            return False
+        repeated = materialize_table(repeated_items(warehouse.read(NEWS, unchecked)))
         if days := days_of(repeated):
             rows = lookup(warehouse.read(NEWS, days), repeated, ITEM_KEY)
             warehouse.replace(NEWS, rows.where("nvl(item_id = kept_item_id, true)"), days)
         record_no_duplicates(warehouse)
+    return bool(days)
 
 
 def mart_maintenance(warehouse: Warehouse, as_of: datetime) -> str:
@@ -65,23 +68,31 @@ def group_upsert(warehouse: Warehouse, groups: DataFrame) -> None:
         warehouse.replace(CATEGORY_GROUPS, others.unionByName(groups))
 
 
-def category_regroup(warehouse: Warehouse, edits: DataFrame, as_of: datetime) -> None:
-    """Merge hand-made group assignments into categories and republish all history under them.
+def merge_edits(warehouse: Warehouse, edits: DataFrame, editable: DataFrame | None = None) -> None:
+    """Merge hand-made group assignments into categories, in whatever order they arrive.
 
-    Edits of unknown categories go to ``rejected_edits``.
+    Each category's latest edit is kept in ``applied_edits``, so an older one never overrides it.
+    Edits of categories that are unknown, or not among the ``editable`` ones if those are given, go
+    to ``rejected_edits``.
     """
     with warehouse.transaction():
         categories = warehouse.read(CATEGORIES)
-        unknown = (
-            lookup(edits, categories, "categ_id", "left_anti")
-            .dropDuplicates(["edit_id"])
-            .join(warehouse.read(REJECTED_EDITS), "edit_id", "left_anti")
-        )
+        split = partial(lookup, edits, categories if editable is None else editable, "categ_id")
+        unknown = split("left_anti").dropDuplicates(["edit_id"])
+        unreported = unknown.join(warehouse.read(REJECTED_EDITS), "edit_id", "left_anti")
+        known = split("left_semi").unionByName(warehouse.read(APPLIED_EDITS))
         in_parallel(
             warehouse.spark,
-            partial(warehouse.append, REJECTED_EDITS, unknown),
-            partial(warehouse.replace, CATEGORIES, regrouped(categories, edits)),
+            partial(warehouse.append, REJECTED_EDITS, unreported),
+            partial(warehouse.replace, APPLIED_EDITS, latest_edits(known)),
+            partial(warehouse.replace, CATEGORIES, regrouped(categories, known)),
         )
+
+
+def category_regroup(warehouse: Warehouse, edits: DataFrame, as_of: datetime) -> None:
+    """Merge hand-made group assignments into categories and republish all history under them."""
+    with warehouse.transaction():
+        merge_edits(warehouse, edits)
         publish_mart(warehouse, as_of)
 
 
@@ -109,8 +120,11 @@ def dimension_consolidate(warehouse: Warehouse) -> None:
         def moved(news: DataFrame) -> DataFrame:
             return repointed(repointed(news, "source_id", source_ids), "categ_id", categ_ids)
 
-        ids = warehouse.read(NEWS).selectExpr("*", "struct(source_id, categ_id) AS given")
-        days = days_of(moved(ids).where("given <> struct(source_id, categ_id)"))
+        def repoint(table: Table) -> None:
+            ids = warehouse.read(table).selectExpr("*", "struct(source_id, categ_id) AS given")
+            if days := days_of(moved(ids).where("given <> struct(source_id, categ_id)")):
+                warehouse.replace(table, moved(warehouse.read(table, days)), days)
+
         gone = source_ids.selectExpr("old_id AS source_id")
         group = "max_by(categ_group_id, if(categ_group_id IS NULL, NULL, given_id))"
         survivors = (
@@ -120,7 +134,8 @@ def dimension_consolidate(warehouse: Warehouse) -> None:
         )
         in_parallel(
             warehouse.spark,
-            partial(warehouse.replace, NEWS, moved(warehouse.read(NEWS, days)), days),
+            partial(repoint, NEWS),
+            partial(repoint, ARCHIVED_NEWS),
             partial(warehouse.replace, SOURCES, sources.join(gone, "source_id", "left_anti")),
             partial(warehouse.replace, CATEGORIES, survivors),
             partial(warehouse.append, ID_MERGES, merges),

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from newsloom.functions.expressions import named
 from newsloom.operators.dimensions import current_ids
 from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import poll_block
+from newsloom.operators.ordering import poll_blocks
 from newsloom.schemas import ENTRY_KEY, ITEM_KEY, SNAPSHOT_KEY
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import known_size, materialize, materialize_table, materialize_with
 
 _SNAPSHOT = f"PARTITION BY {', '.join(SNAPSHOT_KEY)}"
 
@@ -104,19 +104,11 @@ def _walk(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def mark_history(entries: DataFrame, marks: DataFrame, sets_mark: str = "true") -> DataFrame:
-    """``mark_before`` and ``mark_after`` of every snapshot when polls are loaded one by one.
-
-    Each poll's cutoff depends on the one before, yet polls are not looped over. This is a parallel
-    prefix scan: snapshots are reduced to their effect on a mark, the effects are chained within
-    blocks of polls, a pass over each feed's blocks finds the mark at the start of every block, and
-    the blocks are then walked independently.
-
-    ``marks`` are the starting marks, and only accepted entries that satisfy ``sets_mark`` move one.
-    """
+def _scan(entries: DataFrame, marks: DataFrame, polls: DataFrame, sets_mark: str) -> DataFrame:
+    """The history when only accepted entries that satisfy ``sets_mark`` move a mark."""
     blocks = (
-        _snapshot_steps(entries, sets_mark)
-        .groupBy("source_url", poll_block().alias("block"))
+        lookup(_snapshot_steps(entries, sets_mark), polls, "poll_id", "inner")
+        .groupBy("source_url", "block")
         .agg(*named(parts="sort_array(collect_list(struct(poll_id, steps)))"))
     )
     feeds = (
@@ -129,38 +121,72 @@ def mark_history(entries: DataFrame, marks: DataFrame, sets_mark: str = "true")
     return _walk(blocks.join(starts, ["source_url", "block"], "left"), "poll_id")
 
 
+def mark_history(entries: DataFrame, marks: DataFrame) -> DataFrame:
+    """``mark_before`` and ``mark_after`` of every snapshot when polls are loaded one by one.
+
+    Each poll's cutoff depends on the one before, yet polls are not looped over. This is a parallel
+    prefix scan: snapshots are reduced to their effect on a mark, the effects are chained within
+    blocks of polls, a pass over each feed's blocks finds the mark at the start of every block, and
+    the blocks are then walked independently. ``marks`` are the starting marks.
+    """
+    return _scan(entries, marks, poll_blocks(entries), "true")
+
+
+def _contested_offers(offers: DataFrame, owners: DataFrame) -> DataFrame:
+    """The offers of items that have an owner, each with the highest mark that lets it in."""
+    so_far = f"OVER ({_SNAPSHOT} ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+    reached = offers.selectExpr(*SNAPSHOT_KEY, *ITEM_KEY, f"min(item_date) {so_far} AS up_to")
+    return materialize(lookup(reached, owners, ITEM_KEY, "left_semi"))
+
+
 def surviving_mark_history(entries: DataFrame, marks: DataFrame) -> DataFrame:
     """``mark_history`` when duplicates are deleted after every poll.
 
     An item then sets a mark only for the feed that gets it in first, and for none if it is
     ``stored`` already. Which feed that is depends on the marks in turn. So it is guessed for each
     item that several feeds offer, and corrected until the cutoffs bear the guesses out. Every pass
-    settles at least one more poll, which makes the result exact; a few passes are the rule.
+    settles at least one more poll, which makes the result exact; a few passes are the rule. A pass
+    walks only the feeds that won or lost an item, from the poll that first offered it.
     """
-    offers = entries.select(*ENTRY_KEY, *ITEM_KEY, "stored")
+    offers, polls = entries.select(*ENTRY_KEY, *ITEM_KEY, "stored"), poll_blocks(entries)
     first_feed = "min(struct(poll_id, source_url)).source_url"
-    owners = materialize(
+    owners = materialize_table(
         offers.where("item_url IS NOT NULL AND NOT stored")
         .groupBy(*ITEM_KEY)
-        .agg(*named(owner=first_feed, contested="min(source_url) <> max(source_url)"))
-        .where("contested")
+        .agg(*named(owner=first_feed, shared="min(source_url) <> max(source_url)"))
+        .where("shared")
+        .drop("shared")
     )
-    while True:
-        claims = lookup(offers, owners.select(*ITEM_KEY, "owner"), ITEM_KEY)
+
+    def walk(rows: DataFrame, owned: DataFrame, starts: DataFrame) -> DataFrame:
         sets_mark = "NOT stored AND nvl(owner = source_url, true)"
-        history = materialize(mark_history(claims, marks, sets_mark))
-        if owners.isEmpty():
-            return history
-        winners = (
-            accepted(moving_cutoff(claims, history))
-            .where("owner IS NOT NULL")
+        return _scan(lookup(rows, owned, ITEM_KEY), starts, polls, sets_mark)
+
+    history = materialize(walk(offers, owners, marks))
+    if not known_size(owners):
+        return history
+    contested = _contested_offers(offers, owners)
+    let_in = "if(nvl(mark_before <= up_to, true), struct(poll_id, source_url), NULL)"
+    while True:
+        owners, changes = materialize_with(
+            contested.join(history, SNAPSHOT_KEY)
             .groupBy(*ITEM_KEY)
-            .agg(*named(winner=first_feed))
-        )
-        owners = materialize(
-            owners.join(winners, ITEM_KEY, "left").selectExpr(
-                *ITEM_KEY, "nvl(winner, owner) AS owner", "winner <> owner AS corrected"
-            )
+            .agg(*named(winner=f"min({let_in}).source_url", offered="min(poll_id)"))
+            .join(owners.selectExpr(*ITEM_KEY, "owner AS guess"), ITEM_KEY)
+            .selectExpr(*ITEM_KEY, "nvl(winner, guess) AS owner", "guess", "offered"),
+            corrected="count_if(owner <> guess)",
         )
-        if owners.where("corrected").isEmpty():
+        if not changes["corrected"]:
             return history
+        feeds = materialize_table(
+            owners.where("owner <> guess")
+            .selectExpr("explode(array(owner, guess)) AS source_url", "offered")
+            .groupBy("source_url")
+            .agg(*named(since="min(offered)"))
+        )
+        past = lookup(history, feeds, "source_url")
+        settled = past.where("nvl(poll_id < since, true)").drop("since")
+        redone = past.where("poll_id >= since").groupBy("source_url")
+        starts = redone.agg(*named(mark="min_by(mark_before, poll_id)"))
+        again = lookup(offers, feeds, "source_url").where("poll_id >= since")
+        history = materialize(settled.unionByName(walk(again, owners, starts)))

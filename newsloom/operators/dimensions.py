@@ -58,14 +58,18 @@ def new_categories(names: DataFrame, categories: DataFrame, above: int = 0) -> D
     return numbered.selectExpr("categ_id", "CAST(NULL AS BIGINT) AS categ_group_id", "categ_name")
 
 
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """Of each category's edits, the last by time and then by id."""
+    latest = named(edit="max(struct(edited_at, edit_id, categ_group_id))")
+    return edits.groupBy("categ_id").agg(*latest).select("categ_id", "edit.*")
+
+
 def regrouped(categories: DataFrame, edits: DataFrame) -> DataFrame:
     """Categories with the group of their latest edit. An edit to null ungroups."""
-    latest = edits.groupBy("categ_id").agg(
-        *named(edit="max(struct(edited_at, edit_id, categ_group_id))")
-    )
+    latest = latest_edits(edits).withColumnRenamed("categ_group_id", "new_group_id")
     return categories.join(latest, "categ_id", "left").selectExpr(
         "categ_id",
-        "if(edit IS NULL, categ_group_id, edit.categ_group_id) AS categ_group_id",
+        "if(edit_id IS NULL, categ_group_id, new_group_id) AS categ_group_id",
         "categ_name",
     )
 

@@ -8,14 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import markup
-from newsloom.functions.dates import published_at
+from newsloom.functions.dates import completed_date, published_at
 from newsloom.functions.names import category_present
 from newsloom.functions.text import is_blank, trimmed
+from newsloom.operators.joins import lookup
 from newsloom.schemas import ENTRY_KEY, ITEM_COLUMNS, REJECTS, SNAPSHOT_KEY
+from newsloom.sources.scratch import known_size, materialize_table
 
 ENTRY_COLUMNS = [*ENTRY_KEY, *ITEM_COLUMNS, "categ_name"]
 
 
+def distinct_snapshots(payloads: DataFrame) -> DataFrame:
+    """Each response once. Repeats are found from the keys, and only their bodies are shuffled."""
+    repeated = materialize_table(payloads.groupBy(*SNAPSHOT_KEY).count().where("count > 1"))
+    if not known_size(repeated):
+        return payloads
+    copies = lookup(payloads, repeated, SNAPSHOT_KEY, "left_semi").dropDuplicates(SNAPSHOT_KEY)
+    return lookup(payloads, repeated, SNAPSHOT_KEY, "left_anti").unionByName(copies)
+
+
 def _split(payloads: DataFrame) -> DataFrame:
     """A row per distinct snapshot, with null ``pos``, and a row per entry, each with its text."""
     fault = (
@@ -27,31 +38,38 @@ def _split(payloads: DataFrame) -> DataFrame:
     entries = F.when(F.expr("error IS NULL AND root <> ''"), markup.split_entries("body"))
     evidence = "if(fault IS NULL, NULL, coalesce(error, body))"
     return (
-        payloads.dropDuplicates(SNAPSHOT_KEY)
+        distinct_snapshots(payloads)
         .withColumn("root", markup.feed_root("body"))
         .withColumns({"fault": fault, "entries": entries})
         .selectExpr(
             *SNAPSHOT_KEY,
             "fetched_at",
             "fault",
-            f"posexplode(concat(array({evidence}), coalesce(entries, array()))) AS (line, text)",
+            "sha2(body, 256) AS digest",
+            f"concat(array({evidence}), coalesce(entries, array())) AS texts",
         )
-        .selectExpr(*SNAPSHOT_KEY, "nullif(line, 0) - 1 AS pos", "fetched_at", "fault", "text")
+        .selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (pos, text)")
+        .withColumn("pos", F.expr("nullif(pos, 0) - 1"))
     )
 
 
-def _parsed(rows: DataFrame, text: Column) -> DataFrame:
+def _parsed(rows: DataFrame, text: Column, lenient: bool = False) -> DataFrame:
     """Parse each entry into ``rss`` or ``atom``, and say whether it is ``malformed``."""
     is_atom = F.expr("if(pos IS NULL, NULL, startswith(text, '<entry'))")
     return rows.withColumns(
         {
-            "rss": F.when(~is_atom, markup.parse_entry(text, atom=False)),
-            "atom": F.when(is_atom, markup.parse_entry(text, atom=True)),
+            "rss": F.when(~is_atom, markup.parse_entry(text, atom=False, lenient=lenient)),
+            "atom": F.when(is_atom, markup.parse_entry(text, atom=True, lenient=lenient)),
         }
     ).withColumn("malformed", F.expr("nvl(rss._corrupt_record, atom._corrupt_record) IS NOT NULL"))
 
 
-def item_project(parsed: DataFrame) -> DataFrame:
+def parsed_entries(payloads: DataFrame) -> DataFrame:
+    """Every complete entry of all responses, parsed as ``item_project`` needs it."""
+    return _parsed(_split(payloads).where("pos IS NOT NULL"), F.col("text"))
+
+
+def item_project(parsed: DataFrame, lenient: bool = False) -> DataFrame:
     """Pick date, title, link, description and first category out of entries of either dialect."""
 
     def first(*places: str) -> Column:
@@ -62,43 +80,50 @@ def item_project(parsed: DataFrame) -> DataFrame:
 
     page_links = "filter(atom.link, link -> nvl(link._rel, 'alternate') = 'alternate')._href"
     category = first("rss.category", "atom.category._term", *either("dc:subject"))
+    links, descriptions = ["rss.link", page_links], ["rss.description", "atom.summary"]
+    if lenient:
+        permanent = "filter(rss.guid, guid -> nvl(guid._isPermaLink, 'true') = 'true')"
+        links.append(f"transform({permanent}, guid -> nvl(guid._VALUE, ''))")
+        descriptions.append("atom.content")
     fields = parsed.withColumns(
         {
             "date_text": first(*either("pubDate", "published", "dc:date")),
             "item_title": first(*either("title")),
-            "item_url": first("rss.link", page_links),
-            "item_description": first("rss.description", "atom.summary"),
+            "item_url": first(*links),
+            "item_description": first(*descriptions),
             "categ_name": category_present(category),
         }
-    ).withColumn("item_date", published_at("date_text"))
+    ).withColumn("item_date", published_at(completed_date("date_text") if lenient else "date_text"))
     # Filters cannot be pushed below a generator, so they do not make Spark parse an entry again.
     values = ", ".join(["malformed", "date_text", *ITEM_COLUMNS, "categ_name"])
     return fields.selectExpr(
-        *ENTRY_KEY, "fetched_at", "fault", "text", f"inline(array(struct({values})))"
+        *ENTRY_KEY, "fetched_at", "fault", "digest", "text", f"inline(array(struct({values})))"
     )
 
 
-def _repaired(parsed: DataFrame) -> DataFrame:
+def _repaired(parsed: DataFrame, lenient: bool = False) -> DataFrame:
     text = F.col("text")
-    mended = F.when(F.col("malformed"), markup.repair_entry(text)).otherwise(text)
-    return _parsed(parsed.withColumn("mended", mended), F.col("mended"))
+    mended = F.when(F.col("malformed"), markup.repair_entry(text, lenient)).otherwise(text)
+    return _parsed(parsed.withColumn("mended", mended), F.col("mended"), lenient)
 
 
-def read_feeds(payloads: DataFrame, repair: bool = False) -> DataFrame:
+def read_feeds(payloads: DataFrame, repair: bool = False, lenient: bool = False) -> DataFrame:
     """Parse and validate responses in one pass; no response can fail it.
 
     The result has a row per distinct snapshot, with null ``pos``, and a row per complete entry.
     Unusable ones carry a ``reason`` and their ``raw`` text. With ``repair``, ill-formed entries are
-    read as well as they can be instead of being rejected.
+    read as well as they can be instead of being rejected. ``lenient`` completes short dates, and
+    falls back on ``guid`` and ``content``. Every row has the ``digest`` of its response.
     """
-    parsed = _parsed(_split(payloads), F.col("text"))
+    parsed = _parsed(_split(payloads), F.col("text"), lenient)
     reason = """CASE WHEN pos IS NULL THEN fault
                      WHEN malformed THEN 'malformed_entry'
                      WHEN nvl(date_text, '') = '' THEN 'no_date'
                      WHEN item_date IS NULL THEN 'bad_date' END"""
-    return item_project(_repaired(parsed) if repair else parsed).selectExpr(
+    return item_project(_repaired(parsed, lenient) if repair else parsed, lenient).selectExpr(
         *ENTRY_COLUMNS,
         "fetched_at",
+        "digest",
         "date_text",
         f"{reason} AS reason",
         f"if({reason} IS NULL, NULL, text) AS raw",
@@ -131,8 +156,7 @@ def feed_dates(payloads: DataFrame) -> DataFrame:
 
 def feed_entry_repair(payloads: DataFrame) -> DataFrame:
     """What can be recovered from each ill-formed entry; ``loadable`` if that includes a date."""
-    entries = _split(payloads).where("pos IS NOT NULL")
-    broken = item_project(_parsed(entries, F.col("text"))).where("malformed")
+    broken = item_project(parsed_entries(payloads)).where("malformed")
     return item_project(_repaired(broken)).selectExpr(
         *ENTRY_COLUMNS, "NOT malformed AND item_date IS NOT NULL AS loadable", "text AS raw"
     )

@@ -33,6 +33,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     files = input_files(table, BROADCAST_BYTES)
     if sum(file.size for file in files) > BROADCAST_BYTES:
         return False
+    if not files and table.isEmpty():
+        return True
     version = (table.semanticHash(), *files)
     if (size := _measured.get(version)) is None:
         (size,) = table.selectExpr(CONTENT_BYTES).first()

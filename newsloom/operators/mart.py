@@ -6,52 +6,66 @@ The mart is computed from *counts*: rows of ``categ_name``, ``source_id``, ``ite
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import is_recent, item_day
 from newsloom.functions.expressions import named
-from newsloom.functions.names import SOURCE_COLUMN, SOURCE_COUNT, SOURCE_COUNT_24, column_token
+from newsloom.functions.names import column_token, mart_column_name, mart_column_source
 from newsloom.operators.enrich import with_category
+from newsloom.operators.joins import lookup
 from newsloom.operators.metrics import FIGURES, WEEKDAYS
 from newsloom.schemas import Table, quoted
+from newsloom.sources.scratch import known_size, materialize_table
 
 MART_NAME = "categories_summary_view"
-# A schema is not distributed, so a table cannot be made arbitrarily wide.
-MAX_SOURCES = 10_000
 
-Tokens = Mapping[str, int]
 
+class SourceColumns(NamedTuple):
+    """The names of a source's two columns: for all of its items, and for the last 24 hours."""
 
-def source_tokens(sources: DataFrame) -> dict[str, int]:
-    """The token in each source's column names, mapped to its id, in ascending order of id.
+    source_id: int
+    total: str
+    recent: str
+
+
+Sources = Sequence[SourceColumns]
+
+
+def source_tokens(sources: DataFrame) -> DataFrame:
+    """The ``token`` in the column names of each ``source_id``.
 
     When names clash, the later source gets ``_<source_id>`` appended until its token is free.
     """
-    plain = sources.select("source_id", column_token("source_name"))
-    rows = plain.orderBy("source_id").take(MAX_SOURCES + 1)
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} sources do not fit a wide mart; use item_counts")
-    tokens: dict[str, int] = {}
-    for source_id, token in rows:
-        while token in tokens:
-            token += f"_{source_id}"
-        tokens[token] = source_id
-    return tokens
-
-
-def mart_columns(tokens: Collection[str] = ()) -> list[str]:
-    """The columns of a mart made for these tokens."""
+    tokens = sources.select("source_id", column_token("source_name").alias("token"))
+    while True:
+        claims = tokens.groupBy("token").agg(*named(holder="min(source_id)", claims="count(*)"))
+        if not known_size(clashes := materialize_table(claims.where("claims > 1"))):
+            return tokens
+        tokens = lookup(tokens, clashes, "token").selectExpr(
+            "source_id", "if(holder < source_id, concat(token, '_', source_id), token) AS token"
+        )
+
+
+def source_columns(tokens: DataFrame) -> list[SourceColumns]:
+    """The per-source part of the mart's schema, in ascending order of id."""
+    names = tokens.select("source_id", mart_column_name("token"), mart_column_name("token", True))
+    return sorted(map(SourceColumns._make, names.collect()))
+
+
+def mart_columns(sources: Sources = ()) -> list[str]:
+    """The columns of a mart made for these sources."""
     return [
         "categ_name",
         "total_count",
-        *(SOURCE_COUNT % token for token in tokens),
+        *(source.total for source in sources),
         "total_count_24",
-        *(SOURCE_COUNT_24 % token for token in tokens),
+        *(source.recent for source in sources),
         "avg_count",
         "max_date",
         *WEEKDAYS,
@@ -64,23 +78,27 @@ def mart_table(columns: Iterable[str]) -> Table:
     return Table(MART_NAME, {name: types.get(name, "bigint") for name in columns})
 
 
-def mart_drift(columns: Iterable[str], tokens: Tokens) -> dict[str, str]:
-    """The status of every token on either side.
+def mart_drift(columns: Iterable[str], tokens: DataFrame) -> DataFrame:
+    """The ``source_id`` and ``status`` of every ``token`` on either side.
 
     It is ``ok`` if the source has both columns, ``missing`` if it lacks any, and ``stale`` if the
     mart has columns for a source that is gone.
     """
-    present = {name: found[1] for name in columns if (found := re.fullmatch(SOURCE_COLUMN, name))}
-    statuses = dict.fromkeys(present.values(), "stale")
-    for token in tokens:
-        complete = SOURCE_COUNT % token in present and SOURCE_COUNT_24 % token in present
-        statuses[token] = "ok" if complete else "missing"
-    return statuses
+    names = pa.table({"column_name": pa.array(list(columns), pa.string())})
+    present = (
+        tokens.sparkSession.createDataFrame(names)
+        .groupBy(mart_column_source("column_name").alias("token"))
+        .count()
+        .where("token IS NOT NULL")
+    )
+    status = "CASE WHEN source_id IS NULL THEN 'stale' WHEN count = 2 THEN 'ok' ELSE 'missing' END"
+    both = tokens.join(present, "token", "full")
+    return both.selectExpr("token", "source_id", f"{status} AS status")
 
 
-def mart_action(columns: Sequence[str] | None, tokens: Tokens) -> str:
+def mart_action(columns: Sequence[str] | None, tokens: DataFrame) -> str:
     """``refresh`` if there is a mart and its columns match the sources, else ``recreate``."""
-    sound = columns and all(status == "ok" for status in mart_drift(columns, tokens).values())
+    sound = columns and mart_drift(columns, tokens).where("status <> 'ok'").isEmpty()
     return "refresh" if sound else "recreate"
 
 
@@ -91,23 +109,16 @@ def item_counts(news: DataFrame, as_of: datetime, category: str = "categ_id") ->
     )
 
 
-def _mart_value(name: str, places: Mapping[str, int]) -> str:
-    """A column's expression, given each token's place in the per-source arrays."""
-    if name == "max_date" or name in WEEKDAYS:
-        return f"if(categ_name IS NULL, NULL, {name})"
-    if name == "categ_name" or name in FIGURES:
-        return name
-    found = re.fullmatch(SOURCE_COLUMN, name)
-    if not found:
-        return "CAST(NULL AS BIGINT)"
-    token, recent = found.groups()
-    return f"{'recent' if recent else 'total'}[{places[token]}]" if token in places else "0L"
+def _left_over(name: str) -> Column:
+    """A column that nothing feeds any more."""
+    was_source = mart_column_source(F.lit(name)).isNotNull()
+    return F.when(was_source, F.lit(0).cast("bigint")).alias(name)
 
 
 def build_mart(
-    counts: DataFrame, tokens: Tokens, columns: Sequence[str] | None = None
+    counts: DataFrame, sources: Sources, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Widen counts into the mart, with a column pair per token or with the given ``columns``.
+    """Widen counts into the mart, with a column pair per source or with the given ``columns``.
 
     A source without columns counts only in the totals, a column without a source holds 0, and a
     column of no known form holds null. The null name has no busiest day and no weekday counts.
@@ -124,45 +135,41 @@ def build_mart(
             "if(source_id IS NULL, count_24, NULL) AS count_24",
         )
     )
-    ids = ", ".join([f"{source_id}L" for source_id in tokens.values()] or ["bigint(NULL)"])
-    parts = f"map_from_entries(collect_list(part) FILTER (WHERE part.source_id IN ({ids})))"
-    figures = (
-        subtotals.groupBy("categ_name")
-        .agg(*named(**FIGURES, by_source=parts))
-        .selectExpr(
-            "*",
-            f"transform(array({ids}), id -> nvl(by_source[id].item_count, 0)) AS total",
-            f"transform(array({ids}), id -> nvl(by_source[id].count_24, 0)) AS recent",
-        )
+    ids = ", ".join([f"{source.source_id}L, 0" for source in sources] or ["0L, 0"])
+    # Zipping matches keys by hash and keeps the first map's order; lookups would each scan the map.
+    parts = f"map_zip_with(map({ids}), map_from_entries(collect_list(part)), (id, zero, p) -> p)"
+    figures = subtotals.groupBy("categ_name").agg(*named(**FIGURES, parts=f"map_values({parts})"))
+    values = {name: name for name in ("categ_name", *FIGURES)}
+    values |= {name: f"if(categ_name IS NULL, NULL, {name})" for name in ("max_date", *WEEKDAYS)}
+    for place, (_, total, recent) in enumerate(sources):
+        values[total] = f"coalesce(parts[{place}].item_count, 0L)"
+        values[recent] = f"coalesce(parts[{place}].count_24, 0L)"
+    chosen = mart_columns(sources) if columns is None else columns
+    return figures.select(
+        *(F.expr(f"{values[c]} AS {quoted(c)}") if c in values else _left_over(c) for c in chosen)
     )
-    places = {token: place for place, token in enumerate(tokens)}
-    chosen = mart_columns(tokens) if columns is None else columns
-    return figures.selectExpr(*(f"{_mart_value(c, places)} AS {quoted(c)}" for c in chosen))
 
 
 def category_summary(
-    news: DataFrame, categories: DataFrame, groups: DataFrame, tokens: Tokens, as_of: datetime
+    news: DataFrame, categories: DataFrame, groups: DataFrame, sources: Sources, as_of: datetime
 ) -> DataFrame:
     """The mart as of a refresh time, straight from news."""
-    return build_mart(with_category(item_counts(news, as_of), categories, groups), tokens)
+    return build_mart(with_category(item_counts(news, as_of), categories, groups), sources)
 
 
-def category_by_source(counts: DataFrame, tokens: Tokens) -> DataFrame:
+def category_by_source(counts: DataFrame, sources: Sources) -> DataFrame:
     """Only the mart's all-time counts per source."""
-    return build_mart(counts, tokens, ["categ_name", *(SOURCE_COUNT % t for t in tokens)])
+    return build_mart(counts, sources, ["categ_name", *(source.total for source in sources)])
 
 
-def category_by_source_24h(counts: DataFrame, tokens: Tokens) -> DataFrame:
+def category_by_source_24h(counts: DataFrame, sources: Sources) -> DataFrame:
     """Only the mart's last-24-hours counts per source."""
-    return build_mart(counts, tokens, ["categ_name", *(SOURCE_COUNT_24 % t for t in tokens)])
+    return build_mart(counts, sources, ["categ_name", *(source.recent for source in sources)])
 
 
-def unfold_mart(mart: DataFrame, tokens: Tokens) -> DataFrame:
+def unfold_mart(mart: DataFrame, sources: Sources) -> DataFrame:
     """The mart with a row per name and ``source_id``, for readers that need fixed columns."""
-    pairs = ", ".join(
-        f"({source_id}L, {SOURCE_COUNT % token} AS count, {SOURCE_COUNT_24 % token} AS count_24)"
-        for token, source_id in tokens.items()
-    )
+    pairs = ", ".join(f"({key}L, {total} AS a, {recent} AS b)" for key, total, recent in sources)
     shape = "array<struct<source_id:bigint, src_count:bigint, src_count_24:bigint>>"
     return mart.selectExpr("categ_name", f"inline(CAST(array({pairs}) AS {shape}))", *FIGURES)
 

@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.sources.scratch import materialize
+from newsloom.operators.joins import lookup
+from newsloom.sources.scratch import materialize, materialize_table
 
 POLLS_PER_BLOCK = 256
 
 
-def poll_block() -> Column:
-    """Runs of consecutive poll ids: the unit in which one feed's history is spread over tasks."""
-    return F.expr(f"poll_id div {POLLS_PER_BLOCK}")
-
-
 def surrogate_keys(rows: DataFrame, name: str, order: list[str], after: int = 0) -> DataFrame:
     """Number rows ``after + 1``, ``after + 2``, ... by ``order``, which must tell them apart.
 
@@ -38,6 +34,20 @@ def surrogate_keys(rows: DataFrame, name: str, order: list[str], after: int = 0)
     return ranges.selectExpr(f"_row + {shift} AS {name}", *rows.columns)
 
 
+def poll_blocks(rows: DataFrame) -> DataFrame:
+    """The ``block`` of each ``poll_id``: the unit in which a feed's history is spread over tasks.
+
+    Blocks are runs of polls by rank, so gaps between the ids make no difference.
+    """
+    ranked = surrogate_keys(rows.select("poll_id").distinct(), "rank", ["poll_id"])
+    return materialize_table(ranked.selectExpr("poll_id", f"rank div {POLLS_PER_BLOCK} AS block"))
+
+
+def with_poll_block(rows: DataFrame) -> DataFrame:
+    """Add the ``block`` of each row's poll."""
+    return lookup(rows, poll_blocks(rows), "poll_id", "inner")
+
+
 def with_neighbours(
     rows: DataFrame, key: str, order: str, bucket: Column, values: list[str]
 ) -> DataFrame:

@@ -6,37 +6,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs.publish import mart_read
+from newsloom.jobs.publish import mart_read, stored_tokens
 from newsloom.jobs.setup import import_export
 from newsloom.operators.dedup import news_dedup
 from newsloom.operators.enrich import with_category
 from newsloom.operators.joins import lookup
-from newsloom.operators.mart import source_tokens, unfold_mart
-from newsloom.schemas import (
-    CATEGORIES,
-    CATEGORY_GROUPS,
-    FEED_ENTRIES,
-    NEWS,
-    PAYLOADS,
-    SOURCES,
-    Table,
-)
-from newsloom.sources import files
+from newsloom.operators.mart import source_columns, unfold_mart
+from newsloom.schemas import CATEGORIES, CATEGORY_GROUPS, NEWS, SOURCES, Table
 from newsloom.sources.export import read_tables, table_scan
 from newsloom.sources.scratch import scratch_path
 from newsloom.sources.warehouse import Warehouse
 
 # The refresh time of plans that are not given one. It is fixed so that their results repeat.
 DEFAULT_AS_OF = datetime(2024, 4, 9, 12)
-# Up to this size, a day of news would fill only a small fraction of a file.
-SMALL_EXPORT_BYTES = 2**30
 
 
 def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that holds the given tables of an export."""
-    growing = (f"{folder}/{table.name}.parquet" for table in (NEWS, PAYLOADS, FEED_ENTRIES))
-    small = 0 < sum(files.total_size(spark, path) for path in growing) <= SMALL_EXPORT_BYTES
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), small)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     if tables:
         import_export(warehouse, folder, tables)
     return warehouse
@@ -71,10 +58,15 @@ def with_old_id(rows: DataFrame, folder: str, dimension: Table) -> DataFrame:
     return lookup(rows, given, key)
 
 
+def unfolded_mart(warehouse: Warehouse) -> DataFrame:
+    """The published mart with a row per name and stored source."""
+    return unfold_mart(mart_read(warehouse), source_columns(stored_tokens(warehouse)))
+
+
 def mart_by_feed(warehouse: Warehouse, folder: str) -> DataFrame:
     """The published mart with a row per name and source, each source by URL and exported id."""
     sources = warehouse.read(SOURCES)
-    unfolded = unfold_mart(mart_read(warehouse), source_tokens(sources))
+    unfolded = unfolded_mart(warehouse)
     return with_old_id(lookup(unfolded, sources, "source_id"), folder, SOURCES).select(
         "categ_name", "source_url", "old_source_id", *unfolded.columns[2:]
     )

@@ -28,6 +28,15 @@ items AS (
 ALL_ITEMS = named("news")
 DISTINCT_ITEMS = f"{SURVIVORS}, {named('survivors')}"
 
+REGROUPED = """
+last_edits AS (
+    SELECT DISTINCT ON (categ_id) * FROM category_edits ORDER BY edited_at DESC, edit_id DESC),
+regrouped AS (
+    SELECT categ_id, categ_name,
+           if(edit_id IS NULL, categories.categ_group_id, last_edits.categ_group_id)
+               AS categ_group_id
+    FROM categories LEFT JOIN last_edits USING (categ_id))"""
+
 DAILY = "daily AS (SELECT categ_name, item_day, count(*) AS item_count FROM items GROUP BY ALL)"
 
 

@@ -24,7 +24,8 @@ def feed_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every unusable response or entry with its reason."""
-    return stored(REJECTS, feeds.rejects(feeds.read_feeds(table_scan(spark, folder, PAYLOADS))))
+    rejects = feeds.rejects(feeds.read_feeds(table_scan(spark, folder, PAYLOADS)))
+    return stored(REJECTS, rejects).drop("fetched_at")
 
 
 def feed_entry_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,14 +79,24 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all polls into the exported warehouse; return the items they appended."""
     warehouse = scratch_warehouse(spark, folder, NEWS, SOURCES, CATEGORIES)
-    last_id = used_ids(warehouse).item_id
+    imported = warehouse.last_write
     load.ingest_batch(warehouse, table_scan(spark, folder, PAYLOADS))
-    items = _with_natural_keys(warehouse, warehouse.read(NEWS).where(f"item_id > {last_id}"))
+    items = _with_natural_keys(warehouse, warehouse.read(NEWS, written_after=imported))
     return with_old_id(with_old_id(items, folder, SOURCES), folder, CATEGORIES).select(
         "item_id", "source_url", "old_source_id", *ITEM_COLUMNS, "categ_name", "old_categ_id"
     )
 
 
+def lenient_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all polls into an empty warehouse with repair, fallbacks and carried categories."""
+    warehouse = scratch_warehouse(spark, folder)
+    setup.warehouse_init(warehouse)
+    rules = load.LoadRules(carry_forward=True, repair=True, lenient=True)
+    load.ingest_batch(warehouse, table_scan(spark, folder, PAYLOADS), rules)
+    items = _with_natural_keys(warehouse, warehouse.read(NEWS))
+    return items.select("item_id", "source_url", *ITEM_COLUMNS, "categ_name")
+
+
 def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: interrupt a load, restart it and offer all polls again; sum up by feed."""
     warehouse = scratch_warehouse(spark, folder, NEWS, SOURCES)
@@ -167,8 +177,9 @@ def category_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
 def news_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append all parsed entries of registered feeds to the exported news; return the new rows."""
     warehouse = scratch_warehouse(spark, folder, NEWS, SOURCES, CATEGORIES)
-    last_id = backfill.news_append(warehouse, table_scan(spark, folder, FEED_ENTRIES))
-    return warehouse.read(NEWS).where(f"item_id > {last_id}")
+    imported = warehouse.last_write
+    backfill.news_append(warehouse, table_scan(spark, folder, FEED_ENTRIES))
+    return warehouse.read(NEWS, written_after=imported)
 
 
 def late_entry_merge(spark: SparkSession, folder: str) -> DataFrame:

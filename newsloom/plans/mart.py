@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import timestamp
-from newsloom.jobs import publish, running_counts, setup, upkeep
+from newsloom.jobs import publish, retention, running_counts, upkeep
 from newsloom.jobs.counts import recent_days
 from newsloom.operators import mart, metrics
 from newsloom.operators.enrich import last_24h
@@ -15,34 +16,47 @@ from newsloom.operators.ordering import split_by_range
 from newsloom.plans.common import (
     DEFAULT_AS_OF,
     named_items,
-    named_news,
     scratch_warehouse,
     stored,
+    unfolded_mart,
     with_names,
 )
 from newsloom.reports import history
 from newsloom.reports.sources import drift_report
 from newsloom.schemas import (
+    ARCHIVED_NEWS,
     CATEGORIES,
     CATEGORY_EDITS,
     CATEGORY_GROUPS,
     CORE_TABLES,
     MART_COLUMNS,
     NEWS,
+    SOURCE_LISTS,
     SOURCES,
 )
 from newsloom.sources.export import read_tables, table_scan
-from newsloom.sources.scratch import scratch_path
 from newsloom.sources.warehouse import Warehouse
 
 SECOND_REFRESH_AFTER = timedelta(hours=12)
 MERGE_BATCHES = 3
-
-
-def _exported_columns(spark: SparkSession, folder: str) -> list[str]:
-    """The schema of the exported mart."""
-    catalog = table_scan(spark, folder, MART_COLUMNS)
-    return [name for _, name in sorted(catalog.collect())]
+ARCHIVE_CUTOFFS = (datetime(2024, 2, 1), datetime(2024, 3, 1))
+ITEMS_BY_SOURCE_AND_NAME = """
+    SELECT source_id, coalesce(categ_group_name, categ_name) AS categ_name, source_name,
+        count(*) AS item_count, max(item_id) AS last_item_id, max(item_date) AS last_item_date
+    FROM news
+    LEFT JOIN sources USING (source_id)
+    LEFT JOIN categories USING (categ_id)
+    LEFT JOIN category_groups USING (categ_group_id)
+    GROUP BY ALL"""
+
+
+def _exported_columns(spark: SparkSession, folder: str) -> list[str] | None:
+    """The schema of the exported mart; None if it is missing or cannot be read."""
+    try:
+        catalog = table_scan(spark, folder, MART_COLUMNS).dropna().collect()
+    except publish.UNREADABLE:
+        return None
+    return [name for _, name in sorted(catalog)]
 
 
 def _warehouse_with_mart(spark: SparkSession, folder: str) -> Warehouse:
@@ -52,20 +66,27 @@ def _warehouse_with_mart(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _published(spark: SparkSession, folder: str, as_of: datetime) -> tuple[Warehouse, mart.Tokens]:
+def _published(spark: SparkSession, folder: str, as_of: datetime) -> tuple[Warehouse, mart.Sources]:
     news, sources, categories, groups = read_tables(spark, folder, *CORE_TABLES)
-    tokens = mart.source_tokens(sources)
+    columns = mart.source_columns(mart.source_tokens(sources))
     warehouse = scratch_warehouse(spark, folder)
-    publish.write_mart(warehouse, mart.category_summary(news, categories, groups, tokens, as_of))
-    return warehouse, tokens
+    publish.write_mart(warehouse, mart.category_summary(news, categories, groups, columns, as_of))
+    return warehouse, columns
+
+
+def _with_total(rows: DataFrame, news: DataFrame, folder: str, column: str) -> DataFrame:
+    """Add how many of some news rows have each row's ``categ_name``."""
+    totals = metrics.category_total(with_names(news, folder)).toDF("name", column)
+    joined = rows.join(totals, F.expr("categ_name <=> name"), "left")
+    return joined.drop("name").fillna({column: 0})
 
 
 def category_summary(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the mart from all news rows, and read it back with a row per name and source."""
-    warehouse, tokens = _published(spark, folder, as_of)
-    return mart.unfold_mart(publish.mart_read(warehouse), tokens)
+    warehouse, sources = _published(spark, folder, as_of)
+    return mart.unfold_mart(publish.mart_read(warehouse), sources)
 
 
 def mart_read(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -112,11 +133,39 @@ def category_regroup(
     """Apply the hand-made group edits, and show the new mart beside each name's previous total."""
     warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
     upkeep.category_regroup(warehouse, table_scan(spark, folder, CATEGORY_EDITS), as_of)
-    after = publish.mart_read(warehouse)
-    before = metrics.category_total(named_news(spark, folder)).toDF("name", "previous")
-    return after.join(before, after.categ_name.eqNullSafe(before["name"]), "left").selectExpr(
-        "categ_name", "nvl(previous, 0) AS previous_count", *metrics.FIGURES
-    )
+    news = table_scan(spark, folder, NEWS)
+    compared = _with_total(publish.mart_read(warehouse), news, folder, "previous_count")
+    return compared.select("categ_name", "previous_count", *metrics.FIGURES)
+
+
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one SQL statement over the tables' names, before and after cleaning and regrouping."""
+    warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
+    before = publish.warehouse_sql(warehouse, ITEMS_BY_SOURCE_AND_NAME)
+    upkeep.remove_duplicates(warehouse)
+    upkeep.merge_edits(warehouse, table_scan(spark, folder, CATEGORY_EDITS))
+    after = spark.sql(ITEMS_BY_SOURCE_AND_NAME)
+    return before.selectExpr("'before' AS stage", "*").union(after.selectExpr("'after'", "*"))
+
+
+def news_retention(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Archive old items in two steps; show the mart beside each name's live and archived rows."""
+    warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
+    for cutoff in ARCHIVE_CUTOFFS:
+        retention.news_retention(warehouse, cutoff, as_of)
+    rows = publish.mart_read(warehouse)
+    for table, column in ((NEWS, "live_count"), (ARCHIVED_NEWS, "archived_count")):
+        rows = _with_total(rows, warehouse.read(table), folder, column)
+    return rows.select("categ_name", "live_count", "archived_count", *metrics.FIGURES)
+
+
+def source_retire(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Retire the feeds that are no longer listed; return the new mart by name and source."""
+    warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
+    publish.publish_mart(warehouse, as_of)
+    retention.source_retire(warehouse, table_scan(spark, folder, SOURCE_LISTS), as_of)
+    rows = unfolded_mart(warehouse).drop(*metrics.WEEKDAYS)
+    return _with_total(rows, warehouse.read(retention.RETIRED_NEWS), folder, "removed_count")
 
 
 def mart_incremental_merge(
@@ -143,8 +192,7 @@ def category_grouping_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_news(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store news by day, and list the items behind the 24-hour counts from the last days alone."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    setup.import_export(warehouse, folder, [NEWS])
+    warehouse = scratch_warehouse(spark, folder, NEWS)
     recent = last_24h(warehouse.read(NEWS, recent_days(warehouse, as_of)), as_of)
     return with_names(recent, folder).selectExpr(
         "item_id",

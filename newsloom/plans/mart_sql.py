@@ -6,6 +6,9 @@ from newsloom.plans.common_sql import (
     DAY_BEFORE,
     DAYS,
     DISTINCT_ITEMS,
+    LISTED,
+    REGROUPED,
+    SURVIVORS,
     TOKENS,
     figures,
     named,
@@ -84,13 +87,7 @@ layout AS (
 {_cells("layout")}"""
 
 CATEGORY_REGROUP = f"""
-WITH last_edits AS (
-    SELECT DISTINCT ON (categ_id) * FROM category_edits ORDER BY edited_at DESC, edit_id DESC),
-regrouped AS (
-    SELECT categ_id, categ_name,
-           if(edit_id IS NULL, categories.categ_group_id, last_edits.categ_group_id)
-               AS categ_group_id
-    FROM categories LEFT JOIN last_edits USING (categ_id)),
+WITH {REGROUPED},
 previous AS (WITH {ALL_ITEMS} SELECT categ_name AS name, count(*) AS total FROM items GROUP BY ALL),
 {named("news", "regrouped")}, {figures()}
 SELECT categ_name, coalesce(total, 0) AS previous_count, figures.* EXCLUDE (categ_name)
@@ -132,3 +129,48 @@ WITH {ALL_ITEMS}
 SELECT item_id, item_date, item_title, item_url, source_id, categ_name,
        item_date > {AS_OF} AS in_future
 FROM items WHERE item_date > {DAY_BEFORE}"""
+
+_BY_SOURCE_AND_NAME = """
+    source_id, categ_name, source_name, count(*) AS item_count, max(item_id) AS last_item_id,
+    max(item_date) AS last_item_date
+FROM items LEFT JOIN sources USING (source_id) GROUP BY ALL"""
+
+WAREHOUSE_SQL = f"""
+(WITH {ALL_ITEMS} SELECT 'before' AS stage, {_BY_SOURCE_AND_NAME})
+UNION ALL
+(WITH {SURVIVORS}, {REGROUPED}, {named("survivors", "regrouped")}
+ SELECT 'after', {_BY_SOURCE_AND_NAME})"""
+
+NEWS_RETENTION = f"""
+WITH {DISTINCT_ITEMS}, {figures()},
+archived AS (
+    SELECT categ_name AS name, count(*) AS total FROM items
+    WHERE item_date < TIMESTAMP '2024-03-01' AND EXISTS (
+        FROM survivors newer
+        WHERE newer.source_id = items.source_id AND newer.item_date > items.item_date)
+    GROUP BY ALL)
+SELECT categ_name, total_count - coalesce(total, 0) AS live_count,
+       coalesce(total, 0) AS archived_count, figures.* EXCLUDE (categ_name)
+FROM figures LEFT JOIN archived ON name IS NOT DISTINCT FROM categ_name"""
+
+SOURCE_RETIRE = f"""
+WITH {LISTED},
+retired AS (
+    FROM sources ANTI JOIN listed USING (source_url)
+    WHERE source_url IS NOT NULL AND EXISTS (FROM listed)),
+removed AS (
+    WITH {ALL_ITEMS} SELECT categ_name AS name, count(*) AS moved
+    FROM items SEMI JOIN retired USING (source_id) GROUP BY ALL),
+remaining AS (FROM news ANTI JOIN retired USING (source_id)), {named("remaining")}, {figures()},
+parts AS (
+    SELECT categ_name AS name, source_id AS id, count(*) AS total,
+           count(*) FILTER (item_date > {DAY_BEFORE}) AS recent
+    FROM items GROUP BY ALL),
+slots AS (
+    SELECT *, unnest((SELECT list(source_id) FROM sources ANTI JOIN retired USING (source_id)))
+               AS source_id
+    FROM figures)
+SELECT categ_name, source_id, coalesce(total, 0) AS src_count, coalesce(recent, 0) AS src_count_24,
+       total_count, total_count_24, avg_count, max_date, coalesce(moved, 0) AS removed_count
+FROM slots LEFT JOIN parts ON parts.name IS NOT DISTINCT FROM categ_name AND id = source_id
+LEFT JOIN removed ON removed.name IS NOT DISTINCT FROM categ_name"""

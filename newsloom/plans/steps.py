@@ -37,9 +37,10 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def _source_counts(
     spark: SparkSession, folder: str, as_of: datetime
-) -> tuple[DataFrame, mart.Tokens]:
+) -> tuple[DataFrame, mart.Sources]:
     news, sources = read_tables(spark, folder, NEWS, SOURCES)
-    return with_names(mart.item_counts(news, as_of), folder), mart.source_tokens(sources)
+    columns = mart.source_columns(mart.source_tokens(sources))
+    return with_names(mart.item_counts(news, as_of), folder), columns
 
 
 def _token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +75,9 @@ def source_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_project(spark: SparkSession, folder: str) -> DataFrame:
-    """Reduce each collected entry to its date, title, link, description and first category."""
-    return _entries(spark, folder).select(*feeds.ENTRY_COLUMNS)
+    """Reduce each well-formed entry to its date, title, link, description and first category."""
+    items = feeds.item_project(feeds.parsed_entries(table_scan(spark, folder, PAYLOADS)))
+    return items.where("NOT malformed").select(*feeds.ENTRY_COLUMNS)
 
 
 def published_at(spark: SparkSession, folder: str) -> DataFrame:

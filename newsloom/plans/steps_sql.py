@@ -21,11 +21,6 @@ SELECT greatest((SELECT max(source_id) FROM sources), (SELECT max(source_id) FRO
        source_url, {SHORT_NAME}
 FROM (SELECT source_url FROM payloads EXCEPT SELECT source_url FROM sources)"""
 
-ITEM_PROJECT = f"""
-WITH {ENTRIES}
-SELECT poll_id, source_url, pos, item_date, item_title, item_url, item_description, categ_name
-FROM entries"""
-
 CATEGORY_PRESENT = f"""
 WITH {ENTRIES}
 SELECT source_url, count(*) AS entries, count(categ_name) AS categorised

@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.operators import cutoff
 from newsloom.operators.dimensions import source_list
 from newsloom.operators.feeds import distinct_entries, read_feeds
-from newsloom.operators.ordering import poll_block, with_neighbours
+from newsloom.operators.joins import lookup
+from newsloom.operators.ordering import poll_blocks, with_neighbours, with_poll_block
 from newsloom.schemas import ENTRY_KEY, ITEM_KEY, SNAPSHOT_KEY
 from newsloom.sources.scratch import materialize
 
@@ -18,26 +20,12 @@ from newsloom.sources.scratch import materialize
 OVERRUN_WITHIN = timedelta(minutes=10)
 
 
-def _unchanged_responses(payloads: DataFrame) -> DataFrame:
-    """Per feed, the successful downloads whose body repeats that of the successful one before."""
-    bodies = materialize(
-        payloads.where("error IS NULL")
-        .selectExpr(*SNAPSHOT_KEY, "sha2(body, 256) AS digest")
-        .distinct()
-    )
-    return (
-        with_neighbours(bodies, "source_url", "poll_id", poll_block(), ["digest"])
-        .groupBy("source_url")
-        .agg(*named(unchanged="count_if(digest = previous.digest)"))
-    )
-
-
 def feed_health(payloads: DataFrame, source_lists: DataFrame) -> DataFrame:
     """Per polled or listed feed, how often it failed, brought nothing usable or nothing new."""
     usable = "pos IS NOT NULL AND reason IS NULL"
-    polled = (
+    snapshots = materialize(
         read_feeds(payloads)
-        .groupBy(*SNAPSHOT_KEY, "fetched_at")
+        .groupBy(*SNAPSHOT_KEY, "fetched_at", "digest")
         .agg(
             *named(
                 failed="bool_or(reason <=> 'fetch_error')",
@@ -45,21 +33,26 @@ def feed_health(payloads: DataFrame, source_lists: DataFrame) -> DataFrame:
                 newest_item=f"max(if({usable}, item_date, NULL))",
             )
         )
-        .groupBy("source_url")
-        .agg(
-            *named(
-                snapshots="count(*)",
-                failed="count_if(failed)",
-                fruitless="count_if(NOT failed AND entries = 0)",
-                entries="sum(entries)",
-                last_good_at="max(if(entries > 0, fetched_at, NULL))",
-                newest_item="max(newest_item)",
-            )
+    )
+    polled = snapshots.groupBy("source_url").agg(
+        *named(
+            snapshots="count(*)",
+            failed="count_if(failed)",
+            fruitless="count_if(NOT failed AND entries = 0)",
+            entries="sum(entries)",
+            last_good_at="max(if(entries > 0, fetched_at, NULL))",
+            newest_item="max(newest_item)",
         )
     )
+    answered = with_poll_block(snapshots.where("NOT failed"))
+    unchanged = (
+        with_neighbours(answered, "source_url", "poll_id", F.col("block"), ["digest"])
+        .groupBy("source_url")
+        .agg(*named(unchanged="count_if(digest = previous.digest)"))
+    )
     counts = ["snapshots", "failed", "fruitless", "unchanged", "entries"]
     return (
-        polled.join(_unchanged_responses(payloads), "source_url", "left")
+        polled.join(unchanged, "source_url", "left")
         .join(source_list(source_lists).selectExpr("*", "true AS listed"), "source_url", "full")
         .fillna({"listed": False, **dict.fromkeys(counts, 0)})
         .select("source_url", "listed", *counts, "last_good_at", "newest_item")
@@ -74,8 +67,9 @@ def feed_turnover(feed_entries: DataFrame) -> DataFrame:
         )
     )
     sizes = links.groupBy(*SNAPSHOT_KEY).agg(*named(time="min(fetched_at)", links="count(link)"))
+    sizes = lookup(sizes, poll_blocks(links), "poll_id")
     snapshots = materialize(
-        with_neighbours(sizes, "source_url", "poll_id", poll_block(), ["time", "links"])
+        with_neighbours(sizes, "source_url", "poll_id", F.col("block"), ["time", "links"])
     )
     earlier = links.selectExpr("source_url", "poll_id AS previous_poll_id", "link")
     pointers = snapshots.selectExpr(*SNAPSHOT_KEY, "previous.poll_id AS previous_poll_id")

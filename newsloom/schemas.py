@@ -16,20 +16,24 @@ def quoted(column: str) -> str:
 
 
 class Partitioning(NamedTuple):
-    """Storage by the day or month of a date column. The partition column is named as the period."""
+    """Storage by the day or month of a date, or by a bucket number. It names the added column."""
 
     column: str
-    period: Literal["day", "month"]
+    period: Literal["day", "month", "bucket"]
+
+    @property
+    def kind(self) -> str:
+        return "int" if self.period == "bucket" else "date"
 
     @property
     def expression(self) -> str:
-        """The first day of a row's partition."""
-        day = f"CAST({self.column} AS DATE)"
-        return day if self.period == "day" else f"trunc({day}, 'MONTH')"
+        """The first day of a row's partition, or its bucket."""
+        value = f"CAST({self.column} AS {self.kind})"
+        return f"trunc({value}, 'MONTH')" if self.period == "month" else value
 
     def holding(self, day: str) -> str:
         """The first day of the partition that holds a day."""
-        return day if self.period == "day" else f"{day[:-2]}01"
+        return f"{day[:-2]}01" if self.period == "month" else day
 
 
 @dataclass(frozen=True)
@@ -100,6 +104,7 @@ CATEGORY_GROUPS = Table(
     required=("categ_group_id",),
 )
 CORE_TABLES = (NEWS, SOURCES, CATEGORIES, CATEGORY_GROUPS)
+ARCHIVED_NEWS = Table("archived_news", NEWS.columns, NEWS.required, BY_ITEM_DAY)
 
 REJECTS = Table(
     "rejects",
@@ -109,7 +114,9 @@ REJECTS = Table(
         "pos": "int",
         "reason": "string",
         "raw": "string",
+        "fetched_at": "timestamp_ntz",
     },
+    partitioning=by_month("fetched_at"),
 )
 
 PAYLOADS = Table(

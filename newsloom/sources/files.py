@@ -72,12 +72,6 @@ def input_size(rows: DataFrame, limit: int) -> int:
     return sum(file.size for file in input_files(rows, limit))
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """Bytes in a file or in all files below a folder; 0 if there is neither."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

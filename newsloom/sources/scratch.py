@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from newsloom.functions.expressions import named
-from newsloom.sources.files import OwnFolder
+from newsloom.sources.files import OwnFolder, absolute
 
 # The size of a table's content, whatever its files compress it to.
 CONTENT_BYTES = "nvl(sum(octet_length(string(struct(*)))), 0)"
@@ -39,7 +39,7 @@ def _application_folder(spark: SparkSession) -> str:
     if key not in _application_folders:
         folder = OwnFolder(spark, shared, "newsloom")
         folder.remove_on_exit()
-        _application_folders[key] = folder.path
+        _application_folders.setdefault(key, folder.path)
     return _application_folders[key]
 
 
@@ -48,6 +48,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether an absolute path lies in scratch space, and so ends with the application."""
+    folders = list(_application_folders.values())
+    return any(path.startswith(f"{absolute(spark, folder)}/") for folder in folders)
+
+
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Release what is materialized inside the block at its end, so a stream piles nothing up."""

@@ -13,16 +13,18 @@ writer at a time is supported. No file is ever deleted here; see ``Warehouse.unu
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from newsloom.schemas import Partitioning, Table, by_month, quoted
-from newsloom.sources import files
+from newsloom.schemas import Table, quoted
+from newsloom.sources import catalog, files
 from newsloom.sources.scratch import job_scratch
 
 # Enough shuffle partitions that days rarely share one; Spark merges those that stay small.
@@ -62,18 +64,15 @@ class Warehouse:
 
     Where methods take ``days``, they mean the whole partitions that hold those days, and
     ``written_after`` leaves out whatever was there at an earlier ``last_write``.
-
-    A warehouse that is created as ``small`` keeps a month in one partition where others keep a day,
-    which spares it a great many tiny files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small: bool = False) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self._lock = Lock()
         self._in_transaction = False
-        self._follow_ups: list[Callable[[], object]] = []
-        self._state = {"version": 0, "small": small, "last_write": 0, "tables": {}, "bookmarks": {}}
+        self._to_name: dict[str, Table] = {}
+        self._state = {"version": 0, "last_write": 0, "tables": {}, "bookmarks": {}}
         self._open()
 
     @staticmethod
@@ -111,14 +110,14 @@ class Warehouse:
             raise
         finally:
             self._in_transaction = False
-            follow_ups, self._follow_ups = self._follow_ups, []
-        for follow_up in follow_ups:
-            follow_up()
+            to_name, self._to_name = self._to_name, {}
+        for table in to_name.values():
+            catalog.name_table(self.spark, table, self.root, self.folders(table))
 
-    def after_commit(self, follow_up: Callable[[], object]) -> None:
-        """Put off a step until the current transaction has succeeded."""
+    def expose(self, table: Table) -> None:
+        """Let SQL refer to a table by name. The name then follows every committed change."""
         with self.transaction():
-            self._follow_ups.append(follow_up)
+            self._to_name[table.name] = table
 
     @property
     def version(self) -> int:
@@ -142,39 +141,39 @@ class Warehouse:
         """The columns and types a table was last written with; None if it does not exist."""
         return self._state["tables"].get(name, {}).get("columns")
 
-    def partitioning(self, table: Table) -> Partitioning | None:
-        """How a table is partitioned here."""
-        declared = table.partitioning
-        return by_month(declared.column) if declared and self._state["small"] else declared
-
-    def _folders(
+    def folders(
         self, table: Table, days: Collection[str] | None = None, written_after: int = 0
     ) -> list[str]:
+        """The folders that hold a table's current rows, below its own."""
         stored = self._state["tables"].get(table.name, {}).get("folders", [])
         folders = [folder for folder in stored if _write_number(folder) > written_after]
         if days is None:
             return folders
-        chosen = {self.partitioning(table).holding(day) for day in days}
+        chosen = {table.partitioning.holding(day) for day in days}
         return [folder for folder in folders if _partition_of(folder) in chosen]
 
     def partitions(self, table: Table, written_after: int = 0) -> list[str]:
         """The first day of each partition."""
-        return sorted(set(map(_partition_of, self._folders(table, None, written_after))))
+        return sorted(set(map(_partition_of, self.folders(table, None, written_after))))
+
+    def writes_per_partition(self, table: Table) -> Counter[str]:
+        """How many writes each partition is made of. A table without any has one, named ``''``."""
+        return Counter(_partition_of(f) if table.partitioning else "" for f in self.folders(table))
 
     def intact_partitions(self, table: Table, write: int) -> list[str]:
         """The partitions that existed at an earlier ``last_write`` and have since only grown."""
-        return sorted({_partition_of(f) for f in self._folders(table) if _write_number(f) <= write})
+        return sorted({_partition_of(f) for f in self.folders(table) if _write_number(f) <= write})
 
     def partitions_from(self, table: Table, day: str) -> list[str]:
         """The partitions that hold a day or any later one."""
-        first = self.partitioning(table).holding(day)
+        first = table.partitioning.holding(day)
         return [partition for partition in self.partitions(table) if partition >= first]
 
     def locations(
         self, table: Table, days: Collection[str] | None = None, written_after: int = 0
     ) -> list[str]:
-        """The folders that hold a table's current rows."""
-        folders = self._folders(table, days, written_after)
+        """The full paths of ``folders``."""
+        folders = self.folders(table, days, written_after)
         return [f"{self.root}/{table.name}/{folder}" for folder in folders]
 
     def scan(
@@ -183,8 +182,8 @@ class Warehouse:
         """``read`` with the partition column, on which Spark can skip whole folders."""
         columns = dict(table.columns)
         reader = self.spark.read
-        if partitioning := self.partitioning(table):
-            columns |= {"write_id": "string", partitioning.period: "date"}
+        if partitioning := table.partitioning:
+            columns |= {"write_id": "string", partitioning.period: partitioning.kind}
             reader = reader.option("basePath", f"{self.root}/{table.name}")
         stored = Table(table.name, columns)
         if locations := self.locations(table, days, written_after):
@@ -198,7 +197,7 @@ class Warehouse:
     ) -> DataFrame:
         """A table or some of its partitions. Later changes do not affect the DataFrame."""
         rows = self.scan(table, days, written_after)
-        return rows.drop(self.partitioning(table).period) if table.partitioning else rows
+        return rows.drop(table.partitioning.period) if table.partitioning else rows
 
     def create(self, table: Table) -> None:
         """Add an empty table, unless one of that name exists."""
@@ -219,29 +218,30 @@ class Warehouse:
         """Put rows in the place of the whole table, or of some of its partitions.
 
         Rebalancing gives a quiet day one file and splits a busy day over many tasks. Turn it off
-        for rows that are already arranged as the files should be. Monthly tables are small and
-        have few partitions, so they do without this shuffle.
+        for rows that are already arranged as the files should be.
         """
         with self.transaction():
             written = self._write(table, _conformed(table, rows), rebalance)
             with self._lock:
-                kept = set(self._folders(table)) - set(self._folders(table, days))
+                kept = set(self.folders(table)) - set(self.folders(table, days))
                 self._point(table, sorted(kept) + written)
 
     def _point(self, table: Table, folders: list[str]) -> None:
         self._state["tables"][table.name] = {"columns": dict(table.columns), "folders": folders}
+        if catalog.is_named(self.spark, table, self.root):
+            self.expose(table)
 
     def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[str]:
         with self._lock:
             self._state["last_write"] += 1
             folder = f"write_id={self.last_write}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{folder}"
-        if not (partitioning := self.partitioning(table)):
-            rows.write.parquet(path)
-            return [folder]
+        if not (partitioning := table.partitioning):
+            rows.observe(written := Observation(), F.count("*").alias("rows")).write.parquet(path)
+            return [folder] if written.get["rows"] else []
         period = partitioning.period
         placed = rows.selectExpr("*", f"{partitioning.expression} AS {period}")
-        if rebalance and period == "day":
+        if rebalance:
             placed = placed.hint("rebalance", REBALANCE_PARTITIONS, period)
         placed.write.partitionBy(period).parquet(path)
         names = files.list_names(self.spark, path)

@@ -11,19 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.expressions import named
 from newsloom.functions.text import is_blank
-from newsloom.jobs.cycle import poll_cycle
+from newsloom.jobs.compaction import compact_crowded
+from newsloom.jobs.cycle import load_polls, republish
 from newsloom.jobs.load import PLAIN_RULES, LoadRules
+from newsloom.jobs.upkeep import merge_edits
 from newsloom.operators import cutoff
 from newsloom.operators.feeds import distinct_entries
 from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import poll_block
-from newsloom.schemas import BY_ITEM_DAY, ITEM_COLUMNS, SNAPSHOT_KEY, Table
+from newsloom.operators.ordering import with_poll_block
+from newsloom.schemas import BY_ITEM_DAY, ITEM_COLUMNS, SNAPSHOT_KEY, Partitioning, Table, by_month
 from newsloom.session import in_parallel
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import known_size, materialize, materialize_table
 from newsloom.sources.warehouse import Warehouse, days_of
 from newsloom.streaming.runner import start
 
 MIN_OUTAGE_FAILURES = 2
+ARTICLE_BUCKETS = 32
+# Outages that have not ended are stored together, as if they ended on this day.
+NEVER = "9999-12-01"
 
 _SNAPSHOT = {"poll_id": "bigint", "source_url": "string"}
 
@@ -59,6 +64,12 @@ ARTICLES = Table(
     },
     partitioning=BY_ITEM_DAY,
 )
+# The days under which each article has been stored, by a hash of its key.
+ARTICLE_DAYS = Table(
+    "article_days",
+    {"digest": "bigint", "item_day": "date"},
+    partitioning=Partitioning(f"pmod(digest, {ARTICLE_BUCKETS})", "bucket"),
+)
 _FAILURE_RUN = {
     "source_url": "string",
     "first_poll_id": "bigint",
@@ -67,7 +78,11 @@ _FAILURE_RUN = {
     "started_at": "timestamp_ntz",
     "first_error": "string",
 }
-FEED_OUTAGES = Table("feed_outages", {**_FAILURE_RUN, "recovered_at": "timestamp_ntz"})
+FEED_OUTAGES = Table(
+    "feed_outages",
+    {**_FAILURE_RUN, "recovered_at": "timestamp_ntz"},
+    partitioning=by_month(f"nvl(date(recovered_at), DATE '{NEVER}')"),
+)
 # Per feed, the last poll seen and the run of failures that it ended on, which may be of length 0.
 FEED_STATES = Table("feed_states", _FAILURE_RUN)
 
@@ -77,9 +92,27 @@ def ingest_stream(
     payloads: DataFrame,
     every: timedelta | None = None,
     rules: LoadRules = PLAIN_RULES,
+    edits: DataFrame | None = None,
+    editable: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep warehouse and mart current from responses that arrive in whole, ascending polls."""
-    return start(warehouse, "ingest", payloads, partial(poll_cycle, warehouse, rules=rules), every)
+    """Keep warehouse and mart current from responses that arrive in whole, ascending polls.
+
+    A second stream of category ``edits`` is merged by the same job, as ``merge_edits`` does it, so
+    regrouping needs no second writer. Even a delivery of edits alone republishes the mart.
+    """
+    load, publish = partial(load_polls, warehouse, rules=rules), partial(republish, warehouse)
+    if edits is None:
+        return start(warehouse, "ingest", payloads, load, every, publish)
+
+    def apply(delivery: DataFrame) -> None:
+        load(delivery.where("poll_id IS NOT NULL").select(*payloads.columns))
+        arrived = delivery.where("edit_id IS NOT NULL").select(*edits.columns)
+        if known_size(arrived := materialize_table(arrived)):
+            merge_edits(warehouse, arrived, editable)
+
+    # A stream of two sources keeps its own progress. Polls that it meets again are not reloaded.
+    both = payloads.unionByName(edits, allowMissingColumns=True)
+    return start(warehouse, "ingest_with_edits", both, apply, every, publish)
 
 
 def admit_entries(
@@ -122,6 +155,7 @@ def admit_entries(
             partial(warehouse.append, CUTOFF_LOG, history.join(tally, SNAPSHOT_KEY)),
             partial(warehouse.replace, FEED_MARKS, moved),
         )
+        compact_crowded(warehouse, ACCEPTED_ENTRIES, CUTOFF_LOG)
 
     return start(warehouse, ACCEPTED_ENTRIES.name, feed_entries, admit, every)
 
@@ -143,16 +177,27 @@ def _first_and_latest(versions: DataFrame) -> DataFrame:
 def track_articles(
     warehouse: Warehouse, feed_entries: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each article's latest version and first title in ``articles``; polls may come late."""
-    key = ["source_url", "item_url"]
+    """Keep each article's latest version and first title in ``articles``; polls may come late.
+
+    An edit can move an article to another day. Its earlier days are found in the buckets of
+    ``article_days`` that the delivery's keys fall in, and no other day is read or rewritten.
+    """
 
     def upsert(delivery: DataFrame) -> None:
         changes = materialize(_first_and_latest(delivery))
-        # An edit can move an article to another day, so its stored row is searched for by key.
-        days = days_of(warehouse.read(ARTICLES).join(changes, key, "left_semi"))
-        if days:
+        places = changes.selectExpr("xxhash64(source_url, item_url)", "date(item_date)")
+        places = places.toDF(*ARTICLE_DAYS.columns)
+        buckets = places.selectExpr(f"string({ARTICLE_DAYS.partitioning.expression})").distinct()
+        indexed = warehouse.read(ARTICLE_DAYS, [bucket for (bucket,) in buckets.collect()])
+        known = materialize(indexed.join(places, "digest", "left_semi"))
+        if days := days_of(known, "item_day"):
             changes = _first_and_latest(warehouse.read(ARTICLES, days).unionByName(changes))
-        warehouse.replace(ARTICLES, changes, days)
+        in_parallel(
+            warehouse.spark,
+            partial(warehouse.replace, ARTICLES, changes, days),
+            partial(warehouse.append, ARTICLE_DAYS, places.subtract(known)),
+        )
+        compact_crowded(warehouse, ARTICLES, ARTICLE_DAYS)
 
     versions = feed_entries.where("item_date IS NOT NULL AND item_url <> ''").selectExpr(
         "source_url",
@@ -174,7 +219,7 @@ def _failure_runs(stretches: DataFrame) -> DataFrame:
     """
     success = "if(failures = 0, struct(last_poll_id AS poll_id, started_at AS time), NULL)"
     blocked = stretches.selectExpr("*", "last_poll_id AS poll_id", f"{success} AS success")
-    blocked = blocked.withColumn("block", poll_block())
+    blocked = with_poll_block(blocked)
     later_blocks = "ORDER BY block DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     beyond = (
         blocked.groupBy("source_url", "block")
@@ -203,7 +248,10 @@ def _failure_runs(stretches: DataFrame) -> DataFrame:
 def watch_outages(
     warehouse: Warehouse, payloads: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep ``feed_outages``: runs of failed polls, open until the feed answers again."""
+    """Keep ``feed_outages``: runs of failed polls, open until the feed answers again.
+
+    Those that end are appended, and only the open ones are ever replaced.
+    """
 
     def update(delivery: DataFrame) -> None:
         states = warehouse.read(FEED_STATES)
@@ -211,8 +259,7 @@ def watch_outages(
         unseen = lookup(delivery, seen, "source_url").where("nvl(last_poll_id > seen, true)")
         stretches = materialize(unseen.drop("seen").distinct().unionByName(states))
         runs = materialize(_failure_runs(stretches))
-        closed = warehouse.read(FEED_OUTAGES).where("recovered_at IS NOT NULL")
-        outages = closed.unionByName(runs.where(f"failures >= {MIN_OUTAGE_FAILURES}"))
+        outages = runs.where(f"failures >= {MIN_OUTAGE_FAILURES}")
         state = "struct(last_poll_id, failures, first_poll_id, started_at, first_error)"
         latest = (
             stretches.unionByName(runs.drop("recovered_at"))
@@ -222,9 +269,10 @@ def watch_outages(
         )
         in_parallel(
             warehouse.spark,
-            partial(warehouse.replace, FEED_OUTAGES, outages),
+            partial(warehouse.replace, FEED_OUTAGES, outages, [NEVER]),
             partial(warehouse.replace, FEED_STATES, latest),
         )
+        compact_crowded(warehouse, FEED_OUTAGES)
 
     failed = F.col("error").isNotNull() | is_blank("body")
     snapshots = payloads.withColumn("failures", failed.cast("bigint")).selectExpr(

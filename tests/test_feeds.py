@@ -53,7 +53,8 @@ def test_dates_in_all_forms_and_zones(spark):
 
 
 def test_fields_of_sound_entries(spark):
-    html = "<b>&lt;</item><item></b>"
+    html, mention = "<b>&lt;</item><item></b>", "see <item> and <![CDATA[ x"
+    inline = "a<br/>b <A  HREF='u'>c</A><link REL='x' />"
     cases = {
         "<title> A &amp;amp; B&#160;</title><title>no</title><link/>": fields("A &amp; B\xa0", ""),
         f"<description>\n<![CDATA[{html}]]> </description>": fields(text=html),
@@ -63,6 +64,9 @@ def test_fields_of_sound_entries(spark):
         "<dc:subject>no</dc:subject><category>Tech</category>": fields(category="Tech"),
         "<dc:subject> 007 </dc:subject><Link>no</Link>": fields(category="007"),
         "<category> </category><description><p>kept</p></description>": fields(text="<p>kept</p>"),
+        "<title>a</title><ext><item><item/>in</item></ext><link>u</link>": fields("a", "u"),
+        f"<description><![CDATA[{mention}]]></description>": fields(text=mention),
+        f"<description>&amp;{inline}</description>": fields(text=f"&{inline}"),
         f"<title>{'long&amp;' * 20_000}</title>": fields("long&" * 20_000),
     }
     body = rss("<!-- <item>not one</item> -->", *(f"<item>{DATE}{text}</item>" for text in cases))
@@ -70,6 +74,30 @@ def test_fields_of_sound_entries(spark):
     assert_rows(parsed, [(pos, *fields) for pos, fields in enumerate(cases.values())])
 
 
+def test_attribute_names_are_case_sensitive(spark):
+    links = ['<link HREF="no" href="yes"/>', '<link REL="self" href="yes"/><category Term="no"/>']
+    body = "".join(f"<entry>{DATE}{text}</entry>" for text in links)
+    parsed = feeds.feed_parse(responses(spark, f"<feed>{body}</feed>"))
+    assert_rows(parsed.select(*FIELDS), [fields(url="yes")] * 2)
+
+
+def test_lenient_reading_completes_dates_and_falls_back_on_guid_and_content(spark):
+    cases = {
+        "<pubDate>Tue, 9 Apr 24 15:00 +0300</pubDate><guid> g </guid>": (NOON, "g"),
+        "<pubDate>1 Jan 90</pubDate><guid isPermaLink='true'>g</guid>": (datetime(1990, 1, 1), "g"),
+        "<pubDate>1 Jan 89</pubDate><guid isPermaLink='no'>g</guid>": (datetime(2089, 1, 1), None),
+        "<dc:date>2024-04-09</dc:date><link/><guid>g</guid>": (datetime(2024, 4, 9), ""),
+        f"{DATE}<guid>g?a&b</guid><content>only read in Atom</content>": (NOON, "g?a&b"),
+        f"{DATE}<guid/>": (NOON, ""),
+    }
+    undated = ["<pubDate>2024-04-09Z</pubDate>", "<pubDate>30 Feb 24</pubDate>"]
+    atom = f"<feed><entry>{DATE}<content type='html'>a&lt;b</content></entry></feed>"
+    payloads = responses(spark, rss(*(f"<item>{text}</item>" for text in [*cases, *undated])), atom)
+    read = feeds.usable_entries(feeds.read_feeds(payloads, repair=True, lenient=True))
+    expected = [(*case, None) for case in cases.values()] + [(NOON, None, "a<b")]
+    assert_rows(read.select("item_date", "item_url", "item_description"), expected)
+
+
 def test_damage_is_rejected_and_costs_no_other_entry(spark):
     sound = f"<item>{DATE}</item>"
     prolog = '\ufeff \n<?xml version="1.0" encoding="koi8-r"?><!-- x -->'
@@ -154,6 +182,7 @@ def test_parsing_matches_brute_force(spark, export):
     assert_rows(items, brute_force.values([e for e in entries if not e.reason], items.columns))
 
     sound = [entry for entry in entries if entry.reason != "malformed_entry"]
+    assert_rows(steps.item_project(spark, export), brute_force.values(sound, items.columns))
     dates = plans.feed_dates(spark, export)
     assert_rows(dates, brute_force.values(sound, dates.columns))
     totals = steps.published_at(spark, export).groupBy().sum("readable", "unreadable", "absent")

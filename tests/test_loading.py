@@ -1,13 +1,16 @@
 """Loading feeds: against a row-by-row loader, and when jobs are repeated."""
 
-from datetime import timedelta
-from itertools import chain, takewhile
+from datetime import datetime, timedelta
+from functools import partial
+from itertools import chain, groupby, takewhile
 from random import Random
 
-from newsloom.jobs import backfill, cycle, load, register
-from newsloom.jobs.counts import stored_marks
+import pytest
+
+from newsloom.jobs import backfill, compaction, cycle, load, publish, register
+from newsloom.jobs.counts import counts_table, stored_marks
 from newsloom.jobs.publish import mart_read
-from newsloom.operators import cutoff
+from newsloom.operators import cutoff, feeds
 from newsloom.operators.metrics import FIGURES
 from newsloom.plans import loading, steps, streams
 from newsloom.plans.common import scratch_warehouse
@@ -22,6 +25,8 @@ from newsloom.schemas import (
     SOURCES,
 )
 from newsloom.sources.export import read_tables, table_scan
+from newsloom.streaming.polls import ingest_stream
+from newsloom.streaming.runner import replay
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import NOON, frame, rss, rss_item
@@ -66,6 +71,69 @@ def test_stream_equals_one_cycle_per_poll(spark, odd):
     assert_rows(streams.poll_cycle_stream(spark, odd), loader.mart())
 
 
+def test_edits_that_arrive_during_the_stream_reach_the_mart(spark, odd):
+    loader = brute_force.Loader(odd)
+    loader.load(delete_duplicates=True)
+    edits = brute_force.rows_of(odd, "category_edits")
+    for edit in sorted(edits, key=lambda edit: (edit.edited_at, edit.edit_id)):
+        if edit.categ_id in loader.categories:
+            loader.categories[edit.categ_id].categ_group_id = edit.categ_group_id
+    assert_rows(streams.live_regroup(spark, odd), {(row[0], *row[5:]) for row in loader.mart()})
+
+
+def test_recovered_entries_stop_feeds_move_marks_and_pass_on_categories(spark, odd):
+    read = feeds.read_feeds(table_scan(spark, odd, PAYLOADS), repair=True, lenient=True)
+    entries = sorted(feeds.usable_entries(read).collect(), key=lambda entry: entry[:3])
+    marks, expected = {}, []
+    for (_, url), snapshot in groupby(entries, key=lambda entry: entry[:2]):
+        mark, category = marks.get(url, datetime.min), None
+        for entry in takewhile(lambda entry: entry.item_date >= mark, snapshot):
+            marks[url] = max(marks.get(url, mark), entry.item_date)
+            category = entry.categ_name or category
+            expected.append((len(expected) + 1, url, *entry[3:-1], category))
+    assert_rows(loading.lenient_load(spark, odd), expected)
+
+
+def one_item(spark, poll_id):
+    body = rss(rss_item(minutes(poll_id), link=f"u{poll_id}", categories=["Tech"]))
+    return frame(spark, PAYLOADS, [(poll_id, "feed", minutes(poll_id), body, None)])
+
+
+def test_a_poll_costs_the_same_however_many_came_before(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "CROWDED_WRITES", 4)
+    context, jobs = spark.sparkContext, []
+    for poll_id in range(1, 10):
+        context.setLocalProperty("spark.jobGroup.id", f"poll {poll_id}")
+        cycle.poll_cycle(warehouse, one_item(spark, poll_id))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"poll {poll_id}")))
+        tables = (*CORE_TABLES, counts_table(NEWS), load.LOADED_SNAPSHOTS)
+        assert max(len(warehouse.folders(table)) for table in tables) < 4
+    assert warehouse.folders(REJECTS) == [] and mart_read(warehouse).first().total_count == 9
+    assert jobs[-1] <= jobs[2] <= 50, jobs
+
+
+def test_a_load_outlasts_a_failed_publish_and_the_stream_goes_on(spark, warehouse, monkeypatch):
+    def deliveries():
+        with monkeypatch.context() as patch:
+            patch.setattr(publish, "build_mart", lambda *_: spark.sql("SELECT raise_error('no')"))
+            yield one_item(spark, 1)
+        assert (warehouse.read(NEWS).count(), mart_read(warehouse).count()) == (1, 0)
+        yield one_item(spark, 2)
+
+    replay(deliveries(), partial(ingest_stream, warehouse))
+    assert mart_read(warehouse).first().total_count == 2
+
+
+def test_a_cycle_with_more_than_ten_thousand_sources(spark, warehouse):
+    known = spark.range(10_000).selectExpr("id", "concat('feed', id)", "concat('feed', id)")
+    warehouse.append(SOURCES, known.toDF(*SOURCES.columns))
+    cycle.poll_cycle(warehouse, one_item(spark, 1))
+    published = mart_read(warehouse)
+    assert len(published.columns) == 12 + 2 * 10_001
+    assert_rows(published.select("src_feed_count", "src_feed9999_count"), [(1, 0)])
+
+
 def test_loading_from_nothing_in_batch_and_as_a_stream(spark, odd):
     def loaded(delete_duplicates):
         loader = brute_force.Loader(odd)
@@ -80,16 +148,17 @@ def test_loading_from_nothing_in_batch_and_as_a_stream(spark, odd):
     assert_rows(streams.ingest_stream(spark, odd).select("categ_name", *FIGURES), totals)
 
 
-def test_marks_over_many_blocks_of_unruly_polls(spark):
+@pytest.mark.parametrize("gap", [1, 300])
+def test_marks_over_many_blocks_of_unruly_polls(spark, gap):
     random = Random(3)
     rows, expected = [], []
     for feed, mark in (("known", minutes(300)), ("new", None)):
         for poll_id in sorted(random.sample(range(-300, 2500), 900)):
             offsets = random.choices([None, -400, -9, -3, 0, 2, 5, 40], k=random.randrange(1, 5))
             dates = [None if offset is None else minutes(poll_id + offset) for offset in offsets]
-            rows += [(poll_id, feed, pos, NOON, date) for pos, date in enumerate(dates)]
+            rows += [(gap * poll_id, feed, pos, NOON, date) for pos, date in enumerate(dates)]
             passed = takewhile(lambda date: not mark or date >= mark, filter(None, dates))
-            expected.append((feed, poll_id, mark, mark := max(passed, default=mark)))
+            expected.append((feed, gap * poll_id, mark, mark := max(passed, default=mark)))
     marks = frame(spark, FEED_ENTRIES, [{"source_url": "known", "item_date": minutes(300)}])
     history = cutoff.mark_history(
         frame(spark, FEED_ENTRIES, rows), marks.selectExpr("source_url", "item_date AS mark")

@@ -5,11 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from newsloom.jobs import publish, running_counts, upkeep
+from newsloom.jobs import publish, retention, running_counts, upkeep
+from newsloom.jobs.counts import stored_marks, used_ids
 from newsloom.operators import mart
 from newsloom.plans import mart as plans
 from newsloom.plans import mart_sql, steps
-from newsloom.schemas import CATEGORIES, CATEGORY_EDITS, CATEGORY_GROUPS, NEWS, SOURCES
+from newsloom.schemas import (
+    ARCHIVED_NEWS,
+    CATEGORIES,
+    CATEGORY_EDITS,
+    CATEGORY_GROUPS,
+    NEWS,
+    SOURCE_LISTS,
+    SOURCES,
+)
 from tests.compare import assert_rows, database
 from tests.odd_tables import frame
 
@@ -40,6 +49,11 @@ EXPECTED = [
 ]
 
 
+def columns_for(*tokens):
+    names = [mart.SourceColumns(0, f"src_{t}_count", f"src_{t}_count_24") for t in tokens]
+    return mart.mart_columns(names)
+
+
 @pytest.fixture
 def filled(spark, warehouse):
     names = ["Football", "Hockey", "Sport", "Мир", "Tech", "Unused", "Culture"]
@@ -61,7 +75,7 @@ def test_worked_example_is_published_under_its_name(spark, filled):
     in_moscow = datetime(2023, 1, 10, 15, tzinfo=timezone(timedelta(hours=3)))
     assert publish.publish_mart(filled, in_moscow) == "recreate"
     published = spark.sql("SELECT * FROM categories_summary_view")
-    assert published.columns == mart.mart_columns(["alpha", "beta", "gamma"])
+    assert published.columns == columns_for("alpha", "beta", "gamma")
     assert_rows(published, EXPECTED)
 
 
@@ -97,12 +111,84 @@ def test_a_failed_refresh_leaves_the_previous_mart(spark, filled):
         (["alpha", "beta"], ["alpha"], {"alpha": "ok", "beta": "stale"}, "recreate"),
     ],
 )
-def test_drift_is_found_in_both_directions(published, registered, statuses, action):
-    columns, tokens = mart.mart_columns(published), dict.fromkeys(registered, 1)
-    assert mart.mart_drift(columns, tokens) == statuses
+def test_drift_is_found_in_both_directions(spark, published, registered, statuses, action):
+    columns = columns_for(*published)
+    tokens = frame(spark, publish.SOURCE_TOKENS, enumerate(registered))
+    assert dict(mart.mart_drift(columns, tokens).drop("source_id").collect()) == statuses
     assert mart.mart_action(columns, tokens) == action
 
 
+def test_a_token_is_extended_until_it_is_free(spark):
+    names = {1: "a", 2: "a_4", 3: "A_4_4", 4: "a", 5: "a", 6: "a-5", 7: None}
+    tokens = mart.source_tokens(frame(spark, SOURCES, [(n, None, s) for n, s in names.items()]))
+    assert_rows(tokens, zip(names, ["a", "a_4", "a_4_4", "a_4_4_4", "a_5", "a_5_6", ""]))
+
+
+@pytest.mark.parametrize("damage", [None, "damage made up for the test"])
+def test_a_missing_or_unreadable_column_list_means_recreation(spark, tmp_path, damage):
+    sources = spark.range(10_001).selectExpr("id AS source_id", "string(id div 2) AS source_name")
+    sources.write.parquet(f"{tmp_path}/sources.parquet")
+    frame(spark, NEWS, []).write.parquet(f"{tmp_path}/news.parquet")
+    if damage:
+        (tmp_path / "mart_columns.parquet").write_text(damage)
+    report = plans.mart_drift_check(spark, str(tmp_path))
+    assert_rows(report.groupBy("status", "action").count(), [("missing", "recreate", 10_001)])
+
+
+def test_publishing_takes_the_name_from_a_table_and_a_trial_spares_the_real_mart(
+    spark, odd, filled
+):
+    spark.catalog.dropTempView(mart.MART_NAME)
+    spark.sql(f"DROP VIEW IF EXISTS {mart.MART_NAME}")
+    spark.range(3).write.saveAsTable(mart.MART_NAME)
+    names = plans.category_summary(spark, odd).select("categ_name").distinct().collect()
+    assert_rows(spark.table(mart.MART_NAME).select("categ_name"), names)
+
+    publish.publish_mart(filled, AS_OF)
+    assert_rows(spark.table(mart.MART_NAME), EXPECTED)
+    (earlier,) = spark.catalog.listTables(pattern=f"{mart.MART_NAME}_replaced_*")
+    assert spark.table(earlier.name).count() == 3
+
+    plans.category_summary(spark, odd)
+    assert_rows(spark.newSession().table(mart.MART_NAME), EXPECTED)
+
+
+def test_archiving_changes_no_figure_and_regrouping_reads_no_archived_item(spark, filled):
+    marks = stored_marks(filled).collect()
+    retention.news_retention(filled, datetime(2030, 1, 1), AS_OF)
+    assert filled.read(NEWS).count() == 2
+    assert_rows(publish.mart_read(filled), EXPECTED)
+    assert_rows(stored_marks(filled), marks)
+
+    folders = filled.locations(ARCHIVED_NEWS)
+    for file in Path(filled.root.removeprefix("file:"), ARCHIVED_NEWS.name).rglob("*.parquet"):
+        file.write_text("damage made up for the test")
+    later = AS_OF + timedelta(days=30)
+    retention.news_retention(filled, datetime(2030, 1, 1), later)
+    upkeep.category_regroup(filled, frame(spark, CATEGORY_EDITS, [(1, AS_OF, 4, 1)]), later)
+    assert filled.locations(ARCHIVED_NEWS) == folders
+    assert publish.mart_read(filled).where("categ_name = 'Sport'").first().total_count == 8
+
+
+def test_retiring_moves_archived_items_too_and_frees_no_id(spark, filled):
+    def retire(text):
+        retention.source_retire(filled, frame(spark, SOURCE_LISTS, [(1, text)]), AS_OF)
+        return [filled.read(t).count() for t in (retention.RETIRED_SOURCES, retention.RETIRED_NEWS)]
+
+    retention.news_retention(filled, datetime(2023, 1, 5), AS_OF)
+    assert [retire(" "), retire("a"), retire("a")] == [[0, 0], [2, 6], [2, 6]]
+    published = publish.mart_read(filled)
+    assert published.columns == columns_for("alpha")
+    assert sum(row.total_count for row in published.collect()) == 8
+    assert used_ids(filled) == (14, 3, 42)
+
+
+def test_an_older_edit_that_arrives_later_overrides_nothing(spark, filled):
+    for edit in ((2, AS_OF, 4, 1), (3, AS_OF - timedelta(days=1), 4, 2), (1, AS_OF, 4, None)):
+        upkeep.merge_edits(filled, frame(spark, CATEGORY_EDITS, [edit]))
+    assert filled.read(CATEGORIES).where("categ_id = 4").first().categ_group_id == 1
+
+
 def test_regrouping_twice_sets_an_unknown_edit_aside_once(spark, filled):
     unknown = (2, AS_OF, 77, 1)
     edits = frame(spark, CATEGORY_EDITS, [(1, AS_OF, 4, 1), unknown, unknown])
@@ -125,8 +211,10 @@ def test_a_batch_merged_twice_counts_once(filled):
     lookups = filled.read(CATEGORIES), filled.read(CATEGORY_GROUPS)
     totals = [(*row[:2], row[5], *row[9:]) for row in EXPECTED]
     assert_rows(running_counts.merged_mart(filled, *lookups, AS_OF), totals)
-    with pytest.raises(ValueError, match="full hour"):
-        running_counts.merged_mart(filled, *lookups, AS_OF + timedelta(minutes=5))
+    for delay in (0.5, 1, 300):
+        moment = AS_OF + timedelta(seconds=delay)
+        recounted = mart.category_summary(news, *lookups, (), moment)
+        assert_rows(running_counts.merged_mart(filled, *lookups, moment), recounted.collect())
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,10 +139,20 @@ def test_pairs_of_patterns_that_span_several_tiles(spark, monkeypatch):
     assert_rows(pairs.groupBy("a", "b").sum("groups"), [(*pair, n) for pair, n in expected.items()])
 
 
-def test_iterated_page_rank_equals_the_direct_solution(spark, monkeypatch):
-    nodes = spark.range(30).toDF("node")
-    links = [(a, b, 50 + a * b % 7) for a in range(28) for b in range(30) if a != b]
-    edges = materialize(spark.createDataFrame(links, "giver long, taker long, weight long"))
-    solved = graph.page_rank(nodes, edges).collect()
-    monkeypatch.setattr(graph, "DIRECT_SOLVE_NODES", 0)
-    assert_rows(graph.page_rank(nodes, edges), solved)
+def test_page_rank_of_a_cycle_and_of_nodes_that_give_no_votes(spark):
+    links = [(0, 1, 1), (1, 2, 1), (2, 0, 1), (2, 4, 3), (3, 0, 5)]
+    flow = np.zeros((6, 6))
+    for giver, taker, weight in links:
+        flow[taker, giver] = weight
+    flow[:, 4:] = 1
+    solved = np.linalg.solve(np.eye(6) - 0.85 * flow / flow.sum(axis=0), np.full(6, 0.15 / 6))
+    edges = spark.createDataFrame(links, "giver long, taker long, weight long")
+    assert_rows(graph.page_rank(spark.range(6).toDF("node"), edges), enumerate(solved.tolist()))
+
+
+def test_sparse_poll_ids_form_the_same_blocks_as_dense_ones(spark):
+    def sizes(gap):
+        polls = spark.range(2000).selectExpr(f"id div 2 * {gap} AS poll_id")
+        return sorted(ordering.with_poll_block(polls).groupBy("block").count().collect())
+
+    assert sizes(1) == sizes(300) and len(sizes(300)) == 4

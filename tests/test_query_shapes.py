@@ -8,6 +8,7 @@ from newsloom.operators import enrich, feeds, mart
 from newsloom.plans import categories
 from newsloom.schemas import CATEGORIES, CATEGORY_GROUPS, NEWS, PAYLOADS
 from newsloom.sources.export import read_tables, table_scan
+from newsloom.sources.scratch import materialize
 from tests.odd_tables import NOON
 
 
@@ -22,7 +23,7 @@ def plan_of(capsys):
 
 def test_the_mart_reads_three_columns_of_news_once(spark, odd, plan_of):
     tables = read_tables(spark, odd, NEWS, CATEGORIES, CATEGORY_GROUPS)
-    plan = plan_of(mart.category_summary(*tables, {"alpha": 1}, NOON))
+    plan = plan_of(mart.category_summary(*tables, [mart.SourceColumns(1, "a", "a_24")], NOON))
     news_scans = [scan for scan in re.findall("ReadSchema: (.*)", plan) if "item_date" in scan]
     assert news_scans == ["struct<item_date:timestamp_ntz,source_id:bigint,categ_id:bigint>"]
     assert "Window" not in plan
@@ -40,6 +41,16 @@ def test_entries_are_parsed_once_and_without_python(spark, odd, plan_of):
     assert "Python" not in plan
 
 
+def test_only_the_bodies_of_repeated_snapshots_are_shuffled(spark, odd):
+    def shuffled(payloads):
+        plan = feeds.feed_parse(payloads)._jdf.queryExecution().executedPlan().toString()
+        return plan.partition("Exchange hashpartitioning")[2]
+
+    payloads = table_scan(spark, odd, PAYLOADS)
+    assert "LeftSemi" in shuffled(payloads) and "LeftAnti" not in shuffled(payloads)
+    assert not shuffled(materialize(payloads.distinct()))
+
+
 def test_the_24_hour_filter_reaches_the_scan(spark, odd, plan_of):
     plan = plan_of(enrich.last_24h(table_scan(spark, odd, NEWS), NOON))
     assert "GreaterThan(item_date" in plan

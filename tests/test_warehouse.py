@@ -8,10 +8,11 @@ import pytest
 
 from newsloom.jobs import compaction, setup, upkeep
 from newsloom.jobs.counts import news_counts
+from newsloom.jobs.publish import warehouse_sql
 from newsloom.plans.common import scratch_warehouse
 from newsloom.schemas import CATEGORIES, CORE_TABLES, NEWS, SOURCES
 from newsloom.sources.scratch import job_scratch, materialize
-from newsloom.sources.warehouse import Warehouse
+from newsloom.sources.warehouse import Warehouse, days_of
 from tests.compare import assert_rows
 from tests.odd_tables import NOON, frame
 
@@ -84,13 +85,30 @@ def test_only_days_with_copies_are_rewritten_and_counts_follow(spark, warehouse)
     assert counted() == [("2024-04-09", 1)]
 
 
-def test_a_small_warehouse_keeps_months_together_when_reopened(spark, tmp_path):
-    created = Warehouse(spark, str(tmp_path), small=True)
-    created.append(NEWS, news(spark, (1, 0, "a"), (2, 0, "a"), (3, 1, "b"), (4, 20, "c")))
-    reopened = Warehouse(spark, str(tmp_path))
-    upkeep.remove_duplicates(reopened)
-    assert reopened.partitions(NEWS) == ["2024-03-01", "2024-04-01"]
-    assert stored_ids(reopened) == [1, 3, 4]
+def test_even_the_smallest_export_is_stored_by_day(spark, odd):
+    warehouse = scratch_warehouse(spark, odd, NEWS)
+    assert warehouse.partitions(NEWS) == days_of(warehouse.read(NEWS))
+
+
+def test_an_empty_append_adds_no_folder(spark, warehouse):
+    for table in (NEWS, SOURCES):
+        warehouse.append(table, frame(spark, table, []))
+        assert warehouse.folders(table) == []
+
+
+def test_sql_names_follow_every_change_by_any_writer(spark, warehouse, tmp_path):
+    def count():
+        return spark.newSession().sql("SELECT count(*) FROM news").first()[0]
+
+    warehouse.append(NEWS, news(spark, (1, 0, "a"), (2, 0, "a"), (3, 1, "b")))
+    version = warehouse.version
+    assert warehouse_sql(warehouse, "SELECT * FROM news").dtypes == list(NEWS.columns.items())
+    assert (count(), warehouse.version) == (3, version)
+    upkeep.remove_duplicates(Warehouse(spark, warehouse.root))
+    assert count() == 2
+    Warehouse(spark, str(tmp_path / "another")).append(NEWS, news(spark, (9, 0, "c")))
+    warehouse.append(SOURCES, frame(spark, SOURCES, [(1, "url", "name")]))
+    assert count() == 2 and spark.table("sources").count() == 1
 
 
 def test_compaction_keeps_rows_and_leaves_tidy_days_alone(spark, warehouse):
