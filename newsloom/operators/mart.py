@@ -112,7 +112,7 @@ def item_counts(news: DataFrame, as_of: datetime, category: str = "categ_id") ->
 def _left_over(name: str) -> Column:
     """A column that nothing feeds any more."""
     was_source = mart_column_source(F.lit(name)).isNotNull()
-    return F.when(was_source, F.lit(0).cast("bigint")).alias(name)
+    return F.when(was_source, F.lit(0).cast("bigint"))
 
 
 def build_mart(
@@ -135,18 +135,23 @@ def build_mart(
             "if(source_id IS NULL, count_24, NULL) AS count_24",
         )
     )
-    ids = ", ".join([f"{source.source_id}L, 0" for source in sources] or ["0L, 0"])
+    ids = f"from_json('{[source.source_id for source in sources]}', 'array<bigint>')"
+    places = f"map_from_arrays({ids}, array_repeat(0, {len(sources)}))"
     # Zipping matches keys by hash and keeps the first map's order; lookups would each scan the map.
-    parts = f"map_zip_with(map({ids}), map_from_entries(collect_list(part)), (id, zero, p) -> p)"
-    figures = subtotals.groupBy("categ_name").agg(*named(**FIGURES, parts=f"map_values({parts})"))
+    parts = f"map_zip_with({places}, map_from_entries(collect_list(part)), (id, zero, p) -> p)"
+    dense = ", ".join(f"transform(parts, p -> nvl(p.{c}, 0))" for c in ("item_count", "count_24"))
+    figures = (
+        subtotals.groupBy("categ_name")
+        .agg(*named(**FIGURES, parts=f"map_values({parts})"))
+        .selectExpr("categ_name", *FIGURES, f"stack(1, {dense}) AS (total, recent)")
+    )
     values = {name: name for name in ("categ_name", *FIGURES)}
     values |= {name: f"if(categ_name IS NULL, NULL, {name})" for name in ("max_date", *WEEKDAYS)}
     for place, (_, total, recent) in enumerate(sources):
-        values[total] = f"coalesce(parts[{place}].item_count, 0L)"
-        values[recent] = f"coalesce(parts[{place}].count_24, 0L)"
+        values |= {total: f"total[{place}]", recent: f"recent[{place}]"}
     chosen = mart_columns(sources) if columns is None else columns
-    return figures.select(
-        *(F.expr(f"{values[c]} AS {quoted(c)}") if c in values else _left_over(c) for c in chosen)
+    return figures.withColumns({c: _left_over(c) for c in chosen if c not in values}).selectExpr(
+        *(f"{values.get(c, quoted(c))} AS {quoted(c)}" for c in chosen)
     )
 
 

@@ -15,6 +15,8 @@ from newsloom.sources.scratch import is_scratch
 
 # Spark replaces a view by dropping and creating it, which two threads must not do at once.
 CATALOG_LOCK = RLock()
+# The root behind each temporary view. A lasting view carries it in its comment.
+_session_names: dict[tuple[SparkSession, str], str] = {}
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +28,11 @@ def _label(root: str) -> str:
 def is_named(spark: SparkSession, table: Table, root: str) -> bool:
     """Whether a table's name stands for the table under this root."""
     with CATALOG_LOCK:
-        exists = spark.catalog.tableExists(table.name)
-        return exists and spark.catalog.getTable(table.name).description == _label(root)
+        if is_scratch(spark, root):
+            return _session_names.get((spark, table.name)) == root
+        name = f"{spark.catalog.currentDatabase()}.{table.name}"
+        exists = spark.catalog.tableExists(name)
+        return exists and spark.catalog.getTable(name).description == _label(root)
 
 
 def name_table(spark: SparkSession, table: Table, root: str, folders: list[str]) -> None:
@@ -42,8 +47,10 @@ def name_table(spark: SparkSession, table: Table, root: str, folders: list[str])
     with CATALOG_LOCK:
         if is_scratch(spark, root):
             spark.sql(f"CREATE OR REPLACE TEMPORARY {view}")
+            _session_names[spark, table.name] = root
             return
         spark.catalog.dropTempView(table.name)
+        _session_names.pop((spark, table.name), None)
         create = f"CREATE OR REPLACE {view}"
         try:
             spark.sql(create)

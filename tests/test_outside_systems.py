@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from newsloom.cli import main
-from newsloom.jobs import setup
+from newsloom.jobs import setup, upkeep
 from newsloom.schemas import CORE_TABLES, NEWS, PAYLOADS
 from newsloom.sources import fetch
 from newsloom.sources.database import Database
@@ -98,6 +98,19 @@ def test_from_a_feed_list_to_the_mart_by_command_line(spark, tmp_path):
     assert_rows(outages.select("first_poll_id", "failures", "recovered_at"), [(1, 2, None)])
 
 
+def test_regrouping_archiving_retiring_and_sql_by_command_line(spark, odd, tmp_path):
+    root, polls, edits, output = (str(tmp_path / name) for name in ("w", "polls", "edits", "out"))
+    main(["import-export", root, odd])
+    main(["send-edits", odd, edits])
+    main(["stream", root, polls, "--edits", edits, "--drain"])
+    assert not Warehouse(spark, root).read(upkeep.APPLIED_EDITS).isEmpty()
+    main(["archive", root, "2024-04-01"])
+    (tmp_path / "feeds.txt").write_text("https://another.example/rss")
+    main(["retire", root, str(tmp_path / "feeds.txt")])
+    main(["sql", root, "SELECT count(source_url) AS urls FROM sources", "--output", output])
+    assert_rows(spark.read.parquet(output), [(0,)])
+
+
 def test_importing_auditing_and_reporting_by_command_line(spark, odd, tmp_path, capsys):
     root = str(tmp_path / "warehouse")
     main(["import-export", root, odd])
