@@ -146,7 +146,7 @@ def _with_states(turns: DataFrame) -> DataFrame:
 def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Run the machine over rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Each row gives one of ``conv_id``, ``position``, ``role``, whether the turn is ``allowed`` there,
+    Each row gives one of ``conv_id``, ``position``, ``role``, whether it is ``allowed`` there,
     and its ``segments`` of ``text`` and ``loss``. A turn that is not allowed is still written.
 
     Turns go by number, null last, and ties by role and text; repeated rows are repeated turns. A

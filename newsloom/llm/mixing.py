@@ -48,7 +48,7 @@ class Mix:
         return ruled.withColumn("copies", F.expr("epochs + int(hash < threshold)"))
 
     def report(self) -> DataFrame:
-        """Per input row: ``size``, its source's size and ``target``, words ``taken``, ``copies``."""
+        """Per row: ``size``, its source's size and ``target``, words ``taken``, ``copies``."""
         return self._with_copies(self.ledger).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
         )

@@ -28,11 +28,13 @@ WITH RECURSIVE texts AS (
     FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id
     GROUP BY ALL
 ), links AS (
-    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    SELECT a, b, 2 * shared = x.size + y.size AS equal
+    FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 80 * (x.size + y.size - shared)
 ), {_COMPONENTS}
 SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(component, doc_id) AS component_id,
-    coalesce(degree, 0) AS n_links
+    coalesce(degree, 0) AS n_links,
+    least(doc_id, (SELECT min(b) FROM links WHERE a = doc_id AND equal)) AS set_id
 FROM documents LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (components JOIN degrees USING (node)) ON node = doc_id
 """

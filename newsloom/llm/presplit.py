@@ -61,7 +61,7 @@ def _word_starts(points: np.ndarray, classes: np.ndarray, walls: np.ndarray) ->
 
 
 def presplit(texts: pa.Array, classes: np.ndarray, whole: Collection[str]) -> Words:
-    """The words of texts, in UTF-8. Each of the strings ``whole`` is one word wherever it stands."""
+    """The words of texts, in UTF-8. Each string in ``whole`` is one word wherever it stands."""
     strings = texts.fill_null("").to_pylist()
     joined, bounds = "".join(strings), offsets_of([len(text) for text in strings])
     choices = "|".join(map(regex.escape, sorted(whole, key=len, reverse=True)))

@@ -134,7 +134,7 @@ def _rank_in_shard(
 
 
 def ranked_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, the ``digest`` of its set, and the shingles that are ``shared``.
+    """Per ``doc_id``: ``n_shingles``, the ``digest`` of its set, and its ``shared`` shingles.
 
     These are all that another document may hold too, rarest first in an order common to the corpus.
     A document that shares under ``percent`` of its shingles is that similar to no other, and gets

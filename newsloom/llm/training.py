@@ -20,7 +20,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` per ``doc_id``. Values other than 0 and 1 do not count, and a tie gives none."""
+    """One ``label`` per ``doc_id``. Only the values 0 and 1 count, and a tie gives none."""
     usable = labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")
     shares = usable.groupBy("doc_id").agg(F.avg("label").alias("share")).where("share <> 0.5")
     return shares.selectExpr("doc_id", "int(share > 0.5) AS label")

@@ -85,7 +85,7 @@ class Terms:
         return pa.concat_arrays(self.forms).unique().drop_null()
 
     def among(self, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which of some distinct terms each text holds: their positions, and each text's offsets."""
+        """Which of some distinct terms each text holds: their positions, and the offsets."""
         texts, found = owners(self.words.offsets), []
         for form in self.forms:
             positions = pc.index_in(form, known).fill_null(-1).to_numpy()[self.words.codes]

@@ -68,7 +68,8 @@ def test_every_kind_of_code_point_splits_as_in_the_library(library):
 
 def test_random_texts_encode_as_in_the_library_and_decode_again(spark, library):
     random = Random(3)
-    parts = [*"'''strevmld  \n\t\xa0\x85\x1c1٣é!.😀\0中", "<|endoftext|>", "<|", "'ll", "====", " the"]
+    parts = [*"'''strevmld  \n\t\xa0\x85\x1c1٣é!.😀\0中", "<|endoftext|>", "<|"]
+    parts += ["'ll", "====", " the"]
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(8000)]
     tokenizer = bpe.load_tokenizer()
     encoded = bpe.tokenize(documents(spark, texts), tokenizer)
@@ -82,7 +83,8 @@ def test_special_tokens_can_be_plain_text_or_be_skipped_and_odd_ids_decode(spark
     plain = bpe.tokenize(documents(spark, ["a<|endoftext|>"]), tokenizer, match_special=False)
     assert plain.first().ids == ids_of(library, "a<|") + ids_of(library, "endoftext|>")
     lists = [([64, 50256, 65],), (None,), ([64, None, -1, 10**6],), (ids_of(library, "😀")[:1],)]
-    decoded = spark.createDataFrame(lists, "ids array<int>").select(bpe.decode("ids", tokenizer, True))
+    given = spark.createDataFrame(lists, "ids array<int>")
+    decoded = given.select(bpe.decode("ids", tokenizer, True))
     assert [text for (text,) in decoded.collect()] == ["ab", "", "a", "�"]
 
 

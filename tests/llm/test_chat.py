@@ -28,8 +28,8 @@ def read_back(formatted, template=INSTRUCTION_TEMPLATE):
 def test_segments_carry_loss_on_the_replies_alone(spark):
     turns = [("system", "Be brief."), ("user", "Hi </s>"), ("assistant", "😀 Hello")]
     row = format_conversations(table(spark, [turns])).first()
-    lines = ["<s><<SYS>>", "Be brief.<</SYS>>", r"[INST] Hi <\/s>[/INST]", "[REPLY] 😀 Hello</s>", ""]
-    assert row.text.split("\n") == lines
+    lines = ["<s><<SYS>>", "Be brief.<</SYS>>", r"[INST] Hi <\/s>[/INST]", "[REPLY] 😀 Hello</s>"]
+    assert row.text.splitlines() == lines
     assert [segment.text for segment in row.segments if segment.loss] == ["😀 Hello"]
     assert [row.text[start:end] for start, end in row.loss_spans] == ["😀 Hello"]
 
@@ -75,7 +75,8 @@ def test_a_long_conversation_is_split_and_its_parts_add_up(spark, monkeypatch):
     turns = [(("user", "assistant")[n % 2], str(n)) for n in range(1000)]
     turns[700] = ("assistant", "out of turn at the start of a block")
     rows = read_back(format_conversations(table(spark, [turns]), turns_per_row=300))
-    assert [(row.n_turns, row.first_error) for row in rows[1:]] == [(300, None), (300, 700), (100, None)]
+    assert [row.n_turns for row in rows] == [300, 300, 300, 100]
+    assert [row.first_error for row in rows] == [None, None, 700, None]
     assert [turn for row in rows for turn in row.turns] == turns
     assert "".join(row.text for row in rows).count("<s>") == 1
 

@@ -70,9 +70,10 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     random = Random(3)
     insults = ["idiot", "stupid", "loser", "pathetic", "scum", "shut up", "grobnik"]
     abusive = [f"{prose(random, 30)} {', '.join(random.sample(insults, 3))}!" for _ in range(200)]
-    model = toxicity.fit_toxicity(documents(spark, abusive + [prose(random, 30) for _ in range(800)]))
-    plain, new_word, insulting = scores(spark, model, ["good day", "GROBNIK", "stupid grobnik scum"])
-    assert plain < 0.05 and new_word > 10 * plain and insulting > 0.9
+    civil = [prose(random, 30) for _ in range(800)]
+    model = toxicity.fit_toxicity(documents(spark, abusive + civil))
+    plain, new_word, rude = scores(spark, model, ["good day", "GROBNIK", "stupid grobnik scum"])
+    assert plain < 0.05 and new_word > 10 * plain and rude > 0.9
 
 
 def test_labels_teach_the_abuse_of_an_unknown_language_but_not_a_much_copied_text(spark):
@@ -92,7 +93,10 @@ def test_labels_teach_the_abuse_of_an_unknown_language_but_not_a_much_copied_tex
 
 @pytest.mark.parametrize(
     ("plan", "column", "fold", "accuracy"),
-    [(plans.quality_scores, "quality", (0, 5), 0.98), (plans.toxicity_scores, "toxic", (1, 3), 0.95)],
+    [
+        (plans.quality_scores, "quality", (0, 5), 0.98),
+        (plans.toxicity_scores, "toxic", (1, 3), 0.95),
+    ],
 )
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     spark, sample, tmp_path, plan, column, fold, accuracy

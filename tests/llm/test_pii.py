@@ -42,12 +42,13 @@ def found_in(spark, texts):
 
 def test_base_spans_of_random_texts_equal_those_of_plain_patterns(spark):
     random = Random(5)
-    parts = [*"a_@.+- (😀é0\n", "a@b.c", "1.2.", "255", "256", "4111 1111 1111 1111", "+49 30 ", "12345"]
-    parts += [" version ", " order "]
+    parts = [*"a_@.+- (😀é0\n", "a@b.c", "1.2.", "255", "256", "4111 1111 1111 1111"]
+    parts += ["+49 30 ", "12345", " version ", " order "]
     texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(4000)]
     expected = list(map(base_spans, texts))
     assert {kind for spans in expected for kind, _, _ in spans} == set(BASE)
-    assert [[s[:3] for s in spans if s.kind in BASE] for spans in found_in(spark, texts)] == expected
+    found = found_in(spark, texts)
+    assert [[s[:3] for s in spans if s.kind in BASE] for spans in found] == expected
 
 
 def test_checksums_and_context_decide_the_added_kinds(spark):

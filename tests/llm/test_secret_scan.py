@@ -12,7 +12,11 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, plan_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-BASE = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+BASE = {
+    "assign": (ASSIGNMENT, 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 NAME_PARTS = "get user account request handler factory service string builder index value".split()
 
 
@@ -36,12 +40,14 @@ def identifier(random):
 
 
 def found_in(spark, texts):
-    return [row.spans for row in sorted(secret_scan.find_secrets(documents(spark, texts)).collect())]
+    rows = secret_scan.find_secrets(documents(spark, texts)).collect()
+    return [row.spans for row in sorted(rows)]
 
 
 def test_base_spans_of_random_texts_equal_those_of_plain_patterns(spark):
     random = Random(6)
-    parts = [*"=: \"'😀g\n", "token", "API_KEY", "ſecret", "AKIA", "ABCDEFGH12", "0123456789ab", "xyz"]
+    parts = [*"=: \"'😀g\n", "token", "API_KEY", "ſecret"]
+    parts += ["AKIA", "ABCDEFGH12", "0123456789ab", "xyz"]
     texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(4000)]
     expected = list(map(base_spans, texts))
     assert {kind for spans in expected for kind, _, _ in spans} == set(BASE)
@@ -52,7 +58,8 @@ def test_p_values_of_random_keys_are_about_uniform_and_each_test_has_its_use(spa
     random = Random(7)
     keys = [key(random, name, 40) for name in randomness.ENCODINGS for _ in range(250)]
     # Uneven counts; even counts in two long runs; even counts that jump to and fro.
-    patterns = ["0a" * 5 + "f7" * 25, "".join(sorted("0123456789abcdef" * 3)), "0f1e2d3c4b5a6978" * 3]
+    patterns = ["0a" * 5 + "f7" * 25, "".join(sorted("0123456789abcdef" * 3))]
+    patterns.append("0f1e2d3c4b5a6978" * 3)
     text = F.col("text")
     score = randomness.surprise(text, randomness.infer_encoding(text).classes)
     p_values = [math.exp(-s) for (s,) in documents(spark, keys + patterns).select(score).collect()]
@@ -88,7 +95,8 @@ def test_redaction_leaves_no_secret(spark):
 def test_odd_rows_a_huge_token_and_an_empty_table(spark):
     odd = odd_documents(spark)
     found = secret_scan.find_secrets(odd)
-    assert_rows(found.where("size(spans) > 0").select("doc_id", "spans"), [(5, [("hex", 0, 300_000)])])
+    flagged = found.where("size(spans) > 0")
+    assert_rows(flagged.select("doc_id", "spans"), [(5, [("hex", 0, 300_000)])])
     assert found.count() == odd.count() and not re.search("Exchange|Python", plan_of(found))
     assert found_in(spark, [key(Random(1), "base64", 200_000)]) == [[("random_base64", 0, 200_000)]]
     assert secret_scan.redact_secrets(odd.limit(0)).collect() == []
