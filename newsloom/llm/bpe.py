@@ -159,6 +159,21 @@ def decode(ids: Column | str, tokenizer: Tokenizer, skip_special: bool = False)
     return batch_udf(lambda: _decoder(tokenizer, skip_special), "string")(ids)
 
 
+def round_trip(text: Column | str, tokenizer: Tokenizer) -> Column:
+    """The ``ids`` of a text and what they are ``decoded`` to, from one worker instead of two."""
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        encode_batch, decode_batch = _encoder(tokenizer, True), _decoder(tokenizer, False)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, decode_batch(ids)], ["ids", "decoded"])
+
+        return both
+
+    return batch_udf(start_task, "struct<ids: array<int>, decoded: string>")(text)
+
+
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, match_special: bool = True) -> DataFrame:
     """Add the ``ids`` and ``n_tokens`` of each row's ``text``, without a shuffle.
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,26 +89,26 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(found, secret_scan.BASE_PATTERNS)
 
 
-def _ids_digest(lists: pa.Array) -> pa.Array:
-    ids, offsets = from_lists(lists)
-    packed = ids.astype("<u4")
-    digests = [hashlib.sha256(packed[a:b]).hexdigest() for a, b in pairwise(offsets.tolist())]
-    return pa.array(digests, pa.string())
+def _digests(trips: pa.StructArray) -> pa.Array:
+    ids, offsets = from_lists(trips.field("ids"))
+    contents = {
+        "ids_sha256": np.split(ids.astype("<u4"), offsets[1:-1]),
+        "decoded_sha256": trips.field("decoded").cast(pa.binary()).to_pylist(),
+    }
+    digests = [[hashlib.sha256(data).hexdigest() for data in rows] for rows in contents.values()]
+    return pa.StructArray.from_arrays([np.diff(offsets), *digests], ["n_tokens", *contents])
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
-    tokenizer = bpe.load_tokenizer()
-    return bpe.tokenize(read_table(spark, folder, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        batch_udf(lambda: _ids_digest, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
-    )
+    kind = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
+    digests = batch_udf(lambda: _digests, kind)(bpe.round_trip("text", bpe.load_tokenizer()))
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
-    """Sources weighing 3, 1, 2 in turn share 150% of the words, each giving its own twice at most."""
+    """Sources weighing 3, 1, 2 in turn share 150% of the words, none taken more than twice."""
     return mixing.plan_mix(docs, MIX_WEIGHTS, MIX_SHARE, MIX_MAX_EPOCHS)
 
 
