@@ -36,9 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, and say whether they decode to it again."""
-    tokenizer = bpe.load_tokenizer()
-    round_trip = bpe.decode("ids", tokenizer) == F.coalesce("text", F.lit(""))
-    return bpe.tokenize(docs, tokenizer).withColumn("round_trip", round_trip).drop("text")
+    encoded = docs.withColumn("round_trip", bpe.round_trip("text", bpe.load_tokenizer()))
+    results = {
+        "ids": F.col("round_trip.ids"),
+        "n_tokens": F.size("round_trip.ids").cast("long"),
+        "round_trip": F.col("round_trip.decoded") == F.coalesce("text", F.lit("")),
+    }
+    return encoded.withColumns(results).drop("text")
 
 
 STAGES = [
