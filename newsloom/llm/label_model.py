@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 
 from newsloom.llm.batches import from_lists, owners
 from newsloom.llm.training import sigmoid, sum_vector
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import materialize_with
 
 MIN_CORRELATION = 0.3
 # Each voter is imagined to have voted this often beforehand, and with this accuracy.
 PRIOR_VOTES, PRIOR_ACCURACY = 1.0, 0.85
+# Beside labelled rows, all others together count as this share of them, or as this many if that is
+# more. At full weight they would turn any smaller kind of abuse into a quirk of the clean class
+# (Nigam and others, 2000).
+UNLABELLED_SHARE, UNLABELLED_ROWS = 0.1, 300
 MAX_ITERATIONS, TOLERANCE = 40, 2e-3
 
 
@@ -64,7 +68,7 @@ def _maximise(moments: np.ndarray, sides: np.ndarray) -> LabelModel:
     covariances = (together - by_chance).sum(axis=0)
     spreads = np.sqrt(np.diag(covariances).clip(0) + PRIOR_VOTES)
     correlations = covariances / np.outer(spreads, spreads)
-    parents, voters = _forest(correlations), np.arange(len(sides))
+    parents, voters = _forest(np.abs(correlations)), np.arange(len(sides))
 
     with_parent = np.where(parents >= 0, together[:, parents, voters], 0)
     parent = np.where(parents >= 0, voted[:, parents], 0)
@@ -99,7 +103,14 @@ def fit_label_model(voted: DataFrame, sides: Sequence[int]) -> LabelModel:
     iteration is a Spark job over the distinct ones. Without rows the model is its prior.
     """
     sides = np.array(sides, int)
-    patterns = materialize(voted.groupBy("votes", "label").count())
+    patterns, rows = materialize_with(
+        voted.groupBy("votes", "label").count(),
+        labelled="sum(nvl2(label, count, 0))",
+        others="sum(nvl2(label, 0, count))",
+    )
+    if rows["labelled"] and rows["others"]:
+        weight = min(max(UNLABELLED_SHARE * rows["labelled"], UNLABELLED_ROWS) / rows["others"], 1)
+        patterns = patterns.selectExpr("votes", "label", f"count * nvl2(label, 1, {weight}D) count")
 
     def by_majority(votes: np.ndarray) -> np.ndarray:
         return sigmoid(6.0 * (votes @ (2 * sides - 1)) - 4)

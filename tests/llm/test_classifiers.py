@@ -66,6 +66,19 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label(spark):
     assert ((model.posterior(votes) > 0.5) == toxic).mean() > (by_majority == toxic).mean() + 0.04
 
 
+def test_known_labels_keep_a_smaller_kind_of_abuse_toxic(spark):
+    random = np.random.default_rng(5)
+    kind = random.choice(3, 30_000, p=[0.9, 0.06, 0.04])
+    # Each kind sets off voters of its own, and the more of them the longer its text is.
+    own = kind[:, None] == np.repeat([1, 2], [6, 12])
+    votes = random.random(own.shape) < np.where(own, random.uniform(0.25, 1, (len(kind), 1)), 0.001)
+    labels = [int(k > 0) if n % 4 == 0 else None for n, k in enumerate(kind)]
+    rows = [(np.flatnonzero(row).tolist(), label) for row, label in zip(votes, labels)]
+    model = fit_label_model(spark.createDataFrame(rows, "votes array<int>, label int"), [1] * 18)
+    flagged = model.posterior(votes) > 0.5
+    assert flagged[kind == 2].mean() > 0.85 and flagged[kind == 0].mean() < 0.01
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     random = Random(3)
     insults = ["idiot", "stupid", "loser", "pathetic", "scum", "shut up", "grobnik"]
