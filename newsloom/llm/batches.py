@@ -15,8 +15,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
-STALL_SECONDS, READ_AHEAD = 0.5, 8
+BATCH_BYTES = 2**20
+STALL_SECONDS, READ_AHEAD = 0.1, 12
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -49,6 +49,20 @@ def map_batches(compute: Callable, batches: Iterator) -> Iterator:
             finally:
                 sent.set()
                 relief.result()
+    # Workers outlive their tasks, and would otherwise hold on to the memory of each.
+    pa.default_memory_pool().release_unused()
+
+
+def in_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, however wide they are. The last may be shorter."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        while len(rest) >= size:
+            yield rest.slice(0, size)
+            rest = rest.slice(size)
+    if rest:
+        yield rest
 
 
 def batch_udf(start_task: Callable[[], Callable], kind: str) -> Callable[..., Column]:

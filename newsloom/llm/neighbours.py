@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.llm.batches import as_lists, batch_udf, from_lists, offsets_of
+from newsloom.llm.batches import as_lists, batch_udf, from_lists, in_runs, offsets_of
 from newsloom.sources.scratch import materialize_with
 
 CODE_BITS = 62
@@ -74,18 +74,16 @@ def _seeds(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
         return as_lists(sides @ (1 << np.arange(CODE_BITS)), offsets)
 
     def best_in_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), descent.leaf_size):
-                leaf = batch.slice(start, descent.leaf_size)
-                ids, components = leaf["node"].to_numpy(), leaf["component"].to_numpy()
-                units = unit_rows(leaf["embedding"])
-                near = cosines(units, units)
-                near[components[:, None] == components] = NO_COSINE
-                count = min(descent.neighbours, len(leaf))
-                a = np.repeat(np.arange(len(leaf)), count)
-                b = np.argpartition(near, -count, axis=1)[:, -count:].ravel()
-                found = {"node": ids[a], "neighbour": ids[b], "cosine": near[a, b]}
-                yield pa.record_batch(found).filter(near[a, b] > NO_COSINE)
+        for leaf in in_runs(batches, descent.leaf_size):
+            ids, components = leaf["node"].to_numpy(), leaf["component"].to_numpy()
+            units = unit_rows(leaf["embedding"])
+            near = cosines(units, units)
+            near[components[:, None] == components] = NO_COSINE
+            count = min(descent.neighbours, len(leaf))
+            a = np.repeat(np.arange(len(leaf)), count)
+            b = np.argpartition(near, -count, axis=1)[:, -count:].ravel()
+            found = {"node": ids[a], "neighbour": ids[b], "cosine": near[a, b]}
+            yield pa.record_batch(found).filter(near[a, b] > NO_COSINE)
 
     order = ("tree", "code", F.xxhash64("node", "tree", F.lit(seed)))
     return (
