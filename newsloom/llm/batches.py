@@ -28,6 +28,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Return what Arrow's and glibc's allocators hold unused to the operating system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(compute: Callable, batches: Iterator) -> Iterator:
     """``map``, which reads a few batches ahead whenever sending a result stalls.
 
@@ -50,7 +56,7 @@ def map_batches(compute: Callable, batches: Iterator) -> Iterator:
                 sent.set()
                 relief.result()
     # Workers outlive their tasks, and would otherwise hold on to the memory of each.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def in_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,11 +14,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.automaton import TokenAutomaton, compile_merges
-from newsloom.llm.batches import as_lists, batch_udf, offsets_of
+from newsloom.llm.batches import as_lists, batch_udf, offsets_of, release_memory
 from newsloom.llm.presplit import character_classes, presplit
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -29,11 +31,15 @@ CACHED_WORDS, CACHED_LENGTH = 500_000, 64
 class Tokenizer:
     """An automaton, and the tokens added to it, which are found in texts as they are written."""
 
-    automaton: TokenAutomaton
+    # Only tasks need the tables, so they are kept and sent compressed.
+    packed: bytes
     added: dict[str, int]
     special: frozenset[int]
     classes: np.ndarray
 
+    def automaton(self) -> TokenAutomaton:
+        return TokenAutomaton(**pickle.loads(zstandard.decompress(self.packed)))
+
 
 def _byte_of_symbol() -> dict[str, int]:
     """Tokenizer files write printable bytes as themselves, and the others from U+0100 on."""
@@ -58,15 +64,7 @@ def _require_byte_level(spec: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-@cache
-def load_tokenizer(path: str | None = None) -> Tokenizer:
-    """Compile a ``tokenizers`` JSON file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
-
-    Only the submitting process reads the file. The tables, whose size depends on the vocabulary
-    alone, go to the tasks with the job. Settings for truncation and padding are not used.
-    """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as file:
-        spec = json.load(file)
+def _compiled(spec: dict) -> Tokenizer:
     _require_byte_level(spec)
     byte_of = _byte_of_symbol()
 
@@ -76,14 +74,28 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     model, added = spec["model"], spec["added_tokens"]
     vocabulary = {raw(s): token for s, token in model["vocab"].items() if byte_of.keys() >= set(s)}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    automaton = compile_merges(vocabulary, [(raw(left), raw(right)) for left, right in pairs])
     return Tokenizer(
-        compile_merges(vocabulary, [(raw(left), raw(right)) for left, right in pairs]),
+        zstandard.compress(pickle.dumps(vars(automaton))),
         {token["content"]: token["id"] for token in added},
         frozenset(token["id"] for token in added if token["special"]),
         character_classes(),
     )
 
 
+@cache
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """Compile a ``tokenizers`` JSON file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
+
+    Only the submitting process reads the file. The tables, whose size depends on the vocabulary
+    alone, go to the tasks with the job. Settings for truncation and padding are not used.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as file:
+        tokenizer = _compiled(json.load(file))
+    release_memory()
+    return tokenizer
+
+
 class _WordTokens(dict):
     """Each word's packed token ids. A word takes the automaton only when it is first met."""
 
@@ -114,7 +126,7 @@ def _encoder(tokenizer: Tokenizer, match_special: bool) -> Callable[[pa.Array],
         for content, token in tokenizer.added.items()
         if match_special or token not in tokenizer.special
     }
-    tokens = _WordTokens(tokenizer.automaton, added)
+    tokens = _WordTokens(tokenizer.automaton(), added)
 
     def encode_batch(texts: pa.Array) -> pa.Array:
         words = presplit(texts, tokenizer.classes, added)
@@ -126,7 +138,7 @@ def _encoder(tokenizer: Tokenizer, match_special: bool) -> Callable[[pa.Array],
 
 
 def _decoder(tokenizer: Tokenizer, skip_special: bool) -> Callable[[pa.Array], pa.Array]:
-    by_token = dict(enumerate(tokenizer.automaton.labels))
+    by_token = dict(enumerate(tokenizer.automaton().labels))
     for content, token in tokenizer.added.items():
         by_token[token] = b"" if skip_special and token in tokenizer.special else content.encode()
     unknown = max(by_token) + 1

@@ -31,7 +31,7 @@ RECENT_CODE_POINTS = """
 
 def character_classes() -> np.ndarray:
     """The class of every code point."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "surrogatepass")
     classes = np.full(len(characters), SYMBOL, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         for run in regex.finditer(pattern, characters):

@@ -16,7 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import as_lists, batch_udf, distinct_per_run, from_lists, owners
+from newsloom.llm.batches import (
+    as_lists,
+    batch_udf,
+    distinct_per_run,
+    from_lists,
+    owners,
+    release_memory,
+)
 from newsloom.llm.training import majority_labels, platt_scaling, run_sums, sigmoid, sum_vector
 from newsloom.llm.words import Words, hash_strings, ngram_hashes, scramble, split_words, words_left
 from newsloom.operators.joins import lookup
@@ -189,4 +196,7 @@ def fit_quality(
     )
     slope, intercept = platt_scaling(*(from_lists(folds[c])[0] for c in ("margins", "labels")))
     weights = from_lists(folds["weights"])[0].reshape(-1, FEATURES).sum(axis=0) / FOLDS
-    return QualityModel(slope * weights, slope * sum(folds["bias"].to_pylist()) / FOLDS + intercept)
+    bias = sum(folds["bias"].to_pylist()) / FOLDS
+    del folds, sums
+    release_memory()
+    return QualityModel(slope * weights, slope * bias + intercept)

@@ -9,7 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import as_lists, bound_batches, from_lists, offsets_of, owners
+from newsloom.llm.batches import (
+    as_lists,
+    bound_batches,
+    from_lists,
+    offsets_of,
+    owners,
+    release_memory,
+)
 
 BLOCK = 2048
 
@@ -54,6 +61,8 @@ def sum_vector(
     summed = rows.mapInArrow(of_task, schema).groupBy("block").applyInArrow(of_block, schema)
     table, result = summed.toArrow(), np.zeros((blocks, BLOCK))
     result[table["block"].to_numpy()] = from_lists(table["sums"])[0].reshape(-1, BLOCK)
+    del table
+    release_memory()
     return result.ravel()[:size]
 
 
