@@ -79,13 +79,17 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def dual_coordinate_descent(
-    rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float
+    rows: list[tuple[np.ndarray, np.ndarray]],
+    signs: np.ndarray,
+    size: int,
+    cost: float | np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squared length plus ``cost`` times hinge loss.
 
     Each step solves for one row's dual variable exactly (Hsieh and others, 2008). A row is its
-    distinct features and their values.
+    distinct features and their values. ``cost`` is one for all rows, or one for each.
     """
+    costs = np.broadcast_to(cost, len(rows))
     weights, bias, duals = np.zeros(size), 0.0, np.zeros(len(rows))
     lengths = [float(values @ values) + 1 for _, values in rows]
     order = np.random.default_rng(0)
@@ -94,7 +98,7 @@ def dual_coordinate_descent(
         for i in order.permutation(len(rows)):
             features, values = rows[i]
             gradient = signs[i] * (weights[features] @ values + bias) - 1
-            change = min(max(duals[i] - gradient / lengths[i], 0), cost) - duals[i]
+            change = min(max(duals[i] - gradient / lengths[i], 0), costs[i]) - duals[i]
             if change:
                 violation = max(violation, abs(gradient))
                 duals[i] += change
@@ -109,15 +113,16 @@ def _fit_fold(sample: pa.Table, counts: np.ndarray, cost: float) -> pa.Table:
     """A model that has seen nothing of one fold, and its margins on that fold."""
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     features, offsets = from_lists(sample["features"])
-    labels, unseen = sample["label"].to_numpy(), sample["unseen"].to_numpy()
+    labels, copies, unseen = (sample[name].to_numpy() for name in ("label", "copies", "unseen"))
     runs = [slice(a, b) for a, b in pairwise(offsets.tolist())]
     counts = counts.copy()
     for row in np.flatnonzero(unseen):
-        counts[labels[row], features[runs[row]]] -= 1
-    ratios = log_count_ratios(counts)
+        counts[labels[row], features[runs[row]]] -= copies[row]
+    ratios = log_count_ratios(counts.clip(0))
     values = _indicators(features, offsets) * ratios[features]
     rows = [(features[runs[row]], values[runs[row]]) for row in np.flatnonzero(~unseen)]
-    weights, bias = dual_coordinate_descent(rows, 2.0 * labels[~unseen] - 1, FEATURES, cost)
+    signs, costs = 2.0 * labels[~unseen] - 1, cost * copies[~unseen]
+    weights, bias = dual_coordinate_descent(rows, signs, FEATURES, costs)
     margins = [weights[features[runs[r]]] @ values[runs[r]] + bias for r in np.flatnonzero(unseen)]
     return pa.table(
         {
@@ -156,7 +161,8 @@ def fit_quality(
     """Learn from the ``text`` of documents whose ``doc_id`` has a ``label``.
 
     The ratios count all labelled rows. The descent runs on a sample drawn by the hash of the text,
-    of at most ``max_rows`` rows and about ``max_cells`` indicators. Several tasks each fit a model
+    of at most ``max_rows`` rows and about ``max_cells`` indicators. Copies of a text are one row
+    that bears the cost of them all, so they cannot fill the sample. Several tasks each fit a model
     without one fold of the sample; their mean is calibrated on the folds they left out.
 
     Repeated documents count each time, repeated labels by majority, and other columns not at all.
@@ -181,9 +187,11 @@ def fit_quality(
     folds = (
         labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)))
         .where(F.col("draw") < rate * 2**52)
+        .groupBy("draw", "label", "text")
+        .agg(F.count("*").alias("copies"))
         .orderBy("draw", "label")
         .limit(max_rows)
-        .select("draw", "label", featurise("text").alias("features"))
+        .select("draw", "label", "copies", featurise("text").alias("features"))
         .withColumn("fold", F.explode(F.lit(list(range(FOLDS)))))
         .withColumn("unseen", F.col("draw") % FOLDS == F.col("fold"))
         .groupBy("fold")

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.llm import plans, quality, toxicity
 from newsloom.llm.label_model import fit_label_model
@@ -49,6 +50,33 @@ def test_quality_is_learned_from_word_order_alone_on_a_bounded_sample(spark):
     assert ((scores(spark, model, texts[1000:]) > 0.5) == np.arange(200) % 2).mean() > 0.97
 
 
+def test_a_row_with_the_cost_of_its_copies_gives_the_same_model(monkeypatch):
+    monkeypatch.setattr(quality, "TOLERANCE", 1e-7)
+    monkeypatch.setattr(quality, "MAX_EPOCHS", 5000)
+    random = np.random.default_rng(6)
+    points, copies = random.normal(size=(30, 3)), random.integers(1, 5, 30)
+    signs = np.sign(points[:, 0] + random.normal(size=30))
+
+    def fitted(chosen, cost):
+        rows = [(np.arange(3), point) for point in points[chosen]]
+        return np.append(*quality.dual_coordinate_descent(rows, signs[chosen], 3, cost))
+
+    each = np.arange(30)
+    assert fitted(each, 0.5 * copies) == pytest.approx(fitted(each.repeat(copies), 0.5), abs=1e-3)
+
+
+def test_a_much_copied_text_does_not_fill_the_quality_sample(spark):
+    random = Random(7)
+    phrases = ["now click here free", "free here click now"]
+    texts = [f"{prose(random, 10)} {phrases[n % 2]} {prose(random, 10)}" for n in range(1200)]
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**52))
+    drawn_first = documents(spark, texts[:1000]).orderBy(draw).first().doc_id
+    corpus = [*range(1000), *[drawn_first] * 500]
+    labels = spark.createDataFrame([(at, n % 2) for at, n in enumerate(corpus)], LABELS)
+    model = quality.fit_quality(documents(spark, [texts[n] for n in corpus]), labels, max_rows=400)
+    assert ((scores(spark, model, texts[1000:]) > 0.5) == np.arange(200) % 2).mean() > 0.97
+
+
 def test_the_label_model_finds_accuracies_and_an_echo_without_any_label(spark):
     random = np.random.default_rng(2)
     toxic = random.random(20_000) < 0.25
