@@ -48,15 +48,26 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array(least, mask=np.diff(offsets) == 0)
 
 
-def _training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+def _with_label(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Labels may be too many to broadcast, so the rows should not carry their texts."""
+    if known is None:
+        return rows.withColumn("label", F.lit(None).cast("int"))
+    return lookup(rows, known, "doc_id")
+
+
+def _training_sample(docs: DataFrame, known: DataFrame | None, max_rows: int) -> DataFrame:
     """About ``max_rows`` labelled rows at most and as many others, with few near copies.
 
     The rare words of a much-copied text would pass for signs of its class, so only one of the texts
     that share their least shingle is kept.
     """
-    labelled, others = rows.agg(F.count("label"), F.count_if(F.isnull("label"))).first()
+    key = F.xxhash64("doc_id", "text").alias("key")
+    draw = (F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52).alias("draw")
+    draws = _with_label(docs.select("doc_id", key, draw), known)
+    labelled, others = draws.agg(F.count("label"), F.count_if(F.isnull("label"))).first()
     peers = F.when(F.isnull("label"), others).otherwise(labelled)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 * peers < max_rows)
+    chosen = draws.where(F.col("draw") * peers < max_rows).select("key", "label").distinct()
+    drawn = lookup(docs.select(key, "text"), materialize_table(chosen), "key", "inner")
     return materialize(
         drawn.withColumn("family", batch_udf(lambda: _least_shingle, "long")("text"))
         .groupBy("family")
@@ -83,20 +94,16 @@ def fit_toxicity(
     Repeated labels count by majority, and other columns not at all. With no documents every text
     scores 0.5.
     """
-    rows = docs.select("doc_id", "text")
-    if labels is None:
-        rows = rows.withColumn("label", F.lit(None).cast("int"))
-    else:
-        rows = lookup(rows, materialize_table(majority_labels(labels)), "doc_id")
-    sample = _training_sample(rows, max_rows)
+    known = None if labels is None else materialize_table(majority_labels(labels))
+    sample = _training_sample(docs, known, max_rows)
     voters = [*voters, *mine_lexicons(sample.where("label IS NOT NULL"), voters)]
 
     def voting(texts: pa.Array) -> pa.Array:
         votes = cast_votes(voters, texts)
         return as_lists(np.nonzero(votes)[1].astype(np.int32), offsets_of(votes.sum(axis=1)))
 
-    voted = rows.select(batch_udf(lambda: voting, "array<int>")("text").alias("votes"), "label")
-    label_model = fit_label_model(voted, [voter.label for voter in voters])
+    voted = docs.select("doc_id", batch_udf(lambda: voting, "array<int>")("text").alias("votes"))
+    label_model = fit_label_model(_with_label(voted, known), [voter.label for voter in voters])
 
     def weighing(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(cast_votes(voters, texts)))

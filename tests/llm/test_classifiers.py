@@ -1,15 +1,18 @@
 """The quality and toxicity classifiers. Junk and abusive texts here are made up for the tests."""
 
+import re
 import zlib
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsloom.llm import plans, quality, toxicity
 from newsloom.llm.label_model import fit_label_model
 from newsloom.llm.training import majority_labels
+from newsloom.operators import joins
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 
@@ -157,6 +160,30 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     assert_rows(plan(spark, str(tmp_path)), rows)
 
 
+def test_toxicity_moves_only_sampled_texts_when_labels_are_too_many_to_broadcast(
+    spark, settings, monkeypatch, capsys
+):
+    random = Random(8)
+    docs = documents(spark, [prose(random, 20) + " idiot" * (n % 5 == 0) for n in range(2000)])
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(1500)], LABELS)
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    model = toxicity.fit_toxicity(docs, labels, max_rows=100)
+    exchange = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((\w+)"
+    shuffles = re.findall(exchange, capsys.readouterr().out)
+    assert any("votes#" in columns and key == "doc_id" for columns, key in shuffles)
+    assert {key for columns, key in shuffles if "text#" in columns} <= {"family"}
+    civil, rude = scores(spark, model, ["good day", "idiot"])
+    assert civil < 0.3 and rude >= 0.7
+
+
 def test_repeated_labels_count_by_majority(spark):
     given = [(1, 1), (1, 1), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), (5, 0)]
     assert_rows(majority_labels(spark.createDataFrame(given, LABELS)), [(1, 1), (5, 0)])
