@@ -28,7 +28,7 @@ from newsloom.llm.batches import from_lists, owners
 from newsloom.llm.components import local_roots, smallest_reachable
 from newsloom.llm.shingles import ranked_sets
 from newsloom.operators.joins import lookup
-from newsloom.sources.scratch import materialize, materialize_table
+from newsloom.sources.scratch import known_size, materialize, materialize_table
 
 SUBSET_SIZE = 2
 # A subset is both indexed and looked up, whereas an entry of a list is only read.
@@ -246,12 +246,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Keep one row of each group, that of the least id, with all its columns unchanged."""
     groups = jaccard_join(docs, width, percent).documents()
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     # Few ids go or repeat, and the texts of all others need not move to find that out.
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     fates = groups.where("doc_id <> component_id").selectExpr("doc_id", "true AS dropped")
     fates = fates.union(repeated.selectExpr("doc_id", "false"))
     fates = materialize_table(fates.groupBy("doc_id").agg(*named(dropped="bool_or(dropped)")))
-    once = lookup(rows, fates.where("NOT dropped"), "doc_id", "left_semi")
-    once = once.withColumn("place", first).where("place = 1").drop("place")
-    return lookup(rows, fates, "doc_id", "left_anti").union(once).select("row.*")
+    kept = lookup(rows, fates, "doc_id", "left_anti")
+    contested = materialize_table(fates.where("NOT dropped").select("doc_id"))
+    if known_size(contested):
+        first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+        rivals = lookup(rows, contested, "doc_id", "left_semi").withColumn("place", first)
+        kept = kept.union(rivals.where("place = 1").drop("place"))
+    return kept.select("row.*")

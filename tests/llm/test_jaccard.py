@@ -10,7 +10,7 @@ from newsloom.llm import jaccard, plans, plans_sql
 from newsloom.llm.shingles import ranked_sets
 from tests.compare import assert_rows
 from tests.llm import corpus
-from tests.llm.corpus import documents, least_reachable, odd_documents, prose
+from tests.llm.corpus import documents, least_reachable, odd_documents, plan_of, prose
 
 
 def shingles(text, width):
@@ -99,3 +99,11 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_the_sample_matches_its_sql(spark, sample):
     found = plans.shingle_duplicates(spark, sample)
     corpus.assert_begins_like_sql(found, plans_sql.SHINGLE_DUPLICATES, sample)
+
+
+def test_dropping_reads_the_texts_once_unless_an_id_repeats(spark, tmp_path):
+    documents(spark, ["one text", "ONE text", "another"]).write.parquet(f"{tmp_path}/docs")
+    kept = jaccard.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    scans = [line for line in plan_of(kept).splitlines() if "FileScan" in line and "text#" in line]
+    assert len(scans) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
