@@ -5,6 +5,9 @@ that one position in ``block size`` hits. Boundaries thus move with the content,
 only the pieces it touches. A signature has one symbol per piece. A fingerprint reads
 ``block size:signature:signature at twice that size``, so that texts of fairly different lengths
 still share a block size. The hash functions are not those of the ssdeep tool.
+
+A signature always spans the whole text. It stays short because symbols that repeat, alone or as a
+group, are written three times only, and because the block size rises if that is not enough.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ WINDOW = 7
 MIN_BLOCK = 3
 # A signature aims at half this many pieces, or more.
 PIECES = 64
+# A longer signature is taken again at a larger block size.
+MAX_SYMBOLS = 2 * PIECES + 1
 # Signatures are unrelated unless they share this many symbols in a row.
 COMMON_RUN = 4
 # Some symbols match by chance, so unrelated signatures are only this share of their length apart.
@@ -34,7 +39,8 @@ UNRELATED_DISTANCE = 0.85
 SYMBOLS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_LONG_RUN = re.compile(r"(.)\1{3,}")
+_LONG_RUN = re.compile(r"(.)\1{3,}+")
+_REPEATED_GROUP = re.compile(rf"(.{{2,{MAX_SYMBOLS // 3}}}?)\1{{3,}}+")
 
 
 def _rolling_hashes(data: bytes) -> np.ndarray:
@@ -52,11 +58,10 @@ def _boundaries(rolled: np.ndarray, block: int) -> np.ndarray:
 
 
 def _signature(data: bytes, boundaries: np.ndarray, block: int) -> str:
-    # Only periodic texts have this many boundaries. Their last piece then covers all the rest.
-    cuts = [0, *boundaries[: 2 * PIECES].tolist(), len(data)] if data else []
+    cuts = [0, *boundaries.tolist(), len(data)] if data else []
     digest = xxhash.xxh3_64_intdigest
     symbols = "".join([SYMBOLS[digest(data[a:b], block) & 63] for a, b in pairwise(cuts)])
-    return _LONG_RUN.sub(r"\1\1\1", symbols)
+    return _REPEATED_GROUP.sub(r"\1\1\1", _LONG_RUN.sub(r"\1\1\1", symbols))
 
 
 def piecewise_hash(text: str | None) -> str:
@@ -70,7 +75,11 @@ def piecewise_hash(text: str | None) -> str:
     while block > MIN_BLOCK and len(fine) < PIECES // 2:
         block //= 2
         coarse, fine = fine, _boundaries(rolled, block)
-    return f"{block}:{_signature(data, fine, block)}:{_signature(data, coarse, 2 * block)}"
+    first, second = _signature(data, fine, block), _signature(data, coarse, 2 * block)
+    while max(len(first), len(second)) > MAX_SYMBOLS:
+        block *= 2
+        first, second = second, _signature(data, _boundaries(rolled, 2 * block), 2 * block)
+    return f"{block}:{first}:{second}"
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -124,7 +133,8 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """From 0 to 1, about the share of their texts that two fingerprints have in common.
 
     It is the best match by edit distance at a block size that both have: 1 if they are equal, 0
-    without such a size, and null if either is null or is not a fingerprint.
+    without such a size, and null if either is null or is not a fingerprint. A word or line that is
+    repeated many times in a row weighs only as much as three of its repeats.
     """
 
     def compare_batch(firsts: pa.Array, seconds: pa.Array) -> pa.Array:

@@ -46,6 +46,34 @@ def test_boundaries_move_with_the_content_and_the_whole_text_counts():
     assert piecewise_hash("abcdefgh " * 9000 + "x") != piecewise_hash("abcdefgh " * 9000 + "y")
 
 
+def repetitive_openings():
+    """Made-up lines, each repeated to about a seventh of a text, and two bodies to follow them."""
+    random = Random(2)
+    for _ in range(300):
+        opening = f"{prose(random, 4)[:15]}\n" * 150
+        yield opening, *(prose(random, 5000)[:15_000] for _ in range(2))
+
+
+def test_an_equal_repetitive_opening_does_not_hide_different_bodies():
+    for opening, body, other in repetitive_openings():
+        assert likeness(opening + body, opening + other) < 0.35
+
+
+def test_a_repetitive_opening_does_not_hide_an_equal_body():
+    for opening, body, _ in repetitive_openings():
+        assert likeness(opening + body, body) > 0.75
+
+
+def test_many_pieces_that_do_not_repeat_raise_the_block_size():
+    random = Random(3)
+    for _ in range(200):
+        label = prose(random, 4)[:15]
+        lines = [f"{label} {random.randrange(10**8):08}\n" for _ in range(1000)]
+        text, other = "".join(lines[:600]), "".join(lines[:200] + lines[600:])
+        assert len(piecewise_hash(text)) <= 270
+        assert likeness(text, other) < 0.7
+
+
 def test_only_block_sizes_at_most_twice_apart_are_compared():
     assert compare("6:ABCDEFGH:abcdefgh", "12:abcdefgh:XYZ") == 1
     assert compare("6:ABCDEFGH:abcdefgh", "24:ABCDEFGH:abcdefgh") == 0
