@@ -8,6 +8,7 @@ other: they are known to be connected, and would only crowd out what lies beyond
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,6 +42,18 @@ class Descent:
     max_steps: int = 8
 
 
+def least_searches(size: int, threshold: float, descent: Descent, recall: float) -> int:
+    """About how many searches of ``size`` nodes it takes to find this share of lone pairs.
+
+    Such a pair has to share a leaf. Each hyperplane parts it with a chance of its angle over pi,
+    and every doubling of the table puts one more hyperplane above the leaves.
+    """
+    depth = math.log2(max(size / descent.leaf_size, 1))
+    together = (1 - math.acos(min(max(threshold, 0), 1)) / math.pi) ** depth
+    missed, allowed = (1 - together) ** descent.trees, max(1 - recall, 1 / (size + 1))
+    return 1 if missed <= allowed else math.ceil(math.log(allowed, missed))
+
+
 def unit_rows(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Finite, non-zero vectors at length 1 in double precision, padded; and their dimensions."""
     values, offsets = from_lists(lists)

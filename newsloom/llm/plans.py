@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.9, its group, whether it stays, the audited recall."""
     found = embedding_dedup.find_near_duplicates(read_table(spark, folder, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:

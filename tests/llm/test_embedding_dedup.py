@@ -75,6 +75,49 @@ def test_the_audit_reports_a_search_that_missed_links(spark):
     assert found.recall == pytest.approx(actual) and actual < 0.9
 
 
+def test_rare_links_are_found_though_the_first_probes_have_none(spark):
+    random = np.random.default_rng(4)
+    pairs = [cluster(random, 2, 0.25) for _ in range(15)]
+    vectors = np.concatenate([random.normal(size=(2000, 32)), *pairs])
+    poor = Descent(trees=2, leaf_size=64, max_steps=0)
+    found = find_near_duplicates(table(spark, vectors), descent=poor, audit_size=20)
+    due = true_links(vectors).sum(axis=1).tolist()
+    assert_rows(found.vectors.select("vec_id", "n_links"), list(enumerate(due)))
+    assert found.recall == 1
+
+
+def test_a_table_without_links_has_no_recall(spark, tmp_path):
+    table(spark, np.eye(8)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = plans.embedding_duplicates(spark, str(tmp_path)).select("n_links", "audited_recall")
+    assert_rows(found, [(0, None)] * 8)
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
+def test_the_audit_adds_probes_until_they_can_confirm_the_recall(spark):
+    random = np.random.default_rng(5)
+    vectors = np.concatenate([cluster(random, 2, 0.1) for _ in range(500)])
+    nodes = table(spark, vectors).selectExpr("vec_id AS node", "vec_id AS component", "embedding")
+    audit = embedding_dedup._draw_audit(nodes, 0.9, 0.98, blocks=20, per_pass=2)
+    assert 228 <= len(set(audit.linked)) == len(audit.linked) < 500 and not audit.complete
+    assert audit.confirms(1.0, 0.98) and not audit.confirms(0.985, 0.98)
+
+
+def test_a_larger_table_is_searched_more_often_whatever_a_sample_shows(spark, monkeypatch):
+    searches = []
+
+    def counted(nodes, graph, threshold, descent, seed):
+        searches[-1] += 1
+        return descend(nodes, graph, threshold, descent, seed)
+
+    monkeypatch.setattr(embedding_dedup, "descend", counted)
+    random, descent = np.random.default_rng(6), Descent(leaf_size=32, max_steps=0)
+    for pairs in (250, 1500):
+        vectors = np.concatenate([cluster(random, 2, 0.001) for _ in range(pairs)])
+        searches.append(0)
+        find_near_duplicates(table(spark, vectors), descent=descent, audit_size=300)
+    assert searches == [1, 2]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [(10 + n, vector) for n, vector in enumerate(unusable * 2)]
