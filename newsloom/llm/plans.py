@@ -10,7 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import bpe, embedding_dedup, jaccard, mixing, pii, quality, secret_scan, toxicity
+from newsloom.llm import (
+    bpe,
+    divergence,
+    embedding_dedup,
+    jaccard,
+    mixing,
+    pii,
+    quality,
+    secret_scan,
+    style_tree,
+    toxicity,
+)
 from newsloom.llm.batches import batch_udf, from_lists
 from newsloom.llm.spans import describe
 from newsloom.llm.training import in_fold
@@ -115,3 +126,20 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     return standard_mix(read_table(spark, folder, "documents")).report()
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: its distance to each other source, and its ten telling terms."""
+    profiles = divergence.term_profiles(read_table(spark, folder, "documents"))
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        return rows.selectExpr("lang", "source", f"'{name}' part", f"{item} item", "value", "rank")
+
+    pairs = part("pair", profiles.distances(), "other")
+    return pairs.union(part("term", profiles.telling_terms(), "term"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: the text of its article, and that text's length in code points."""
+    extracted = style_tree.extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

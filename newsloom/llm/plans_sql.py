@@ -71,3 +71,38 @@ SELECT doc_id, size, source_size,
     least(weight * (SELECT max(level) FROM levels), 2 * source_size) AS target
 FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), counts AS (
+    SELECT lang, source, term, in_lang, count(doc) AS in_group
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang)
+    LEFT JOIN words USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, in_group,
+        1 + 1000000000::HUGEINT * (in_group + 2) // sum(in_group + 2) OVER own AS p,
+        1 + 1000000000::HUGEINT * (in_lang + 2) // sum(in_lang + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+    UNION ALL
+    SELECT DISTINCT lang, source, '', 0, 1, 1 FROM texts
+), valued AS (
+    SELECT lang, x.source, 'pair' AS part, y.source AS item,
+        sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)) AS value
+    FROM shares x JOIN shares y USING (lang, term) WHERE x.source <> y.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE in_group > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 10
+"""
