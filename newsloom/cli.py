@@ -16,6 +16,7 @@ from newsloom import schemas
 from newsloom.jobs import (
     backfill,
     compaction,
+    counts,
     cycle,
     load,
     publish,
@@ -236,9 +237,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files, and list the folders that are no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
     logs = (schemas.REJECTS, load.LOADED_SNAPSHOTS)
-    for table in (*schemas.CORE_TABLES, schemas.ARCHIVED_NEWS, *logs):
-        compaction.compact(warehouse, table)
-    print(*warehouse.unused_folders(), sep="\n")
+    appended = (*schemas.CORE_TABLES, schemas.ARCHIVED_NEWS, *logs)
+    with counts.same_items(warehouse):
+        for table in appended:
+            compaction.compact(warehouse, table)
+    summaries = (*map(counts.counts_table, schemas.ITEM_TABLES), counts.SOURCE_MARKS)
+    for table in (*appended, *summaries, publish.published_table(warehouse)):
+        for folder in warehouse.unused_folders(table):
+            print(folder)
 
 
 @command("audit", "warehouse", "--as-of", "--output")

@@ -1,13 +1,15 @@
-"""A stored summary of news by day, source and category.
+"""Stored summaries of news: counts by day, source and category, and each source's mark.
 
-Marks, the next free ids and the mart all come from it. Only rows written since it was last brought
-up to date are counted, and only the months that they fall in are rewritten.
+Marks, the next free ids and the mart all come from them. Only rows written since they were last
+brought up to date are read, and only the months that those fall in are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -15,18 +17,21 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import RECENT_PERIOD
 from newsloom.functions.expressions import naive_utc, named
-from newsloom.operators.cutoff import feed_marks
+from newsloom.operators.dimensions import current_ids
 from newsloom.operators.enrich import with_category
 from newsloom.operators.mart import item_counts
 from newsloom.schemas import (
     ARCHIVED_NEWS,
     CATEGORIES,
     CATEGORY_GROUPS,
+    ITEM_TABLES,
     NEWS,
     SOURCES,
     Table,
     by_month,
 )
+from newsloom.session import in_parallel
+from newsloom.sources.scratch import CONTENT_BYTES, with_known_size
 from newsloom.sources.warehouse import Warehouse
 
 _COUNTS = {
@@ -38,6 +43,10 @@ _COUNTS = {
     "last_item_id": "bigint",
 }
 _ID_COLUMNS = ("last_item_id", "source_id", "categ_id")
+# A row per source that has news or that a URL resolves to. Only the latter carry their URL.
+SOURCE_MARKS = Table(
+    "source_marks", {"source_id": "bigint", "source_url": "string", "mark": "timestamp_ntz"}
+)
 
 
 class UsedIds(NamedTuple):
@@ -53,31 +62,44 @@ def counts_table(items: Table) -> Table:
     return Table(f"{items.name}_counts", _COUNTS, partitioning=by_month("item_day"))
 
 
+def _replaced_days(warehouse: Warehouse, items: Table, write: int) -> list[str] | None:
+    """The days that may have lost rows since an earlier ``last_write``; None if any may have."""
+    batches = warehouse.batches(items.name)
+    days = [day for day, batch in batches.replaced.items() if batch > write]
+    return None if batches.first > write else days
+
+
+def _update_counts(warehouse: Warehouse, items: Table) -> None:
+    summary = counts_table(items)
+    counted = warehouse.bookmark(summary.name, 0)
+    if (last := warehouse.batches(items.name).last) <= counted:
+        return
+    ones = ("date(item_date)", "source_id", "categ_id", "1L", "item_date", "item_id")
+    rows = warehouse.read(items, written_after=counted).selectExpr(*ones).toDF(*_COUNTS)
+    if (changed := _replaced_days(warehouse, items, counted)) is not None:
+        still_valid = ~F.col("item_day").cast("string").isin(changed)
+        changed += warehouse.periods(items, counted)
+        rows = rows.union(warehouse.read(summary, changed).where(still_valid))
+    cells = rows.groupBy("item_day", "source_id", "categ_id").agg(
+        *named(
+            item_count="sum(item_count)",
+            last_item_date="max(last_item_date)",
+            last_item_id="max(last_item_id)",
+        )
+    )
+    if changed != []:
+        ids = named(**{name: f"nvl(max({name}), 0)" for name in _ID_COLUMNS})
+        observed = cells.observe(highest := Observation(), *ids)
+        warehouse.replace(summary, observed, changed, rebalance=False)
+        reserve_ids(warehouse, UsedIds(*(highest.get.get(name, 0) for name in _ID_COLUMNS)))
+    warehouse.set_bookmark(summary.name, last)
+
+
 def counts_of(warehouse: Warehouse, items: Table) -> DataFrame:
     """Bring the summary of a table of items up to date, in the months that changed; return it."""
-    summary = counts_table(items)
     with warehouse.transaction():
-        counted = warehouse.bookmark(summary.name, {"write": 0, "days": []})
-        outdated = set(counted["days"]) - set(warehouse.intact_partitions(items, counted["write"]))
-        if changed := outdated.union(warehouse.partitions(items, counted["write"])):
-            still_valid = ~F.col("item_day").cast("string").isin(outdated)
-            kept = warehouse.read(summary, changed).where(still_valid)
-            added = warehouse.read(items, written_after=counted["write"]).selectExpr(
-                "date(item_date)", "source_id", "categ_id", "1L", "item_date", "item_id"
-            )
-            figures = named(
-                item_count="sum(item_count)",
-                last_item_date="max(last_item_date)",
-                last_item_id="max(last_item_id)",
-            )
-            cells = kept.union(added).groupBy("item_day", "source_id", "categ_id")
-            ids = named(**{name: f"nvl(max({name}), 0)" for name in _ID_COLUMNS})
-            observed = cells.agg(*figures).observe(highest := Observation(), *ids)
-            warehouse.replace(summary, observed, changed)
-            reserve_ids(warehouse, UsedIds(*(highest.get.get(name, 0) for name in _ID_COLUMNS)))
-            counted = {"write": warehouse.last_write, "days": warehouse.partitions(items)}
-            warehouse.set_bookmark(summary.name, counted)
-    return warehouse.read(summary)
+        _update_counts(warehouse, items)
+    return warehouse.read(counts_table(items))
 
 
 def news_counts(warehouse: Warehouse) -> DataFrame:
@@ -102,23 +124,90 @@ def reserve_ids(warehouse: Warehouse, used: UsedIds) -> None:
 
 def used_ids(warehouse: Warehouse) -> UsedIds:
     """The ``highest_ids`` of all items counted so far, which are noted while they are counted."""
-    news_counts(warehouse)
+    with warehouse.transaction():
+        for items in ITEM_TABLES:
+            _update_counts(warehouse, items)
     return UsedIds(*warehouse.bookmark("used_ids", ()))
 
 
+def _lost_rows(warehouse: Warehouse) -> bool:
+    """Whether items may have been removed since the marks were stored."""
+    marked = warehouse.bookmark(SOURCE_MARKS.name, 0)
+    return any(_replaced_days(warehouse, items, marked) != [] for items in ITEM_TABLES)
+
+
+def _update_marks(warehouse: Warehouse) -> None:
+    """New items can only raise a mark. The counts are read just when items were removed."""
+    marked = warehouse.bookmark(SOURCE_MARKS.name, 0)
+    if (last := max(warehouse.batches(t.name).last for t in (*ITEM_TABLES, SOURCES))) <= marked:
+        return
+    urls = stored = warehouse.read(SOURCE_MARKS)
+    if warehouse.batches(SOURCES.name).last > marked:
+        urls = current_ids(warehouse.read(SOURCES), "source_url", "source_id")
+    if _lost_rows(warehouse):
+        dates = news_counts(warehouse).selectExpr("source_id", "last_item_date AS mark")
+    else:
+        dates = stored.select("source_id", "mark")
+        for items in ITEM_TABLES:
+            added = warehouse.read(items, written_after=marked)
+            dates = dates.union(added.select("source_id", "item_date"))
+    marks = (
+        dates.unionByName(urls.select("source_id", "source_url").dropna(), allowMissingColumns=True)
+        .groupBy("source_id")
+        .agg(*named(source_url="max(source_url)", mark="max(mark)"))
+        .observe(written := Observation(), *named(size=CONTENT_BYTES))
+    )
+    warehouse.replace(SOURCE_MARKS, marks)
+    warehouse.set_bookmark(SOURCE_MARKS.name, last)
+    warehouse.set_bookmark("source_marks_bytes", written.get.get("size", 0))
+
+
+def _by_feed(warehouse: Warehouse, column: str) -> DataFrame:
+    with warehouse.transaction():
+        _update_marks(warehouse)
+    feeds = warehouse.read(SOURCE_MARKS).select("source_url", column).dropna()
+    return with_known_size(feeds, warehouse.bookmark("source_marks_bytes", 0))
+
+
 def stored_marks(warehouse: Warehouse) -> DataFrame:
     """The ``mark`` of every registered ``source_url`` that has news."""
-    newest = news_counts(warehouse).selectExpr("source_id", "last_item_date AS item_date")
-    return feed_marks(newest, warehouse.read(SOURCES))
+    return _by_feed(warehouse, "mark")
+
+
+def feed_ids(warehouse: Warehouse) -> DataFrame:
+    """The ``source_id`` that every registered ``source_url`` resolves to."""
+    return _by_feed(warehouse, "source_id")
+
+
+def update_summaries(warehouse: Warehouse) -> UsedIds:
+    """Bring counts and marks up to date, side by side unless the marks need the counts."""
+    with warehouse.transaction():
+        if _lost_rows(warehouse):
+            used_ids(warehouse)
+        steps = partial(used_ids, warehouse), partial(_update_marks, warehouse)
+        return in_parallel(warehouse.spark, *steps)[0]
+
+
+@contextmanager
+def same_items(warehouse: Warehouse) -> Iterator[None]:
+    """For a block that rewrites files and changes no row, so that nothing is summed up again."""
+    with warehouse.transaction():
+        update_summaries(warehouse)
+        before = warehouse.last_write
+        yield
+        if warehouse.last_write > before:
+            for summary in (*map(counts_table, ITEM_TABLES), SOURCE_MARKS):
+                warehouse.set_bookmark(summary.name, warehouse.last_write)
 
 
 def _first_recent_day(as_of: datetime) -> str:
     return (naive_utc(as_of) - RECENT_PERIOD).date().isoformat()
 
 
-def recent_days(warehouse: Warehouse, as_of: datetime) -> list[str]:
-    """The partitions of news that can hold items of the last 24 hours."""
-    return warehouse.partitions_from(NEWS, _first_recent_day(as_of))
+def recent_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The news of the days that can hold items of the last 24 hours. No other day is read."""
+    recent = warehouse.scan(NEWS).where(f"item_day >= DATE '{_first_recent_day(as_of)}'")
+    return recent.drop("item_day")
 
 
 def mart_counts(warehouse: Warehouse, as_of: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from newsloom.jobs import load
 from newsloom.jobs.compaction import compact_crowded
-from newsloom.jobs.counts import stored_marks
+from newsloom.jobs.counts import same_items, stored_marks
 from newsloom.jobs.load import PLAIN_RULES, LoadRules
 from newsloom.jobs.publish import publish_mart
 from newsloom.jobs.register import source_register
@@ -23,7 +23,7 @@ from newsloom.schemas import CORE_TABLES, ITEM_KEY, REJECTS
 from newsloom.session import in_parallel
 from newsloom.sources.fetch import TIME_LIMIT_SECONDS, WEB_SCHEMES, feed_fetch
 from newsloom.sources.inbox import deliver, last_delivery
-from newsloom.sources.scratch import materialize, materialize_table
+from newsloom.sources.scratch import materialize
 from newsloom.sources.warehouse import Warehouse
 
 
@@ -67,7 +67,7 @@ def _accepted_in_turn(warehouse: Warehouse, intake: load.Intake) -> DataFrame:
     # The first poll meets marks that may rest on duplicates. Deleting those can only lower a mark,
     # so whatever it accepts here also passes the cutoff that all polls go through below.
     first = intake.entries.where(f"poll_id = {intake.first_poll_id}")
-    marks = materialize_table(stored_marks(warehouse))
+    marks = stored_marks(warehouse)
     passed = cutoff.accepted(cutoff.incremental_cutoff(first, marks))
     if intake.first_poll_id == intake.last_poll_id:
         remove_duplicates(warehouse)
@@ -77,7 +77,7 @@ def _accepted_in_turn(warehouse: Warehouse, intake: load.Intake) -> DataFrame:
     flagged = lookup(passed.unionByName(later), known.selectExpr("*", "true AS stored"), ITEM_KEY)
 
     def clean_marks() -> DataFrame:
-        return materialize(stored_marks(warehouse)) if remove_duplicates(warehouse) else marks
+        return stored_marks(warehouse) if remove_duplicates(warehouse) else marks
 
     entries, marks = in_parallel(
         warehouse.spark, partial(materialize, flagged.fillna({"stored": False})), clean_marks
@@ -97,7 +97,8 @@ def load_polls(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLA
         if intake := load.receive_payloads(warehouse, payloads, rules):
             new = _accepted_in_turn(warehouse, intake)
             load.store_accepted(warehouse, new, intake.used, rules, skip_copies=True)
-            compact_crowded(warehouse, *CORE_TABLES, REJECTS, load.LOADED_SNAPSHOTS)
+            with same_items(warehouse):
+                compact_crowded(warehouse, *CORE_TABLES, REJECTS, load.LOADED_SNAPSHOTS)
             record_no_duplicates(warehouse)
 
 

@@ -27,6 +27,7 @@ from newsloom.schemas import (
     CATEGORIES,
     ENTRY_KEY,
     ITEM_KEY,
+    ITEM_TABLES,
     NEWS,
     REJECTS,
     SNAPSHOT_KEY,
@@ -221,7 +222,7 @@ def initial_load(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = P
         if not (intake := receive_payloads(warehouse, payloads, rules)):
             return
         items = first_sightings(_under_rules(intake.entries, rules), ENTRY_KEY)
-        if warehouse.locations(NEWS):
+        if any(map(warehouse.partitions, ITEM_TABLES)):
             items = lookup(items, stored_items(warehouse, intake.entries), ITEM_KEY, "left_anti")
         numbered, _ = in_parallel(
             warehouse.spark,

@@ -28,19 +28,20 @@ SOURCE_TOKENS = Table("source_tokens", {"source_id": "bigint", "token": "string"
 UNREADABLE = (PySparkException, Py4JJavaError)
 
 
-def _published(warehouse: Warehouse) -> Table:
-    return mart_table(warehouse.stored_columns(MART_NAME) or mart_columns())
+def published_table(warehouse: Warehouse) -> Table:
+    """The mart's table, with the columns that it was last published with."""
+    return mart_table(warehouse.batches(MART_NAME).columns or mart_columns())
 
 
 def mart_read(warehouse: Warehouse) -> DataFrame:
     """The last published mart."""
-    return warehouse.read(_published(warehouse))
+    return warehouse.read(published_table(warehouse))
 
 
 def _query(warehouse: Warehouse, statement: str, *tables: Table) -> DataFrame:
     with CATALOG_LOCK:
         with warehouse.transaction():
-            for table in (*tables, _published(warehouse)):
+            for table in (*tables, published_table(warehouse)):
                 warehouse.expose(table)
         return warehouse.spark.sql(statement)
 
@@ -51,7 +52,10 @@ def query_mart(warehouse: Warehouse, statement: str = f"SELECT * FROM {MART_NAME
 
 
 def warehouse_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run SQL in which the core tables and the mart go by name. The names then stay current."""
+    """Run SQL in which the core tables and the mart go by name. The names then stay current.
+
+    ``news`` also shows ``item_day``, and a statement limited to some days reads no others.
+    """
     return _query(warehouse, statement, *CORE_TABLES)
 
 
@@ -64,10 +68,9 @@ def write_mart(warehouse: Warehouse, mart: DataFrame) -> None:
 
 def published_columns(warehouse: Warehouse) -> list[str] | None:
     """The columns of the published mart; None if it is missing or cannot be read."""
-    declared = warehouse.stored_columns(MART_NAME)
-    locations = warehouse.locations(mart_table(()))
+    locations = [part.location for part in warehouse.partitions(published_table(warehouse))]
     if not locations:
-        return list(declared) if declared else None
+        return list(warehouse.batches(MART_NAME).columns) or None
     try:
         return warehouse.spark.read.parquet(*locations).columns
     except UNREADABLE:
@@ -77,9 +80,8 @@ def published_columns(warehouse: Warehouse) -> list[str] | None:
 def stored_tokens(warehouse: Warehouse) -> DataFrame:
     """The ``source_tokens`` of the stored sources, worked out again only when those change."""
     with warehouse.transaction():
-        if warehouse.bookmark(SOURCE_TOKENS.name, []) != warehouse.folders(SOURCES):
+        if warehouse.batches(SOURCES.name).last > warehouse.batches(SOURCE_TOKENS.name).last:
             warehouse.replace(SOURCE_TOKENS, source_tokens(warehouse.read(SOURCES)))
-            warehouse.set_bookmark(SOURCE_TOKENS.name, warehouse.folders(SOURCES))
     return warehouse.read(SOURCE_TOKENS)
 
 
@@ -94,7 +96,7 @@ def mart_refresh(warehouse: Warehouse, as_of: datetime) -> None:
     """Recompute every row of the mart and keep its columns. Time alone changes the rows."""
     with warehouse.transaction():
         sources = source_columns(stored_tokens(warehouse))
-        columns = warehouse.stored_columns(MART_NAME)
+        columns = warehouse.batches(MART_NAME).columns or None
         write_mart(warehouse, build_mart(mart_counts(warehouse, as_of), sources, columns))
 
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from newsloom.functions.expressions import naive_utc, timestamp
+from newsloom.functions.expressions import timestamp
 from newsloom.jobs.counts import counts_of, reserve_ids, used_ids
 from newsloom.jobs.publish import publish_mart
 from newsloom.jobs.upkeep import record_no_duplicates, remove_duplicates
@@ -37,8 +37,8 @@ def news_retention(warehouse: Warehouse, cutoff: datetime, as_of: datetime) -> N
         newest = counts_of(warehouse, NEWS).withColumnRenamed("last_item_date", "item_date")
         marks = materialize_table(source_high_water_mark(newest))
         is_old = f"item_date < least(mark, {timestamp(cutoff)})"
-        early = [day for day in warehouse.partitions(NEWS) if day <= str(naive_utc(cutoff).date())]
-        if days := days_of(lookup(warehouse.read(NEWS, early), marks, "source_id").where(is_old)):
+        early = warehouse.scan(NEWS).where(f"item_day <= date({timestamp(cutoff)})")
+        if days := days_of(lookup(early, marks, "source_id").where(is_old)):
             rows = lookup(warehouse.read(NEWS, days), marks, "source_id")
             in_parallel(
                 warehouse.spark,

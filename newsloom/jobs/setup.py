@@ -31,7 +31,7 @@ def import_export(warehouse: Warehouse, folder: str, tables: Iterable[Table] = C
         warehouse.append(table, table_scan(warehouse.spark, folder, table))
 
     with warehouse.transaction():
-        unwritten = [table for table in tables if not warehouse.locations(table)]
+        unwritten = [table for table in tables if not warehouse.partitions(table)]
         in_parallel(warehouse.spark, *(partial(copy, table) for table in unwritten))
 
 

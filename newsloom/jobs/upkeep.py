@@ -43,7 +43,7 @@ def remove_duplicates(warehouse: Warehouse) -> bool:
     turn out to hold a copy are rewritten. The search reads no titles or descriptions.
     """
     with warehouse.transaction():
-        unchecked = warehouse.partitions(NEWS, written_after=warehouse.bookmark("deduplicated", 0))
+        unchecked = warehouse.periods(NEWS, written_after=warehouse.bookmark("deduplicated", 0))
         if not unchecked:
             return False
         repeated = materialize_table(repeated_items(warehouse.read(NEWS, unchecked)))

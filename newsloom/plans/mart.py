@@ -193,7 +193,7 @@ def category_grouping_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def recent_news(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store news by day, and list the items behind the 24-hour counts from the last days alone."""
     warehouse = scratch_warehouse(spark, folder, NEWS)
-    recent = last_24h(warehouse.read(NEWS, recent_days(warehouse, as_of)), as_of)
+    recent = last_24h(recent_days(warehouse, as_of), as_of)
     return with_names(recent, folder).selectExpr(
         "item_id",
         "item_date",

@@ -5,7 +5,7 @@ Every timestamp is ``timestamp_ntz`` and holds UTC.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -19,7 +19,7 @@ class Partitioning(NamedTuple):
     """Storage by the day or month of a date, or by a bucket number. It names the added column."""
 
     column: str
-    period: Literal["day", "month", "bucket"]
+    period: Literal["item_day", "month", "bucket"]
 
     @property
     def kind(self) -> str:
@@ -31,9 +31,9 @@ class Partitioning(NamedTuple):
         value = f"CAST({self.column} AS {self.kind})"
         return f"trunc({value}, 'MONTH')" if self.period == "month" else value
 
-    def holding(self, day: str) -> str:
-        """The first day of the partition that holds a day."""
-        return f"{day[:-2]}01" if self.period == "month" else day
+    def holding(self, days: Iterable[str]) -> list[str]:
+        """The first days of the periods that hold some days."""
+        return sorted({f"{day[:-2]}01" if self.period == "month" else day for day in days})
 
 
 @dataclass(frozen=True)
@@ -49,19 +49,13 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{quoted(column)} {kind}" for column, kind in self.columns.items())
 
-    @property
-    def empty_query(self) -> str:
-        """A query that has the table's columns and no rows."""
-        nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items())
-        return f"SELECT {', '.join(nulls)} WHERE false"
-
 
 def by_month(column: str) -> Partitioning:
     """Monthly partitions, for summaries that are too small to split by day."""
     return Partitioning(column, "month")
 
 
-BY_ITEM_DAY = Partitioning("item_date", "day")
+BY_ITEM_DAY = Partitioning("item_date", "item_day")
 
 # A snapshot is one feed in one poll, and an entry is one position in a snapshot.
 SNAPSHOT_KEY = ["poll_id", "source_url"]
@@ -105,6 +99,8 @@ CATEGORY_GROUPS = Table(
 )
 CORE_TABLES = (NEWS, SOURCES, CATEGORIES, CATEGORY_GROUPS)
 ARCHIVED_NEWS = Table("archived_news", NEWS.columns, NEWS.required, BY_ITEM_DAY)
+# The tables whose rows count in the mart.
+ITEM_TABLES = (NEWS, ARCHIVED_NEWS)
 
 REJECTS = Table(
     "rejects",

@@ -1,63 +1,136 @@
-"""Giving stored tables names in SQL."""
+"""A warehouse's tables in Spark's catalog, and the plain names that SQL knows them by.
+
+Each is an external Parquet table, partitioned by ``batch`` and by its period if it has one. Listing
+and pruning partitions is left to Spark. A plain name is a view of the batches that count.
+"""
 
 from __future__ import annotations
 
+import atexit
 import logging
+from hashlib import sha256
 from threading import RLock
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from newsloom.schemas import Table, quoted
+from newsloom.schemas import Table
 from newsloom.sources.scratch import is_scratch
 
 # Spark replaces a view by dropping and creating it, which two threads must not do at once.
 CATALOG_LOCK = RLock()
 # The root behind each temporary view. A lasting view carries it in its comment.
 _session_names: dict[tuple[SparkSession, str], str] = {}
+# The batches at which the catalog has had all of a table's partitions, as far as known here.
+_registered: dict[tuple[SparkContext, str], set[int]] = {}
 
 log = logging.getLogger(__name__)
 
 
+class Partition(NamedTuple):
+    """What one batch wrote for one day, month or bucket; ``''`` if the table has no period."""
+
+    batch: int
+    period: str
+    location: str
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _forget(name: str) -> None:
+    """Take a table of scratch space out of the catalog. Being external, it keeps its files."""
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+class StoredTable:
+    """The catalog's entry for a table under a root, which has all batches up to ``last``.
+
+    The entry is made when first needed, and recovers the partitions that other applications wrote.
+    So a catalog that ends with its application serves as well as a shared one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: Table, last: int) -> None:
+        self.spark, self.table, self.location = spark, table, f"{root}/{table.name}"
+        digest = sha256(f"{self.location} {table.ddl}".encode()).hexdigest()
+        self.name = f"default.{table.name}_{digest[:16]}"
+        with CATALOG_LOCK:
+            self._known = _registered.setdefault((spark.sparkContext, self.name), set())
+            if not self._known:
+                self._create()
+            if last and last not in self._known:
+                spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            self._known.add(last)
+
+    def _create(self) -> None:
+        split = self.table.partitioning
+        period = f", {split.period} {split.kind}" if split else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.table.ddl}) USING parquet"
+            f" PARTITIONED BY (batch bigint{period}) LOCATION {_literal(self.location)}"
+        )
+        lasting = self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        if lasting and is_scratch(self.spark, self.location):
+            atexit.register(_forget, self.name)
+
+    def add_batch(self, batch: int, periods: list[str]) -> None:
+        """Register the partitions that a batch was written to."""
+        split = self.table.partitioning
+        specs = (f"batch = {batch}" + (f", {split.period} = '{p}'" if split else "") for p in periods)
+        if added := " ".join(f"PARTITION ({spec})" for spec in specs):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+        self._known.add(batch)
+
+    def partitions(self) -> list[Partition]:
+        """All partitions, whether or not their batches count."""
+        found = []
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            batch, *period = (part.partition("=")[2] for part in path.split("/"))
+            found.append(Partition(int(batch), "".join(period), f"{self.location}/{path}"))
+        return sorted(found)
+
+
 def _label(root: str) -> str:
     return f"kept by the warehouse at {quote(root, safe='/:')}"
 
 
-def is_named(spark: SparkSession, table: Table, root: str) -> bool:
-    """Whether a table's name stands for the table under this root."""
+def is_named(spark: SparkSession, name: str, root: str) -> bool:
+    """Whether a name stands for the table under this root."""
     with CATALOG_LOCK:
         if is_scratch(spark, root):
-            return _session_names.get((spark, table.name)) == root
-        name = f"{spark.catalog.currentDatabase()}.{table.name}"
+            return _session_names.get((spark, name)) == root
+        name = f"{spark.catalog.currentDatabase()}.{name}"
         exists = spark.catalog.tableExists(name)
         return exists and spark.catalog.getTable(name).description == _label(root)
 
 
-def name_table(spark: SparkSession, table: Table, root: str, folders: list[str]) -> None:
-    """Make a table's name stand for the rows in some of its folders, whatever it stood for before.
+def name_view(spark: SparkSession, name: str, root: str, query: str) -> None:
+    """Make a name stand for a query on a warehouse, whatever it stood for before.
 
     A table of that name is renamed, so its rows are not lost. Scratch space goes with the
-    application, so its tables are named for this session only and leave the catalog as it is.
+    application, so its tables are named for this session only.
     """
-    pattern = quoted(f"{root}/{table.name}/{{{','.join(folders)}}}")
-    rows = f"SELECT * FROM parquet.{pattern}" if folders else table.empty_query
-    view = f"VIEW {table.name} COMMENT '{_label(root)}' AS {rows}"
+    view = f"VIEW {name} COMMENT '{_label(root)}' AS {query}"
     with CATALOG_LOCK:
         if is_scratch(spark, root):
             spark.sql(f"CREATE OR REPLACE TEMPORARY {view}")
-            _session_names[spark, table.name] = root
+            _session_names[spark, name] = root
             return
-        spark.catalog.dropTempView(table.name)
-        _session_names.pop((spark, table.name), None)
+        spark.catalog.dropTempView(name)
+        _session_names.pop((spark, name), None)
         create = f"CREATE OR REPLACE {view}"
         try:
             spark.sql(create)
         except AnalysisException as error:
             if not (error.getCondition() or "").startswith("EXPECT_VIEW_NOT_TABLE"):
                 raise
-            aside = f"{table.name}_replaced_{uuid4().hex[:8]}"
-            log.warning("the table %s is renamed to %s", table.name, aside)
-            spark.sql(f"ALTER TABLE {table.name} RENAME TO {aside}")
+            aside = f"{name}_replaced_{uuid4().hex[:8]}"
+            log.warning("the table %s is renamed to %s", name, aside)
+            spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
             spark.sql(create)

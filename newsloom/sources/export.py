@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.schemas import Table
+from newsloom.sources.commits import has_commits
 from newsloom.sources.warehouse import Warehouse
 
 
@@ -13,8 +14,8 @@ def table_scan(spark: SparkSession, folder: str, table: Table, *columns: str) ->
 
     The root of a warehouse can stand in for an export of the tables that it has.
     """
-    warehouse = Warehouse(spark, folder) if Warehouse.exists_at(spark, folder) else None
-    if warehouse and warehouse.stored_columns(table.name):
+    warehouse = Warehouse(spark, folder) if has_commits(spark, folder) else None
+    if warehouse and warehouse.batches(table.name).columns:
         rows = warehouse.read(table)
     else:
         rows = spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")

@@ -85,11 +85,21 @@ def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
     return stored, observation.get
 
 
+def with_known_size(rows: DataFrame, size: int) -> DataFrame:
+    """Note that rows hold at most ``size`` bytes, as measured when they were written."""
+    _sizes[rows] = size
+    return rows
+
+
+def materialize_table_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
+    """``materialize_table``, with further aggregates as for ``materialize_with``."""
+    stored, found = materialize_with(rows, size=CONTENT_BYTES, **figures)
+    return with_known_size(stored, found["size"]), found
+
+
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Materialize a lookup table, measuring it on the way so that no join has to."""
-    stored, figures = materialize_with(rows, size=CONTENT_BYTES)
-    _sizes[stored] = figures["size"]
-    return stored
+    return materialize_table_with(rows)[0]
 
 
 def known_size(rows: DataFrame) -> int | None:

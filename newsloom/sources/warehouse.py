@@ -1,44 +1,33 @@
-"""Parquet tables that jobs can change safely.
+"""Spark's partitioned Parquet tables, with a commit marker so that jobs can change them safely.
 
-Overwriting Parquet in place loses rows if a job stops midway, so every write goes to a new folder::
+Overwriting partitions loses rows if a job stops midway, and deletes files under running readers.
+So every write adds a batch, and reading is a filter on the partition columns::
 
-    <root>/<table>/write_id=<number>-<random>/[day=<date>/]part-*.parquet
-    <root>/_versions/<version>.json
+    <root>/<table>/batch=<number>/[item_day=<date>/]part-*.parquet
+    <root>/_commits/<version>.json
 
-The newest version file names the folders that make up each table, and writing it is the last step
-of a job. Until then readers see the old tables, and a job that fails has changed nothing. One
-writer at a time is supported. No file is ever deleted here; see ``Warehouse.unused_folders``.
+One writer at a time is supported. No file is ever deleted here; see ``Warehouse.unused_folders``.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from threading import Lock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.schemas import Table, quoted
-from newsloom.sources import catalog, files
+from newsloom.sources import catalog, commits, files
 from newsloom.sources.scratch import job_scratch
 
 # Enough shuffle partitions that days rarely share one; Spark merges those that stay small.
 REBALANCE_PARTITIONS = 512
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _write_number(folder: str) -> int:
-    return int(folder.removeprefix("write_id=").partition("-")[0])
-
-
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     """Rows in the declared types. A null in a required column fails the write."""
     given = dict(rows.dtypes)
@@ -53,6 +42,24 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def _write(table: Table, rows: DataFrame, path: str, rebalance: bool) -> list[str]:
+    """Write a batch; return the periods that it has rows for."""
+    if not (partitioning := table.partitioning):
+        rows.observe(written := Observation(), F.count("*").alias("rows")).write.parquet(path)
+        return [""] if written.get["rows"] else []
+    placed = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.period}")
+    if rebalance:
+        placed = placed.hint("rebalance", REBALANCE_PARTITIONS, partitioning.period)
+    placed.write.partitionBy(partitioning.period).parquet(path)
+    names = files.list_names(rows.sparkSession, path)
+    return [name.partition("=")[2] for name in names if "=" in name]
+
+
+def day_list(moment: str = "item_date") -> str:
+    """An aggregate that names the days of some moments, to be ``split``. The calendar bounds it."""
+    return f"array_join(collect_set(string(date({moment}))), ' ')"
+
+
 def days_of(rows: DataFrame, column: str = "item_date") -> list[str]:
     """The days on which rows are dated. The calendar bounds their number."""
     days = rows.selectExpr(f"date({column}) AS day").distinct()
@@ -60,9 +67,9 @@ def days_of(rows: DataFrame, column: str = "item_date") -> list[str]:
 
 
 class Warehouse:
-    """The tables under one root folder, as of the version that was current when last opened.
+    """The tables under one root folder, as of the commit that was the latest when last opened.
 
-    Where methods take ``days``, they mean the whole partitions that hold those days, and
+    Where methods take ``days``, they mean the whole periods that hold those days, and
     ``written_after`` leaves out whatever was there at an earlier ``last_write``.
     """
 
@@ -70,49 +77,30 @@ class Warehouse:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self._lock = Lock()
-        self._in_transaction = False
+        self._marker = commits.newest_marker(spark, self.root)
+        self._begun_at: commits.Marker | None = None
         self._to_name: dict[str, Table] = {}
-        self._state = {"version": 0, "last_write": 0, "tables": {}, "bookmarks": {}}
-        self._open()
-
-    @staticmethod
-    def exists_at(spark: SparkSession, root: str) -> bool:
-        return files.exists(spark, f"{root}/_versions")
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:012}.json"
-
-    def _open(self) -> None:
-        if self.version and not files.exists(self.spark, self._version_file(self.version + 1)):
-            return
-        if newest := files.last_name(self.spark, f"{self.root}/_versions"):
-            self._state = json.loads(files.read_text(self.spark, f"{self.root}/_versions/{newest}"))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Make all changes in the block visible together. An inner block joins the outer one."""
-        if self._in_transaction:
+        """Commit all changes in the block together. A job that another calls is part of that one."""
+        if self._begun_at:
             yield
             return
-        self._open()
-        before = json.dumps(self._state)
-        self._in_transaction = True
+        self._begun_at = commits.newest_marker(self.spark, self.root, self._marker)
+        self._marker = deepcopy(self._begun_at)
         try:
             with job_scratch(self.spark):
                 yield
-            if json.dumps(self._state) != before:
-                self._state["version"] += 1
-                draft = f"{self.root}/_draft-{uuid4().hex}"
-                files.write_text(self.spark, draft, json.dumps(self._state))
-                files.reveal(self.spark, draft, self._version_file(self.version))
+            if self._marker != self._begun_at:
+                commits.commit(self.spark, self.root, self._marker)
         except BaseException:
-            self._state = json.loads(before)
+            self._marker = self._begun_at
             raise
         finally:
-            self._in_transaction = False
-            to_name, self._to_name = self._to_name, {}
+            to_name, self._to_name, self._begun_at = self._to_name, {}, None
         for table in to_name.values():
-            catalog.name_table(self.spark, table, self.root, self.folders(table))
+            catalog.name_view(self.spark, table.name, self.root, self._query(table))
 
     def expose(self, table: Table) -> None:
         """Let SQL refer to a table by name. The name then follows every committed change."""
@@ -122,91 +110,78 @@ class Warehouse:
     @property
     def version(self) -> int:
         """Rises with every transaction that changed something."""
-        return self._state["version"]
+        return self._marker.version
 
     @property
     def last_write(self) -> int:
-        """The number of the latest write, to pass as ``written_after`` later."""
-        return self._state["last_write"]
+        """The number of the latest batch, to pass as ``written_after`` later."""
+        return self._marker.last_batch
 
     def bookmark(self, name: str, default: Any = None) -> Any:
         """How far a job has got. Bookmarks change together with the tables."""
-        return self._state["bookmarks"].get(name, default)
+        return self._marker.bookmarks.get(name, default)
 
     def set_bookmark(self, name: str, value: Any) -> None:
         with self.transaction():
-            self._state["bookmarks"][name] = value
+            self._marker.bookmarks[name] = value
 
-    def stored_columns(self, name: str) -> dict[str, str] | None:
-        """The columns and types a table was last written with; None if it does not exist."""
-        return self._state["tables"].get(name, {}).get("columns")
+    def batches(self, name: str) -> commits.Batches:
+        """A table's columns, none if it does not exist, and the batches that last changed it."""
+        return self._marker.batches(name)
 
-    def folders(
-        self, table: Table, days: Collection[str] | None = None, written_after: int = 0
-    ) -> list[str]:
-        """The folders that hold a table's current rows, below its own."""
-        stored = self._state["tables"].get(table.name, {}).get("folders", [])
-        folders = [folder for folder in stored if _write_number(folder) > written_after]
-        if days is None:
-            return folders
-        chosen = {table.partitioning.holding(day) for day in days}
-        return [folder for folder in folders if _partition_of(folder) in chosen]
-
-    def partitions(self, table: Table, written_after: int = 0) -> list[str]:
-        """The first day of each partition."""
-        return sorted(set(map(_partition_of, self.folders(table, None, written_after))))
-
-    def writes_per_partition(self, table: Table) -> Counter[str]:
-        """How many writes each partition is made of. A table without any has one, named ``''``."""
-        return Counter(_partition_of(f) if table.partitioning else "" for f in self.folders(table))
-
-    def intact_partitions(self, table: Table, write: int) -> list[str]:
-        """The partitions that existed at an earlier ``last_write`` and have since only grown."""
-        return sorted({_partition_of(f) for f in self.folders(table) if _write_number(f) <= write})
-
-    def partitions_from(self, table: Table, day: str) -> list[str]:
-        """The partitions that hold a day or any later one."""
-        first = table.partitioning.holding(day)
-        return [partition for partition in self.partitions(table) if partition >= first]
-
-    def locations(
-        self, table: Table, days: Collection[str] | None = None, written_after: int = 0
-    ) -> list[str]:
-        """The full paths of ``folders``."""
-        folders = self.folders(table, days, written_after)
-        return [f"{self.root}/{table.name}/{folder}" for folder in folders]
+    def _stored(self, table: Table) -> catalog.StoredTable:
+        return catalog.StoredTable(self.spark, self.root, table, self.batches(table.name).last)
+
+    def _query(self, table: Table) -> str:
+        period = table.partitioning and table.partitioning.period
+        counting = self._marker.condition(table.name, period)
+        return f"SELECT * EXCEPT (batch) FROM {self._stored(table).name} WHERE {counting}"
 
     def scan(
         self, table: Table, days: Collection[str] | None = None, written_after: int = 0
     ) -> DataFrame:
-        """``read`` with the partition column, on which Spark can skip whole folders."""
-        columns = dict(table.columns)
-        reader = self.spark.read
-        if partitioning := table.partitioning:
-            columns |= {"write_id": "string", partitioning.period: partitioning.kind}
-            reader = reader.option("basePath", f"{self.root}/{table.name}")
-        stored = Table(table.name, columns)
-        if locations := self.locations(table, days, written_after):
-            rows = reader.schema(stored.ddl).parquet(*locations)
-        else:
-            rows = self.spark.sql(stored.empty_query)
-        return rows.drop("write_id") if partitioning else rows
+        """``read`` with the period's column, on which Spark skips whole partitions."""
+        tests = [self._query(table), f"batch > {written_after}"]
+        if days:
+            split = table.partitioning
+            chosen = ", ".join(f"{split.kind}('{period}')" for period in split.holding(days))
+            tests.append(f"{split.period} IN ({chosen})")
+        if self.batches(table.name).last <= written_after or not (days or days is None):
+            tests.append("false")
+        return self.spark.sql(" AND ".join(tests))
 
     def read(
         self, table: Table, days: Collection[str] | None = None, written_after: int = 0
     ) -> DataFrame:
-        """A table or some of its partitions. Later changes do not affect the DataFrame."""
+        """A table or some of its periods. Later changes do not affect the DataFrame."""
         rows = self.scan(table, days, written_after)
         return rows.drop(table.partitioning.period) if table.partitioning else rows
 
+    def partitions(self, table: Table, written_after: int = 0) -> list[catalog.Partition]:
+        """The catalog's partitions that hold a table's current rows."""
+        if self.batches(table.name).last <= written_after:
+            return []
+        newer = (part for part in self._stored(table).partitions() if part.batch > written_after)
+        return [part for part in newer if self._marker.counts(table.name, part.batch, part.period)]
+
+    def periods(self, table: Table, written_after: int = 0) -> list[str]:
+        """The days, months or buckets for which a table has rows."""
+        return sorted({part.period for part in self.partitions(table, written_after)})
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of replaced rows and failed jobs, for a retention policy to expire."""
+        unused = set(self._stored(table).partitions()) - set(self.partitions(table))
+        return [part.location for part in sorted(unused)]
+
     def create(self, table: Table) -> None:
         """Add an empty table, unless one of that name exists."""
         with self.transaction():
-            if self.stored_columns(table.name) is None:
-                self._point(table, [])
+            if table.name not in self._marker.tables:
+                self._marker.tables[table.name] = commits.Batches(dict(table.columns))
+                self._stored(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, days=())
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        self.replace(table, rows, (), rebalance)
 
     def replace(
         self,
@@ -215,48 +190,24 @@ class Warehouse:
         days: Collection[str] | None = None,
         rebalance: bool = True,
     ) -> None:
-        """Put rows in the place of the whole table, or of some of its partitions.
+        """Put rows in the place of the whole table, or of some of its periods.
 
         Rebalancing gives a quiet day one file and splits a busy day over many tasks. Turn it off
         for rows that are already arranged as the files should be.
         """
         with self.transaction():
-            written = self._write(table, _conformed(table, rows), rebalance)
+            stored, marker = self._stored(table), self._marker
+            with self._lock:
+                if marker.last_batch == self._begun_at.last_batch:
+                    commits.claim_job(self.spark, self.root, marker)
+                marker.last_batch = batch = marker.last_batch + 1
+            path = f"{stored.location}/batch={batch}"
+            stored.add_batch(batch, _write(table, _conformed(table, rows), path, rebalance))
             with self._lock:
-                kept = set(self.folders(table)) - set(self.folders(table, days))
-                self._point(table, sorted(kept) + written)
-
-    def _point(self, table: Table, folders: list[str]) -> None:
-        self._state["tables"][table.name] = {"columns": dict(table.columns), "folders": folders}
-        if catalog.is_named(self.spark, table, self.root):
-            self.expose(table)
-
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[str]:
-        with self._lock:
-            self._state["last_write"] += 1
-            folder = f"write_id={self.last_write}-{uuid4().hex[:12]}"
-        path = f"{self.root}/{table.name}/{folder}"
-        if not (partitioning := table.partitioning):
-            rows.observe(written := Observation(), F.count("*").alias("rows")).write.parquet(path)
-            return [folder] if written.get["rows"] else []
-        period = partitioning.period
-        placed = rows.selectExpr("*", f"{partitioning.expression} AS {period}")
-        if rebalance:
-            placed = placed.hint("rebalance", REBALANCE_PARTITIONS, period)
-        placed.write.partitionBy(period).parquet(path)
-        names = files.list_names(self.spark, path)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{period}=")]
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and failed jobs, for a retention policy to expire."""
-        unused = []
-        for name, stored in self._state["tables"].items():
-            live = set(stored["folders"])
-            partly_live = {folder.partition("/")[0] for folder in live} - live
-            for write in files.list_names(self.spark, f"{self.root}/{name}"):
-                folders = [write]
-                if write in partly_live:
-                    children = files.list_names(self.spark, f"{self.root}/{name}/{write}")
-                    folders = [f"{write}/{child}" for child in children if "=" in child]
-                unused += [f"{self.root}/{name}/{f}" for f in folders if f not in live]
-        return unused
+                own = commits.Batches(first=batch) if days is None else marker.batches(table.name)
+                own.columns, own.last = dict(table.columns), max(own.last, batch)
+                if days:
+                    own.replaced |= dict.fromkeys(table.partitioning.holding(days), batch)
+                marker.tables[table.name] = own
+            if catalog.is_named(self.spark, table.name, self.root):
+                self.expose(table)

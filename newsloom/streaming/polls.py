@@ -128,7 +128,7 @@ def admit_entries(
     """
 
     def admit(delivery: DataFrame) -> None:
-        if first_marks is not None and not warehouse.locations(FEED_MARKS):
+        if first_marks is not None and not warehouse.partitions(FEED_MARKS):
             warehouse.replace(FEED_MARKS, first_marks.selectExpr("*", "NULL AS last_poll_id"))
         marks = warehouse.read(FEED_MARKS)
         unseen = lookup(delivery, marks, "source_url").where("nvl(poll_id > last_poll_id, true)")

@@ -108,8 +108,8 @@ def test_a_poll_costs_the_same_however_many_came_before(spark, warehouse, monkey
         context.setLocalProperty("spark.jobGroup.id", None)
         jobs.append(len(context.statusTracker().getJobIdsForGroup(f"poll {poll_id}")))
         tables = (*CORE_TABLES, counts_table(NEWS), load.LOADED_SNAPSHOTS)
-        assert max(len(warehouse.folders(table)) for table in tables) < 4
-    assert warehouse.folders(REJECTS) == [] and mart_read(warehouse).first().total_count == 9
+        assert max(len(warehouse.partitions(table)) for table in tables) < 4
+    assert warehouse.partitions(REJECTS) == [] and mart_read(warehouse).first().total_count == 9
     assert jobs[-1] <= jobs[2] <= 50, jobs
 
 
@@ -213,12 +213,12 @@ def test_running_the_whole_job_again_changes_nothing(spark, odd):
     lists, payloads = read_tables(spark, odd, SOURCE_LISTS, PAYLOADS)
     cycle.feeds_to_mart(warehouse, lists, payloads)
     tables = (*CORE_TABLES, REJECTS, load.LOADED_SNAPSHOTS)
-    files, mart = list(map(warehouse.locations, tables)), mart_read(warehouse).collect()
+    files, mart = list(map(warehouse.partitions, tables)), mart_read(warehouse).collect()
     assert warehouse.read(REJECTS).select("reason").distinct().count() >= 6
 
     cycle.feeds_to_mart(warehouse, lists, payloads)
     register.category_upsert(warehouse, warehouse.read(CATEGORIES))
-    assert list(map(warehouse.locations, tables)) == files
+    assert list(map(warehouse.partitions, tables)) == files
     assert_rows(mart_read(warehouse), mart)
 
 

@@ -86,8 +86,8 @@ def test_a_new_source_or_an_unreadable_mart_forces_a_recreate(spark, filled):
     assert publish.publish_mart(filled, AS_OF) == "recreate"
     assert "src_alpha_9_count_24" in publish.mart_read(filled).columns
 
-    (location,) = filled.locations(mart.mart_table(()))
-    for file in Path(location.removeprefix("file:")).glob("*.parquet"):
+    (stored,) = filled.partitions(publish.published_table(filled))
+    for file in Path(stored.location.removeprefix("file:")).glob("*.parquet"):
         file.write_text("damage made up for the test")
     assert publish.publish_mart(filled, AS_OF) == "recreate"
     assert publish.mart_read(filled).count() == len(EXPECTED)
@@ -160,13 +160,13 @@ def test_archiving_changes_no_figure_and_regrouping_reads_no_archived_item(spark
     assert_rows(publish.mart_read(filled), EXPECTED)
     assert_rows(stored_marks(filled), marks)
 
-    folders = filled.locations(ARCHIVED_NEWS)
+    folders = filled.partitions(ARCHIVED_NEWS)
     for file in Path(filled.root.removeprefix("file:"), ARCHIVED_NEWS.name).rglob("*.parquet"):
         file.write_text("damage made up for the test")
     later = AS_OF + timedelta(days=30)
     retention.news_retention(filled, datetime(2030, 1, 1), later)
     upkeep.category_regroup(filled, frame(spark, CATEGORY_EDITS, [(1, AS_OF, 4, 1)]), later)
-    assert filled.locations(ARCHIVED_NEWS) == folders
+    assert filled.partitions(ARCHIVED_NEWS) == folders
     assert publish.mart_read(filled).where("categ_name = 'Sport'").first().total_count == 8
 
 

@@ -1,5 +1,7 @@
 """Stored tables: atomic changes, upkeep that touches only what it must, and scratch space."""
 
+import re
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
@@ -7,7 +9,7 @@ from urllib.parse import unquote, urlsplit
 import pytest
 
 from newsloom.jobs import compaction, setup, upkeep
-from newsloom.jobs.counts import news_counts
+from newsloom.jobs.counts import counts_table, news_counts, stored_marks
 from newsloom.jobs.publish import warehouse_sql
 from newsloom.plans.common import scratch_warehouse
 from newsloom.schemas import CATEGORIES, CORE_TABLES, NEWS, SOURCES
@@ -28,6 +30,10 @@ def stored_ids(warehouse):
     return sorted(row.item_id for row in reopened.read(NEWS).collect())
 
 
+def files_of(warehouse, day):
+    return sorted(warehouse.read(NEWS, [day]).inputFiles())
+
+
 def test_empty_tables_are_readable_and_init_is_harmless(spark, warehouse):
     setup.warehouse_init(warehouse)
     for table in CORE_TABLES:
@@ -54,7 +60,7 @@ def test_changes_stay_invisible_until_a_job_succeeds(spark, warehouse):
         assert (warehouse.read(NEWS).count(), stored_ids(warehouse)) == (1, [1, 2])
         raise InterruptedError
     assert stored_ids(warehouse) == [1, 2]
-    assert len(warehouse.unused_folders()) == 1
+    assert len(warehouse.unused_folders(NEWS)) == 1
     upkeep.remove_duplicates(warehouse)
     assert stored_ids(warehouse) == [1]
 
@@ -75,11 +81,12 @@ def test_only_days_with_copies_are_rewritten_and_counts_follow(spark, warehouse)
     upkeep.remove_duplicates(warehouse)
     warehouse.append(NEWS, news(spark, (2, 0, "a")))
     assert counted() == [("2024-04-08", 3), ("2024-04-09", 2)]
-    clean_day = warehouse.locations(NEWS, ["2024-04-08"])
+    clean_day = files_of(warehouse, "2024-04-08")
     upkeep.remove_duplicates(warehouse)
     assert stored_ids(warehouse) == [2, 6, 7, 8]
-    assert warehouse.locations(NEWS, ["2024-04-08"]) == clean_day
-    assert not set(warehouse.unused_folders()) & set(warehouse.locations(NEWS))
+    assert files_of(warehouse, "2024-04-08") == clean_day
+    unused = warehouse.unused_folders(NEWS)
+    assert len(unused) == 2 and not set(unused) & {p.location for p in warehouse.partitions(NEWS)}
     assert counted() == [("2024-04-08", 3), ("2024-04-09", 1)]
     warehouse.replace(NEWS, news(spark), ["2024-04-08"])
     assert counted() == [("2024-04-09", 1)]
@@ -87,13 +94,13 @@ def test_only_days_with_copies_are_rewritten_and_counts_follow(spark, warehouse)
 
 def test_even_the_smallest_export_is_stored_by_day(spark, odd):
     warehouse = scratch_warehouse(spark, odd, NEWS)
-    assert warehouse.partitions(NEWS) == days_of(warehouse.read(NEWS))
+    assert warehouse.periods(NEWS) == days_of(warehouse.read(NEWS))
 
 
 def test_an_empty_append_adds_no_folder(spark, warehouse):
     for table in (NEWS, SOURCES):
         warehouse.append(table, frame(spark, table, []))
-        assert warehouse.folders(table) == []
+        assert warehouse.partitions(table) == []
 
 
 def test_sql_names_follow_every_change_by_any_writer(spark, warehouse, tmp_path):
@@ -102,7 +109,8 @@ def test_sql_names_follow_every_change_by_any_writer(spark, warehouse, tmp_path)
 
     warehouse.append(NEWS, news(spark, (1, 0, "a"), (2, 0, "a"), (3, 1, "b")))
     version = warehouse.version
-    assert warehouse_sql(warehouse, "SELECT * FROM news").dtypes == list(NEWS.columns.items())
+    shown = warehouse_sql(warehouse, "SELECT * FROM news")
+    assert shown.dtypes == [*NEWS.columns.items(), ("item_day", "date")]
     assert (count(), warehouse.version) == (3, version)
     upkeep.remove_duplicates(Warehouse(spark, warehouse.root))
     assert count() == 2
@@ -111,16 +119,70 @@ def test_sql_names_follow_every_change_by_any_writer(spark, warehouse, tmp_path)
     assert count() == 2 and spark.table("sources").count() == 1
 
 
+def test_sql_about_one_day_reads_only_its_current_partitions(spark, warehouse):
+    warehouse.append(NEWS, news(spark, (1, 0, "a"), (2, 0, "a"), (3, 1, "b"), (4, 40, "c")))
+    warehouse_sql(warehouse, "SELECT 1")
+    upkeep.remove_duplicates(warehouse)
+    warehouse.append(NEWS, news(spark, (5, 0, "late"), (6, -1, "new day")))
+    rows = spark.sql("SELECT item_id FROM news WHERE item_day = '2024-04-09'")
+    plan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert re.search(r"item_day#\d+ = 2024-04-09", plan.metadata().apply("PartitionFilters"))
+    assert [Path(file).parent.name for file in rows.inputFiles()] == ["item_day=2024-04-09"] * 2
+    assert_rows(rows, [(1,), (5,)])
+
+
+def test_batches_of_failed_jobs_never_count_even_in_a_catalog_that_recovers_them(
+    spark, warehouse, tmp_path
+):
+    warehouse.append(NEWS, news(spark, (1, 0, "a"), (2, 1, "b")))
+    for item_id in (3, 4):
+        with pytest.raises(InterruptedError), warehouse.transaction():
+            warehouse.append(NEWS, news(spark, (item_id, 0, "lost")))
+            raise InterruptedError
+    warehouse.replace(NEWS, news(spark, (5, 1, "c")), ["2024-04-08"])
+    assert stored_ids(warehouse) == [1, 5]
+    moved = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "it's elsewhere")
+    copy = Warehouse(spark, str(moved))
+    assert_rows(warehouse_sql(copy, "SELECT item_id FROM news"), [(1,), (5,)])
+    assert len(copy.unused_folders(NEWS)) == 3
+
+
+def test_expiring_the_unused_folders_changes_no_row(spark, warehouse):
+    warehouse.append(NEWS, news(spark, (1, 0, "a"), (2, 0, "a"), (3, 1, "b")))
+    upkeep.remove_duplicates(warehouse)
+    for folder in warehouse.unused_folders(NEWS):
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            file.write_text("damage made up for the test")
+    assert stored_ids(warehouse) == [1, 3]
+
+
+def test_marks_rise_from_new_rows_alone_and_fall_with_removed_ones(spark, warehouse, monkeypatch):
+    def read_but_counts(table, *args, **kwargs):
+        assert table != counts_table(NEWS)
+        return Warehouse.read(warehouse, table, *args, **kwargs)
+
+    warehouse.append(SOURCES, frame(spark, SOURCES, [(1, "feed", "feed"), (2, "quiet", "quiet")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "read", read_but_counts)
+        for item_id, age, newest in ((1, 3, 3), (2, 0, 0), (3, 1, 0)):
+            warehouse.append(NEWS, news(spark, (item_id, age, None)))
+            assert_rows(stored_marks(warehouse), [("feed", NOON - timedelta(newest))])
+    warehouse.replace(NEWS, news(spark), ["2024-04-09"])
+    assert_rows(stored_marks(warehouse), [("feed", NOON - timedelta(1))])
+    warehouse.append(SOURCES, frame(spark, SOURCES, [(7, "feed", "registered again")]))
+    assert_rows(stored_marks(warehouse), [])
+
+
 def test_compaction_keeps_rows_and_leaves_tidy_days_alone(spark, warehouse):
     warehouse.append(NEWS, news(spark, (0, 1, "tidy")))
     for n in (1, 2, 3):
         warehouse.append(NEWS, news(spark, (n, 0, "same")))
         warehouse.append(SOURCES, frame(spark, SOURCES, [(n, None, None)]))
-    tidy_day = warehouse.locations(NEWS, ["2024-04-08"])
+    tidy_day = files_of(warehouse, "2024-04-08")
     layouts = compaction.compact(warehouse)
     files = {day: (before.files, after.files) for day, (before, after) in layouts.items()}
     assert files == {"2024-04-08": (1, 1), "2024-04-09": (3, 1)}
-    assert warehouse.locations(NEWS, ["2024-04-08"]) == tidy_day
+    assert files_of(warehouse, "2024-04-08") == tidy_day
     assert stored_ids(warehouse) == [0, 1, 2, 3]
     ((_, after),) = compaction.compact(warehouse, SOURCES).values()
     assert (after.files, after.rows) == (1, 3)
