@@ -1,7 +1,7 @@
 """Reading RSS 2.0, RSS 1.0 and Atom.
 
 One stray ampersand makes an XML parser give up on a whole document. So a response is first cut
-into its entries by pattern, and ``from_xml`` then parses each entry on its own.
+into its entries by ``split_entries``, and ``from_xml`` then parses each entry on its own.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.entries import ATTRIBUTES, CDATA, COMMENT
+
 # The children of an entry that are read.
 ELEMENTS = (
     "title",
@@ -28,42 +30,19 @@ FALLBACK_ELEMENTS = ("guid", "content")
 # Atom keeps these values in attributes instead of text, and RSS qualifies this one by an attribute.
 ATOM_ATTRIBUTES = {"link": "struct<_href:string, _rel:string>", "category": "struct<_term:string>"}
 RSS_ATTRIBUTES = {"guid": "struct<_VALUE:string, _isPermaLink:string>"}
-# A pattern cannot count. This is how deeply it follows entries within an entry, and how many
-# openings of sections it accepts within a section, before it takes the outer one for unclosed.
-NESTING = 8
 
 _ELEMENT = "|".join(ELEMENTS + FALLBACK_ELEMENTS)
 _ATTRIBUTE = "href|rel|term|isPermaLink"
-# A section or comment that is not closed before the next one opens does not match. It then cannot
-# swallow the entries that follow, and no document takes more than linear time.
-_CDATA_TEXT = r"(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[))*+"
-_CDATA_REST = rf"!\[CDATA\[{_CDATA_TEXT}\]\]>"
-_COMMENT_REST = r"!--(?:[^<-]++|-(?!->)|<(?!!--))*+-->"
-_CDATA, _COMMENT = f"<{_CDATA_REST}", f"<{_COMMENT_REST}"
-# Within an entry a section may mention such an opening, as long as the entry has not ended first.
-_MENTION = r"(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[|/(?:item|entry)\s*>))*+<!\[CDATA\["
-_SECTION = rf"(?>{_CDATA}|<!\[CDATA\[(?:{_MENTION}){{1,{NESTING}}}+{_CDATA_TEXT}\]\]>)"
-_ATTRIBUTES = r"""(?:\s(?:"[^"<]*+"|'[^'<]*+'|[^<>/]|/(?!>))*+)?"""
+# Within an entry that has been cut out, a section runs to its first end, as in XML.
+_SECTION = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+(?:\]\]>)?+"
 _CONTROL_CHARACTER = (
     r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&#0*(?:[0-8]|1[124-9]|2\d|3[01]);|&#x0*(?i:[0-8BCEF]|1[\dA-F]);"
 )
-_PROLOG = rf"(?:[\s\uFEFF]|<\?.*?\?>|{_COMMENT}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
+_PROLOG = rf"(?:[\s\uFEFF]|<\?.*?\?>|{COMMENT}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
 _ROOT = rf"(?s)\A{_PROLOG}<(rss|rdf:RDF|feed)(?=[\s/>])"
-
-
-def _after_name(depth: int) -> str:
-    """The rest of the element that group 1 names, with balanced ones of that name inside.
-
-    Quantifiers are possessive so that long elements need no stack, and comments and sections are
-    stepped over.
-    """
-    nested = rf"|<\1{_after_name(depth - 1)}" if depth else ""
-    content = rf"(?:[^<]++|{_SECTION}|{_COMMENT}|<(?!/?\1[\s/>]){nested})*+"
-    return rf"{_ATTRIBUTES}(?:/>|>{content}</\1\s*>)"
-
-
-_ENTRY = rf"<(?:(item|entry){_after_name(NESTING)}|{_COMMENT_REST}|{_CDATA_REST})"
-_INLINE_TAG = rf"<(?:{_ELEMENT}){_ATTRIBUTES}>(?:[^<]++|{_SECTION}|{_COMMENT})*+<[^/!]"
+_INLINE_TAG = rf"<(?:{_ELEMENT}){ATTRIBUTES}>(?:[^<]++|{_SECTION}|{COMMENT})*+<[^/!]"
+# A quicker test, which also takes a section that mentions an opening for a tag.
+_MAYBE_INLINE = rf"<(?:{_ELEMENT}){ATTRIBUTES}>(?:[^<]++|{CDATA}|{COMMENT})*+<[^/]"
 _ODD_ATTRIBUTE = rf"(\s)(?!(?:{_ATTRIBUTE})\s*=)((?i:{_ATTRIBUTE}))(?=\s*=)"
 _ODD_CASE = rf"<(?:pubdate|(?!pubDate)[a-z:]*+[A-Z]|(?:link|category|guid)[^<]*?{_ODD_ATTRIBUTE})"
 
@@ -76,22 +55,16 @@ def feed_root(body: Column | str) -> Column:
 def is_complete(body: Column | str, root: Column | str) -> Column:
     """Whether the root element of a feed is closed, which it is not after a broken download."""
     end_tag = F.format_string("</%s>", root)
-    markup = F.regexp_replace(body, f"{_CDATA}|{_COMMENT}", "")
+    markup = F.regexp_replace(body, f"{CDATA}|{COMMENT}", "")
     # The first two tests are shortcuts that settle nearly every document.
     return (
         F.endswith(body, end_tag)
         | F.endswith(body, F.concat(end_tag, F.lit("\n")))
         | F.rlike(markup, F.format_string(r"</%s\s*>", root))
-        | F.rlike(body, F.lit(f"{_ROOT}{_ATTRIBUTES}/>"))
+        | F.rlike(body, F.lit(f"{_ROOT}{ATTRIBUTES}/>"))
     )
 
 
-def split_entries(body: Column | str) -> Column:
-    """The markup of each complete ``item`` or ``entry`` element, in document order."""
-    pieces = F.regexp_extract_all(body, F.lit(_ENTRY), 0)
-    return F.filter(pieces, lambda piece: ~piece.startswith("<!"))
-
-
 def _without_look_alikes(markup: Column) -> Column:
     """Rename the elements and attributes that differ from those we read only in their case."""
     element = rf"\A(</?)(?!(?:{_ELEMENT})[\s/>])((?i:{_ELEMENT}))(?=[\s/>])"
@@ -101,7 +74,7 @@ def _without_look_alikes(markup: Column) -> Column:
         tag = F.regexp_replace(F.regexp_replace(piece, element, "$1$2$2"), attribute, "$1$2$3$3")
         return F.when(piece.startswith("<") & ~piece.startswith("<!"), tag).otherwise(piece)
 
-    piece = rf"{_SECTION}|{_COMMENT}|</?[^\s<>/]*+{_ATTRIBUTES}/?>?|[^<]++"
+    piece = rf"{_SECTION}|{COMMENT}|</?[^\s<>/]*+{ATTRIBUTES}/?>?|[^<]++"
     return F.array_join(F.transform(F.regexp_extract_all(markup, F.lit(piece), 0), renamed), "")
 
 
@@ -110,19 +83,22 @@ def _with_tags_as_text(markup: Column) -> Column:
 
     The copy is the one that is read, and the original still has to be well-formed.
     """
-    inner_tag = rf"({_SECTION}|{_COMMENT})|(?!\A)(</?[^\s<>/!]++{_ATTRIBUTES}/?>)(?!\z)"
+    inner_tag = rf"({_SECTION}|{COMMENT})|(?!\A)(</?[^\s<>/!]++{ATTRIBUTES}/?>)(?!\z)"
 
     def doubled(piece: Column) -> Column:
         copy = F.regexp_replace(piece, inner_tag, "$1<![CDATA[$2]]>")
         return F.when(piece.rlike(rf"\A{_INLINE_TAG}"), F.concat(copy, piece)).otherwise(piece)
 
-    piece = rf"<({_ELEMENT}){_after_name(1)}|{_SECTION}|{_COMMENT}|[^<]++|<"
+    content = rf"[^<]++|{_SECTION}|{COMMENT}|<(?!/?\1[\s/>])"
+    namesake = rf"<\1{ATTRIBUTES}(?:/>|>(?:{content})*+</\1\s*>)"
+    element = rf"<({_ELEMENT}){ATTRIBUTES}(?:/>|>(?:{content}|{namesake})*+</\1\s*>)"
+    piece = rf"{element}|{_SECTION}|{COMMENT}|[^<]++|<"
     return F.array_join(F.transform(F.regexp_extract_all(markup, F.lit(piece), 0), doubled), "")
 
 
 def as_written(markup: Column) -> Column:
     """An entry made proof against ``from_xml``, which ignores case and rewrites inline tags."""
-    suspect = markup.rlike(f"(?=<)(?:{_ODD_CASE}|{_INLINE_TAG})")
+    suspect = markup.rlike(f"(?=<)(?:{_ODD_CASE}|{_MAYBE_INLINE})")
     return F.when(suspect, _without_look_alikes(_with_tags_as_text(markup))).otherwise(markup)
 
 
@@ -142,7 +118,7 @@ def _escaped(text: Column) -> Column:
     """Text as character data: stray ``&``, ``<`` and ``>`` are escaped, entities are kept."""
     pairs = ", ".join(f"'&{name};', '&#{code};'" for name, code in name2codepoint.items())
     fixes = F.expr(f"map('&', '&amp;', '<', '&lt;', '>', '&gt;', {pairs})")
-    piece = rf"(?s){_CDATA}|&(?:#\d+|#x\p{{XDigit}}+|apos|{'|'.join(name2codepoint)});|[^&<>]+|."
+    piece = rf"(?s){CDATA}|&(?:#\d+|#x\p{{XDigit}}+|apos|{'|'.join(name2codepoint)});|[^&<>]+|."
     pieces = F.regexp_extract_all(text, F.lit(piece), 0)
     return F.array_join(
         F.transform(pieces, lambda text: F.coalesce(F.try_element_at(fixes, text), text)), ""
@@ -157,15 +133,15 @@ def repair_entry(markup: Column, lenient: bool = False) -> Column:
     """
     readable = F.regexp_replace(markup, _CONTROL_CHARACTER, "")
     element = (
-        rf"<({'|'.join(_elements(lenient))})({_ATTRIBUTES})(?:/>|>("
-        rf"(?:[^<]++|{_CDATA}|<(?!/?\1[\s/>]))*+(?=</\1\s*>)|(?:[^<]++|{_CDATA})*+"
+        rf"<({'|'.join(_elements(lenient))})({ATTRIBUTES})(?:/>|>("
+        rf"(?:[^<]++|{CDATA}|<(?!/?\1[\s/>]))*+(?=</\1\s*>)|(?:[^<]++|{CDATA})*+"
         r")(?:</\1\s*>)?)"
     )
 
     def rebuilt(found: Column) -> Column:
         name, attributes, text = (F.regexp_extract(found, element, part) for part in (1, 2, 3))
         in_quotes = F.regexp_replace(attributes, r"""(\s[\w:-]+=)([^\s"']+)(?=\s|\z)""", '$1"$2"')
-        unwrapped = F.regexp_replace(text, rf"({_CDATA})|<!\[CDATA\[", "$1")
+        unwrapped = F.regexp_replace(text, rf"({CDATA})|<!\[CDATA\[", "$1")
         parts = F.transform(F.array(in_quotes, unwrapped), _escaped)
         return F.format_string("<%1$s%2$s</%1$s>", name, F.array_join(parts, ">"))
 

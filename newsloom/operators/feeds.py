@@ -9,37 +9,59 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import markup
 from newsloom.functions.dates import completed_date, published_at
+from newsloom.functions.entries import split_entries
+from newsloom.functions.expressions import named
 from newsloom.functions.names import category_present
 from newsloom.functions.text import is_blank, trimmed
 from newsloom.operators.joins import lookup
 from newsloom.schemas import ENTRY_KEY, ITEM_COLUMNS, REJECTS, SNAPSHOT_KEY
-from newsloom.sources.scratch import known_size, materialize_table
+from newsloom.sources.scratch import materialize_with, with_known_size
 
 ENTRY_COLUMNS = [*ENTRY_KEY, *ITEM_COLUMNS, "categ_name"]
+# The polls in which responses repeat, and the size of their keys.
+REPEATS = {
+    "first_repeat": "min(if(rows > 1, poll_id, NULL))",
+    "last_repeat": "max(if(rows > 1, poll_id, NULL))",
+    "repeat_bytes": "sum(if(rows > 1, 8 + octet_length(source_url), 0))",
+}
 
 
-def distinct_snapshots(payloads: DataFrame) -> DataFrame:
-    """Each response once. Repeats are found from the keys, and only their bodies are shuffled."""
-    repeated = materialize_table(payloads.groupBy(*SNAPSHOT_KEY).count().where("count > 1"))
-    if not known_size(repeated):
+def snapshots_of(rows: DataFrame) -> DataFrame:
+    """Each snapshot's key and ``fetched_at``, and its number of ``rows``."""
+    return rows.groupBy(*SNAPSHOT_KEY).agg(*named(fetched_at="min(fetched_at)", rows="count(*)"))
+
+
+def without_repeats(payloads: DataFrame, snapshots: DataFrame, found: Mapping) -> DataFrame:
+    """Each response once, given the stored ``snapshots_of`` them and the ``REPEATS`` in those.
+
+    Only repeated bodies are shuffled, and the scan for them skips the files of other polls.
+    """
+    if not found["repeat_bytes"]:
         return payloads
-    copies = lookup(payloads, repeated, SNAPSHOT_KEY, "left_semi").dropDuplicates(SNAPSHOT_KEY)
-    return lookup(payloads, repeated, SNAPSHOT_KEY, "left_anti").unionByName(copies)
+    keys = with_known_size(snapshots.where("rows > 1").select(*SNAPSHOT_KEY), found["repeat_bytes"])
+    suspects = payloads.where(F.col("poll_id").between(found["first_repeat"], found["last_repeat"]))
+    copies = lookup(suspects, keys, SNAPSHOT_KEY, "left_semi").dropDuplicates(SNAPSHOT_KEY)
+    return lookup(payloads, keys, SNAPSHOT_KEY, "left_anti").unionByName(copies)
 
 
-def _split(payloads: DataFrame) -> DataFrame:
-    """A row per distinct snapshot, with null ``pos``, and a row per entry, each with its text."""
+def distinct_snapshots(payloads: DataFrame) -> DataFrame:
+    """Each response once. Repeats are found from the keys alone."""
+    repeated = snapshots_of(payloads).where("rows > 1")
+    return without_repeats(payloads, *materialize_with(repeated, **REPEATS))
+
+
+def _split(responses: DataFrame) -> DataFrame:
+    """A row per response, with null ``pos``, and a row per entry, each with its text."""
     fault = (
         F.when(F.expr("error IS NOT NULL"), "fetch_error")
         .when(is_blank("body"), "empty_body")
         .when(F.expr("root = ''"), "not_a_feed")
         .when(~markup.is_complete("body", "root"), "truncated")
     )
-    entries = F.when(F.expr("error IS NULL AND root <> ''"), markup.split_entries("body"))
+    entries = F.when(F.expr("error IS NULL AND root <> ''"), split_entries("body"))
     evidence = "if(fault IS NULL, NULL, coalesce(error, body))"
     return (
-        distinct_snapshots(payloads)
-        .withColumn("root", markup.feed_root("body"))
+        responses.withColumn("root", markup.feed_root("body"))
         .withColumns({"fault": fault, "entries": entries})
         .selectExpr(
             *SNAPSHOT_KEY,
@@ -66,7 +88,7 @@ def _parsed(rows: DataFrame, text: Column, lenient: bool = False) -> DataFrame:
 
 def parsed_entries(payloads: DataFrame) -> DataFrame:
     """Every complete entry of all responses, parsed as ``item_project`` needs it."""
-    return _parsed(_split(payloads).where("pos IS NOT NULL"), F.col("text"))
+    return _parsed(_split(distinct_snapshots(payloads)).where("pos IS NOT NULL"), F.col("text"))
 
 
 def item_project(parsed: DataFrame, lenient: bool = False) -> DataFrame:
@@ -115,7 +137,12 @@ def read_feeds(payloads: DataFrame, repair: bool = False, lenient: bool = False)
     read as well as they can be instead of being rejected. ``lenient`` completes short dates, and
     falls back on ``guid`` and ``content``. Every row has the ``digest`` of its response.
     """
-    parsed = _parsed(_split(payloads), F.col("text"), lenient)
+    return read_responses(distinct_snapshots(payloads), repair, lenient)
+
+
+def read_responses(responses: DataFrame, repair: bool = False, lenient: bool = False) -> DataFrame:
+    """``read_feeds`` for responses that are known to be distinct."""
+    parsed = _parsed(_split(responses), F.col("text"), lenient)
     reason = """CASE WHEN pos IS NULL THEN fault
                      WHEN malformed THEN 'malformed_entry'
                      WHEN nvl(date_text, '') = '' THEN 'no_date'

@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 from newsloom.functions.dates import published_at
+from newsloom.functions.entries import split_entries
 from newsloom.operators import feeds
 from newsloom.plans import feeds as plans
 from newsloom.plans import steps
@@ -74,6 +75,46 @@ def test_fields_of_sound_entries(spark):
     assert_rows(parsed, [(pos, *fields) for pos, fields in enumerate(cases.values())])
 
 
+def test_entries_nest_to_any_depth_and_sections_end_where_xml_ends_them(spark):
+    def entry(title, rest="", name="item"):
+        return f"<{name}>{DATE}<title>{title}</title>{rest}</{name}>"
+
+    deep = ["<item>" * depth + "<![CDATA[<item>]]>" + "</item >" * depth for depth in (1, 9, 50, 300)]
+    deep += ["<entry><item><entry/></item></entry>" * 3, "<item>a</item><item>b</item>"]
+    mentions = ["a </item> b <![CDATA[ c", "<![CDATA[" * 50, "</item><item>", "<item> <![CDATA[ d"]
+    entries = [entry(f"nested {n}", inner) for n, inner in enumerate(deep)]
+    entries += [entry(f"<![CDATA[{text}]]>", inner) for text in mentions for inner in ("", deep[1])]
+    titles = [f"nested {n}" for n in range(len(deep))] + [t for t in mentions for _ in range(2)]
+    strays = ["</item>", "<item>", *entries, "<entry>", entry("last", name="entry")]
+    read = feeds.read_feeds(responses(spark, rss(*entries), rss(*strays))).where("pos IS NOT NULL")
+    expected = [(n, pos, title, None) for n in (0, 1) for pos, title in enumerate(titles)]
+    found = read.select("poll_id", "pos", "item_title", "reason")
+    assert_rows(found, [*expected, (1, len(titles), "last", None)])
+
+
+def test_random_tags_are_paired_as_a_stack_pairs_them(spark):
+    random, rows = Random(5), []
+    for _ in range(400):
+        tags = random.choices(["<item>", "</item>", "<item/>", "x"], k=random.randrange(30))
+        opened, spans = [], []
+        for place, tag in enumerate(tags):
+            opened += [place] * tag.startswith("<item")
+            if "/" in tag and opened:
+                start = opened.pop()
+                spans = [span for span in spans if span[0] < start] + [(start, place + 1)]
+        rows.append(("".join(tags), ["".join(tags[a:b]) for a, b in spans]))
+    bodies = spark.createDataFrame(rows, "body string, expected array<string>")
+    assert_rows(bodies.select("body", split_entries("body")), rows)
+
+
+def test_a_section_that_is_never_closed_costs_only_its_own_entry(spark):
+    sound = f"<item>{DATE}<title><![CDATA[kept]]></title></item>"
+    unclosed = "<title><![CDATA[never closed</title>"
+    read = feeds.read_feeds(responses(spark, rss(unclosed, sound, f"<item>{unclosed}</item>", sound)))
+    found = read.where("pos IS NOT NULL").select("pos", "item_title", "reason")
+    assert_rows(found, [(0, "kept", None), (1, None, "malformed_entry"), (2, "kept", None)])
+
+
 def test_attribute_names_are_case_sensitive(spark):
     links = ['<link HREF="no" href="yes"/>', '<link REL="self" href="yes"/><category Term="no"/>']
     body = "".join(f"<entry>{DATE}{text}</entry>" for text in links)
@@ -128,6 +169,7 @@ def test_damage_is_rejected_and_costs_no_other_entry(spark):
 def test_hostile_responses_neither_fail_nor_stall_the_job(spark):
     sound = f"<item>{DATE}<title><![CDATA[kept]]></title></item>"
     floods = ["<!--", "<![CDATA[", "<item>", "<a>", "<item a='", "&", "]", " "]
+    floods += ["</item>", "<item><![CDATA[", "<![CDATA[</item>", "<title><![CDATA[", "<entry>"]
     bodies = [rss(f"<item><title>{text * 200_000}</title></item>", sound) for text in floods]
     bodies.append(rss(f"<item><title>{'<a>' * 20_000}{'</a>' * 20_000}</title></item>", sound))
     parsed = feeds.feed_parse(responses(spark, *bodies))
