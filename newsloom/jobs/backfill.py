@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from newsloom.jobs.counts import used_ids
+from newsloom.jobs.counts import update_summaries
 from newsloom.jobs.load import resolved, stored_items
 from newsloom.operators import feeds
 from newsloom.operators.dedup import first_sightings
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import surrogate_keys
 from newsloom.schemas import ENTRY_KEY, ITEM_KEY, NEWS, REJECTS
-from newsloom.session import in_parallel
 from newsloom.sources.scratch import materialize
 from newsloom.sources.warehouse import Warehouse
 
@@ -27,18 +24,13 @@ def _screened(
     warehouse: Warehouse, feed_entries: DataFrame, faults: dict[str, str]
 ) -> tuple[DataFrame, int]:
     """Quarantine faulty entries, each once; return the others and the greatest stored item id."""
-    checked = feeds.with_reason(resolved(warehouse, feeds.distinct_entries(feed_entries)), faults)
-
-    def screen() -> DataFrame:
-        entries = materialize(checked)
-        unreported = feeds.rejects(entries).join(
-            warehouse.read(REJECTS), [*ENTRY_KEY, "reason"], "left_anti"
-        )
-        warehouse.append(REJECTS, unreported)
-        return entries.where("reason IS NULL").drop("reason", "raw", "fetched_at", "categ_name")
-
-    entries, used = in_parallel(warehouse.spark, screen, partial(used_ids, warehouse))
-    return entries, used.item_id
+    used = update_summaries(warehouse)
+    entries = resolved(warehouse, feeds.distinct_entries(feed_entries))
+    entries = materialize(feeds.with_reason(entries, faults))
+    reported, key = warehouse.read(REJECTS), [*ENTRY_KEY, "reason"]
+    warehouse.append(REJECTS, feeds.rejects(entries).join(reported, key, "left_anti"))
+    sound = entries.where("reason IS NULL").drop("reason", "raw", "fetched_at", "categ_name")
+    return sound, used.item_id
 
 
 def news_append(warehouse: Warehouse, feed_entries: DataFrame) -> int:

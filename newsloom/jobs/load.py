@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.functions.html import safe_html
-from newsloom.jobs.counts import UsedIds, items_on, stored_marks, used_ids
+from newsloom.jobs.counts import UsedIds, feed_ids, items_on, stored_marks, update_summaries
 from newsloom.jobs.register import category_upsert, source_upsert
 from newsloom.operators import cutoff, feeds
 from newsloom.operators.dedup import first_sightings, news_dedup
-from newsloom.operators.dimensions import with_ids
+from newsloom.operators.dimensions import key_lookup
 from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import surrogate_keys
+from newsloom.operators.ordering import surrogate_keys, surrogate_keys_with
 from newsloom.schemas import (
     CATEGORIES,
     ENTRY_KEY,
@@ -36,14 +36,16 @@ from newsloom.schemas import (
     by_month,
 )
 from newsloom.session import in_parallel
-from newsloom.sources.scratch import materialize_table, materialize_with
-from newsloom.sources.warehouse import Warehouse
+from newsloom.sources.scratch import materialize_table, materialize_table_with, materialize_with
+from newsloom.sources.warehouse import Warehouse, day_list
 
 LOADED_SNAPSHOTS = Table(
     "loaded_snapshots",
     {"poll_id": "bigint", "source_url": "string", "fetched_at": "timestamp_ntz"},
     partitioning=by_month("fetched_at"),
 )
+# Turns what ``_not_loaded`` returns into rows in the form of ``read_feeds``.
+Reader = Callable[[DataFrame, DataFrame, dict], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -82,76 +84,93 @@ def last_fetch_time(warehouse: Warehouse) -> datetime | None:
     return datetime.fromisoformat(recorded) if recorded else None
 
 
-def _not_loaded(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
-    """The record of loaded snapshots is only opened for polls that are not the newest yet."""
-    if (newest := warehouse.bookmark("last_poll_id")) is None:
-        return offered
-    (oldest,) = offered.agg(F.min("poll_id")).first()
-    if oldest is None or oldest > newest:
-        return offered
-    loaded = warehouse.read(LOADED_SNAPSHOTS).where(F.col("poll_id") >= oldest)
-    return lookup(offered, materialize_table(loaded), SNAPSHOT_KEY, "left_anti")
+def _listed(warehouse: Warehouse, snapshots: DataFrame) -> tuple[DataFrame, dict]:
+    """Store the keys of a delivery, and note on the way all that the load must know of them."""
+    return materialize_table_with(
+        lookup(snapshots, feed_ids(warehouse), "source_url"),
+        first="min(poll_id)",
+        last="max(poll_id)",
+        fetched_at="string(max(fetched_at))",
+        unregistered="count_if(source_id IS NULL)",
+        **feeds.REPEATS,
+    )
+
 
+def _not_loaded(warehouse: Warehouse, offered: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """The rows of new snapshots, followed by those snapshots as ``_listed`` gives them.
 
-def receive(
-    warehouse: Warehouse, offered: DataFrame, read: Callable[[DataFrame], DataFrame]
-) -> Intake | None:
+    The record of loaded snapshots is only opened for polls that are not the newest yet.
+    """
+    snapshots, found = _listed(warehouse, feeds.snapshots_of(offered))
+    newest = warehouse.bookmark("last_poll_id")
+    if newest is None or found["first"] is None or found["first"] > newest:
+        return offered, snapshots, found
+    loaded = warehouse.read(LOADED_SNAPSHOTS).where(F.col("poll_id") >= found["first"])
+    unseen = snapshots.drop("source_id").join(loaded, SNAPSHOT_KEY, "left_anti")
+    snapshots, found = _listed(warehouse, unseen)
+    return lookup(offered, snapshots, SNAPSHOT_KEY, "left_semi"), snapshots, found
+
+
+def _receive(warehouse: Warehouse, offered: DataFrame, read: Reader) -> Intake | None:
     """Begin a load, inside its transaction; None if every snapshot was loaded before.
 
     New snapshots are read once and recorded as loaded, their rejects are quarantined, and their
-    feeds are registered. ``read`` gives rows in the form of ``read_feeds``.
+    feeds are registered.
     """
-    spark = warehouse.spark
-    parse = partial(
-        materialize_with,
-        first="min(poll_id)",
-        last="max(poll_id)",
-        fetched_at="string(max(fetched_at))",
-        rejects="count(reason)",
-    )
-    columns = (*feeds.ENTRY_COLUMNS, "fetched_at", "reason", "raw")
-    (rows, found), used = in_parallel(
-        spark,
-        lambda: parse(read(_not_loaded(warehouse, offered)).select(*columns)),
-        partial(used_ids, warehouse),
-    )
+    used = update_summaries(warehouse)
+    new, snapshots, found = _not_loaded(warehouse, offered)
     if found["first"] is None:
         return None
-    snapshots = rows.groupBy(*SNAPSHOT_KEY).agg(*named(fetched_at="min(fetched_at)"))
-    steps = [
-        partial(warehouse.append, LOADED_SNAPSHOTS, snapshots),
-        partial(source_upsert, warehouse, rows, used),
-    ]
-    if found["rejects"]:
-        steps.append(partial(warehouse.append, REJECTS, feeds.rejects(rows)))
-    in_parallel(spark, *steps)
+
+    def parse() -> DataFrame:
+        columns = (*feeds.ENTRY_COLUMNS, "fetched_at", "reason", "raw")
+        parsed = read(new, snapshots, found).select(*columns)
+        rows, faults = materialize_with(parsed, rejects="count(reason)")
+        if faults["rejects"]:
+            warehouse.append(REJECTS, feeds.rejects(rows))
+        return feeds.usable_entries(rows)
+
+    def record() -> None:
+        warehouse.append(LOADED_SNAPSHOTS, snapshots, rebalance=False)
+        if found["unregistered"]:
+            source_upsert(warehouse, snapshots, used)
+            update_summaries(warehouse)
+
+    entries, _ = in_parallel(warehouse.spark, parse, record)
     fetched_at, last = datetime.fromisoformat(found["fetched_at"]), found["last"]
     latest = max(fetched_at, last_fetch_time(warehouse) or fetched_at)
     warehouse.set_bookmark("last_fetched_at", latest.isoformat())
     warehouse.set_bookmark("last_poll_id", max(last, warehouse.bookmark("last_poll_id", last)))
-    return Intake(feeds.usable_entries(rows), found["first"], last, used)
+    return Intake(entries, found["first"], last, used)
 
 
 def receive_payloads(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules) -> Intake | None:
-    """``receive`` for raw responses."""
-    read = partial(feeds.read_feeds, repair=rules.repair, lenient=rules.lenient)
-    return receive(warehouse, payloads, read)
+    """Begin a load of raw responses, inside its transaction; None if none of them is new."""
+
+    def read(new: DataFrame, snapshots: DataFrame, found: dict) -> DataFrame:
+        responses = feeds.without_repeats(new, snapshots, found)
+        return feeds.read_responses(responses, rules.repair, rules.lenient)
+
+    return _receive(warehouse, payloads, read)
 
 
 def stored_items(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """The distinct URLs and dates of entries that are stored already. Only their days are read."""
-    offered, found = materialize_with(
-        entries.where("item_url IS NOT NULL").select(*ITEM_KEY).distinct(),
-        days="array_join(collect_set(string(date(item_date))), ' ')",
-    )
+    keys = entries.where("item_url IS NOT NULL").select(*ITEM_KEY).distinct()
+    offered, found = materialize_with(keys, days=day_list())
     stored = items_on(warehouse, found["days"].split()).groupBy(*ITEM_KEY).count()
     # Both sides have one row per key, so no key is hot.
     return materialize_table(stored.join(offered, ITEM_KEY).drop("count"))
 
 
 def resolved(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Entries with the ids that the stored sources and categories give them."""
-    return with_ids(entries, warehouse.read(SOURCES), warehouse.read(CATEGORIES))
+    """Entries with the ``source_id``, ``categ_id`` and ``author_id`` that they are stored under."""
+    sourced = lookup(entries, feed_ids(warehouse), "source_url")
+    return _with_categ_id(warehouse, sourced).selectExpr("*", "bigint(NULL) AS author_id")
+
+
+def _with_categ_id(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    return key_lookup(entries, warehouse.read(CATEGORIES), "categ_name", "categ_id")
 
 
 def _under_rules(entries: DataFrame, rules: LoadRules) -> DataFrame:
@@ -174,21 +193,34 @@ def store_accepted(
     With ``skip_copies``, items that are stored already and all other copies are left out, which is
     far cheaper than deleting them afterwards.
     """
-    numbered = surrogate_keys(_under_rules(entries, rules), "item_id", ENTRY_KEY, used.item_id)
-    _, known = in_parallel(
-        warehouse.spark,
-        partial(category_upsert, warehouse, numbered, used),
-        lambda: stored_items(warehouse, numbered) if skip_copies else None,
+    numbered, found = surrogate_keys_with(
+        resolved(warehouse, _under_rules(entries, rules)),
+        "item_id",
+        ENTRY_KEY,
+        used.item_id,
+        days=day_list(),
+        unregistered="count_if(categ_name IS NOT NULL AND categ_id IS NULL)",
     )
+    if not (days := found["days"].split()):
+        return
+    if found["unregistered"]:
+        category_upsert(warehouse, numbered.where("categ_id IS NULL"), used)
+        numbered = _with_categ_id(warehouse, numbered.drop("categ_id"))
     if skip_copies:
-        numbered = news_dedup(lookup(numbered, known, ITEM_KEY, "left_anti"))
-    warehouse.append(NEWS, resolved(warehouse, numbered))
+        # Stored items take part by their keys alone, and win by their lower ids.
+        stored = items_on(warehouse, days).select("item_id", *ITEM_KEY).dropna()
+        firsts = news_dedup(numbered.unionByName(stored, allowMissingColumns=True))
+        numbered = firsts.where(F.col("item_id") > used.item_id)
+    warehouse.append(NEWS, numbered)
 
 
-def _load_new(warehouse: Warehouse, intake: Intake, rules: LoadRules, skip_copies: bool) -> None:
-    history = cutoff.mark_history(intake.entries, stored_marks(warehouse))
-    new = cutoff.accepted(cutoff.moving_cutoff(intake.entries, history))
-    store_accepted(warehouse, new, intake.used, rules, skip_copies)
+def load_entries(
+    warehouse: Warehouse, entries: DataFrame, used: UsedIds, rules: LoadRules, skip_copies: bool
+) -> None:
+    """Store the entries that pass their feeds' marks, as these move from poll to poll."""
+    history = cutoff.mark_history(entries, stored_marks(warehouse))
+    new = cutoff.accepted(cutoff.moving_cutoff(entries, history))
+    store_accepted(warehouse, new, used, rules, skip_copies)
 
 
 def ingest_batch(
@@ -204,7 +236,7 @@ def ingest_batch(
     """
     with warehouse.transaction():
         if intake := receive_payloads(warehouse, payloads, rules):
-            _load_new(warehouse, intake, rules, skip_copies)
+            load_entries(warehouse, intake.entries, intake.used, rules, skip_copies)
 
 
 def ingest_entries(
@@ -212,8 +244,8 @@ def ingest_entries(
 ) -> None:
     """``ingest_batch`` for entries that another collector has already parsed."""
     with warehouse.transaction():
-        if intake := receive(warehouse, feed_entries, feeds.read_entries):
-            _load_new(warehouse, intake, rules, skip_copies=False)
+        if intake := _receive(warehouse, feed_entries, lambda new, *_: feeds.read_entries(new)):
+            load_entries(warehouse, intake.entries, intake.used, rules, skip_copies=False)
 
 
 def initial_load(warehouse: Warehouse, payloads: DataFrame, rules: LoadRules = PLAIN_RULES) -> None:

@@ -9,29 +9,41 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.operators.joins import lookup
-from newsloom.sources.scratch import materialize, materialize_table
+from newsloom.sources.scratch import materialize_with, with_known_size
 
 POLLS_PER_BLOCK = 256
+# monotonically_increasing_id counts a task's rows from its number times this.
+IDS_PER_TASK = 2**33
+# With more bins than a stage can have tasks, a histogram of their numbers is an exact count.
+RANGE_SIZES = f"histogram_numeric(_range, {2**30})"
+
+
+def surrogate_keys_with(
+    rows: DataFrame, name: str, order: list[str], after: int = 0, **figures: str
+) -> tuple[DataFrame, dict]:
+    """``surrogate_keys``, with aggregates of the rows that are computed on the way."""
+    ranges, found = materialize_with(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"),
+        range_sizes=RANGE_SIZES,
+        **figures,
+    )
+    sizes, shifts = dict(found["range_sizes"] or ()), []
+    for number in range(max(sizes, default=0) + 1):
+        shifts.append(f"{after + 1 - number * IDS_PER_TASK}L")
+        after += int(sizes.get(number, 0))
+    key = f"_row + array({', '.join(shifts)})[_range] AS {name}"
+    return ranges.selectExpr(key, *rows.columns), found
 
 
 def surrogate_keys(rows: DataFrame, name: str, order: list[str], after: int = 0) -> DataFrame:
     """Number rows ``after + 1``, ``after + 2``, ... by ``order``, which must tell them apart.
 
-    Every task numbers one range of the order, and only the size of each range is collected. The
-    ranges are stored first, so the numbers stay the same however often they are read.
+    Every task numbers one range of the order. The ranges are stored, so the numbers stay the same
+    however often they are read, and their sizes are observed while they are written.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
-    )
-    sizes = ranges.groupBy("_range").agg(F.count("*"), F.min("_row")).collect()
-    shifts = [0] * (max((number for number, _, _ in sizes), default=0) + 1)
-    for number, size, first_row in sorted(sizes):
-        shifts[number] = after + 1 - first_row
-        after += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
-    return ranges.selectExpr(f"_row + {shift} AS {name}", *rows.columns)
+    return surrogate_keys_with(rows, name, order, after)[0]
 
 
 def poll_blocks(rows: DataFrame) -> DataFrame:
@@ -39,8 +51,10 @@ def poll_blocks(rows: DataFrame) -> DataFrame:
 
     Blocks are runs of polls by rank, so gaps between the ids make no difference.
     """
-    ranked = surrogate_keys(rows.select("poll_id").distinct(), "rank", ["poll_id"])
-    return materialize_table(ranked.selectExpr("poll_id", f"rank div {POLLS_PER_BLOCK} AS block"))
+    polls = rows.select("poll_id").distinct()
+    ranked, found = surrogate_keys_with(polls, "rank", ["poll_id"], size="2 * 8 * count(*)")
+    blocks = ranked.selectExpr("poll_id", f"rank div {POLLS_PER_BLOCK} AS block")
+    return with_known_size(blocks, found["size"])
 
 
 def with_poll_block(rows: DataFrame) -> DataFrame:
