@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.jobs.publish import publish_mart
@@ -17,17 +18,20 @@ from newsloom.schemas import (
     CATEGORIES,
     CATEGORY_EDITS,
     CATEGORY_GROUPS,
+    GROUP_CHANGES,
     ITEM_KEY,
+    ITEM_TABLES,
     NEWS,
     SOURCES,
     Table,
 )
 from newsloom.session import in_parallel
-from newsloom.sources.scratch import materialize, materialize_table
-from newsloom.sources.warehouse import Warehouse, days_of
+from newsloom.sources.scratch import known_size, materialize, materialize_table_with
+from newsloom.sources.warehouse import Warehouse, day_list, days_of
 
 REJECTED_EDITS = Table("rejected_edits", CATEGORY_EDITS.columns)
 APPLIED_EDITS = Table("applied_edits", CATEGORY_EDITS.columns)
+APPLIED_GROUP_CHANGES = Table("applied_group_changes", GROUP_CHANGES.columns)
 ID_MERGES = Table("id_merges", {"table_name": "string", "old_id": "bigint", "new_id": "bigint"})
 
 
@@ -37,21 +41,32 @@ def record_no_duplicates(warehouse: Warehouse) -> None:
 
 
 def remove_duplicates(warehouse: Warehouse) -> bool:
-    """Delete all but the first stored copy of every item; say whether there were any.
+    """Delete all but the first stored copy of every item, live or archived; say if there were any.
 
-    Copies share a date, so only days written since the last run are searched, and only those that
-    turn out to hold a copy are rewritten. The search reads no titles or descriptions.
+    Copies share a date, so only days written since the last run are searched, and a table's day is
+    rewritten only if it turns out to lose a row. The search reads no titles or descriptions.
     """
     with warehouse.transaction():
-        unchecked = warehouse.periods(NEWS, written_after=warehouse.bookmark("deduplicated", 0))
+        searched = warehouse.bookmark("deduplicated", 0)
+        unchecked = {day for table in ITEM_TABLES for day in warehouse.periods(table, searched)}
         if not unchecked:
             return False
-        repeated = materialize_table(repeated_items(warehouse.read(NEWS, unchecked)))
-        if days := days_of(repeated):
-            rows = lookup(warehouse.read(NEWS, days), repeated, ITEM_KEY)
-            warehouse.replace(NEWS, rows.where("nvl(item_id = kept_item_id, true)"), days)
+        names = [table.name for table in ITEM_TABLES]
+        live, archived = (
+            warehouse.read(table, unchecked).withColumn("home", F.lit(table.name))
+            for table in ITEM_TABLES
+        )
+        last_ids = {f"last_in_{t}": f"max(if(home = '{t}', item_id, NULL))" for t in names}
+        repeated, losing_days = materialize_table_with(
+            repeated_items(live.union(archived), **last_ids),
+            **{t: day_list(f"if(last_in_{t} > kept_item_id, item_date, NULL)") for t in names},
+        )
+        for table in ITEM_TABLES:
+            if days := losing_days[table.name].split():
+                rows = lookup(warehouse.read(table, days), repeated, ITEM_KEY)
+                warehouse.replace(table, rows.where("nvl(item_id = kept_item_id, true)"), days)
         record_no_duplicates(warehouse)
-    return bool(days)
+    return bool(known_size(repeated))
 
 
 def mart_maintenance(warehouse: Warehouse, as_of: datetime) -> str:
@@ -68,6 +83,28 @@ def group_upsert(warehouse: Warehouse, groups: DataFrame) -> None:
         warehouse.replace(CATEGORY_GROUPS, others.unionByName(groups))
 
 
+def merge_group_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Add and rename groups by ``GROUP_CHANGES``, in whatever order and however often they arrive.
+
+    Each group's latest change is kept in ``applied_group_changes``, and only a later one has any
+    effect. A change that names no group is ignored, so that it cannot stop a running job.
+    """
+    with warehouse.transaction():
+        applied = warehouse.read(APPLIED_GROUP_CHANGES)
+        latest = materialize(
+            changes.dropna(subset="categ_group_id")
+            .unionByName(applied)
+            .groupBy("categ_group_id")
+            .agg(*named(change="max(struct(changed_at, categ_group_name))"))
+            .select("categ_group_id", "change.categ_group_name", "change.changed_at")
+        )
+        in_parallel(
+            warehouse.spark,
+            partial(group_upsert, warehouse, latest.subtract(applied).drop("changed_at")),
+            partial(warehouse.replace, APPLIED_GROUP_CHANGES, latest),
+        )
+
+
 def merge_edits(warehouse: Warehouse, edits: DataFrame, editable: DataFrame | None = None) -> None:
     """Merge hand-made group assignments into categories, in whatever order they arrive.
 

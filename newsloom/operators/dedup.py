@@ -29,13 +29,16 @@ def news_dedup(news: DataFrame) -> DataFrame:
     return group_copies(news).agg(*kept).selectExpr(*news.columns)
 
 
-def repeated_items(news: DataFrame, *carried: str) -> DataFrame:
-    """One row per item that has copies, with ``kept_<column>`` of the copy that would stay."""
+def repeated_items(news: DataFrame, *carried: str, **figures: str) -> DataFrame:
+    """One row per item that has copies, with ``kept_<column>`` of the copy that would stay.
+
+    ``figures`` are further aggregates over the copies.
+    """
     kept = {f"kept_{name}": f"min_by({name}, item_id)" for name in ("item_id", *carried)}
     return (
         news.where("item_url IS NOT NULL")
         .groupBy(*ITEM_KEY)
-        .agg(*named(copies="count(*)", **kept))
+        .agg(*named(copies="count(*)", **kept, **figures))
         .where("copies > 1")
     )
 

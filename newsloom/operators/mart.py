@@ -21,7 +21,7 @@ from newsloom.operators.enrich import with_category
 from newsloom.operators.joins import lookup
 from newsloom.operators.metrics import FIGURES, WEEKDAYS
 from newsloom.schemas import Table, quoted
-from newsloom.sources.scratch import known_size, materialize_table
+from newsloom.sources.scratch import known_size, materialize_table, materialize_with
 
 MART_NAME = "categories_summary_view"
 
@@ -96,10 +96,16 @@ def mart_drift(columns: Iterable[str], tokens: DataFrame) -> DataFrame:
     return both.selectExpr("token", "source_id", f"{status} AS status")
 
 
+def checked_drift(columns: Sequence[str] | None, tokens: DataFrame) -> tuple[DataFrame, str]:
+    """The ``mart_drift``, computed once, and the ``mart_action`` that follows from those rows."""
+    drift = mart_drift(columns or (), tokens)
+    stored, found = materialize_with(drift, faults="count_if(status <> 'ok')")
+    return stored, "refresh" if columns and not found["faults"] else "recreate"
+
+
 def mart_action(columns: Sequence[str] | None, tokens: DataFrame) -> str:
     """``refresh`` if there is a mart and its columns match the sources, else ``recreate``."""
-    sound = columns and mart_drift(columns, tokens).where("status <> 'ok'").isEmpty()
-    return "refresh" if sound else "recreate"
+    return checked_drift(columns, tokens)[1] if columns else "recreate"
 
 
 def item_counts(news: DataFrame, as_of: datetime, category: str = "categ_id") -> DataFrame:

@@ -125,6 +125,18 @@ PAYLOADS = Table(
         "error": "string",
     },
 )
+# Responses as another downloader stores them: undecoded, with the charset of their header.
+RAW_RESPONSES = Table(
+    "raw_responses",
+    {
+        "poll_id": "bigint",
+        "source_url": "string",
+        "fetched_at": "timestamp_ntz",
+        "content": "binary",
+        "charset": "string",
+        "error": "string",
+    },
+)
 FEED_ENTRIES = Table(
     "feed_entries",
     {
@@ -146,4 +158,5 @@ CATEGORY_EDITS = Table(
         "categ_group_id": "bigint",
     },
 )
+GROUP_CHANGES = Table("group_changes", {**CATEGORY_GROUPS.columns, "changed_at": "timestamp_ntz"})
 MART_COLUMNS = Table("mart_columns", {"column_no": "bigint", "column_name": "string"})

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from newsloom.jobs import publish, retention, running_counts, upkeep
+from newsloom.jobs import load, publish, retention, running_counts, upkeep
 from newsloom.jobs.counts import stored_marks, used_ids
 from newsloom.operators import mart
 from newsloom.plans import mart as plans
@@ -16,11 +16,12 @@ from newsloom.schemas import (
     CATEGORY_EDITS,
     CATEGORY_GROUPS,
     NEWS,
+    PAYLOADS,
     SOURCE_LISTS,
     SOURCES,
 )
 from tests.compare import assert_rows, database
-from tests.odd_tables import frame
+from tests.odd_tables import frame, rss, rss_item
 
 AS_OF = datetime(2023, 1, 10, 12)
 # Date in January 2023, source and category of each item.
@@ -170,6 +171,32 @@ def test_archiving_changes_no_figure_and_regrouping_reads_no_archived_item(spark
     assert publish.mart_read(filled).where("categ_name = 'Sport'").first().total_count == 8
 
 
+@pytest.mark.parametrize("archiving", [False, True])
+def test_a_copy_of_an_archived_item_is_deleted_like_any_other(spark, warehouse, archiving):
+    def offer(poll_id, feed, *ages):
+        items = (rss_item(AS_OF - timedelta(age), link=f"u{age}") for age in ages)
+        load.ingest_batch(warehouse, frame(spark, PAYLOADS, [(poll_id, feed, AS_OF, rss(*items))]))
+        upkeep.mart_maintenance(warehouse, AS_OF)
+
+    offer(1, "a", 0, 50)
+    if archiving:
+        retention.news_retention(warehouse, AS_OF, AS_OF)
+    archive = warehouse.partitions(ARCHIVED_NEWS)
+    offer(2, "b", 50)
+    totals = publish.mart_read(warehouse).select("total_count", "src_a_count", "src_b_count")
+    assert_rows(totals, [(2, 2, 0)])
+    assert warehouse.partitions(ARCHIVED_NEWS) == archive and len(archive) == archiving
+
+
+def test_the_first_copy_stays_whichever_table_holds_it(spark, warehouse):
+    for table, ids in ((ARCHIVED_NEWS, [2, 3, 6]), (NEWS, [1, 4, 5])):
+        rows = [(n, AS_OF, None, url, None, 1) for n, url in zip(ids, ["a", "b", None])]
+        warehouse.append(table, frame(spark, table, rows))
+    assert upkeep.remove_duplicates(warehouse) and not upkeep.remove_duplicates(warehouse)
+    assert_rows(warehouse.read(NEWS).select("item_id"), [(1,), (5,)])
+    assert_rows(warehouse.read(ARCHIVED_NEWS).select("item_id"), [(3,), (6,)])
+
+
 def test_retiring_moves_archived_items_too_and_frees_no_id(spark, filled):
     def retire(text):
         retention.source_retire(filled, frame(spark, SOURCE_LISTS, [(1, text)]), AS_OF)
