@@ -19,7 +19,7 @@ from newsloom.operators.mart import (
     source_columns,
     source_tokens,
 )
-from newsloom.schemas import CORE_TABLES, SOURCES, Table
+from newsloom.schemas import ARCHIVED_NEWS, CORE_TABLES, SOURCES, Table
 from newsloom.session import in_parallel
 from newsloom.sources.catalog import CATALOG_LOCK
 from newsloom.sources.warehouse import Warehouse
@@ -38,6 +38,12 @@ def mart_read(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(published_table(warehouse))
 
 
+def mart_is_behind(warehouse: Warehouse) -> bool:
+    """Whether a table that the mart is made from has been written since it was last published."""
+    published = warehouse.batches(MART_NAME).last
+    return any(warehouse.batches(t.name).last > published for t in (*CORE_TABLES, ARCHIVED_NEWS))
+
+
 def _query(warehouse: Warehouse, statement: str, *tables: Table) -> DataFrame:
     with CATALOG_LOCK:
         with warehouse.transaction():

@@ -7,9 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.functions.dates import RECENT_PERIOD
 from newsloom.functions.expressions import named
-from newsloom.jobs import backfill, cycle, load, register, setup
-from newsloom.jobs.counts import highest_ids, used_ids
+from newsloom.jobs import backfill, cycle, load, register, setup, unblock, upkeep
+from newsloom.jobs.counts import SOURCE_MARKS, highest_ids, news_counts, update_summaries, used_ids
 from newsloom.jobs.publish import mart_read
 from newsloom.operators import cutoff, feeds
 from newsloom.operators.dedup import news_dedup
@@ -17,7 +18,13 @@ from newsloom.operators.dimensions import current_ids, key_lookup, source_list
 from newsloom.operators.joins import lookup
 from newsloom.operators.mart import MART_NAME
 from newsloom.operators.ordering import split_by_range
-from newsloom.plans.common import mart_by_feed, scratch_warehouse, with_old_id
+from newsloom.plans.common import (
+    DEFAULT_AS_OF,
+    mart_by_feed,
+    scratch_warehouse,
+    unfolded_mart,
+    with_old_id,
+)
 from newsloom.schemas import (
     CATEGORIES,
     CORE_TABLES,
@@ -127,6 +134,31 @@ def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_unblock(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all polls, then free the feeds that are blocked beyond the next day; sum up by source."""
+    warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
+    payloads = table_scan(spark, folder, PAYLOADS)
+    load.ingest_batch(warehouse, payloads, skip_copies=True)
+    upkeep.remove_duplicates(warehouse)
+    last_id, before = update_summaries(warehouse).item_id, warehouse.read(SOURCE_MARKS)
+    as_of = load.last_fetch_time(warehouse) or DEFAULT_AS_OF
+    unblock.source_unblock(warehouse, payloads, as_of + RECENT_PERIOD, as_of)
+
+    def per_source(rows: DataFrame, **figure: str) -> DataFrame:
+        return rows.groupBy("source_id").agg(*named(**figure))
+
+    report = with_old_id(warehouse.read(SOURCES), folder, SOURCES)
+    for figures in (
+        per_source(warehouse.read(unblock.MISDATED_NEWS), moved="count(*)"),
+        per_source(warehouse.read(NEWS).where(f"item_id > {last_id}"), recovered="count(*)"),
+        per_source(unfolded_mart(warehouse), mart_count="sum(src_count)"),
+        before.selectExpr("source_id", "mark AS mark_before"),
+        per_source(news_counts(warehouse), mark_after="max(last_item_date)"),
+    ):
+        report = report.join(figures, "source_id", "left")
+    return report.drop("source_id", "source_name").fillna(0, ["moved", "recovered", "mart_count"])
+
+
 def source_register(spark: SparkSession, folder: str) -> DataFrame:
     """Register the hand-typed feed lists; return all sources, and whether each is ``listed``."""
     warehouse = scratch_warehouse(spark, folder, SOURCES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,21 @@ ITEMS_BY_SOURCE_AND_NAME = """
     LEFT JOIN categories USING (categ_id)
     LEFT JOIN category_groups USING (categ_group_id)
     GROUP BY ALL"""
+PERIODS = {
+    "day": "item_day = DATE '2024-04-08'",
+    "month": "item_day BETWEEN DATE '2024-02-01' AND DATE '2024-02-29'",
+    "until": "item_day <= DATE '2023-12-31'",
+    "since": "item_day >= DATE '2024-04-09'",
+}
+ITEMS_OF_PERIOD = """
+    SELECT '{}' AS period, item_day, source_id, coalesce(categ_group_name, categ_name) AS categ_name,
+        source_name, count(*) AS item_count, max(item_id) AS last_item_id
+    FROM news
+    LEFT JOIN sources USING (source_id)
+    LEFT JOIN categories USING (categ_id)
+    LEFT JOIN category_groups USING (categ_group_id)
+    WHERE {}
+    GROUP BY ALL"""
 
 
 def _exported_columns(spark: SparkSession, folder: str) -> list[str] | None:
@@ -148,6 +164,15 @@ def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     return before.selectExpr("'before' AS stage", "*").union(after.selectExpr("'after'", "*"))
 
 
+def sql_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Append news in two loads, then run one SQL statement per period, each on its days alone."""
+    warehouse = scratch_warehouse(spark, folder, SOURCES, CATEGORIES, CATEGORY_GROUPS)
+    for rows in split_by_range(table_scan(spark, folder, NEWS), "item_id", 2):
+        warehouse.append(NEWS, rows)
+    statements = (ITEMS_OF_PERIOD.format(*period) for period in PERIODS.items())
+    return reduce(DataFrame.union, (publish.warehouse_sql(warehouse, sql) for sql in statements))
+
+
 def news_retention(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Archive old items in two steps; show the mart beside each name's live and archived rows."""
     warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)

@@ -174,3 +174,16 @@ SELECT categ_name, source_id, coalesce(total, 0) AS src_count, coalesce(recent,
        total_count, total_count_24, avg_count, max_date, coalesce(moved, 0) AS removed_count
 FROM slots LEFT JOIN parts ON parts.name IS NOT DISTINCT FROM categ_name AND id = source_id
 LEFT JOIN removed ON removed.name IS NOT DISTINCT FROM categ_name"""
+
+SQL_BY_DATE = """
+WITH periods(period, first_day, last_day) AS (
+    VALUES ('day', '2024-04-08', '2024-04-08'), ('month', '2024-02-01', '2024-02-29'),
+        ('until', '-infinity', '2023-12-31'), ('since', '2024-04-09', 'infinity')
+)
+SELECT period, item_date::DATE AS item_day, news.source_id,
+       coalesce(categ_group_name, categories.categ_name) AS categ_name, source_name,
+       count(*) AS item_count, max(item_id) AS last_item_id
+FROM news JOIN periods ON item_date::DATE BETWEEN first_day::DATE AND last_day::DATE
+LEFT JOIN sources USING (source_id) LEFT JOIN categories USING (categ_id)
+LEFT JOIN category_groups USING (categ_group_id)
+GROUP BY ALL"""

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.functions.expressions import named
+from newsloom.functions.expressions import named, timestamp
 from newsloom.functions.text import is_blank
 from newsloom.jobs.compaction import compact_crowded
 from newsloom.jobs.cycle import load_polls, republish
 from newsloom.jobs.load import PLAIN_RULES, LoadRules
-from newsloom.jobs.upkeep import merge_edits
+from newsloom.jobs.upkeep import merge_edits, merge_group_changes
 from newsloom.operators import cutoff
 from newsloom.operators.feeds import distinct_entries
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import with_poll_block
 from newsloom.schemas import BY_ITEM_DAY, ITEM_COLUMNS, SNAPSHOT_KEY, Partitioning, Table, by_month
 from newsloom.session import in_parallel
+from newsloom.sources.inbox import deliver
 from newsloom.sources.scratch import known_size, materialize, materialize_table
 from newsloom.sources.warehouse import Warehouse, days_of
 from newsloom.streaming.runner import start
@@ -87,6 +89,17 @@ FEED_OUTAGES = Table(
 FEED_STATES = Table("feed_states", _FAILURE_RUN)
 
 
+def send_group_changes(groups: DataFrame, inbox: str, at: datetime | None = None) -> None:
+    """Hand new and renamed groups to a running ``ingest_stream``, as changed now or ``at`` a time.
+
+    This writes only to the inbox, so it can be done at any moment, also in the middle of a load.
+    """
+    ids = "bigint(categ_group_id) AS categ_group_id"
+    names = "string(categ_group_name) AS categ_group_name"
+    time = f"{timestamp(at or datetime.now(timezone.utc))} AS changed_at"
+    deliver(groups.selectExpr(ids, names, time), inbox)
+
+
 def ingest_stream(
     warehouse: Warehouse,
     payloads: DataFrame,
@@ -94,25 +107,37 @@ def ingest_stream(
     rules: LoadRules = PLAIN_RULES,
     edits: DataFrame | None = None,
     editable: DataFrame | None = None,
+    groups: DataFrame | None = None,
+    publish: Callable[[Warehouse], object] = republish,
 ) -> StreamingQuery:
     """Keep warehouse and mart current from responses that arrive in whole, ascending polls.
 
-    A second stream of category ``edits`` is merged by the same job, as ``merge_edits`` does it, so
-    regrouping needs no second writer. Even a delivery of edits alone republishes the mart.
+    Further streams of category ``edits`` and of changes to ``groups`` are merged by the same job,
+    so neither needs a second writer. Every delivery is published, also one without a poll.
+
+    If ``publish`` fails, the loaded items stay, the last good mart stays readable, and the query
+    ends with the error. Started again, it publishes first and loads no poll twice.
     """
-    load, publish = partial(load_polls, warehouse, rules=rules), partial(republish, warehouse)
-    if edits is None:
-        return start(warehouse, "ingest", payloads, load, every, publish)
+    load, finish = partial(load_polls, warehouse, rules=rules), partial(publish, warehouse)
+    given = {"polls": payloads, "edits": edits, "groups": groups}
+    streams = {kind: rows for kind, rows in given.items() if rows is not None}
+    if not (changes := list(streams)[1:]):
+        return start(warehouse, "ingest", payloads, load, every, finish)
+    merges = {"edits": partial(merge_edits, editable=editable), "groups": merge_group_changes}
 
     def apply(delivery: DataFrame) -> None:
-        load(delivery.where("poll_id IS NOT NULL").select(*payloads.columns))
-        arrived = delivery.where("edit_id IS NOT NULL").select(*edits.columns)
-        if known_size(arrived := materialize_table(arrived)):
-            merge_edits(warehouse, arrived, editable)
-
-    # A stream of two sources keeps its own progress. Polls that it meets again are not reloaded.
-    both = payloads.unionByName(edits, allowMissingColumns=True)
-    return start(warehouse, "ingest_with_edits", both, apply, every, publish)
+        def part(kind: str) -> DataFrame:
+            return delivery.where(F.col("kind") == kind).select(*streams[kind].columns)
+
+        load(part("polls"))
+        for kind in changes:
+            if known_size(arrived := materialize_table(part(kind))):
+                merges[kind](warehouse, arrived)
+
+    tagged = (rows.withColumn("kind", F.lit(kind)) for kind, rows in streams.items())
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    # Each set of inputs keeps its own progress. What it meets again is not applied again.
+    return start(warehouse, f"ingest_with_{'_and_'.join(changes)}", merged, apply, every, finish)
 
 
 def admit_entries(

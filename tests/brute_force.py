@@ -96,7 +96,8 @@ class Loader:
     """A warehouse in lists, loaded entry by entry."""
 
     def __init__(self, folder: str) -> None:
-        self.folder = folder
+        self.snapshots = snapshots(folder)
+        self.groups = dict(vars(row).values() for row in rows_of(folder, "category_groups"))
         self.news = sorted(rows_of(folder, "news"), key=lambda row: row.item_id)
         self.sources = {row.source_id: row.source_url for row in rows_of(folder, "sources")}
         self.categories = {row.categ_id: row for row in rows_of(folder, "categories")}
@@ -113,13 +114,14 @@ class Loader:
         ids = [key for key, row in self.categories.items() if name and row.categ_name == name]
         return max(ids, default=None)
 
-    def load(self, delete_duplicates: bool = False) -> None:
-        for _, poll in groupby(snapshots(self.folder), key=lambda snapshot: snapshot.poll_id):
+    def load(self, delete_duplicates: bool = False, until: datetime = datetime.max) -> None:
+        for _, poll in groupby(self.snapshots, key=lambda snapshot: snapshot.poll_id):
             for snapshot in poll:
                 source_id = self.source_id(snapshot.source_url)
                 dates = [row.item_date for row in self.news if row.source_id == source_id]
                 mark = max(dates, default=datetime.min)
-                for entry in takewhile(lambda entry: entry.item_date >= mark, usable(snapshot)):
+                offered = (entry for entry in usable(snapshot) if entry.item_date <= until)
+                for entry in takewhile(lambda entry: entry.item_date >= mark, offered):
                     entry.source_id, entry.categ_id = source_id, self.categ_id(entry.categ_name)
                     self.news.append(entry)
                     self.appended.append(entry)
@@ -128,13 +130,12 @@ class Loader:
 
     def mart(self) -> list[tuple]:
         """The mart by name and source, as of the last download."""
-        since = max(row.fetched_at for row in snapshots(self.folder)) - timedelta(days=1)
-        groups = dict(vars(row).values() for row in rows_of(self.folder, "category_groups"))
+        since = max(row.fetched_at for row in self.snapshots) - timedelta(days=1)
         by_name = defaultdict(list)
         for row in self.news:
             name = getattr(row, "categ_name", None)
             if category := self.categories.get(row.categ_id):
-                group = groups.get(category.categ_group_id)
+                group = self.groups.get(category.categ_group_id)
                 name = category.categ_name if group is None else group
             by_name[name].append(row)
         unfolded = []

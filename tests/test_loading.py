@@ -1,13 +1,13 @@
 """Loading feeds: against a row-by-row loader, and when jobs are repeated."""
 
 from datetime import datetime, timedelta
-from functools import partial
 from itertools import chain, groupby, takewhile
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from newsloom.jobs import backfill, compaction, cycle, load, publish, register
+from newsloom.jobs import backfill, compaction, cycle, load, publish, register, unblock
 from newsloom.jobs.counts import counts_table, stored_marks
 from newsloom.jobs.publish import mart_read
 from newsloom.operators import cutoff, feeds
@@ -16,8 +16,10 @@ from newsloom.plans import loading, steps, streams
 from newsloom.plans.common import scratch_warehouse
 from newsloom.schemas import (
     CATEGORIES,
+    CATEGORY_GROUPS,
     CORE_TABLES,
     FEED_ENTRIES,
+    GROUP_CHANGES,
     NEWS,
     PAYLOADS,
     REJECTS,
@@ -25,8 +27,10 @@ from newsloom.schemas import (
     SOURCES,
 )
 from newsloom.sources.export import read_tables, table_scan
-from newsloom.streaming.polls import ingest_stream
-from newsloom.streaming.runner import replay
+from newsloom.sources.inbox import deliver, read_inbox
+from newsloom.sources.warehouse import Warehouse
+from newsloom.streaming.polls import ingest_stream, send_group_changes
+from newsloom.streaming.runner import catch_up
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import NOON, frame, rss, rss_item
@@ -81,6 +85,65 @@ def test_edits_that_arrive_during_the_stream_reach_the_mart(spark, odd):
     assert_rows(streams.live_regroup(spark, odd), {(row[0], *row[5:]) for row in loader.mart()})
 
 
+def test_the_recovery_drill_shows_the_last_good_mart_and_then_the_current_one(spark, odd):
+    def figures(last_poll_id):
+        loader = brute_force.Loader(odd)
+        loader.snapshots = [each for each in loader.snapshots if each.poll_id <= last_poll_id]
+        loader.load(delete_duplicates=True)
+        return {row[0]: row[5:9] for row in loader.mart()}
+
+    last = brute_force.snapshots(odd)[-1].poll_id
+    earlier, current, expected = figures(last - 1), figures(last), []
+    for name, row in current.items():
+        expected.append(("failed", name, True, row[0], *earlier.get(name, [None] * 4)))
+        expected.append(("recovered", name, False, row[0], *row))
+    assert_rows(streams.publish_recovery(spark, odd), expected)
+
+
+def test_unblocking_matches_brute_force(spark, odd):
+    loader = brute_force.Loader(odd)
+    loader.load()
+    before = brute_force.first_copies(loader.news)
+    limit = max(each.fetched_at for each in loader.snapshots) + timedelta(days=1)
+    moved = [row for row in before if row.item_date > limit]
+    losers = {row.source_id for row in moved}
+    loader.news = [row for row in before if row.item_date <= limit]
+    loader.snapshots = [s for s in loader.snapshots if loader.source_id(s.source_url) in losers]
+    loader.load(until=limit)
+    after = brute_force.first_copies(loader.news)
+    recovered, expected = after[len(before) - len(moved) :], []
+    for key, url in loader.sources.items():
+        parts = (moved, recovered, after, before, after)
+        dates = [[row.item_date for row in rows if row.source_id == key] for rows in parts]
+        marks = [max(own, default=None) for own in dates[3:]]
+        expected.append((url, None if key == url else key, *map(len, dates[:3]), *marks))
+    assert moved
+    assert_rows(loading.source_unblock(spark, odd), expected)
+
+
+def test_a_freed_feed_gets_back_what_it_lost_once_and_goes_on(spark, warehouse):
+    def poll(poll_id, *offered):
+        return poll_id, "feed", NOON, rss(*(rss_item(minutes(at), link=url) for at, url in offered))
+
+    def stored(table):
+        return sorted(map(tuple, warehouse.read(table).select("item_id", "item_url").collect()))
+
+    ahead = (10**6, "ahead")
+    polls = [poll(1, ahead, (1, "a")), poll(2, (60, None), ahead, (2, "b")), poll(3, (70, "c"))]
+    payloads = frame(spark, PAYLOADS, polls)
+    cycle.poll_cycle(warehouse, payloads.where("poll_id < 3"))
+    with pytest.raises(InterruptedError), warehouse.transaction():
+        unblock.source_unblock(warehouse, payloads, minutes(100), NOON)
+        raise InterruptedError
+    assert (stored(NEWS), stored(unblock.MISDATED_NEWS)) == ([(1, "ahead"), (2, "a")], [])
+    for _ in range(2):
+        unblock.source_unblock(warehouse, payloads, minutes(100), NOON)
+        assert stored(NEWS) == [(2, "a"), (4, None), (5, "b")]
+        assert stored(unblock.MISDATED_NEWS) == [(1, "ahead")]
+    cycle.poll_cycle(warehouse, payloads)
+    assert stored(NEWS)[3:] == [(6, "c")] and mart_read(warehouse).first().total_count == 4
+
+
 def test_recovered_entries_stop_feeds_move_marks_and_pass_on_categories(spark, odd):
     read = feeds.read_feeds(table_scan(spark, odd, PAYLOADS), repair=True, lenient=True)
     entries = sorted(feeds.usable_entries(read).collect(), key=lambda entry: entry[:3])
@@ -110,19 +173,68 @@ def test_a_poll_costs_the_same_however_many_came_before(spark, warehouse, monkey
         tables = (*CORE_TABLES, counts_table(NEWS), load.LOADED_SNAPSHOTS)
         assert max(len(warehouse.partitions(table)) for table in tables) < 4
     assert warehouse.partitions(REJECTS) == [] and mart_read(warehouse).first().total_count == 9
-    assert jobs[-1] <= jobs[2] <= 50, jobs
-
-
-def test_a_load_outlasts_a_failed_publish_and_the_stream_goes_on(spark, warehouse, monkeypatch):
-    def deliveries():
-        with monkeypatch.context() as patch:
-            patch.setattr(publish, "build_mart", lambda *_: spark.sql("SELECT raise_error('no')"))
-            yield one_item(spark, 1)
-        assert (warehouse.read(NEWS).count(), mart_read(warehouse).count()) == (1, 0)
-        yield one_item(spark, 2)
-
-    replay(deliveries(), partial(ingest_stream, warehouse))
-    assert mart_read(warehouse).first().total_count == 2
+    assert jobs[-1] <= jobs[2] <= 30, jobs
+
+
+def test_a_failed_publish_fails_the_stream_and_a_restart_alone_mends_it(
+    spark, warehouse, monkeypatch, tmp_path
+):
+    def drain():
+        restarted = Warehouse(spark, warehouse.root)
+        ingest_stream(restarted, read_inbox(spark, inbox, PAYLOADS)).awaitTermination()
+
+    def state():
+        stored = Warehouse(spark, warehouse.root)
+        published = spark.table("categories_summary_view").first().total_count
+        return stored.read(NEWS).count(), published, publish.mart_is_behind(stored)
+
+    inbox = str(tmp_path / "inbox")
+    deliver(one_item(spark, 1), inbox)
+    drain()
+    # Without a link, an item that was loaded twice would stay twice.
+    unlinked = rss(rss_item(minutes(2), categories=["Tech"]))
+    deliver(frame(spark, PAYLOADS, [(2, "feed", minutes(2), unlinked, None)]), inbox)
+    with monkeypatch.context() as patch:
+        broken = spark.sql("SELECT bigint(raise_error('no mart')) AS total_count")
+        patch.setattr(publish, "build_mart", lambda *_: broken)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="no mart"):
+                drain()
+            assert state() == (2, 1, True)
+    drain()
+    assert state() == (2, 2, False)
+
+
+def test_groups_change_while_a_load_runs_and_a_repeated_change_undoes_nothing(
+    spark, warehouse, monkeypatch, tmp_path
+):
+    def change(name, at):
+        groups = frame(spark, CATEGORY_GROUPS, [(7, name), (None, "no id")])
+        send_group_changes(groups, changes, minutes(at))
+
+    def published():
+        catch_up(running)
+        return tuple(mart_read(Warehouse(spark, warehouse.root)).first()[:2])
+
+    def store_and_change(*args, **kwargs):
+        store(*args, **kwargs)
+        change("Science", at=1)
+
+    inbox, changes, store = str(tmp_path / "polls"), str(tmp_path / "groups"), load.store_accepted
+    monkeypatch.setattr(load, "store_accepted", store_and_change)
+    warehouse.append(CATEGORIES, frame(spark, CATEGORIES, [(1, 7, "Tech")]))
+    deliver(one_item(spark, 1), inbox)
+    polls, groups = read_inbox(spark, inbox, PAYLOADS), read_inbox(spark, changes, GROUP_CHANGES)
+    running = ingest_stream(warehouse, polls, timedelta(seconds=0.1), groups=groups)
+    try:
+        assert published() == ("Science", 1)
+        change(None, at=2)
+        assert published() == ("Tech", 1)
+    finally:
+        running.stop()
+    change("Science", at=1)
+    ingest_stream(warehouse, polls, groups=groups).awaitTermination()
+    assert_rows(warehouse.read(CATEGORY_GROUPS), [(7, None)])
 
 
 def test_a_cycle_with_more_than_ten_thousand_sources(spark, warehouse):

@@ -26,7 +26,8 @@ def comparisons(spark, request):
     """Run the selected cases side by side, as none is large enough to keep Spark busy."""
 
     def compare(folder, plan):
-        assert_matches_sql(plan(spark, folder), sql_of(plan), folder)
+        # Plans that name their tables in SQL must not see each other's.
+        assert_matches_sql(plan(spark.newSession(), folder), sql_of(plan), folder)
 
     tests = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
