@@ -23,12 +23,13 @@ from newsloom.jobs import (
     register,
     retention,
     setup,
+    unblock,
     upkeep,
 )
 from newsloom.plans.catalog import all_plans
 from newsloom.reports import quality
 from newsloom.session import build_session
-from newsloom.sources import fetch
+from newsloom.sources import decoding, fetch
 from newsloom.sources.database import Database
 from newsloom.sources.export import read_tables, table_scan
 from newsloom.sources.inbox import deliver, read_inbox
@@ -59,6 +60,7 @@ ARGUMENTS = {
     "url": {"help": "JDBC address of the database"},
     "statement": {"help": "SQL over news, sources, categories, category_groups and the mart"},
     "cutoff": {"type": datetime.fromisoformat, "help": "items dated before this are archived"},
+    "limit": {"type": datetime.fromisoformat, "help": "items dated after this are set aside"},
     "name": {"choices": sorted(all_plans()), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": LIVE_TABLES, "metavar": "table", "help": "one of: %(choices)s"},
     "--names-from": {"help": "export or warehouse with the categories and their groups"},
@@ -68,6 +70,7 @@ ARGUMENTS = {
     "--sanitize": {"action": "store_true", "help": "store descriptions as safe HTML"},
     "--lenient": {"action": "store_true", "help": "accept looser dates, links and descriptions"},
     "--edits": {"help": "second inbox, in which category edits arrive"},
+    "--groups": {"help": "further inbox, in which new and renamed groups arrive"},
     "--archive": {"action": "store_true", "help": "apply no cutoff, and keep first copies only"},
     "--drain": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--allow-files": {"action": "store_true", "help": "also follow file: addresses"},
@@ -148,13 +151,30 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     print("poll", cycle.poll_feeds(_feed_list(spark, args), args.inbox, args.time_limit, schemes))
 
 
-@command("stream", "warehouse", "inbox", "--edits", "--drain", *RULES)
+@command("decode", "export", "inbox")
+def _decode(spark: SparkSession, args: Namespace) -> None:
+    """Decode an export's raw_responses, from another downloader, into the inbox."""
+    decoded = decoding.feed_decode(table_scan(spark, args.export, schemas.RAW_RESPONSES))
+    deliver(decoded, args.inbox)
+
+
+@command("stream", "warehouse", "inbox", "--edits", "--groups", "--drain", *RULES)
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Every five minutes, load the polls in the inbox, merge any edits and republish the mart."""
-    payloads = read_inbox(spark, args.inbox, schemas.PAYLOADS)
-    edits = read_inbox(spark, args.edits, schemas.CATEGORY_EDITS) if args.edits else None
-    warehouse, rules = Warehouse(spark, args.warehouse), _rules(args)
-    polls.ingest_stream(warehouse, payloads, _interval(args), rules, edits).awaitTermination()
+    """Every five minutes, load the polls in the inbox, merge any changes and republish the mart."""
+    polls.ingest_stream(
+        Warehouse(spark, args.warehouse),
+        read_inbox(spark, args.inbox, schemas.PAYLOADS),
+        _interval(args),
+        _rules(args),
+        edits=read_inbox(spark, args.edits, schemas.CATEGORY_EDITS) if args.edits else None,
+        groups=read_inbox(spark, args.groups, schemas.GROUP_CHANGES) if args.groups else None,
+    ).awaitTermination()
+
+
+@command("send-groups", "export", "inbox")
+def _send_groups(spark: SparkSession, args: Namespace) -> None:
+    """Hand an export's category_groups, new or renamed, to a running 'stream --groups'."""
+    polls.send_group_changes(table_scan(spark, args.export, schemas.CATEGORY_GROUPS), args.inbox)
 
 
 @command("send-edits", "export", "inbox")
@@ -232,6 +252,14 @@ def _retire(spark: SparkSession, args: Namespace) -> None:
     retention.source_retire(Warehouse(spark, args.warehouse), _feed_list(spark, args), _as_of(args))
 
 
+@command("unblock", "warehouse", "export", "limit", "--as-of", *RULES)
+def _unblock(spark: SparkSession, args: Namespace) -> None:
+    """Set aside items dated far ahead, and load what they cut off from an export's payloads."""
+    warehouse = Warehouse(spark, args.warehouse)
+    payloads = table_scan(spark, args.export, schemas.PAYLOADS)
+    unblock.source_unblock(warehouse, payloads, args.limit, _as_of(args), _rules(args))
+
+
 @command("compact", "warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files, and list the folders that are no longer in use."""
@@ -260,8 +288,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 @command("mart", "warehouse", "--output")
 def _mart(spark: SparkSession, args: Namespace) -> None:
-    """Read the published mart."""
-    _emit(publish.mart_read(Warehouse(spark, args.warehouse)), args)
+    """Read the published mart, with a warning if its tables have changed since."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if publish.mart_is_behind(warehouse):
+        logging.getLogger(__name__).warning("the tables were written after the mart was published")
+    _emit(publish.mart_read(warehouse), args)
 
 
 @command("sql", "warehouse", "statement", "--output")

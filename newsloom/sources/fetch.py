@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import codecs
-import re
 import sys
 import time
-from collections.abc import Collection, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
@@ -17,11 +16,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from newsloom.schemas import PAYLOADS
+from newsloom.sources.decoding import decode_body
 
 WEB_SCHEMES = ("http", "https")
 TIME_LIMIT_SECONDS = 30.0
 DOWNLOADS_PER_TASK = 8
-RESPONSES_PER_BATCH = 128
+BATCH_BYTES = 4 * 2**20
 
 _RESPONSE = pa.schema(
     {
@@ -37,22 +37,6 @@ _RESPONSE = pa.schema(
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_body(content: bytes, charset: str | None = None) -> str:
-    """A response as text.
-
-    Feeds often declare the wrong encoding, while other encodings are hardly ever valid UTF-8. So
-    UTF-8 is tried first, then a byte order mark, the server's ``charset`` and the declaration.
-    """
-    marked = "utf-16" if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)) else None
-    declared = re.match(rb"""\s*<\?xml[^>]*encoding=["']([\w.-]+)""", content)
-    for encoding in filter(None, ["utf-8", marked, charset, declared and declared[1].decode()]):
-        try:
-            return content.decode(encoding)
-        except (UnicodeDecodeError, LookupError):
-            continue
-    return content.decode("windows-1252", errors="replace")
-
-
 def download(address: str, time_limit: float, schemes: Collection[str] = WEB_SCHEMES) -> str:
     """The whole text at an address. A server that stalls or trickles runs into the time limit."""
     parts = urlsplit(address)
@@ -69,18 +53,49 @@ def download(address: str, time_limit: float, schemes: Collection[str] = WEB_SCH
                 raise TimeoutError(f"not finished after {time_limit} seconds")
         if getattr(response, "length", None):
             raise ConnectionError(f"closed with {response.length} bytes still to come")
-        return decode_body(bytes(content), response.headers.get_content_charset())
+        return decode_body(bytes(content), response.headers.get_content_charset()).body
+
+
+def as_finished(respond: Callable[[dict], dict], feeds: Iterator[dict]) -> Iterator[dict]:
+    """Responses in the order in which they finish, so that a slow server holds up no other.
+
+    A download begins only when an earlier response has been taken, so they cannot pile up.
+    """
+    with ThreadPoolExecutor(DOWNLOADS_PER_TASK) as pool:
+        running = {pool.submit(respond, feed) for feed in islice(feeds, DOWNLOADS_PER_TASK)}
+        while running:
+            finished = wait(running, return_when=FIRST_COMPLETED).done.pop()
+            running.remove(finished)
+            yield finished.result()
+            running.update(pool.submit(respond, feed) for feed in islice(feeds, 1))
+
+
+def in_batches(responses: Iterable[dict], limit: int) -> Iterator[pa.RecordBatch]:
+    """Responses in batches of at most ``limit`` bytes. A larger one is a batch of its own."""
+    held, size = [], 0
+    for response in responses:
+        row = pa.RecordBatch.from_pylist([response], _RESPONSE)
+        if held and size + row.nbytes > limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(row)
+        size += row.nbytes
+    if held:
+        yield pa.concat_batches(held)
 
 
 def feed_fetch(
     feeds: DataFrame,
     time_limit: float = TIME_LIMIT_SECONDS,
     schemes: Collection[str] = WEB_SCHEMES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Download each ``poll_id`` and ``source_url`` into a payloads row; a failure is a row too.
 
     An ``address`` column, such as a mirror's, is used in place of the URL if there is one. Every
     action on the result downloads again, so write it once and go on from what was written.
+
+    A task holds its running downloads and one batch of ``batch_bytes``. No body is ever cut.
     """
 
     def respond(feed: dict) -> dict:
@@ -91,11 +106,8 @@ def feed_fetch(
         return {**feed, **outcome, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
 
     def respond_to_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(DOWNLOADS_PER_TASK) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, RESPONSES_PER_BATCH):
-                    wanted = batch.slice(start, RESPONSES_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(respond, wanted)), _RESPONSE)
+        wanted = (feed for batch in batches for feed in batch.to_pylist())
+        return in_batches(as_finished(respond, wanted), batch_bytes)
 
     address = "address" if "address" in feeds.columns else "source_url AS address"
     tasks = feeds.sparkSession.sparkContext.defaultParallelism

@@ -1,13 +1,15 @@
 """Downloading feeds, importing a database and the command line. All feeds are made-up files."""
 
 from datetime import datetime, timedelta
+from itertools import count, islice
+from threading import Event
 
 import pytest
 
 from newsloom.cli import main
 from newsloom.jobs import setup, upkeep
-from newsloom.schemas import CORE_TABLES, NEWS, PAYLOADS
-from newsloom.sources import fetch
+from newsloom.schemas import CATEGORY_GROUPS, CORE_TABLES, NEWS, PAYLOADS, RAW_RESPONSES
+from newsloom.sources import decoding, fetch
 from newsloom.sources.database import Database
 from newsloom.sources.warehouse import Warehouse
 from newsloom.streaming.polls import FEED_OUTAGES
@@ -15,20 +17,68 @@ from tests.compare import assert_rows
 from tests.odd_tables import NOON, frame, rss, rss_item
 
 CYRILLIC = '<?xml version="1.0" encoding="windows-1251"?><rss>Мир</rss>'
-
-
-@pytest.mark.parametrize(
-    ("text", "encoding", "charset"),
-    [
-        ("\ufeff" + CYRILLIC + "\r\n", "utf-8", "latin-1"),
-        (CYRILLIC, "windows-1251", "no-such-charset"),
-        ("<rss>Мир</rss>", "koi8-r", "koi8-r"),
-        ("<rss>Мир</rss>", "utf-16", None),
-        ("<rss>café</rss>", "latin-1", None),
-    ],
-)
-def test_bodies_are_decoded_whatever_they_declare(text, encoding, charset):
-    assert fetch.decode_body(text.encode(encoding), charset) == text
+# Bytes and header charset, with the text and encoding that they give.
+DECODINGS = [
+    (f"\ufeff{CYRILLIC}\r\n".encode(), None, f"\ufeff{CYRILLIC}\r\n", "utf-8"),
+    (CYRILLIC.encode("windows-1251"), "no-such-charset", CYRILLIC, "windows-1251"),
+    (f" \n{CYRILLIC}".encode("windows-1251"), None, f" \n{CYRILLIC}", "windows-1251"),
+    (CYRILLIC.encode("koi8-r"), "KOI8-R", CYRILLIC, "koi8-r"),
+    ("Мир".encode(), "CP1251", "РњРёСЂ", "windows-1251"),
+    ("<rss>Мир</rss>".encode("utf-16"), None, "<rss>Мир</rss>", "utf-16"),
+    (b"caf\xe9", "latin-1", "café", "iso-8859-1"),
+    (b"caf\xe9", None, "caf\ufffd", "utf-8"),
+    (b"\xed\xa0\x80", "UTF-8", "\ufffd" * 3, "utf-8"),
+    (b"\x98", "windows-1251", "\ufffd", "windows-1251"),
+    (b"<?xml encoding='hex'?>\xff", "unicode_escape", "<?xml encoding='hex'?>\ufffd", "utf-8"),
+    (b"+2AA-", "utf-7", "\ufffd", "utf-7"),
+    (b"", "koi8-r", "", "koi8-r"),
+    (b"", "\0", "", "utf-8"),
+]
+
+
+@pytest.mark.parametrize(("content", "charset", "text", "encoding"), DECODINGS, ids=count())
+def test_the_header_comes_first_then_utf8_then_the_declaration(content, charset, text, encoding):
+    assert decoding.decode_body(content, charset) == (text, encoding)
+
+
+def test_stored_and_downloaded_responses_are_decoded_alike(spark, tmp_path):
+    rows = [(n, "feed", NOON, *case[:2], None) for n, case in enumerate(DECODINGS)]
+    failed = (-1, "feed", NOON, None, None, "timeout")
+    decoded = decoding.feed_decode(spark.createDataFrame([*rows, failed], RAW_RESPONSES.ddl))
+    assert decoded.dtypes[:5] == list(PAYLOADS.columns.items())
+    expected = [(n, text, None, name, len(raw)) for n, (raw, _, text, name) in enumerate(DECODINGS)]
+    found = decoded.drop("source_url", "fetched_at")
+    assert_rows(found, [*expected, (-1, None, "timeout", None, None)])
+    (tmp_path / "feed").write_bytes(CYRILLIC.encode("windows-1251"))
+    assert fetch.download((tmp_path / "feed").as_uri(), 5, ["file"]) == CYRILLIC
+
+
+def test_large_bodies_leave_a_task_whole_and_in_bounded_batches():
+    limit, sizes, begun = 2**20, [10, 300_000, 700_000, 5_000_000] * 15, []
+
+    def respond(feed):
+        begun.append(feed)
+        return {**feed, "body": "я" * (sizes[feed["poll_id"]] // 2)}
+
+    arrived = {}
+    responses = fetch.as_finished(respond, ({"poll_id": n} for n in range(len(sizes))))
+    for batch in fetch.in_batches(responses, limit):
+        assert batch.nbytes <= limit + 2**10 or len(batch) == 1
+        arrived |= {row["poll_id"]: len(row["body"].encode()) for row in batch.to_pylist()}
+        assert len(begun) - len(arrived) <= fetch.DOWNLOADS_PER_TASK
+    assert arrived == dict(enumerate(sizes))
+
+
+def test_a_stalled_download_holds_up_no_other():
+    released = Event()
+
+    def respond(feed):
+        return feed if feed["poll_id"] or released.wait(30) else None
+
+    responses = fetch.as_finished(respond, ({"poll_id": n} for n in range(100)))
+    assert {feed["poll_id"] for feed in islice(responses, 99)} == set(range(1, 100))
+    released.set()
+    assert list(responses) == [{"poll_id": 0}]
 
 
 def test_every_download_ends_as_a_row(spark, tmp_path):
@@ -38,7 +88,7 @@ def test_every_download_ends_as_a_row(spark, tmp_path):
     expected = {f"file://{tmp_path}/{name}": body for name, body in bodies.items()}
     expected |= dict.fromkeys([f"file://{tmp_path}/missing.xml", "not an address", "data:,x"])
     feeds = frame(spark, PAYLOADS, [(1, url) for url in expected])
-    rows = fetch.feed_fetch(feeds, schemes=["file"]).collect()
+    rows = fetch.feed_fetch(feeds, schemes=["file"], batch_bytes=2**16).collect()
     assert {row.source_url: row.body for row in rows} == expected
     assert all(row.fetched_at and bool(row.error) == (row.body is None) for row in rows)
 
@@ -119,3 +169,18 @@ def test_importing_auditing_and_reporting_by_command_line(spark, odd, tmp_path,
     main(["plan", "category_trending", root, "--as-of", "2024-04-05"])
     shown = capsys.readouterr().out
     assert "news_duplicate" in shown and "baseline_count" in shown
+
+
+def test_decoding_live_groups_and_unblocking_by_command_line(spark, tmp_path):
+    root, polls, groups, export = (str(tmp_path / name) for name in ("w", "polls", "groups", "in"))
+    bodies = [rss(rss_item(NOON + timedelta(days), "Мир", f"u{days}")) for days in (900, 0)]
+    raw = [(n, "feed", NOON, body.encode("koi8-r"), "koi8-r", None) for n, body in enumerate(bodies)]
+    spark.createDataFrame(raw, RAW_RESPONSES.ddl).write.parquet(f"{export}/raw_responses.parquet")
+    frame(spark, CATEGORY_GROUPS, [(1, "World")]).write.parquet(f"{export}/category_groups.parquet")
+    main(["decode", export, polls])
+    main(["send-groups", export, groups])
+    main(["stream", root, polls, "--groups", groups, "--drain"])
+    spark.read.parquet(f"{polls}/ready/*").write.parquet(f"{export}/payloads.parquet")
+    main(["unblock", root, export, "2024-04-10"])
+    assert_rows(Warehouse(spark, root).read(CATEGORY_GROUPS), [(1, "World")])
+    assert_rows(Warehouse(spark, root).read(NEWS).select("item_title", "item_url"), [("Мир", "u0")])
