@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.sources.files import input_files, input_size
@@ -16,7 +16,7 @@ REMEMBERED_TABLES = 1024
 _measured: dict[tuple, int] = {}
 
 
-def spread(rows: DataFrame, key: str = "item_id") -> DataFrame:
+def spread(rows: DataFrame, key: Column | str = "item_id") -> DataFrame:
     """Use every core for costly work on a few files. A large scan is parallel as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     limit = cores * SMALL_SCAN_BYTES_PER_CORE

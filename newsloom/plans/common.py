@@ -5,14 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.jobs.publish import mart_read, stored_tokens
 from newsloom.jobs.setup import import_export
 from newsloom.operators.dedup import news_dedup
 from newsloom.operators.enrich import with_category
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import lookup, spread
 from newsloom.operators.mart import source_columns, unfold_mart
-from newsloom.schemas import CATEGORIES, CATEGORY_GROUPS, NEWS, SOURCES, Table
+from newsloom.schemas import (
+    CATEGORIES,
+    CATEGORY_GROUPS,
+    NEWS,
+    PAYLOADS,
+    SNAPSHOT_KEY,
+    SOURCES,
+    Table,
+)
 from newsloom.sources.export import read_tables, table_scan
 from newsloom.sources.scratch import scratch_path
 from newsloom.sources.warehouse import Warehouse
@@ -36,6 +45,11 @@ def stored(table: Table, rows: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
+def responses_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """An export's payloads on all cores, as they are when they come from the downloader."""
+    return spread(table_scan(spark, folder, PAYLOADS), F.xxhash64(*SNAPSHOT_KEY))
+
+
 def with_names(rows: DataFrame, folder: str) -> DataFrame:
     """Rows with the names that an export gives their ``categ_id``."""
     return with_category(rows, *read_tables(rows.sparkSession, folder, CATEGORIES, CATEGORY_GROUPS))

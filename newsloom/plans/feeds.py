@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import feeds
-from newsloom.plans.common import stored
+from newsloom.plans.common import responses_to_parse, stored
 from newsloom.reports import estimates
 from newsloom.reports import feeds as reports
 from newsloom.schemas import FEED_ENTRIES, NEWS, PAYLOADS, REJECTS, SOURCE_LISTS, SOURCES
@@ -14,23 +14,23 @@ from newsloom.sources.export import read_tables, table_scan
 
 def feed_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Turn RSS and Atom responses into ordered, typed entries, saving those of damaged ones."""
-    return feeds.feed_parse(table_scan(spark, folder, PAYLOADS))
+    return feeds.feed_parse(responses_to_parse(spark, folder))
 
 
 def feed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Show every entry's publication date as written and in UTC."""
-    return feeds.feed_dates(table_scan(spark, folder, PAYLOADS))
+    return feeds.feed_dates(responses_to_parse(spark, folder))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every unusable response or entry with its reason."""
-    rejects = feeds.rejects(feeds.read_feeds(table_scan(spark, folder, PAYLOADS)))
+    rejects = feeds.rejects(feeds.read_feeds(responses_to_parse(spark, folder)))
     return stored(REJECTS, rejects).drop("fetched_at")
 
 
 def feed_entry_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Recover title, link, description, date and category from entries with broken markup."""
-    return feeds.feed_entry_repair(table_scan(spark, folder, PAYLOADS))
+    return feeds.feed_entry_repair(responses_to_parse(spark, folder))
 
 
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from newsloom.operators.ordering import split_by_range
 from newsloom.plans.common import (
     DEFAULT_AS_OF,
     mart_by_feed,
+    responses_to_parse,
     scratch_warehouse,
     unfolded_mart,
     with_old_id,
@@ -33,7 +34,6 @@ from newsloom.schemas import (
     ITEM_COLUMNS,
     ITEM_KEY,
     NEWS,
-    PAYLOADS,
     SOURCE_LISTS,
     SOURCES,
 )
@@ -50,7 +50,8 @@ def _with_natural_keys(warehouse: Warehouse, news: DataFrame) -> DataFrame:
 def feeds_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job once over all responses; return the mart by name and source."""
     warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
-    cycle.feeds_to_mart(warehouse, *read_tables(spark, folder, SOURCE_LISTS, PAYLOADS))
+    lists = table_scan(spark, folder, SOURCE_LISTS)
+    cycle.feeds_to_mart(warehouse, lists, responses_to_parse(spark, folder))
     return mart_by_feed(warehouse, folder)
 
 
@@ -77,7 +78,7 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fill an empty warehouse from the archive of responses; return the stored items."""
     warehouse = scratch_warehouse(spark, folder)
     setup.warehouse_init(warehouse)
-    load.initial_load(warehouse, table_scan(spark, folder, PAYLOADS))
+    load.initial_load(warehouse, responses_to_parse(spark, folder))
     return _with_natural_keys(warehouse, warehouse.read(NEWS)).select(
         "item_id", "source_url", "source_name", *ITEM_COLUMNS, "categ_name"
     )
@@ -87,7 +88,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all polls into the exported warehouse; return the items they appended."""
     warehouse = scratch_warehouse(spark, folder, NEWS, SOURCES, CATEGORIES)
     imported = warehouse.last_write
-    load.ingest_batch(warehouse, table_scan(spark, folder, PAYLOADS))
+    load.ingest_batch(warehouse, responses_to_parse(spark, folder))
     items = _with_natural_keys(warehouse, warehouse.read(NEWS, written_after=imported))
     return with_old_id(with_old_id(items, folder, SOURCES), folder, CATEGORIES).select(
         "item_id", "source_url", "old_source_id", *ITEM_COLUMNS, "categ_name", "old_categ_id"
@@ -99,7 +100,7 @@ def lenient_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, folder)
     setup.warehouse_init(warehouse)
     rules = load.LoadRules(carry_forward=True, repair=True, lenient=True)
-    load.ingest_batch(warehouse, table_scan(spark, folder, PAYLOADS), rules)
+    load.ingest_batch(warehouse, responses_to_parse(spark, folder), rules)
     items = _with_natural_keys(warehouse, warehouse.read(NEWS))
     return items.select("item_id", "source_url", *ITEM_COLUMNS, "categ_name")
 
@@ -137,7 +138,7 @@ def load_restart(spark: SparkSession, folder: str) -> DataFrame:
 def source_unblock(spark: SparkSession, folder: str) -> DataFrame:
     """Load all polls, then free the feeds that are blocked beyond the next day; sum up by source."""
     warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
-    payloads = table_scan(spark, folder, PAYLOADS)
+    payloads = responses_to_parse(spark, folder)
     load.ingest_batch(warehouse, payloads, skip_copies=True)
     upkeep.remove_duplicates(warehouse)
     last_id, before = update_summaries(warehouse).item_id, warehouse.read(SOURCE_MARKS)

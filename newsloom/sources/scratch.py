@@ -48,6 +48,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``, which can be removed before the end."""
+    return OwnFolder(spark, _application_folder(spark), label)
+
+
 def is_scratch(spark: SparkSession, path: str) -> bool:
     """Whether an absolute path lies in scratch space, and so ends with the application."""
     folders = list(_application_folders.values())
@@ -57,7 +62,7 @@ def is_scratch(spark: SparkSession, path: str) -> bool:
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Release what is materialized inside the block at its end, so a stream piles nothing up."""
-    folder = OwnFolder(spark, _application_folder(spark), "job")
+    folder = scratch_folder(spark, "job")
     token = _job_folder.set(folder.path)
     try:
         yield
