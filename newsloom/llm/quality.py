@@ -151,6 +151,14 @@ class QualityModel:
         return batch_udf(lambda: self.probabilities, "double")(text)
 
 
+def _last_draw(labelled: DataFrame, cells_per_byte: float, max_rows: int, max_cells: int) -> int:
+    """The greatest ``draw`` in a sample of distinct texts that keeps to its bounds, and has one."""
+    sizes = labelled.selectExpr("draw", "label", "nvl(octet_length(text), 0) AS bytes").distinct()
+    first = sizes.orderBy("draw", "label").limit(max_rows).toArrow()
+    cells = np.minimum(cells_per_byte * first["bytes"].to_numpy(), FEATURES).cumsum()
+    return first["draw"][max(np.searchsorted(cells, max_cells, "right") - 1, 0)].as_py()
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -162,31 +170,31 @@ def fit_quality(
 
     The ratios count all labelled rows. The descent runs on a sample drawn by the hash of the text,
     of at most ``max_rows`` rows and about ``max_cells`` indicators. Copies of a text are one row
-    that bears the cost of them all, so they cannot fill the sample. Several tasks each fit a model
-    without one fold of the sample; their mean is calibrated on the folds they left out.
+    that bears the cost of them all, so they neither fill the sample nor thin it out. Several tasks
+    each fit a model without one fold of it; their mean is calibrated on the folds they left out.
 
     Repeated documents count each time, repeated labels by majority, and other columns not at all.
     With no labels every text scores 0.5, and with one class all texts lean to it.
     """
     known = materialize_table(majority_labels(labels))
     labelled = lookup(docs.select("doc_id", "text"), known, "doc_id", "inner")
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)))
 
     def count(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         features, offsets = ngram_features(batch["text"])
         shifts = np.repeat(FEATURES * batch["label"].to_numpy(), np.diff(offsets))
         sums[:-1] += np.bincount(features + shifts, minlength=2 * FEATURES)
-        sums[-1] += len(batch)
+        sums[-1] += len(batch) + pc.sum(pc.binary_length(batch["text"]), min_count=0).as_py()
 
     sums = sum_vector(labelled, 2 * FEATURES + 1, count)
-    counts, rows = sums[:-1].reshape(2, FEATURES).astype(np.float32), sums[-1]
-    if not rows:
+    counts, size = sums[:-1].reshape(2, FEATURES).astype(np.float32), sums[-1]
+    if not size:
         return QualityModel(np.zeros(FEATURES, np.float32), 0.0)
 
-    rate = float(min(max_rows / rows, max_cells / (sums[:-1].sum() + 1)))
+    last_draw = _last_draw(drawn, sums[:-1].sum() / size, max_rows, max_cells)
     featurise = batch_udf(lambda: lambda texts: as_lists(*ngram_features(texts)), "array<int>")
     folds = (
-        labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)))
-        .where(F.col("draw") < rate * 2**52)
+        drawn.where(F.col("draw") <= last_draw)
         .groupBy("draw", "label", "text")
         .agg(F.count("*").alias("copies"))
         .orderBy("draw", "label")
