@@ -11,16 +11,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import named
 from newsloom.llm.batches import as_lists, batch_udf, from_lists, offsets_of
 from newsloom.llm.label_model import LabelModel, fit_label_model
 from newsloom.llm.shingles import shingle_sets
 from newsloom.llm.training import fit_logistic, majority_labels, run_sums, sigmoid
 from newsloom.llm.voters import VOTERS, Terms, Voter, cast_votes, mine_lexicons, telling_terms
 from newsloom.operators.joins import lookup
-from newsloom.sources.scratch import materialize, materialize_table
+from newsloom.sources.scratch import materialize, materialize_table, materialize_with
+
+# Near copies are told by a sketch of their least shingles.
+SHINGLE_WORDS, SKETCH_SHINGLES = 5, 7
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,9 @@ class ToxicityModel:
         return batch_udf(lambda: self.probabilities, "double")(text)
 
 
-def _least_shingle(texts: pa.Array) -> pa.Array:
-    hashes, offsets = shingle_sets(texts, 3)
-    least = np.append(hashes, np.uint64(0))[offsets[:-1]].view(np.int64)
-    return pa.array(least, mask=np.diff(offsets) == 0)
+def _sketches(texts: pa.Array) -> pa.Array:
+    hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
+    return pc.list_slice(as_lists(hashes.view(np.int64), offsets), 0, SKETCH_SHINGLES)
 
 
 def _with_label(rows: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -55,25 +59,33 @@ def _with_label(rows: DataFrame, known: DataFrame | None) -> DataFrame:
     return lookup(rows, known, "doc_id")
 
 
-def _training_sample(docs: DataFrame, known: DataFrame | None, max_rows: int) -> DataFrame:
-    """About ``max_rows`` labelled rows at most and as many others, with few near copies.
+def training_sample(docs: DataFrame, known: DataFrame | None, max_rows: int) -> DataFrame:
+    """About ``max_rows`` distinct texts with a ``label`` at most, and as many without.
 
-    The rare words of a much-copied text would pass for signs of its class, so only one of the texts
-    that share their least shingle is kept.
+    The rare words of a much-copied text would pass for signs of its class. So a text's ``weight``
+    is one over its family's size: the median number of texts that hold a shingle of its sketch.
     """
-    key = F.xxhash64("doc_id", "text").alias("key")
-    draw = (F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52).alias("draw")
-    draws = _with_label(docs.select("doc_id", key, draw), known)
-    labelled, others = draws.agg(F.count("label"), F.count_if(F.isnull("label"))).first()
-    peers = F.when(F.isnull("label"), others).otherwise(labelled)
-    chosen = draws.where(F.col("draw") * peers < max_rows).select("key", "label").distinct()
+    key = F.xxhash64("text").alias("key")
+    texts, counts = materialize_with(
+        _with_label(docs.select("doc_id", key), known)
+        .groupBy("key")
+        .agg(*named(label="int(nullif(avg(label), 0.5D) > 0.5)")),
+        labelled="count(label)",
+        others="count_if(label IS NULL)",
+    )
+    peers = F.when(F.isnull("label"), counts["others"]).otherwise(counts["labelled"])
+    chosen = texts.where(F.pmod("key", F.lit(2**52)) / 2**52 * peers < max_rows)
     drawn = lookup(docs.select(key, "text"), materialize_table(chosen), "key", "inner")
-    return materialize(
-        drawn.withColumn("family", batch_udf(lambda: _least_shingle, "long")("text"))
-        .groupBy("family")
-        .agg(F.min(F.struct(F.isnull("label"), F.xxhash64("text"), "label", "text")).alias("row"))
-        .select("row.text", "row.label")
+    sketch = batch_udf(lambda: _sketches, "array<long>")("text")
+    distinct = drawn.select("text", "key", "label").distinct()
+    sample = materialize(distinct.withColumn("sketch", sketch))
+    weights = (
+        sample.selectExpr("key", "explode_outer(sketch) AS shingle")
+        .selectExpr("key", "count(*) OVER (PARTITION BY shingle) AS holders")
+        .groupBy("key")
+        .agg(*named(weight="1 / median(holders)"))
     )
+    return lookup(sample, materialize_table(weights), "key").select("text", "label", "weight")
 
 
 def fit_toxicity(
@@ -81,43 +93,47 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = VOTERS,
     max_rows: int = 20_000,
-    max_terms: int = 2000,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Learn from ``text``, helped by any ``label`` that is known for a ``doc_id``.
 
-    Known labels add lexicons mined from them to the ``voters``, and stand in for the posterior of
-    their own rows. The label model counts the votes on all documents. The lexicons and the
-    classifier are fitted on a sample drawn by the hash of the text: about ``max_rows`` labelled
-    rows at most, and as many others. The classifier knows the voters' terms and ``max_terms`` more.
+    Known labels add lexicons mined from them to the ``voters``, and anchor the label model. That
+    counts the votes on all documents; those that agree in votes, label and least shingle, as near
+    copies do, weigh as one. The classifier learns from its posteriors alone, and knows the voters'
+    terms and every other telling one. It and the lexicons are fitted on the ``training_sample`` of
+    ``max_rows``, which is drawn by the hash of the text.
 
     Repeated labels count by majority, and other columns not at all. With no documents every text
     scores 0.5.
     """
     known = None if labels is None else materialize_table(majority_labels(labels))
-    sample = _training_sample(docs, known, max_rows)
+    sample = training_sample(docs, known, max_rows)
     voters = [*voters, *mine_lexicons(sample.where("label IS NOT NULL"), voters)]
 
     def voting(texts: pa.Array) -> pa.Array:
         votes = cast_votes(voters, texts)
-        return as_lists(np.nonzero(votes)[1].astype(np.int32), offsets_of(votes.sum(axis=1)))
+        cast = as_lists(np.nonzero(votes)[1].astype(np.int32), offsets_of(votes.sum(axis=1)))
+        return pa.StructArray.from_arrays([cast, _sketches(texts)], ["votes", "sketch"])
 
-    voted = docs.select("doc_id", batch_udf(lambda: voting, "array<int>")("text").alias("votes"))
-    label_model = fit_label_model(_with_label(voted, known), [voter.label for voter in voters])
+    ballot = batch_udf(lambda: voting, "struct<votes: array<int>, sketch: array<long>>")("text")
+    voted = docs.select("doc_id", ballot.alias("ballot"))
+    voted = voted.selectExpr("doc_id", "ballot.votes", "get(ballot.sketch, 0) AS family")
+    ballots = _with_label(voted, known).drop("doc_id").distinct()
+    label_model = fit_label_model(ballots, [voter.label for voter in voters])
 
     def weighing(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(cast_votes(voters, texts)))
 
     posterior = batch_udf(lambda: weighing, "double")("text")
-    taught = materialize(sample.select("text", F.coalesce("label", posterior).alias("target")))
-    found = telling_terms(taught, max_terms, min_precision=0.5)
+    taught = materialize(sample.select("text", "weight", posterior.alias("target")))
+    found = telling_terms(taught, min_precision=0.5)
     terms = sorted({*found, *(term for voter in voters for term in voter.terms)})
 
     def featurising(texts: pa.Array) -> pa.Array:
         return as_lists(*Terms(texts).among(pa.array(terms, pa.string())))
 
     features = batch_udf(lambda: featurising, "array<int>")("text").alias("features")
-    table = taught.select(features, "target").toArrow()
-    targets = table["target"].to_numpy()
-    weights, bias = fit_logistic(*from_lists(table["features"]), targets, len(terms), penalty)
+    table = taught.select(features, "target", "weight").toArrow()
+    rows = *from_lists(table["features"]), table["target"].to_numpy(), table["weight"].to_numpy()
+    weights, bias = fit_logistic(*rows, len(terms), penalty)
     return ToxicityModel(terms, weights, bias, voters, label_model)

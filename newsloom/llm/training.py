@@ -88,24 +88,33 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 
 def fit_logistic(
-    features: np.ndarray, offsets: np.ndarray, targets: np.ndarray, size: int, penalty: float
+    features: np.ndarray,
+    offsets: np.ndarray,
+    targets: np.ndarray,
+    shares: np.ndarray,
+    size: int,
+    penalty: float,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias for rows of indicator features, and targets anywhere from 0 to 1.
 
-    Coordinate descent with bounded Newton steps; ``penalty`` weighs both the L1 and the L2 norm.
+    Each row's loss counts by its share. This is coordinate descent with bounded Newton steps, and
+    ``penalty`` weighs both the L1 and the L2 norm.
     """
     holders = owners(offsets)[np.argsort(features, kind="stable")]
     columns = np.split(holders, offsets_of(np.bincount(features, minlength=size))[1:-1])
     used = [(feature, rows) for feature, rows in enumerate(columns) if len(rows)]
     weights, bias, logits = np.zeros(size), 0.0, np.zeros(len(targets))
+
+    def derivatives(rows: np.ndarray | slice, value: float) -> tuple[float, float]:
+        chances, share = sigmoid(logits[rows] + bias), shares[rows]
+        slope = share @ (chances - targets[rows]) + penalty * value
+        return slope, share @ (chances * (1 - chances)) + penalty
+
     for _ in range(60):
-        chances = sigmoid(logits + bias)
-        slope = (chances - targets).sum() + penalty * bias
-        bias -= np.clip(slope / (chances @ (1 - chances) + penalty), -1, 1)
+        bias -= np.clip(np.divide(*derivatives(slice(None), bias)), -1, 1)
         for feature, rows in used:
-            chances, old = sigmoid(logits[rows] + bias), weights[feature]
-            curvature = chances @ (1 - chances) + penalty
-            free = old - ((chances - targets[rows]).sum() + penalty * old) / curvature
+            slope, curvature = derivatives(rows, old := weights[feature])
+            free = old - slope / curvature
             shrunk = np.sign(free) * max(abs(free) - penalty / curvature, 0)
             weights[feature] = min(max(shrunk, old - 1), old + 1)
             logits[rows] += weights[feature] - old

@@ -6,6 +6,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,19 +115,22 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     terms = Terms(batch["text"])
     known = terms.distinct()
     held, offsets = terms.among(known)
-    targets = batch["target"].to_numpy()[owners(offsets)]
-    texts, toxic = (np.bincount(held, w, len(known)).astype(float) for w in (None, targets))
+    targets, weights = (batch[name].to_numpy()[owners(offsets)] for name in ("target", "weight"))
+    sums = (np.bincount(held, values, len(known)) for values in (weights, weights * targets))
+    texts, toxic = (values.astype(float) for values in sums)
     return pa.record_batch({"term": known, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
 
-def telling_terms(rows: DataFrame, limit: int, min_precision: float) -> list[str]:
-    """The terms of ``text`` that most surely go with a ``target`` near 1, the surest first.
+def telling_terms(rows: DataFrame, min_precision: float) -> list[str]:
+    """All terms of ``text`` that surely go with a ``target`` near 1, the surest first.
 
-    Evidence is the log-likelihood ratio of a term's own rate of toxicity to the general one.
+    Evidence is the log-likelihood ratio of a term's own rate of toxicity to the general one. Rows
+    count by their ``weight``. They must be a bounded sample, as their terms are collected.
     """
     bound_batches(rows.sparkSession)
-    rows = rows.select("text", F.col("target").cast("double"))
-    (general,) = rows.selectExpr("(nvl(sum(target), 0) + 0.5) / (count(*) + 1)").first()
+    rows = rows.select("text", F.col("target").cast("double"), "weight")
+    smoothed = "(nvl(sum(weight * target), 0) + 0.5) / (nvl(sum(weight), 0) + 1)"
+    (general,) = rows.selectExpr(f"round({smoothed}, 9)").first()
     rate = F.col("toxic") / F.col("texts")
     evidence = F.col("toxic") * F.log(rate / general) + F.coalesce(
         (F.col("texts") - F.col("toxic")) * F.log((1 - rate) / (1 - general)), F.lit(0)
@@ -134,17 +138,14 @@ def telling_terms(rows: DataFrame, limit: int, min_precision: float) -> list[str
     best = (
         rows.mapInArrow(partial(map_batches, _count_terms), _TERM_COUNTS)
         .groupBy("term")
-        .agg(*named(texts="sum(texts)", toxic="round(sum(toxic), 6)"))
+        .agg(*named(texts="round(sum(texts), 6)", toxic="round(sum(toxic), 6)"))
         .where((rate >= min_precision) & (rate > general) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(limit)
+        .select(-evidence, "term")
     )
-    return [row.term for row in best.collect()]
+    return [row.term for row in sorted(best.collect())]
 
 
-def mine_lexicons(
-    labelled: DataFrame, given: Sequence[Voter], lexicons: int = 12, terms: int = 1200
-) -> list[Voter]:
+def mine_lexicons(labelled: DataFrame, given: Sequence[Voter], lexicons: int = 12) -> list[Voter]:
     """Voters for the texts with ``label`` 1 that the given voters miss, in whatever language.
 
     A stem gives way to longer terms that begin with it, so that one word casts one vote.
@@ -155,11 +156,9 @@ def mine_lexicons(
         return pa.array(cast_votes(accusers, texts).any(axis=1))
 
     missed = materialize(labelled.where(~batch_udf(lambda: accusing, "boolean")("text")))
-    found = telling_terms(missed.selectExpr("text", "label AS target"), terms, min_precision=0.6)
-    kept = [
-        term
-        for term in found
-        if not (term.endswith("*") and any(t != term and t.startswith(term[:-1]) for t in found))
-    ]
+    found = telling_terms(missed.withColumnRenamed("label", "target"), min_precision=0.6)
+    ordered = sorted(found, key=lambda term: (term.rstrip("*"), not term.endswith("*")))
+    outdone = {a for a, b in pairwise(ordered) if a.endswith("*") and b.startswith(a[:-1])}
+    kept = [term for term in found if term not in outdone]
     dealt = (tuple(kept[number::lexicons]) for number in range(min(lexicons, len(kept))))
     return [Voter(f"mined_{number}", 1, listed) for number, listed in enumerate(dealt)]

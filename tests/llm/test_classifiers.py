@@ -2,12 +2,15 @@
 
 import re
 import zlib
+from functools import reduce
+from itertools import groupby
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from newsloom.llm import plans, quality, toxicity
 from newsloom.llm.label_model import fit_label_model
@@ -80,6 +83,67 @@ def test_a_much_copied_text_does_not_fill_the_quality_sample(spark):
     assert ((scores(spark, model, texts[1000:]) > 0.5) == np.arange(200) % 2).mean() > 0.97
 
 
+@pytest.mark.parametrize("fit", FITS)
+def test_a_million_copies_do_not_empty_the_sample(spark, fit):
+    random = Random(9)
+    phrases = ["now click here free", "qxark qxbrk qxcrk"]
+    texts = [f"{prose(random, 10)} {phrases[n % 2]} {prose(random, 10)}" for n in range(500)]
+    ids = spark.range(1_000_300).toDF("doc_id")
+    copies = ids.where("doc_id >= 300").selectExpr("doc_id", "'page not found'")
+    docs = documents(spark, texts[:300]).select("doc_id", "text").union(copies)
+    model = fit(docs, ids.selectExpr("doc_id", "int(doc_id < 300 AND doc_id % 2 = 1) AS label"))
+    assert ((scores(spark, model, texts[300:]) > 0.5) == np.arange(200) % 2).mean() > 0.97
+
+
+def test_quality_scores_equal_a_sum_taken_word_by_word(spark):
+    def scramble(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def part(hashes, orders, weights):
+        grams = (hashes[at : at + n] for n in orders for at in range(len(hashes)))
+        held = {reduce(lambda a, b: (scramble(a) + b) % 2**64, g) % len(weights) for g in grams}
+        return sum(weights[feature] for feature in held) / max(len(held), 1) ** 0.5
+
+    def shape(word):
+        pattern = re.sub(r"\d+", "0", re.sub("[A-ZÉ]+", "A", re.sub("[a-zé]+", "a", word)))
+        return xxh3_64_intdigest(pattern.encode())
+
+    def plain_score(text):
+        words = (text or "").split()
+        runs = [(word, n) for _, run in groupby(words) for n, word in enumerate(run, 1)]
+        shapes = [scramble(shape(word) + n.bit_length() - 1) for word, n in runs]
+        spellings = [xxh3_64_intdigest(word.lower().encode()) for word in words]
+        of_words, of_shapes = np.split(model.weights, [quality.WORD_FEATURES])
+        logit = part(spellings, (1, 2), of_words) + part(shapes, (1, 2, 3), of_shapes) + model.bias
+        return 1 / (1 + np.exp(-logit))
+
+    model = quality.QualityModel(np.random.default_rng(1).normal(size=quality.FEATURES), 0.3)
+    texts = [None, "", "Été", "BUY BUY BUY BUY now, 50% off!", prose(Random(1), 3000).title()]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)), abs=1e-5)
+
+
+def test_toxicity_uses_every_row_and_telling_term_and_scores_as_a_plain_sum(spark):
+    random, slurs = Random(10), [f"{n:04}" for n in range(2400)]
+    abusive = [" ".join(random.sample(slurs[n % 30 :: 30], 80)) for n in range(210)]
+    texts = abusive + [f"{prose(random, 20)} as one says so often" for _ in range(1500)]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(abusive)}) AS label")
+    assert toxicity.training_sample(docs, labels, 20_000).count() == len(texts)
+    model = toxicity.fit_toxicity(docs, labels)
+    weights = dict(zip(model.terms, model.weights))
+    assert set(slurs) <= set(weights) & {term for voter in model.voters for term in voter.terms}
+
+    def plain_score(text):
+        words = set(re.findall(r"[^\W_]+", text.lower()))
+        stems = {f"{word[:n]}*" for word in words for n in (4, 5, 7) if len(word) >= n}
+        return 1 / (1 + np.exp(-model.bias - sum(weights.get(t, 0) for t in words | stems)))
+
+    fresh = ["", "Idiot!", ", ".join(slurs[:40]), abusive[0], texts[-1]]
+    assert scores(spark, model, fresh) == pytest.approx(list(map(plain_score, fresh)))
+
+
 def test_the_label_model_finds_accuracies_and_an_echo_without_any_label(spark):
     random = np.random.default_rng(2)
     toxic = random.random(20_000) < 0.25
@@ -179,7 +243,7 @@ def test_toxicity_moves_only_sampled_texts_when_labels_are_too_many_to_broadcast
     exchange = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((\w+)"
     shuffles = re.findall(exchange, capsys.readouterr().out)
     assert any("votes#" in columns and key == "doc_id" for columns, key in shuffles)
-    assert {key for columns, key in shuffles if "text#" in columns} <= {"family"}
+    assert {key for columns, key in shuffles if "text#" in columns} <= {"text"}
     civil, rude = scores(spark, model, ["good day", "idiot"])
     assert civil < 0.3 and rude >= 0.7
 
