@@ -1,9 +1,10 @@
 """Secrets in texts: known forms, and any long token that passes for random.
 
-Every token of enough bits takes the tests of ``randomness``. Words, paths and identifiers fail
-them, and are dismissed. How much evidence that takes is set over the whole corpus by the
-Benjamini-Hochberg procedure, so that real keys are expected to be at most a given share of the
-dismissed tokens. The tests gain power with length, so each class of lengths gets its own bar.
+Every token of enough bits takes the tests of ``randomness``, and so do its parts between ``/``,
+``-`` and ``_``. Words, paths and identifiers fail them, and are dismissed. How much evidence that
+takes is set over the whole corpus by the Benjamini-Hochberg procedure, so that real keys are
+expected to be at most a given share of the dismissed tokens. The tests gain power with length, so
+each class of lengths gets its own bar.
 
 Only built-in expressions are used, and nothing but a histogram of fixed size is shuffled.
 """
@@ -26,6 +27,8 @@ MIN_ASSIGNED_LENGTH = 6
 FALSE_DISCOVERY_RATE = 0.01
 # Twenty symbols hold at least 80 bits in each of the encodings.
 TOKEN = "[A-Za-z0-9+/_-]{20,}"
+# A key may also be one step of a path, or follow a prefix such as "live_key_".
+TOKEN_PARTS = ("[A-Za-z0-9_-]{20,}", "[A-Za-z0-9+]{20,}")
 # Random tokens of this length practically always mix letters with digits, or cases many times.
 _MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]|\A(?:[^a-z]*+[a-z]++[A-Z]){4}"
 # Surprise is rounded down to such steps, and any beyond the last one counts alike.
@@ -53,7 +56,12 @@ def dismissal_bars(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[
     All tokens of all texts count. A class, of which there are at most 62, is absent if none of
     its tokens can be dismissed at the given false-discovery rate.
     """
-    tokens = F.regexp_extract_all("text", F.lit(TOKEN), 0)
+
+    def with_parts(token: Column) -> Column:
+        parts = (F.regexp_extract_all(token, F.lit(part), 0) for part in TOKEN_PARTS)
+        return F.array_distinct(F.concat(F.array(token), *parts))
+
+    tokens = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(TOKEN), 0), with_parts))
     # An outer generator is not preceded by a filter that would run all the tests a second time.
     histogram = (
         docs.select(F.inline_outer(F.transform(tokens, _judged)))
@@ -102,15 +110,30 @@ def _random_spans(text: Column, bars: Mapping[int, int]) -> Column:
             ),
         )
 
-    return F.filter(F.transform(find_matches(text, TOKEN), if_random), lambda s: s.isNotNull())
+    def of_token(token: Column) -> Column:
+        def placed(part: Column, offset: Column | int) -> Column:
+            bounds = ((part[name] + offset).alias(name) for name in ("start", "end"))
+            return F.struct(*bounds, part.value.alias("value"))
+
+        def parts(pattern: str) -> Column:
+            return F.transform(find_matches(token.value, pattern), lambda p: placed(p, token.start))
+
+        def whole_or_parts(spans: Column) -> Column:
+            passed = F.filter(spans, lambda span: span.isNotNull())
+            return F.when(spans[0].isNull(), passed).otherwise(F.slice(spans, 1, 1))
+
+        tested = F.array_distinct(F.concat(F.array(placed(token, 0)), *map(parts, TOKEN_PARTS)))
+        return let(F.transform(tested, if_random), whole_or_parts)
+
+    return F.flatten(F.transform(find_matches(text, TOKEN), of_token))
 
 
 def secret_spans(text: Column, bars: Mapping[int, int]) -> Column:
     """The ``kind``, ``start`` and ``end`` of all secrets in a whole text, given the corpus's bars.
 
     The kinds are those of ``BASE_PATTERNS``, each with its whole leftmost non-overlapping matches,
-    and ``random_<encoding>``. Spans come by start, then in that order, and those of different
-    kinds may overlap. A null or empty text has none.
+    and ``random_<encoding>``. Spans come by start, then in that order, and they may overlap. A
+    null or empty text has none.
     """
     base = (_base_spans(text, order, kind) for order, kind in enumerate(BASE_PATTERNS))
     return F.transform(
@@ -120,7 +143,10 @@ def secret_spans(text: Column, bars: Mapping[int, int]) -> Column:
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Add or replace ``spans``, those of each row's ``text``. Every row stays, repeats too."""
+    """Add or replace ``spans``, those of each row's ``text``, however long it is.
+
+    Every row stays with its other columns, repeats too, and an empty table stays empty.
+    """
     return docs.withColumn("spans", secret_spans(F.col("text"), dismissal_bars(docs, rate)))
 
 

@@ -3,7 +3,9 @@
 import hashlib
 import math
 import re
+from itertools import pairwise
 from random import Random
+from statistics import fmean, pstdev
 
 from pyspark.sql import functions as F
 
@@ -78,6 +80,49 @@ def test_random_keys_are_found_and_names_are_dismissed(spark):
     assert sum(map(bool, found[len(keys) :])) < 0.01 * len(names)
 
 
+def test_keys_are_found_inside_paths_and_after_prefixes(spark):
+    random, prefixes = Random(10), ["", "service_live_key_", "/services/incoming/", "/web-hooks/"]
+    texts = [prefix + key(random, "base62", 32) for prefix in prefixes for _ in range(200)]
+    names = [random.choice(prefixes) + identifier(random) for _ in range(1000)]
+    found = found_in(spark, texts + names)
+    for number, prefix in enumerate(prefixes):
+        own, start = found[200 * number :][:200], len(prefix)
+        assert sum(any(s.start <= start == s.end - 32 for s in spans) for spans in own) >= 190
+    assert sum(map(bool, found[len(texts) :])) < 0.01 * len(names)
+
+
+def plain_surprise(token, classes):
+    alphabet, steps = "".join(classes), len(token) - 1
+
+    def two_sided(z):
+        return abs(z) * (0.717 + 0.416 * abs(z))
+
+    def chi_squared(cells):
+        due = [len(token) * len(cell) / len(alphabet) for cell in cells]
+        statistic = sum((sum(map(token.count, c)) - d) ** 2 / d for c, d in zip(cells, due))
+        variance = 2 / 9 / (len(cells) - 1)
+        z = (math.cbrt(statistic / (len(cells) - 1)) - 1 + variance) / variance**0.5
+        tail = math.exp(-two_sided(z)) / 2
+        return -math.log(tail if z > 0 else 1 - tail)
+
+    places = range(len(alphabet))
+    values = [(alphabet.index(symbol) - fmean(places)) / pstdev(places) for symbol in token]
+    runs = (2 * sum(a * b < 0 for a, b in pairwise(values)) - steps) / steps**0.5
+    serial = sum(a * b for a, b in pairwise(values)) / steps**0.5
+    order = two_sided(runs) + two_sided((serial + 0.75 * runs) / (1 - 0.75**2) ** 0.5)
+    total = chi_squared(alphabet) + chi_squared(classes) + order
+    return total - math.log(sum(total**n / math.factorial(n) for n in range(4)))
+
+
+def test_the_battery_and_its_cut_equal_a_plain_version(spark):
+    random, classes = Random(11), randomness.ENCODINGS["base62"]
+    tokens = [f"Zz9{key(random, 'base62', 33 - n % 20)}{'a' * (n % 20)}" for n in range(300)]
+    steps = [min(int(16 * plain_surprise(token, classes)), 800) for token in tokens]
+    ranked = enumerate(sorted(steps, reverse=True), 1)
+    bar = min(step for rank, step in ranked if math.exp(-step / 16) <= 0.01 * rank / len(steps))
+    assert list(map(bool, found_in(spark, tokens))) == [step < bar for step in steps]
+
+
 def test_the_bar_follows_the_corpus_in_each_class_of_lengths(spark):
     random = Random(9)
     keys = [key(random, "base62", length) for length in (40, 200) for _ in range(100)]
