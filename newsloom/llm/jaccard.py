@@ -11,6 +11,10 @@ short prefixes. That is an overlap join, solved as by Deng, Tao and Li (2018):
 Nothing is done pair by pair. Equal sets are joined once. Sets that look alike are packed into
 tiles of bounded size, the lists name tiles, and a set travels only to tiles in which it has a
 candidate. There one matrix product gives all overlaps. Shingles are compared by 64-bit hashes.
+
+Listing or counting the links of a large group of near copies is quadratic by nature. Finding the
+group is not: ``near_duplicate_groups`` first proves it connected from a few tilings, and then asks
+only who else links with that *family*.
 """
 
 from __future__ import annotations
@@ -36,17 +40,23 @@ SUBSET_COST = 2
 # A tile holds about this many shingles, and this many sets, at most.
 TILE_SHINGLES, TILE_SETS = 2**20, 1024
 MATRIX_CELLS = 2**22
+# The tilings from which families are found. A near copy that all of them miss is joined as usual.
+TILINGS = 3
+_SUMMARY = "a long, b long, partners long"
 
 
-def _tiled(classes: DataFrame) -> DataFrame:
-    """Give each distinct set a ``tile``: that of its least shingle, split if it is crowded."""
+def _crowded(sets: DataFrame, key: str) -> DataFrame:
+    """The number of ``tiles`` for each key whose sets, by their ``length``, need more than one."""
     load = f"sum(greatest(length, {TILE_SHINGLES // TILE_SETS}))"
-    homes = classes.groupBy("home").agg(*named(tiles=f"ceil({load} / {TILE_SHINGLES})"))
-    return lookup(classes, materialize_table(homes.where("tiles > 1")), "home").selectExpr(
-        "set_id AS doc_id",
-        "copies",
-        "xxhash64(home, pmod(xxhash64(set_id), nvl(tiles, 1))) AS tile",
-    )
+    needs = sets.groupBy(key).agg(*named(tiles=f"ceil({load} / {TILE_SHINGLES})"))
+    return materialize_table(needs.where("tiles > 1"))
+
+
+def _tiled(classes: DataFrame, how: str = "left") -> DataFrame:
+    """Give each distinct set a ``tile``: that of its ``home``, split if it is crowded."""
+    tile = "xxhash64(home, pmod(xxhash64(set_id, home), nvl(tiles, 1))) AS tile"
+    homed = lookup(classes, _crowded(classes, "home"), "home", how)
+    return materialize_table(homed.selectExpr("set_id AS doc_id", "copies", "family", tile))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -54,7 +64,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     overlap = f"({percent} * n_shingles + 99) div 100"
     return sets.selectExpr(
         "doc_id",
-        "tile",
+        "nvl(family, tile) AS tile",
+        "family IS NOT NULL AS connected",
         "n_shingles",
         "size(shared) AS length",
         f"least({overlap}, {SUBSET_SIZE}) AS need",
@@ -99,7 +110,10 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
 
 
 def _visits(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Each set with each ``other`` tile, its own included, that may hold a similar set."""
+    """Each set with each ``other`` tile, its own included, that may hold a similar set.
+
+    A family stands in the lists as if it were one tile, which its own sets do not visit.
+    """
     light = F.expr(f"size(prefix) <= {boundary} AND need = {SUBSET_SIZE}")
     # Light sets stand in the inverted lists too, but only for heavy sets to find them.
     probes = _signatures(prefixes.withColumn("seeks", ~light), 1, percent).unionByName(
@@ -115,7 +129,7 @@ def _visits(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
     )
     return (
         probes.join(lists, "signature")
-        .where("(seeks OR any_seeks) AND (tile <> other OR sets > 1)")
+        .where("(seeks OR any_seeks) AND (tile <> other OR sets > 1 AND NOT connected)")
         .where("smallest <= reach AND n_shingles <= farthest")
         .groupBy("doc_id", "other")
         .agg(*named(met="sum(hits) >= max(need)"))
@@ -166,6 +180,72 @@ def _summary(cell: pa.Table, percent: int) -> pa.Table:
     return pa.table(columns, ["a", "b", "partners"]).filter(partners > 0)
 
 
+def _summaries(cells: GroupedData, percent: int) -> DataFrame:
+    return cells.applyInArrow(lambda cell: _summary(cell, percent), _SUMMARY)
+
+
+def _distinct_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and a row per class of equal sets, at home at its least shingle."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    sets = materialize(ranked_sets(docs, width, percent))
+    figures = named(
+        set_id="min(doc_id)",
+        copies="count(*)",
+        home="min(array_min(shared))",
+        length="min(size(shared))",
+        family="bigint(NULL)",
+    )
+    return sets, materialize(sets.dropna(subset="digest").groupBy("digest").agg(*figures))
+
+
+def _candidates(
+    sets: DataFrame, classes: DataFrame, percent: int, boundary: int | None
+) -> tuple[GroupedData, int]:
+    """The sets that may be similar, by their two tiles; and the boundary that found them."""
+    tiled = _tiled(classes)
+    distinct = lookup(sets.dropna(subset="digest"), tiled, "doc_id", "inner")
+    prefixes = materialize(_prefixes(distinct, percent))
+    boundary = cheapest_boundary(prefixes) if boundary is None else boundary
+    parts = tiled.selectExpr("family AS other", "tile AS part").dropna().distinct()
+    visits = _visits(prefixes, boundary, percent).join(parts, "other", "left")
+    travelling = distinct.join(visits, "doc_id").selectExpr(
+        "least(tile, nvl(part, other)) AS low",
+        "greatest(tile, nvl(part, other)) AS high",
+        *("doc_id", "tile", "n_shingles", "copies", "shared"),
+    )
+    return travelling.groupBy("low", "high"), boundary
+
+
+def _with_families(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Classes with the ``first`` set of their family, if any, which becomes their home.
+
+    Each tiling gathers sets by their least shingle in an order of its own, and verifies only within
+    the tiles of crowded homes. Tiles of different tilings overlap, so their links chain up.
+    """
+    least = (f"array_min(transform(shared, s -> xxhash64(s, {n})))" for n in range(TILINGS))
+    firsts = materialize_table(classes.selectExpr("set_id AS doc_id", "copies", "family", "length"))
+    distinct = lookup(sets.dropna(subset="digest"), firsts, "doc_id", "inner")
+    homes = ("doc_id AS set_id", "copies", "family", "length")
+    homes = distinct.selectExpr(*homes, f"explode(array({', '.join(least)})) AS home")
+    seats = _tiled(materialize(homes), "inner").selectExpr("*", "tile AS low", "tile AS high")
+    cells = sets.drop("digest").join(seats, "doc_id").groupBy("low", "high")
+    reached = smallest_reachable(_summaries(cells, percent)).toDF("set_id", "first")
+    members = classes.join(reached, "set_id", "left")
+    family = F.expr("if(tiles IS NULL, NULL, xxhash64('family', first))")
+    sized = lookup(members, _crowded(members.dropna(subset="first"), "first"), "first")
+    moved = sized.withColumns({"family": family, "home": F.coalesce(family, "home")})
+    return materialize(moved.drop("tiles"))
+
+
+def _per_document(sets: DataFrame, per_set: DataFrame, **alone: str) -> DataFrame:
+    """Documents with the columns of their ``digest``, or with these if they link with nothing."""
+    sizes = sets.select("doc_id", "n_shingles", "digest")
+    linkable = lookup(sizes.dropna(subset="digest"), materialize_table(per_set), "digest")
+    unlinked = sizes.where("digest IS NULL").select("doc_id", "n_shingles", *named(**alone))
+    return unlinked.unionByName(linkable.drop("digest"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Candidates that are ready to be verified, and the ``boundary`` that found them."""
@@ -188,8 +268,7 @@ class JaccardJoin:
         These are the size of its set, the least id that it reaches by links, how many other
         documents it links with, and the least id with an equal set. Links are never listed.
         """
-        percent, schema = self.percent, "a long, b long, partners long"
-        found = materialize(self.cells.applyInArrow(lambda cell: _summary(cell, percent), schema))
+        found = materialize(_summaries(self.cells, self.percent))
         partners = found.groupBy(F.col("a").alias("set_id")).agg(*named(partners="sum(partners)"))
         components = smallest_reachable(found).toDF("set_id", "component")
         per_set = self.classes.join(partners.join(components, "set_id"), "set_id", "left")
@@ -199,12 +278,8 @@ class JaccardJoin:
             "copies - 1 + nvl(partners, 0) AS n_links",
             "set_id",
         )
-        sizes = self.sets.select("doc_id", "n_shingles", "digest")
-        linkable = lookup(sizes.dropna(subset="digest"), materialize_table(per_set), "digest")
-        alone = sizes.where("digest IS NULL").selectExpr(
-            "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links", "doc_id AS set_id"
-        )
-        return alone.unionByName(linkable.drop("digest"))
+        alone = {"component_id": "doc_id", "n_links": "0L", "set_id": "doc_id"}
+        return _per_document(self.sets, per_set, **alone)
 
 
 def jaccard_join(
@@ -214,37 +289,32 @@ def jaccard_join(
 
     Words lie between ASCII white space, with A to Z in lower case. A shorter text is one shingle,
     and one that is null or has no words links with nothing. Of rows that share a ``doc_id`` the
-    greatest text counts; rows without an id each stay and link with nothing. Other columns are not
-    read. A given ``boundary`` replaces the cheapest one, and changes no result.
+    greatest text counts; rows without an id each stay and link with nothing. Texts are read whole
+    however long, other columns are not read, and an empty table gives no rows. A given ``boundary``
+    replaces the cheapest one, and changes no result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    sets = materialize(ranked_sets(docs, width, percent))
-    linkable = sets.where("digest IS NOT NULL")
-    classes = materialize(
-        linkable.groupBy("digest").agg(
-            *named(
-                set_id="min(doc_id)",
-                copies="count(*)",
-                home="min(array_min(shared))",
-                length="min(size(shared))",
-            )
-        )
-    )
-    distinct = lookup(linkable, materialize_table(_tiled(classes)), "doc_id", "inner")
-    prefixes = materialize(_prefixes(distinct, percent))
-    boundary = cheapest_boundary(prefixes) if boundary is None else boundary
-    travelling = distinct.join(_visits(prefixes, boundary, percent), "doc_id").selectExpr(
-        "least(tile, other) AS low",
-        "greatest(tile, other) AS high",
-        *("doc_id", "tile", "n_shingles", "copies", "shared"),
-    )
-    return JaccardJoin(sets, classes, travelling.groupBy("low", "high"), percent, boundary)
+    sets, classes = _distinct_sets(docs, width, percent)
+    cells, boundary = _candidates(sets, classes, percent, boundary)
+    return JaccardJoin(sets, classes, cells, percent, boundary)
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The ``documents`` of the ``jaccard_join``, exactly, but without ``n_links``.
+
+    Links within a family are not looked for, so the cost of a large group grows with its size.
+    """
+    sets, classes = _distinct_sets(docs, width, percent)
+    classes = _with_families(sets, classes, percent)
+    found = _summaries(_candidates(sets, classes, percent, None)[0], percent).select("a", "b")
+    components = smallest_reachable(found.union(classes.select("set_id", "first").dropna()))
+    per_set = classes.join(components.toDF("set_id", "component"), "set_id", "left")
+    per_set = per_set.selectExpr("digest", "nvl(component, set_id) AS component_id", "set_id")
+    return _per_document(sets, per_set, component_id="doc_id", set_id="doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each group, that of the least id, with all its columns unchanged."""
-    groups = jaccard_join(docs, width, percent).documents()
+    groups = near_duplicate_groups(docs, width, percent)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     # Few ids go or repeat, and the texts of all others need not move to find that out.
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")

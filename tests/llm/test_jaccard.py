@@ -72,6 +72,40 @@ def test_a_large_group_is_split_into_tiles_and_loses_no_link(spark, monkeypatch)
     assert max(row["count"] for row in join.cells.count().collect()) < 64
 
 
+def test_families_joined_by_a_single_link_give_the_groups_of_brute_force(spark, monkeypatch, texts):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 16)
+    words = [f"w{n}" for n in range(200)]
+
+    def window(start, mark):
+        return " ".join([*words[start : start + 104], mark])
+
+    # Of the first two families only the windows at 10 and 20 link. The third links with neither.
+    families = [window(start, f"copy{n}") for start in (0, 30, 45) for n in range(60)]
+    corpus = [*families, window(10, "a"), window(20, "b"), *variants(Random(5), 120, 150), *texts]
+    sets = [shingles(text, 5) for text in corpus]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)]
+    least = least_reachable(range(len(sets)), links)
+    assert [least[n] for n in (0, 60, 120)] == [0, 0, 120]
+    found = jaccard.near_duplicate_groups(documents(spark, corpus))
+    assert_rows(found.select("doc_id", "component_id"), least.items())
+
+
+def test_the_sets_that_travel_grow_in_proportion_to_a_group(spark, monkeypatch):
+    def counted(cells, percent):
+        travelled[-1] += sum(row["count"] for row in cells.count().collect())
+        return summaries(cells, percent)
+
+    template, travelled, summaries = prose(Random(7), 100), [], jaccard._summaries
+    monkeypatch.setattr(jaccard, "TILE_SETS", 32)
+    monkeypatch.setattr(jaccard, "_summaries", counted)
+    for size in (500, 1000):
+        travelled.append(0)
+        docs = documents(spark, [f"{template} {n}" for n in range(size)])
+        assert_rows(jaccard.near_duplicate_groups(docs).select("component_id").distinct(), [(0,)])
+    assert travelled == [500 * jaccard.TILINGS, 1000 * jaccard.TILINGS]
+
+
 def test_small_sets_of_common_words_are_cheaper_as_subsets(spark):
     random, words = Random(6), sorted(set(corpus.VOCABULARY))[:40]
     texts = [" ".join(random.sample(words, random.randint(1, 5))) for _ in range(300)]
