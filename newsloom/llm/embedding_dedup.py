@@ -1,18 +1,15 @@
 """Near-duplicate embeddings: the threshold edges of a neighbour graph, and their components.
 
-Searches by NN-descent repeat as often as the table's size calls for, then until an audit against
-brute force shows that enough of the links are found, and until saturated lists stop gaining any.
-The links of a dense group are never all listed. They are counted exactly within each component
-instead.
+Searches by NN-descent repeat as often as the table's size calls for, then until an audit shows that
+enough of the links are found, and until saturated lists stop gaining any. The links of a dense
+group are never all listed. They are counted exactly within each component instead.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
-from newsloom.llm.batches import batch_udf, bound_batches, in_runs
+from newsloom.llm.batches import batch_udf, bound_batches
 from newsloom.llm.components import smallest_reachable
 from newsloom.llm.neighbours import Descent, cosines, descend, least_searches, unit_rows
+from newsloom.llm.recall import Recall, draw_audit
 from newsloom.operators.joins import lookup
 from newsloom.sources.scratch import materialize, materialize_table, materialize_with
 
 TILE_VECTORS = 1024
-# The chance that a sample of probes passes a search whose recall is too low.
-AUDIT_RISK = 0.01
-# Probes with about this many components in all share one pass over the table.
-PASS_VALUES = 2**20
-# Unless told otherwise, give up with a warning after this multiple of the least searches.
+# A search that ends with a lower recall than this fails.
+LEAST_RECALL = 0.9
+# Unless told otherwise, give up after this multiple of the least searches.
 PATIENCE = 12
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 
@@ -42,75 +38,20 @@ class NearDuplicates:
 
     ``vectors`` has per ``vec_id`` its ``n_links``, the least id it reaches as ``component_id``, and
     whether it is ``kept`` for being that id. ``links`` has the edges of the graph that reach the
-    threshold, between the least ids of equal vectors. ``recall`` is the audited share of a vector's
-    links that were found. It is None if a comparison of all distinct vectors showed no link.
+    threshold, between the least ids of equal vectors. ``recall`` is what the last audit found.
     """
 
     vectors: DataFrame
     links: DataFrame
-    recall: float | None
+    recall: Recall
 
 
-def _recalls(nodes: DataFrame, chosen: DataFrame, threshold: float) -> pa.Table:
-    """Compare the chosen nodes with all others: the ``recall`` of each ``node`` that has links."""
-    probes = chosen.toArrow()
+class LowRecallError(RuntimeError):
+    """The searches that were allowed missed too many links."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, dimensions = unit_rows(probes["embedding"])
-        ids, components = probes["node"].to_numpy(), probes["component"].to_numpy()
-        due, found = np.zeros((2, len(probes)), np.int64)
-        for block in in_runs(batches, TILE_VECTORS):
-            others = unit_rows(block["embedding"])
-            for start in range(0, len(probes), TILE_VECTORS):
-                tile = slice(start, start + TILE_VECTORS)
-                linked = cosines((units[tile], dimensions[tile]), others) >= threshold
-                hit = start + np.flatnonzero(linked.any(axis=1))
-                linked = linked[hit - start] & (ids[hit, None] != block["node"].to_numpy())
-                joined = components[hit, None] == block["component"].to_numpy()
-                due[hit] += linked.sum(axis=1)
-                found[hit] += (linked & joined).sum(axis=1)
-        yield pa.record_batch({"node": ids, "due": due, "found": found}).filter(due > 0)
-
-    counts = nodes.mapInArrow(count, "node long, due long, found long")
-    return counts.groupBy("node").agg(*named(recall="sum(found) / sum(due)")).toArrow()
-
-
-@dataclass(frozen=True)
-class _Audit:
-    """Nodes that brute force shows to have links. They are all there are if ``complete``."""
-
-    linked: list[int]
-    complete: bool
-
-    def recall(self, nodes: DataFrame, threshold: float) -> float | None:
-        if not self.linked:
-            return None
-        ids = nodes.sparkSession.createDataFrame(pa.table({"node": self.linked}))
-        probes = nodes.join(F.broadcast(ids), "node", "semi")
-        return fmean(_recalls(nodes, probes, threshold)["recall"].to_pylist())
-
-    def confirms(self, recall: float | None, min_recall: float) -> bool:
-        """Whether the whole table has ``min_recall``: exactly, or by the Chernoff bound."""
-        if self.complete:
-            return not self.linked or recall >= min_recall
-        if recall < min_recall:
-            return False
-        shares = [(recall, min_recall), (1 - recall, 1 - min_recall)]
-        chance = math.prod((least / seen) ** seen for seen, least in shares if seen)
-        return chance ** len(self.linked) <= AUDIT_RISK
-
-
-def _draw_audit(
-    nodes: DataFrame, threshold: float, min_recall: float, blocks: int, per_pass: int
-) -> _Audit:
-    """Probe fresh blocks of nodes until enough have links to confirm a recall, or none is left."""
-    block, linked, done = F.pmod(F.xxhash64("node"), F.lit(blocks)), [], 0
-    while done < blocks and min_recall ** len(linked) > AUDIT_RISK:
-        end = done + max(1, min(done, per_pass))
-        probes = nodes.where(block.between(done, end - 1))
-        linked += _recalls(nodes, probes, threshold)["node"].to_pylist()
-        done = end
-    return _Audit(linked, done >= blocks)
+    def __init__(self, recall: Recall) -> None:
+        super().__init__(f"the audit found a recall of {recall.least:.3f}, below {LEAST_RECALL}")
+        self.recall = recall
 
 
 def _count_in_cell(cell: pa.Table, threshold: float) -> pa.Table:
@@ -171,15 +112,13 @@ def find_near_duplicates(
 ) -> NearDuplicates:
     """Link rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
 
-    The audit takes blocks of about ``audit_size`` vectors by the hash of their ``vec_id``, until
-    enough of them have links to confirm ``min_recall``: 228 for 0.98. The rarer links are, the more
-    it costs; in a table with fewer linked vectors than that, it compares all pairs. If it has not
-    confirmed the recall after ``max_searches``, which by default grows with the table, a warning
-    says so. No link is ever below the threshold.
+    The audit takes at most ``audit_size`` vectors, so its cost grows in proportion to the table. If
+    it does not show ``min_recall`` after ``max_searches``, which by default grows with the table, a
+    warning says so, and below ``LEAST_RECALL`` the job fails. No link is ever below the threshold.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite component,
     or has no id; and never with one of another dimension. Rows that share an id, null included,
-    are one vector, the greatest of them. Other columns are not read.
+    are one vector, the greatest of them. Other columns are not read, and an empty table gives none.
     """
     digest = "struct(xxhash64(embedding) AS first, xxhash64(1, embedding) AS second)"
     vectors = materialize(
@@ -194,29 +133,29 @@ def find_near_duplicates(
             *named(node="min(vec_id)", copies="count(*)", embedding="any_value(embedding)")
         ),
         nodes="count(*)",
-        width="nvl(max(size(embedding)), 1)",
     )
-    plain = distinct.select("node", "embedding")
-    nodes, graph, crowding = plain.withColumn("component", F.col("node")), None, 0
     bound_batches(embeddings.sparkSession)
-    blocks = math.ceil(size["nodes"] / audit_size)
-    per_pass = PASS_VALUES // (audit_size * size["width"])
-    audit = _draw_audit(nodes, threshold, min_recall, blocks, per_pass)
+    plain = distinct.select("node", "embedding")
+    audit = draw_audit(plain, threshold, audit_size)
+    searched, graph, crowding = plain.union(audit.probes), None, 0
+    nodes = searched.withColumn("component", F.col("node"))
     least = least_searches(size["nodes"], threshold, descent, min_recall)
     for search in range(PATIENCE * least if max_searches is None else max_searches):
         before = crowding
         graph, crowding = descend(nodes, graph, threshold, descent, search)
-        links = graph.where(F.col("cosine") >= threshold)
+        found = graph.where(F.col("cosine") >= threshold)
+        links = audit.without_probes(found)
         components = smallest_reachable(links.selectExpr("node AS a", "neighbour AS b"))
-        nodes = lookup(plain, components, "node")
+        nodes = lookup(searched, components, "node")
         nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-        recall = audit.recall(nodes, threshold)
-        confirmed = audit.confirms(recall, min_recall)
-        enough = search + 1 >= least or audit.confirms(recall, min_recall=1)
-        if confirmed and enough and crowding - before <= descent.settled * before:
+        recall = audit.recall(nodes, found)
+        enough = recall.least >= min_recall and search + 1 >= least
+        if enough and crowding - before <= descent.settled * before:
             break
-    if not confirmed:
-        message = f"the audit found a recall of {recall:.3f}, too low to confirm {min_recall}"
+    if recall.least < min(LEAST_RECALL, min_recall):
+        raise LowRecallError(recall)
+    if recall.least < min_recall:
+        message = f"the audit found a recall of {recall.least:.3f}, below {min_recall}"
         warnings.warn(message, stacklevel=2)
 
     members = lookup(distinct.drop("digest"), components, "node", "inner")

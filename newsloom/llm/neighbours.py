@@ -60,7 +60,8 @@ def unit_rows(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     dimensions = np.diff(offsets)
     rows = np.zeros((len(dimensions), dimensions.max(initial=1)))
     rows[np.arange(rows.shape[1]) < dimensions[:, None]] = values
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    # Scaling by a power of two keeps the squares in range and rounds nothing.
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True), dimensions
 
 
@@ -139,7 +140,7 @@ def _neighbours_of_neighbours(
     """The local join: some nodes in a list, and some whose lists hold its owner, meet each other.
 
     As in the published method a step introduces a bounded number, fresh and near ones first, so a
-    hub or an enlarged list costs no more than any other.
+    hub or an enlarged list costs no more than any other. A circle with no fresh member has met.
     """
     both_ways = "stack(2, node, neighbour, 0, neighbour, node, 1) AS (pivot, member, direction)"
     order = Window.partitionBy("pivot", "direction").orderBy(
@@ -149,6 +150,8 @@ def _neighbours_of_neighbours(
         graph.selectExpr(both_ways, "cosine", "fresh")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= descent.neighbours)
+        .withColumn("has_news", F.bool_or("fresh").over(Window.partitionBy("pivot")))
+        .where("has_news")
         .selectExpr("pivot", "member AS node", "fresh")
         .join(nodes, "node")
         .groupBy("pivot")

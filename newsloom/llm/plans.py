@@ -68,12 +68,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.9, its group, whether it stays, the audited recall."""
     found = embedding_dedup.find_near_duplicates(read_table(spark, folder, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+    audit = {
+        "audited_recall": F.lit(found.recall.audited).cast("double"),
+        "audited_links": F.lit(found.recall.links).cast("long"),
+        "planted_recall": F.lit(found.recall.planted).cast("double"),
+    }
+    return found.vectors.withColumns(audit)
 
 
 def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its 5-word shingles, and its group and links at a Jaccard similarity of 0.8."""
-    return jaccard.jaccard_join(read_table(spark, folder, "documents")).documents()
+    """Per document: its 5-word shingles, and its group at a Jaccard similarity of 0.8."""
+    return jaccard.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
 def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:

@@ -33,10 +33,9 @@ WITH RECURSIVE texts AS (
     WHERE 100 * shared >= 80 * (x.size + y.size - shared)
 ), {_COMPONENTS}
 SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(component, doc_id) AS component_id,
-    coalesce(degree, 0) AS n_links,
     least(doc_id, (SELECT min(b) FROM links WHERE a = doc_id AND equal)) AS set_id
 FROM documents LEFT JOIN sizes USING (doc_id)
-LEFT JOIN (components JOIN degrees USING (node)) ON node = doc_id
+LEFT JOIN components ON node = doc_id
 """
 
 EMBEDDING_DUPLICATES = f"""

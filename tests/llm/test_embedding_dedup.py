@@ -6,6 +6,7 @@ import pytest
 from newsloom.llm import embedding_dedup, plans, plans_sql
 from newsloom.llm.embedding_dedup import find_near_duplicates
 from newsloom.llm.neighbours import Descent, descend
+from newsloom.llm.recall import draw_audit
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_begins_like_sql, least_reachable, with_clashing_columns
 
@@ -46,7 +47,7 @@ def test_pairs_dense_groups_and_copies_get_exactly_their_links(spark, monkeypatc
     least = least_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
     found = find_near_duplicates(table(spark, vectors))
     assert_rows(found.vectors, [(n, int(linked[n].sum()), c, n == c) for n, c in least.items()])
-    assert found.recall == 1
+    assert found.recall.audited == 1 and found.recall.planted >= 0.98
     listed = found.links.collect()
     assert all(linked[a, b] for a, b, _ in listed) and len(listed) < linked.sum() / 4
 
@@ -69,21 +70,23 @@ def test_the_audit_reports_a_search_that_missed_links(spark):
     random = np.random.default_rng(3)
     vectors = np.concatenate([cluster(random, 2, 0.25) for _ in range(500)])
     poor = Descent(trees=1, leaf_size=4, max_steps=0)
-    with pytest.warns(UserWarning, match="recall"):
-        found = find_near_duplicates(table(spark, vectors), descent=poor, max_searches=1)
-    actual = sum(row.n_links for row in found.vectors.collect()) / true_links(vectors).sum()
-    assert found.recall == pytest.approx(actual) and actual < 0.9
+    with pytest.raises(embedding_dedup.LowRecallError):
+        find_near_duplicates(table(spark, vectors), descent=poor, max_searches=1)
+    found = find_near_duplicates(table(spark, vectors), descent=poor, min_recall=0)
+    due = true_links(vectors)[::20].sum()
+    actual = sum(row.n_links for row in found.vectors.where("vec_id % 20 = 0").collect()) / due
+    assert found.recall[:2] == pytest.approx((actual, due)) and actual < 0.9
 
 
-def test_rare_links_are_found_though_the_first_probes_have_none(spark):
+def test_rare_links_are_found_though_the_queries_have_few(spark):
     random = np.random.default_rng(4)
     pairs = [cluster(random, 2, 0.25) for _ in range(15)]
     vectors = np.concatenate([random.normal(size=(2000, 32)), *pairs])
     poor = Descent(trees=2, leaf_size=64, max_steps=0)
-    found = find_near_duplicates(table(spark, vectors), descent=poor, audit_size=20)
+    found = find_near_duplicates(table(spark, vectors), descent=poor)
     due = true_links(vectors).sum(axis=1).tolist()
     assert_rows(found.vectors.select("vec_id", "n_links"), list(enumerate(due)))
-    assert found.recall == 1
+    assert found.recall.links <= 2 and found.recall.planted >= 0.98
 
 
 def test_a_table_without_links_has_no_recall(spark, tmp_path):
@@ -93,13 +96,22 @@ def test_a_table_without_links_has_no_recall(spark, tmp_path):
     assert dict(found.dtypes)["audited_recall"] == "double"
 
 
-def test_the_audit_adds_probes_until_they_can_confirm_the_recall(spark):
-    random = np.random.default_rng(5)
-    vectors = np.concatenate([cluster(random, 2, 0.1) for _ in range(500)])
-    nodes = table(spark, vectors).selectExpr("vec_id AS node", "vec_id AS component", "embedding")
-    audit = embedding_dedup._draw_audit(nodes, 0.9, 0.98, blocks=20, per_pass=2)
-    assert 228 <= len(set(audit.linked)) == len(audit.linked) < 500 and not audit.complete
-    assert audit.confirms(1.0, 0.98) and not audit.confirms(0.985, 0.98)
+def test_the_audit_is_bounded_and_its_probes_only_just_link(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 32))
+    audit = draw_audit(table(spark, vectors).toDF("node", "embedding"), 0.9, size=100)
+    assert [row.node % 20 for row in audit.queries.collect()] == [0] * 100
+    probes = np.array([row.embedding for row in audit.probes.collect()])
+    nearest = (probes @ (vectors.T / np.linalg.norm(vectors, axis=1))).max(axis=1)
+    assert len(probes) == 25 and ((0.9 < nearest) & (nearest < 0.905)).all()
+
+
+def test_the_report_links_at_exactly_the_threshold_and_not_below(spark, tmp_path):
+    # The first two have a cosine of 9 / 10, and the third misses that by a hair.
+    vectors = np.array([[1, 0, 0, 0], [9, 3, 3, 1], [9, -3, -3, -1.000001], [2, 0, 0, 0.0]])
+    table(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = plans.embedding_duplicates(spark, str(tmp_path)).collect()
+    expected = [(0, 2, 0, True), (1, 2, 0, False), (2, 0, 2, True), (3, 2, 0, False)]
+    assert_rows([row[:4] for row in found], expected)
 
 
 def test_a_larger_table_is_searched_more_often_whatever_a_sample_shows(spark, monkeypatch):
@@ -114,7 +126,7 @@ def test_a_larger_table_is_searched_more_often_whatever_a_sample_shows(spark, mo
     for pairs in (250, 1500):
         vectors = np.concatenate([cluster(random, 2, 0.001) for _ in range(pairs)])
         searches.append(0)
-        find_near_duplicates(table(spark, vectors), descent=descent, audit_size=300)
+        find_near_duplicates(table(spark, vectors), descent=descent, audit_size=0)
     assert searches == [1, 2]
 
 
