@@ -11,7 +11,7 @@ from typing import NamedTuple
 # What the markup says a branch is.
 UNMARKED, ARTICLE, MAIN, FURNITURE = range(4)
 
-# HTML elements by their part in a page. Paragraphs without a class belong to the branch around them.
+# HTML elements by their part in a page. A paragraph without a class is no branch of its own.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption summary".split())
 TABLE_PARTS = frozenset("thead tbody tfoot tr td th".split())
@@ -106,7 +106,7 @@ class Outline:
         self._stack = [_Open("", 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._line: list[str] = []
-        first, *parts = _MARKUP.split(html.removeprefix("﻿"))
+        first, *parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._text(first)
         for closing, tag, attributes, text in zip(*(parts[n::5] for n in range(1, 5))):
             if closing:

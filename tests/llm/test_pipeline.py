@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from newsloom.llm import jaccard, plans
 from newsloom.sources.scratch import materialize
+from tests.compare import assert_rows
 from tests.llm.corpus import odd_documents
 from tests.llm.test_secret_scan import base_spans
 
@@ -50,3 +51,19 @@ def test_odd_rows_and_an_empty_table_pass_through(spark, tmp_path):
         rows = corpus_pipeline.run(spark, folder).collect()
         assert bool(rows) == (name == "odd")
         assert all(row.round_trip and row.score == "extra" for row in rows)
+
+
+def test_each_stage_gives_odd_rows_their_stated_result(spark, tmp_path):
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    no_labels.write.parquet(f"{tmp_path}/labels.parquet")
+    odd = odd_documents(spark)
+    rows, results = odd.collect(), (s(spark, odd, str(tmp_path)) for _, s in corpus_pipeline.STAGES)
+    good, distinct, redacted, mixed, encoded = results
+    assert_rows(good, rows)
+    assert_rows(distinct, [row for row in rows if row.doc_id != 6 and row.text != "one text"])
+    texts = ["[HEX]" if row.doc_id == 5 else row.text for row in rows]
+    expected = [(text, text if text is None else len(text), "extra") for text in texts]
+    assert_rows(redacted.select("text", "n_chars", "spans"), expected)
+    assert mixed.columns == odd.columns and Counter(mixed.collect()) <= Counter(2 * rows)
+    outcomes = encoded.selectExpr("doc_id", "n_tokens > 0", "round_trip", "score")
+    assert_rows(outcomes, [(row.doc_id, bool(row.text), True, "extra") for row in rows])

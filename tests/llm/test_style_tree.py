@@ -111,7 +111,7 @@ def test_importances_are_the_entropies_of_styles_and_texts(spark):
         ('<p title="a > b" data-x="<i>">x<span hidden>y</span>z<svg/>!', ["xz!"]),
         ('<div style="display: none"><p>no</div><p class="not hidden ">yes', ["yes"]),
         ("</div></p>a<button><div>no</div></button>b<a href", ["a", "b"]),
-        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
+        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["\ufffdA"]),
     ],
     ids=range(6),
 )
@@ -119,10 +119,10 @@ def test_markup_is_read_as_a_browser_shows_it(html, lines):
     assert [text for _, text in Outline(html).blocks] == lines
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<script ", "<p><a>"])
-def test_hostile_markup_takes_linear_time(piece):
+@pytest.mark.parametrize("tag", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<script ", "<p><a>"])
+def test_hostile_markup_takes_linear_time(tag):
     start = perf_counter()
-    Outline(piece * 100_000)
+    Outline(tag * 100_000)
     assert perf_counter() - start < 10
 
 
