@@ -2,6 +2,9 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of the corpus. All but the last return the columns of ``documents``.
+
+Every stage reads texts whole however long they are, passes further columns through whatever their
+names, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -10,32 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import bpe, jaccard, plans, secret_scan
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import job_scratch, scratch_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's ``labels``, rejects."""
+    """Drop the documents that a classifier, trained on the folder's ``labels``, rejects.
+
+    The text alone decides, so repeated rows share their fate, as do null and empty texts. A score
+    equal to the threshold passes, and without any label all documents do.
+    """
     model = plans.quality_model(docs, plans.read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= plans.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a Jaccard similarity of 0.8 on 5-word shingles."""
+    """Keep the least id of each group linked by a Jaccard similarity of 0.8 on 5-word shingles.
+
+    Rows without an id or without words link with nothing and stay. Of rows that share an id, one
+    with the greatest text stays.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by its kind. All documents stay, and ``n_chars`` follows the text."""
+    """Replace every secret by its kind. All documents stay, and ``n_chars`` follows the text.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted alike.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that every source comes to its target."""
+    """Take each document up to twice, so that every source comes to its target.
+
+    The null source is a source like any other. Null and empty texts have no size and add nothing to
+    a target, and repeated rows count each time.
+    """
     return plans.standard_mix(docs).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``, and say whether they decode to it again."""
+    """Replace each text by its token ``ids``, and say whether they decode to it again.
+
+    Null and empty texts have no ids, and repeated rows each stay. Given columns named ``ids``,
+    ``n_tokens`` or ``round_trip`` are replaced by these results.
+    """
     encoded = docs.withColumn("round_trip", bpe.round_trip("text", bpe.load_tokenizer()))
     results = {
         "ids": F.col("round_trip.ids"),
@@ -55,8 +77,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as shared Parquet."""
-    docs = plans.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``, storing each result as shared Parquet.
+
+    What a stage stored along the way, and the result before it, are released once it is written.
+    """
+    docs, previous = plans.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with job_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder.path}/docs")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/docs"), folder
     return docs
