@@ -14,7 +14,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import named
 from newsloom.functions.html import safe_html
 from newsloom.jobs.counts import UsedIds, feed_ids, items_on, stored_marks, update_summaries
 from newsloom.jobs.register import category_upsert, source_upsert
@@ -31,7 +30,6 @@ from newsloom.schemas import (
     NEWS,
     REJECTS,
     SNAPSHOT_KEY,
-    SOURCES,
     Table,
     by_month,
 )

@@ -136,7 +136,7 @@ def load_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_unblock(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all polls, then free the feeds that are blocked beyond the next day; sum up by source."""
+    """Load all polls, then free feeds that are blocked beyond the next day; sum up by source."""
     warehouse = scratch_warehouse(spark, folder, *CORE_TABLES)
     payloads = responses_to_parse(spark, folder)
     load.ingest_batch(warehouse, payloads, skip_copies=True)

@@ -56,8 +56,9 @@ PERIODS = {
     "since": "item_day >= DATE '2024-04-09'",
 }
 ITEMS_OF_PERIOD = """
-    SELECT '{}' AS period, item_day, source_id, coalesce(categ_group_name, categ_name) AS categ_name,
-        source_name, count(*) AS item_count, max(item_id) AS last_item_id
+    SELECT '{}' AS period, item_day, source_id,
+        coalesce(categ_group_name, categ_name) AS categ_name, source_name,
+        count(*) AS item_count, max(item_id) AS last_item_id
     FROM news
     LEFT JOIN sources USING (source_id)
     LEFT JOIN categories USING (categ_id)

@@ -82,8 +82,8 @@ class StoredTable:
     def add_batch(self, batch: int, periods: list[str]) -> None:
         """Register the partitions that a batch was written to."""
         split = self.table.partitioning
-        specs = (f"batch = {batch}" + (f", {split.period} = '{p}'" if split else "") for p in periods)
-        if added := " ".join(f"PARTITION ({spec})" for spec in specs):
+        specs = (f", {split.period} = '{period}'" if split else "" for period in periods)
+        if added := " ".join(f"PARTITION (batch = {batch}{spec})" for spec in specs):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
         self._known.add(batch)
 

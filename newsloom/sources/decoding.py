@@ -61,14 +61,14 @@ def decode_body(content: bytes, charset: str | None = None) -> Decoded:
             return Decoded(content.decode(UTF8), UTF8)
         except UnicodeDecodeError:
             encoding = _declared(content) or UTF8
-    return Decoded(_SURROGATE.sub("�", content.decode(encoding, "replace")), encoding)
+    return Decoded(_SURROGATE.sub("\ufffd", content.decode(encoding, "replace")), encoding)
 
 
 def _decode_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct(dict.fromkeys(Decoded._fields, pa.string()))
     for contents, charsets in batches:
         rows = zip(contents.to_pylist(), charsets.to_pylist())
-        yield pa.array([None if raw is None else decode_body(raw, name) for raw, name in rows], kind)
+        yield pa.array([None if raw is None else decode_body(raw, cs) for raw, cs in rows], kind)
 
 
 def feed_decode(responses: DataFrame) -> DataFrame:

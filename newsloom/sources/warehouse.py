@@ -83,7 +83,7 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Commit all changes in the block together. A job that another calls is part of that one."""
+        """Commit all changes in the block together. A job called by another is part of it."""
         if self._begun_at:
             yield
             return

@@ -79,7 +79,7 @@ def test_entries_nest_to_any_depth_and_sections_end_where_xml_ends_them(spark):
     def entry(title, rest="", name="item"):
         return f"<{name}>{DATE}<title>{title}</title>{rest}</{name}>"
 
-    deep = ["<item>" * depth + "<![CDATA[<item>]]>" + "</item >" * depth for depth in (1, 9, 50, 300)]
+    deep = ["<item>" * n + "<![CDATA[<item>]]>" + "</item >" * n for n in (1, 9, 50, 300)]
     deep += ["<entry><item><entry/></item></entry>" * 3, "<item>a</item><item>b</item>"]
     mentions = ["a </item> b <![CDATA[ c", "<![CDATA[" * 50, "</item><item>", "<item> <![CDATA[ d"]
     entries = [entry(f"nested {n}", inner) for n, inner in enumerate(deep)]
@@ -110,7 +110,8 @@ def test_random_tags_are_paired_as_a_stack_pairs_them(spark):
 def test_a_section_that_is_never_closed_costs_only_its_own_entry(spark):
     sound = f"<item>{DATE}<title><![CDATA[kept]]></title></item>"
     unclosed = "<title><![CDATA[never closed</title>"
-    read = feeds.read_feeds(responses(spark, rss(unclosed, sound, f"<item>{unclosed}</item>", sound)))
+    body = rss(unclosed, sound, f"<item>{unclosed}</item>", sound)
+    read = feeds.read_feeds(responses(spark, body))
     found = read.where("pos IS NOT NULL").select("pos", "item_title", "reason")
     assert_rows(found, [(0, "kept", None), (1, None, "malformed_entry"), (2, "kept", None)])
 

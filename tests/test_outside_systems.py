@@ -174,7 +174,7 @@ def test_importing_auditing_and_reporting_by_command_line(spark, odd, tmp_path,
 def test_decoding_live_groups_and_unblocking_by_command_line(spark, tmp_path):
     root, polls, groups, export = (str(tmp_path / name) for name in ("w", "polls", "groups", "in"))
     bodies = [rss(rss_item(NOON + timedelta(days), "Мир", f"u{days}")) for days in (900, 0)]
-    raw = [(n, "feed", NOON, body.encode("koi8-r"), "koi8-r", None) for n, body in enumerate(bodies)]
+    raw = [(n, "feed", NOON, xml.encode("koi8-r"), "koi8-r", None) for n, xml in enumerate(bodies)]
     spark.createDataFrame(raw, RAW_RESPONSES.ddl).write.parquet(f"{export}/raw_responses.parquet")
     frame(spark, CATEGORY_GROUPS, [(1, "World")]).write.parquet(f"{export}/category_groups.parquet")
     main(["decode", export, polls])
