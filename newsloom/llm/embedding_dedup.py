@@ -2,7 +2,8 @@
 
 Searches by NN-descent repeat as often as the table's size calls for, then until an audit shows that
 enough of the links are found, and until saturated lists stop gaining any. The links of a dense
-group are never all listed. They are counted exactly within each component instead.
+group are never all listed. They are counted exactly within each component instead, between those
+tiles of it that lie near each other.
 """
 
 from __future__ import annotations
@@ -19,16 +20,22 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import named
 from newsloom.llm.batches import batch_udf, bound_batches
 from newsloom.llm.components import smallest_reachable
-from newsloom.llm.neighbours import Descent, cosines, descend, least_searches, unit_rows
+from newsloom.llm.neighbours import CODE_BITS, Descent, cosines, descend, least_searches, unit_rows
 from newsloom.llm.recall import Recall, draw_audit
 from newsloom.operators.joins import lookup
+from newsloom.operators.ordering import surrogate_keys
 from newsloom.sources.scratch import materialize, materialize_table, materialize_with
 
 TILE_VECTORS = 1024
+# A run of the sorted order may jump between distant places, which one cone would have to span.
+CONES_PER_TILE = 4
+# More than the rounding error of an angle, so that no cone excludes a link at the threshold.
+ANGLE_SLACK = 1e-5
 # A search that ends with a lower recall than this fails.
 LEAST_RECALL = 0.9
 # Unless told otherwise, give up after this multiple of the least searches.
 PATIENCE = 12
+_CONES = "component long, tile long, tiles long, core boolean, axis array<double>, radius double"
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 
 
@@ -64,41 +71,85 @@ def _count_in_cell(cell: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": np.concatenate(ids), "partners": np.concatenate(partners)})
 
 
-def _row_cosines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    return pa.array((unit_rows(firsts)[0] * unit_rows(seconds)[0]).sum(axis=1))
+def _places(lists: pa.Array, centres: pa.Array) -> pa.Array:
+    """Each vector's ``cosine`` with its centre, and a ``code`` that sorts alike ones together."""
+    units, _ = unit_rows(lists)
+    planes = np.random.default_rng(0).normal(size=(units.shape[1], CODE_BITS))
+    codes = (units @ planes > 0) @ (1 << np.arange(CODE_BITS))
+    to_centre = (units * unit_rows(centres)[0]).sum(axis=1)
+    return pa.StructArray.from_arrays([to_centre, codes], ["cosine", "code"])
 
 
-def _partners(members: DataFrame, threshold: float) -> DataFrame:
-    """How many different vectors of its component each ``node`` links with, their copies included.
+def tile_components(members: DataFrame, threshold: float) -> DataFrame:
+    """Add each ``node``'s ``tile`` among its ``component``'s ``tiles``, and whether it is ``core``.
 
-    The *core* of a component lies within half the threshold's angle of its first member, so all of
-    it is linked without any comparison. Only the *rim* is compared, tile by tile, with the rest.
+    The core lies within half the threshold's angle of the component's first member, so all of it is
+    linked without any comparison. The *rim* takes the first tiles, each a run of nearby vectors.
     """
     centres = members.where("node = component").selectExpr("component", "embedding AS centre")
-    to_centre = batch_udf(lambda: _row_cosines, "double")("embedding", "centre")
-    members = materialize(
-        lookup(members, materialize_table(centres), "component")
-        .withColumn("core", to_centre > math.sqrt((1 + threshold) / 2) + 1e-9)
-        .drop("centre")
-    )
-    sizes = members.groupBy("component").agg(
+    place = batch_udf(lambda: _places, "struct<cosine: double, code: long>")("embedding", "centre")
+    core = F.col("place.cosine") > math.sqrt((1 + threshold) / 2) + 1e-9
+    placed = lookup(members, materialize_table(centres), "component").withColumn("place", place)
+    placed = placed.select(*members.columns, core.alias("core"), "place.code")
+    ranked = surrogate_keys(placed, "rank", ["component", "core", "code", "node"])
+    sizes = ranked.groupBy("component").agg(
         *named(
+            first="min(rank)",
             in_core="sum(if(core, copies, 0))",
             rim_tiles=f"ceil(count_if(NOT core) / {TILE_VECTORS})",
             core_tiles=f"ceil(count_if(core) / {TILE_VECTORS})",
         )
     )
-    members = lookup(members, materialize_table(sizes), "component")
-    tile = "if(core, rim_tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), rim_tiles))"
-    others = "explode(sequence(0, rim_tiles + if(core, 0, core_tiles) - 1))"
+    in_rim = f"(rank - first) div {TILE_VECTORS}"
+    return lookup(ranked, materialize_table(sizes), "component").selectExpr(
+        "*",
+        f"if(core, rim_tiles + pmod(xxhash64(node), core_tiles), {in_rim}) AS tile",
+        "rim_tiles + core_tiles AS tiles",
+    )
+
+
+def _cones(tile: pa.Table) -> pa.Table:
+    """Cover a tile by cones. Each next ``axis`` is the vector farthest from those before it."""
+    units, _ = unit_rows(tile["embedding"])
+    axes = [0]
+    for _ in range(CONES_PER_TILE - 1):
+        axes.append((units @ units[axes].T).max(axis=1).argmin())
+    angles = np.arccos((units @ units[axes].T).clip(-1, 1))
+    nearest = angles.argmin(axis=1)
+    (keys,) = tile.select(["component", "tile", "tiles", "core"]).slice(0, 1).to_pylist()
+    cones = (
+        {"axis": units[axes[cone]].tolist(), "radius": angles[nearest == cone, cone].max()}
+        for cone in np.unique(nearest)
+    )
+    return pa.Table.from_pylist([keys | cone for cone in cones])
+
+
+def tiles_in_reach(tiled: DataFrame, threshold: float) -> DataFrame:
+    """Each ``low`` tile of a rim with each ``high`` one whose cones come near enough for a link."""
+    with_rim = tiled.where("rim_tiles > 0").groupBy("component", "tile")
+    cones = materialize(with_rim.applyInArrow(_cones, _CONES))
+    lows = cones.where("NOT core").selectExpr(
+        *("component", "tile AS low", "axis AS low_axis", "radius AS low_radius"),
+        "explode(sequence(tile, tiles - 1)) AS high",
+    )
+    highs = cones.selectExpr("component", "tile AS high", "axis", "radius")
+    cosine = "aggregate(zip_with(axis, low_axis, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
+    gap = F.expr(f"acos(greatest(least({cosine}, 1), -1)) - radius - low_radius")
+    near = lows.join(highs, ["component", "high"]).where(gap <= math.acos(threshold) + ANGLE_SLACK)
+    return near.select("component", "low", "high").distinct()
+
+
+def count_partners(tiled: DataFrame, threshold: float) -> DataFrame:
+    """How many different vectors of its component each ``node`` links with, copies included."""
+    ends = "explode(array_distinct(array(low, high))) AS tile"
+    visits = tiles_in_reach(tiled, threshold).selectExpr("*", ends)
     compared = (
-        members.where("rim_tiles > 0")
-        .selectExpr("*", f"{tile} AS tile", f"{others} AS other")
-        .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
+        tiled.select("component", "tile", "node", "copies", "embedding")
+        .join(visits, ["component", "tile"])
         .groupBy("component", "low", "high")
         .applyInArrow(lambda cell: _count_in_cell(cell, threshold), "node long, partners long")
     )
-    certain = members.where("core").selectExpr("node", "in_core - copies AS partners")
+    certain = tiled.where("core").selectExpr("node", "in_core - copies AS partners")
     return certain.union(compared).groupBy("node").agg(*named(partners="sum(partners)"))
 
 
@@ -159,7 +210,7 @@ def find_near_duplicates(
         warnings.warn(message, stacklevel=2)
 
     members = lookup(distinct.drop("digest"), components, "node", "inner")
-    linked = _partners(members, threshold).join(components, "node")
+    linked = count_partners(tile_components(members, threshold), threshold).join(components, "node")
     per_digest = distinct.join(linked, "node", "left").selectExpr(
         "digest", "copies - 1 + nvl(partners, 0) AS n_links", "nvl(component, node) AS component_id"
     )

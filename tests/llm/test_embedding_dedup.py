@@ -52,6 +52,18 @@ def test_pairs_dense_groups_and_copies_get_exactly_their_links(spark, monkeypatc
     assert all(linked[a, b] for a, b, _ in listed) and len(listed) < linked.sum() / 4
 
 
+def test_a_long_chain_is_counted_exactly_from_nearby_tiles_alone(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 32)
+    # A path from each axis to the next, in 50 tiles.
+    chain = np.maximum(1 - np.abs(np.linspace(0, 7, 1600)[:, None] - np.arange(8)), 0)
+    np.random.default_rng(7).shuffle(chain)
+    columns = ("vec_id AS node", "0L AS component", "2L AS copies", "embedding")
+    tiled = embedding_dedup.tile_components(table(spark, chain).selectExpr(*columns), 0.9)
+    due = list(enumerate((2 * true_links(chain).sum(axis=1)).tolist()))
+    assert_rows(embedding_dedup.count_partners(tiled, 0.9), due)
+    assert embedding_dedup.tiles_in_reach(tiled, 0.9).count() < 0.5 * (50 * 51 / 2)
+
+
 def test_neighbours_of_neighbours_improve_a_poor_start_and_full_lists_grow(spark):
     vectors = np.random.default_rng(2).normal(size=(1500, 6))
     nodes = table(spark, vectors).selectExpr("vec_id AS node", "vec_id AS component", "embedding")
