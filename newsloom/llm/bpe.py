@@ -189,7 +189,8 @@ def round_trip(text: Column | str, tokenizer: Tokenizer) -> Column:
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, match_special: bool = True) -> DataFrame:
     """Add the ``ids`` and ``n_tokens`` of each row's ``text``, without a shuffle.
 
-    Every row stays, repeated ones too, and columns that have these names are replaced.
+    Every row stays, repeated ones too, and columns that have these names are replaced. An empty
+    table stays empty.
     """
     encoded = docs.withColumn("ids", encode("text", tokenizer, match_special))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))

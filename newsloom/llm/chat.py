@@ -151,6 +151,7 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) ->
 
     Turns go by number, null last, and ties by role and text; repeated rows are repeated turns. A
     null role or text is empty, the null id is a conversation, and other columns are not read.
+    Texts are written whole however long they are, and an empty table gives no rows.
     """
     filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     role, state = F.col("role"), F.col("state")

@@ -144,7 +144,10 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add or replace the ``fingerprint`` of each row's ``text``. Every row stays; none moves."""
+    """Add or replace the ``fingerprint`` of each row's ``text``, however long it is.
+
+    Every row stays where it is with its other columns, repeats too. An empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint("text"))
 
 

@@ -4,6 +4,7 @@ from random import Random
 from statistics import mean
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from newsloom.llm import fingerprints
 from newsloom.llm.fingerprints import compare, edit_distance, piecewise_hash
@@ -81,6 +82,34 @@ def test_only_block_sizes_at_most_twice_apart_are_compared():
     assert compare(None, "3::") is None and compare("3::", "no fingerprint") is None
 
 
+def plain_signature(data, block):
+    """A symbol per piece, from a window that is moved on byte by byte."""
+    window, start, symbols = 2**56 - 1, 0, ""
+    for end, byte in enumerate(data, 1):
+        window = window >> 8 | byte << 48
+        mixed = window * 0x9E3779B97F4A7C15 % 2**64
+        rolled = (mixed ^ mixed >> 32) * 0x9E3779B97F4A7C15 % 2**64 >> 32
+        if rolled < 2**32 // block or end == len(data):
+            symbols += fingerprints.SYMBOLS[xxh3_64_intdigest(data[start:end], block) % 64]
+            start = end
+    return symbols
+
+
+def plain_fingerprint(text):
+    """The fingerprint of a text in which nothing repeats."""
+    data = text.encode()
+    block = next(3 << power for power in range(40) if 64 * (3 << power) >= len(data))
+    while block > 3 and len(plain_signature(data, block)) <= 32:
+        block //= 2
+    return f"{block}:{plain_signature(data, block)}:{plain_signature(data, 2 * block)}"
+
+
+def test_fingerprints_equal_those_taken_byte_by_byte(spark):
+    texts = ["", "a", "é😀 ü", *(prose(Random(size), size) for size in (3, 40, 300, 2500))]
+    found = fingerprints.with_fingerprint(documents(spark, texts))
+    assert_rows(found.select("doc_id", "fingerprint"), [*enumerate(map(plain_fingerprint, texts))])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     odd = odd_documents(spark)
     found = fingerprints.with_fingerprint(odd)
