@@ -12,6 +12,8 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 500_000
 SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
 REMEMBERED_TABLES = 1024
+# Without this, Spark leaves a partition whole if the next step can reuse its partitioning.
+SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _measured: dict[tuple, int] = {}
 
@@ -51,12 +53,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     A table that is known to be small is broadcast; materialize a small summary of large files
     first to make that known. Otherwise both sides are shuffled, and adaptive execution splits the
     partition of a common key by its measured size. The rows are not computed to build the join.
+    ``SPLIT_SKEW_SETTING`` is turned on for that only in a session that has made no choice of it.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    # Without this, Spark leaves a partition whole if the next step can reuse its partitioning.
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    if rows.sparkSession.conf.get(SPLIT_SKEW_SETTING, None) is None:
+        rows.sparkSession.conf.set(SPLIT_SKEW_SETTING, "true")
     return rows.join(table, keys, how)
 
 

@@ -60,14 +60,22 @@ def is_scratch(spark: SparkSession, path: str) -> bool:
 
 
 @contextmanager
-def job_scratch(spark: SparkSession) -> Iterator[None]:
-    """Release what is materialized inside the block at its end, so a stream piles nothing up."""
-    folder = scratch_folder(spark, "job")
+def _materializing_in(folder: OwnFolder) -> Iterator[None]:
     token = _job_folder.set(folder.path)
     try:
         yield
     finally:
         _job_folder.reset(token)
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release what is materialized inside the block at its end, so a stream piles nothing up."""
+    folder = scratch_folder(spark, "job")
+    try:
+        with _materializing_in(folder):
+            yield
+    finally:
         folder.remove()
 
 
@@ -90,6 +98,24 @@ def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
     return stored, observation.get
 
 
+class LatestStep:
+    """Scratch space for a loop in which each result replaces the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
+        """``materialize_with``. The previous result is released only once this one is written."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _job_folder.get() or _application_folder(spark), "step")
+        with _materializing_in(folder):
+            result = materialize_with(rows, **figures)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return result
+
+
 def with_known_size(rows: DataFrame, size: int) -> DataFrame:
     """Note that rows hold at most ``size`` bytes, as measured when they were written."""
     _sizes[rows] = size
