@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import named
 from newsloom.llm.batches import as_lists, batch_udf, from_lists, in_runs, offsets_of
-from newsloom.sources.scratch import materialize_with
+from newsloom.sources.scratch import LatestStep
 
 CODE_BITS = 62
 OFFERS = 3
@@ -162,8 +162,8 @@ def _neighbours_of_neighbours(
 
 def _updated(
     graph: DataFrame | None, proposals: DataFrame, threshold: float, descent: Descent
-) -> tuple[DataFrame, dict]:
-    """The best of the old and the proposed neighbours, and counts of the lists' entries.
+) -> DataFrame:
+    """The best of the old and the proposed neighbours.
 
     A list that links alone would fill is saturated. It doubles until it has room again, so no link
     that was found is ever pushed out.
@@ -171,10 +171,10 @@ def _updated(
     entries = proposals.withColumn("fresh", F.lit(True))
     if graph is not None:
         entries = entries.union(graph.selectExpr("node", "neighbour", "cosine", "false"))
-    linked, own = f"cosine >= {threshold}D", Window.partitionBy("node")
-    fills = F.count_if(F.expr(linked)).over(own) / descent.neighbours
+    own = Window.partitionBy("node")
+    fills = F.count_if(F.col("cosine") >= threshold).over(own) / descent.neighbours
     doublings = F.when(fills >= 1, F.floor(F.log2(fills)) + 1).otherwise(0)
-    lists = (
+    return (
         entries.repartition("node")
         .groupBy("node", "neighbour")
         .agg(*named(cosine="max(cosine)", fresh="bool_and(fresh)"))
@@ -183,22 +183,28 @@ def _updated(
         .where(f"place <= {descent.neighbours} * pow(2, doublings)")
         .selectExpr("node", "neighbour", "cosine", "fresh", "doublings > 0 AS enlarged")
     )
-    return materialize_with(
-        lists,
-        links=f"count_if({linked})",
-        gained=f"count_if({linked} AND fresh AND NOT enlarged)",
-        crowding=f"count_if({linked} AND enlarged)",
-    )
 
 
 def descend(
     nodes: DataFrame, graph: DataFrame | None, threshold: float, descent: Descent, seed: int
 ) -> tuple[DataFrame, int]:
-    """Improve a graph, or start one. Also returns how many links its enlarged lists hold."""
-    graph, counts = _updated(graph, _seeds(nodes, descent, seed), threshold, descent)
+    """Improve a graph, or start one. Also returns how many links its enlarged lists hold.
+
+    Each step's graph is released once the next is stored. The given one is left as it is.
+    """
+    latest, linked = LatestStep(), f"cosine >= {threshold}D"
+
+    def step(graph: DataFrame | None, proposals: DataFrame) -> tuple[DataFrame, dict]:
+        return latest.replace(
+            _updated(graph, proposals, threshold, descent),
+            links=f"count_if({linked})",
+            gained=f"count_if({linked} AND fresh AND NOT enlarged)",
+            crowding=f"count_if({linked} AND enlarged)",
+        )
+
+    graph, counts = step(graph, _seeds(nodes, descent, seed))
     for _ in range(descent.max_steps):
-        proposals = _neighbours_of_neighbours(nodes, graph, threshold, descent)
-        graph, counts = _updated(graph, proposals, threshold, descent)
+        graph, counts = step(graph, _neighbours_of_neighbours(nodes, graph, threshold, descent))
         if counts["gained"] <= descent.settled * counts["links"]:
             break
     return graph, counts["crowding"]
